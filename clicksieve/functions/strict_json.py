@@ -17,7 +17,7 @@ from clicksieve.functions.columns import computed_once
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Values that need no parser: integers too short to overflow, and strings without escapes.
-_PLAIN_VALUES = {"bigint": r"-?(?:0|[1-9][0-9]{0,17})", "string": r'"[^"\\\x00-\x1f]*+"'}
+_PLAIN_VALUES = {"bigint": r"-?(?:0|[1-9]\d{0,17})", "string": r'"[^"\\\x00-\x1f]*"'}
 
 
 def decode_object(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
@@ -29,12 +29,12 @@ def decode_object(rows: DataFrame, text: str, fields: Mapping[str, str]) -> Data
     Nearly all senders write the expected fields in the expected order. Such texts are cut at
     their quotes, several times faster than parsing them; all others go through the parser.
     """
-    value = F.col(text)
-    prepared = rows.withColumn(
-        "_tokens", F.when(value.rlike(_plain_pattern(fields)), F.split(value, '"'))
-    ).withColumn("_object", F.when(F.col("_tokens").isNull(), _parse_sealed(value, fields)))
-    decoded = F.when(F.col("_tokens").isNotNull(), _from_tokens(F.col("_tokens"), fields)).otherwise(
-        _from_parsed(value, F.col("_object"), fields)
+    value, is_plain = F.col(text), F.col("_is_plain")
+    prepared = rows.withColumn("_is_plain", value.rlike(_plain_pattern(fields))).withColumn(
+        "_parsed", F.when(~is_plain, _parse_sealed(value, fields))
+    )
+    decoded = F.when(is_plain, _from_plain(value, fields)).otherwise(
+        _from_parsed(value, F.col("_parsed"), fields)
     )
     return prepared.select(*rows.columns, computed_once(decoded).alias("_decoded")).select(
         *rows.columns, "_decoded.*"
@@ -46,16 +46,18 @@ def _plain_pattern(fields: Mapping[str, str]) -> str:
     return r"\A\{" + ", ?".join(members) + r"\}\z"
 
 
-def _from_tokens(tokens: Column, fields: Mapping[str, str]) -> Column:
-    values, name_at = [], 1
-    for name, kind in fields.items():
+def _from_plain(value: Column, fields: Mapping[str, str]) -> Column:
+    """In a plain text every quote is a delimiter, so counting them locates each value."""
+    values, quotes = [], 0
+    for number, (name, kind) in enumerate(fields.items(), start=1):
         if kind == "string":
-            values.append(F.get(tokens, name_at + 2).alias(name))
-            name_at += 4
+            quotes += 4
+            text = F.substring_index(F.substring_index(value, '"', quotes), '"', -1)
         else:
-            digits = F.btrim(F.get(tokens, name_at + 1), F.lit(": ,}"))
-            values.append(digits.cast(kind).alias(name))
-            name_at += 2
+            quotes += 2
+            rest = F.substring_index(F.substring_index(value, '"', quotes + 1), ":", -1)
+            text = F.substring_index(rest, "}" if number == len(fields) else ",", 1)
+        values.append(text.cast(kind).alias(name))
     return F.struct(*values, F.lit(None).cast("string").alias("fault"))
 
 

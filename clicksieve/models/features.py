@@ -36,8 +36,9 @@ def behaviour_features(events: DataFrame) -> DataFrame:
     events doesn't look extreme by chance.
     """
     in_visit = F.col("gap_s") <= RECENT_S
-    log_gap = F.when(in_visit, (F.log1p("gap_s") * _FIXED_POINT).cast("long"))
-    minute, previous_minute = (floor_div(F.col(time), MINUTE_S) for time in ("unix_time", "previous_s"))
+    log_gap = F.when(in_visit & ~F.col("is_repeat"), (F.log1p("gap_s") * _FIXED_POINT).cast("long"))
+    minute = floor_div(F.col("unix_time"), MINUTE_S)
+    previous_minute = floor_div(F.col("previous_s"), MINUTE_S)
     counts = (
         steps(events)
         .groupBy("ip")

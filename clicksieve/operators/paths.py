@@ -7,26 +7,27 @@ from clicksieve.functions.columns import sums
 from clicksieve.functions.times import floor_div, has_headroom
 from clicksieve.operators.frames import into_blocks, sweep
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.sequences import with_previous
+from clicksieve.operators.sequences import merge_frequent_copies, with_previous
 from clicksieve.operators.windows import each_window, with_window_starts
 from clicksieve.settings import RECENT_S, Windowing
 
 
 def steps(events: DataFrame) -> DataFrame:
-    """Each distinct event with the step that led to it, in order of time and then ``event_id``.
+    """Each event with the step that led to it, in order of time and then ``event_id``.
 
-    ``from_category``, ``previous_s`` and ``gap_s`` are null for an address's first event.
-    ``copies`` says how often the event was delivered.
+    ``from_category``, ``previous_s`` and ``gap_s`` are null for an address's first event. A
+    redelivered event follows itself and is marked ``is_repeat``. A row stands for ``copies``
+    deliveries.
     """
     order = ["unix_time", "event_id", "category_id"]
-    linked = with_previous(events.select("ip", *order, "clicks"), ["ip"], order, copies="copies")
-    return linked.withColumns(
-        {
-            "from_category": F.col("previous.category_id"),
-            "previous_s": F.col("previous.unix_time"),
-            "gap_s": F.try_subtract("unix_time", "previous.unix_time"),
-        }
-    ).drop("previous")
+    rows = merge_frequent_copies(events.select("ip", *order, "clicks"), "event_id")
+    step = {
+        "from_category": F.col("previous.category_id"),
+        "previous_s": F.col("previous.unix_time"),
+        "gap_s": F.try_subtract("unix_time", "previous.unix_time"),
+        "is_repeat": F.col("event_id").eqNullSafe(F.col("previous.event_id")),
+    }
+    return with_previous(rows, ["ip"], order).withColumns(step).drop("previous")
 
 
 def category_moves(events: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def cadence(events: DataFrame, max_gap_s: int = RECENT_S, min_gaps: int = 10) ->
     They are exact, and come from a histogram with at most ``max_gap_s + 1`` bars per address.
     """
     gap, count = F.col("gap_s"), F.col("count")
-    histogram = steps(events).where(gap <= max_gap_s).groupBy("ip", "gap_s").count()
+    gaps = steps(events).where(~F.col("is_repeat") & (gap <= max_gap_s))
+    histogram = gaps.groupBy("ip", "gap_s").count()
     rising = Window.partitionBy("ip").orderBy(gap)
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bars = histogram.withColumns(

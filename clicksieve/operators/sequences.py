@@ -22,20 +22,18 @@ ROWS_PER_PIECE = 50_000
 MAX_CUTS = 2**17 - 1
 """Bounds everything that is broadcast here. Beyond it, pieces grow instead."""
 
+MAX_FREQUENT = 10_000
+"""How many rows have their copies merged at most. Each of the rest is a tiny share of the input."""
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None
-) -> DataFrame:
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` columns of the key's preceding row.
 
-    It is null for a key's first row. If ``copies`` is given, equal rows are first merged into
-    one, with their number in a column of that name.
+    It is null for a key's first row. Equal rows follow each other in one piece; if there may be
+    very many, pass the input through :func:`merge_frequent_copies` first.
     """
-    cuts = _cuts(rows, keys, order)
-    if copies:
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
     # A piece ends with its cut, so the row before a piece is the cut below it.
-    pieces = _in_pieces(rows, cuts, keys, order).select(
+    pieces = _in_pieces(rows, _cuts(rows, keys, order), keys, order).select(
         *rows.columns, "_piece", F.get("_cuts", F.col("_piece") - 1).alias("_cut_below")
     )
     piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
@@ -43,6 +41,22 @@ def with_previous(
     return pieces.select(*rows.columns, previous.alias("previous"))
 
 
+def merge_frequent_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Merge the copies of rows that come thousands of times; ``copies`` is what a row stands for.
+
+    A sample of the column ``identity`` finds such rows. All others, including those with a few
+    copies, pass with ``copies`` 1 and without a shuffle.
+    """
+    sampled = rows.select(identity).sample(10 / ROWS_PER_PIECE, seed=0).groupBy(identity).count()
+    frequent = sampled.where(F.col("count") > 2).orderBy(F.desc("count")).take(MAX_FREQUENT)
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    if not frequent:
+        return single
+    is_frequent = F.col(identity).isin([row[identity] for row in frequent])
+    merged = rows.where(is_frequent).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.where(~is_frequent).unionByName(merged)
+
+
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

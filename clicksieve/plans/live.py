@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.models.classifier import train_window_model
 from clicksieve.plans.inputs import load_events
 from clicksieve.sources.replay import deliveries
-from clicksieve.sources.tables import read_table, stream_table
+from clicksieve.sources.tables import read_feed, read_table, stream_table
 from clicksieve.storage.folders import new_output
 from clicksieve.streaming.activity import RecentActivity, TopTalkers, TrailingState, Visits
 from clicksieve.streaming.alerts import EarlyAlerts
@@ -33,7 +33,7 @@ _TOTALS = ("clicks", "views", "n_categories")
 def live_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the event-time detector. Per flagged address: its windows, and when its listing ends."""
     detector = EventTimeDetector(spark, new_output(spark, "detector"), clock="event")
-    detector.catch_up(stream_table(spark, data_dir, "topic_records"))
+    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
     end_s = F.col("start") + detector.windowing.size
     return (
         detector.flagged_windows()
@@ -49,7 +49,7 @@ def live_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_bot_detection_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged windows when the event-time detector reads ``unix_time`` as milliseconds."""
     detector = EventTimeDetector(spark, new_output(spark, "detector"), time_unit="ms")
-    detector.catch_up(stream_table(spark, data_dir, "topic_records"))
+    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
     return detector.flagged_windows().select("ip", F.col("start").alias("start_ms"), *_TOTALS)
 
 
@@ -59,7 +59,7 @@ def live_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     ``python -m clicksieve detect`` runs the same job without end.
     """
     detector = EventTimeDetector(spark, new_output(spark, "detector"), clock="wall")
-    detector.catch_up(stream_table(spark, data_dir, "topic_records"))
+    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
     return detector.living_bots()
 
 

@@ -5,14 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-STREAM_DEFAULTS = {
+BATCH_DEFAULTS = {
+    # Sets of categories are small; by default, more than 128 of them per task cause a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+}
+
+STREAM_DEFAULTS = BATCH_DEFAULTS | {
     # State grows with the number of addresses, so it lives on disk and is checkpointed as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sets of categories are small; by default, more than 128 of them per task cause a sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Counting the rows of the state for the progress report would cost a lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -11,6 +11,7 @@ from clicksieve.sources.files import read_lines
 from clicksieve.storage.folders import shared_folder
 
 DELIVERY_ROWS_PER_CORE = 2_000_000
+MIN_ROWS_PER_FILE = 10_000
 
 
 def deliveries(
@@ -24,20 +25,24 @@ def deliveries(
     that column is delivered, as text files. The drop folder is removed at the end.
     """
     spark, second = rows.sparkSession, F.unix_seconds(arrival)
-    n_rows, first, last = rows.agg(F.count("*"), F.min(second), F.max(second)).first()
-    first, last = first or 0, last or 0
-    if count is None:
-        count = max(2, ceil(n_rows / DELIVERY_ROWS_PER_CORE / spark.sparkContext.defaultParallelism))
+    n_rows, first, last = rows.agg(F.count("*"), F.min(second), F.max(second)).fillna(0).first()
+    rows_per_core = n_rows / spark.sparkContext.defaultParallelism
+    count = count or max(2, ceil(rows_per_core / DELIVERY_ROWS_PER_CORE))
     # Span k starts at first + floor(k * (last - first) / count).
-    span = F.least(floor_div((second - first + 1) * count - 1, max(last - first, 1)), F.lit(count - 1))
-    writer = rows.select(as_text or "*", span.alias("span")).write.partitionBy("span")
+    span = floor_div((second - first + 1) * count - 1, max(last - first, 1))
+    writer = (
+        rows.select(as_text or "*", F.least(span, F.lit(count - 1)).alias("span"))
+        .write.partitionBy("span")
+        .option("maxRecordsPerFile", max(ceil(rows_per_core / count), MIN_ROWS_PER_FILE))
+    )
     with shared_folder(spark).scratch("replay") as scratch:
         waiting, drop = scratch / "waiting", (scratch / "drop").create()
         writer.save(waiting.path, format="text" if as_text else "parquet")
         if as_text:
             stream = read_lines(spark, drop.path, streaming=True)
         else:
-            stream = spark.readStream.schema(rows.schema).parquet(drop.path, recursiveFileLookup=True)
+            reader = spark.readStream.schema(rows.schema)
+            stream = reader.parquet(drop.path, recursiveFileLookup=True)
         for number in range(count):
             files = waiting / f"span={number}"
             if files.exists():

@@ -38,22 +38,30 @@ class Folder:
         return self._fs.getContentSummary(self._path).getLength()
 
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder. The target must not exist."""
+        """Rename the folder, and follow it to its new place. The target must not exist."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
-
-    def new_child(self, label: str) -> "Folder":
-        """Create a subfolder whose name no other run uses."""
-        return (self / f"{label}-{uuid.uuid4().hex}").create()
+        self.path, self._path = target.path, target._path
 
     @contextmanager
     def scratch(self, label: str = "scratch") -> Iterator["Folder"]:
-        """Create a subfolder and remove it afterwards. Nothing else is ever deleted."""
-        child = self.new_child(label)
+        """Create a subfolder and remove it afterwards."""
+        child = OwnFolder(self, label)
         try:
             yield child
         finally:
-            self._fs.delete(child._path, True)
+            child.remove()
+
+
+class OwnFolder(Folder):
+    """A new subfolder whose name no other run uses. No other kind of folder can be removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -73,13 +81,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def new_output(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for the tables of one run."""
-    return shared_folder(spark).new_child(label).path
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and read it back. Fails if the path is taken."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return OwnFolder(shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame, label: str, folder: Folder | None = None) -> DataFrame:
@@ -89,4 +91,6 @@ def materialize(rows: DataFrame, label: str, folder: Folder | None = None) -> Da
     true size of the rows, so that only what is really small gets broadcast.
     """
     folder = folder or shared_folder(rows.sparkSession)
-    return write_table(rows, f"{folder.path}/{label}-{uuid.uuid4().hex}")
+    path = f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

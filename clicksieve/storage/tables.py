@@ -1,8 +1,11 @@
 """Parquet tables that can be written again after a crash without harm.
 
 Every write lands in a folder ``batch_id=N`` of its own, which appears all at once through a
-rename. Readers never see half a write, writing a batch a second time changes nothing, and no
-stored file is ever overwritten or deleted. A table has one writer at a time.
+rename. Readers never see half a write, and writing a batch a second time changes nothing. A table
+has one writer at a time.
+
+A writer removes only folders that it wrote itself, some time after they were superseded. What
+earlier runs left behind is listed by ``superseded``, for the owner to clear away.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.operators.joins import lookup
-from clicksieve.storage.folders import Folder
+from clicksieve.storage.folders import Folder, OwnFolder
 
 _PREFIX = "batch_id="
 
@@ -29,6 +32,7 @@ class BatchLog:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._written: dict[int, OwnFolder] = {}
 
     def create(self) -> None:
         """Create the table if it is missing."""
@@ -53,10 +57,19 @@ class BatchLog:
             # A replayed micro-batch must still be computed, or Spark would not commit its state.
             rows.write.format("noop").mode("append").save()
             return
-        with self.folder.scratch("_staging") as staging:
-            staged = staging / "rows"
-            rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        staged = OwnFolder(self.folder, "_staging")
+        try:
+            rows.write.mode("append").partitionBy(*self.partition_by).parquet(staged.path)
             staged.move_to(target)
+        except Exception:
+            staged.remove()
+            raise
+        self._written[batch_id] = staged
+
+    def retire(self, before: int) -> None:
+        """Remove the batches before the given one, as far as this writer made them."""
+        for batch_id in [own for own in self._written if own < before]:
+            self._written.pop(batch_id).remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -76,6 +89,9 @@ class BatchLog:
 class SnapshotTable:
     """A table that every write replaces as a whole."""
 
+    KEPT_VERSIONS = 15
+    """Gives the readers of a live job's table about five minutes to finish."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.versions = BatchLog(spark, path, schema)
 
@@ -89,6 +105,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make the rows the table's content. They may be computed from its present content."""
         self.versions.append(rows, batch_id)
+        self.versions.retire(before=min(self.batches()[-self.KEPT_VERSIONS :]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The present content, or the content before the given batch."""
@@ -142,6 +159,10 @@ class KeyedTable:
             change_bytes = sum(self.changes.batch_folder(new).size() for new in changes)
             if change_bytes >= self.MERGE_SHARE * base_bytes:
                 self.bases.append(self.read(), changes[-1])
+                # Readers and a replay of this batch may still be using the base before.
+                for previous in base:
+                    self.bases.retire(before=previous)
+                    self.changes.retire(before=previous + 1)
 
     def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The present content, or the content before the given batch.

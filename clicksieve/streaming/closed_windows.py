@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import sums
 from clicksieve.functions.rules import is_bot
 from clicksieve.operators.cleaning import only_timely, valid_events
+from clicksieve.operators.windows import COUNTERS, each_window, window_runs
 from clicksieve.settings import MAX_DELAY_S, Thresholds, Windowing
-from clicksieve.storage.tables import BatchLog
-from clicksieve.streaming.job import LiveJob
-
-SCHEMA = "ip string, start_s bigint, clicks bigint, views bigint, n_categories bigint, is_bot boolean"
+from clicksieve.storage.tables import BatchLog, SnapshotTable
+from clicksieve.streaming.job import LiveJob, cached
 
 
 class ClosedWindows(LiveJob):
     """Appends each window to ``windows`` once, ``max_delay_s`` of event time after its end.
 
     Reads ad events in arrival order. Only timely events count or close windows.
+
+    Spark's state holds panes, not windows, so an event touches it once instead of ten times. The
+    watermark hands finished panes over to ``panes``, where they wait for their last window.
     """
 
     def __init__(
@@ -32,18 +34,46 @@ class ClosedWindows(LiveJob):
         self.max_delay_s = max_delay_s
         self.windowing = windowing
         self.thresholds = thresholds
-        self.windows = BatchLog(spark, f"{output}/windows", SCHEMA)
+        self.windows = BatchLog(
+            spark,
+            f"{output}/windows",
+            "ip string, start_s bigint, clicks bigint, views bigint, n_categories bigint,"
+            " is_bot boolean",
+        )
+        self.panes = SnapshotTable(
+            spark,
+            f"{output}/panes",
+            "ip string, unix_time bigint, category_id bigint, clicks bigint, views bigint",
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        size, slide = f"{self.windowing.size} seconds", f"{self.windowing.slide} seconds"
-        return (
+        """The panes that the watermark has passed, and a row ``closed_s`` for each such window."""
+        events = (
             only_timely(valid_events(stream), "unix_time", self.max_delay_s)
             .withColumn("happened_at", F.timestamp_seconds("unix_time"))
             .withWatermark("happened_at", f"{self.max_delay_s} seconds")
-            .groupBy("ip", F.window("happened_at", size, slide))
-            .agg(*sums("clicks", "views"), F.size(F.collect_set("category_id")).alias("n_categories"))
-            .withColumns({"start_s": F.unix_seconds("window.start"), "is_bot": is_bot(self.thresholds)})
         )
+        lengths = (self.windowing.pane, self.windowing.size, self.windowing.slide)
+        pane, size, slide = (f"{seconds} seconds" for seconds in lengths)
+        start = F.unix_seconds("window.start")
+        panes = (
+            events.groupBy(F.window("happened_at", pane), "ip", "category_id")
+            .agg(*sums(*COUNTERS))
+            .select("ip", start.alias("unix_time"), "category_id", *COUNTERS)
+        )
+        closed = events.groupBy(F.window("happened_at", size, slide)).count()
+        return panes.unionByName(closed.select(start.alias("closed_s")), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.append(batch, batch_id)
+        with cached(batch):
+            rows, first, last = batch.agg(F.count("*"), F.min("closed_s"), F.max("closed_s")).first()
+            if not rows:
+                return
+            finished = batch.where(F.col("closed_s").isNull()).drop("closed_s")
+            panes = finished.unionByName(self.panes.read(before=batch_id))
+            if last is not None:
+                windows = each_window(window_runs(panes, self.windowing), self.windowing)
+                closed = windows.where(F.col("start_s").between(first, last))
+                self.windows.append(closed.withColumn("is_bot", is_bot(self.thresholds)), batch_id)
+                panes = panes.where(F.col("unix_time") >= last + self.windowing.slide)
+            self.panes.replace(panes, batch_id)

@@ -145,7 +145,7 @@ class ArrivalTimeDetector(Detector):
         self.disorder_s = disorder_s
         self.inserts = BatchLog(spark, f"{output}/inserts", INSERTS_SCHEMA)
         # Only saves work: offering a settled tick again, as after a restart, inserts nothing.
-        self._settled_s: int | None = None
+        self._settled_start: int | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrival = F.unix_seconds("appended_at")
@@ -158,15 +158,15 @@ class ArrivalTimeDetector(Detector):
         newest = self.windows.changes.read_batches([batch_id]).agg(F.max("start")).first()[0]
         if newest is None:
             return
-        tick, settled_s = F.col("start") + self.windowing.size, newest - self.disorder_s
-        due = tick <= settled_s
-        if self._settled_s is not None:
-            due &= tick > self._settled_s
+        settled_start = newest - self.disorder_s - self.windowing.size
+        due = F.col("start") <= settled_start
+        if self._settled_start is not None:
+            due &= F.col("start") > self._settled_start
         detections = self.flagged_windows(due, before=batch_id + 1)
         self.inserts.append(self._admit(detections, self.bots.read(before=batch_id)), batch_id)
         inserted = self.inserts.read_batches([batch_id])
         self._list(inserted.groupBy("ip").agg(F.max("inserted_s").alias("written_s")), batch_id)
-        self._settled_s = settled_s
+        self._settled_start = settled_start
         if log.isEnabledFor(logging.INFO):
             shown = detections.select("ip").distinct().orderBy("ip").take(SHOWN_PER_BATCH)
             log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
@@ -197,7 +197,7 @@ class ArrivalTimeDetector(Detector):
 def make_detectors(
     spark: SparkSession,
     output: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     which: Literal["event", "arrival", "both"] = "event",
     event: dict | None = None,
     arrival: dict | None = None,
@@ -206,11 +206,14 @@ def make_detectors(
 
     ``event`` and ``arrival`` hold further arguments for the detector of that name.
     """
-    kinds = {"event": (EventTimeDetector, event), "arrival": (ArrivalTimeDetector, arrival)}
+    kinds = {
+        "event": (EventTimeDetector, event or {}),
+        "arrival": (ArrivalTimeDetector, arrival or {}),
+    }
     if which not in (*kinds, "both"):
         raise ValueError(f"unknown detector: {which!r}")
     return {
-        name: kind(spark, f"{output}/{name}", f"{checkpoint}/{name}", **(settings or {}))
+        name: kind(spark, f"{output}/{name}", checkpoint and f"{checkpoint}/{name}", **settings)
         for name, (kind, settings) in kinds.items()
         if which in (name, "both")
     }

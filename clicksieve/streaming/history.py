@@ -9,16 +9,17 @@ from clicksieve.settings import HOUR_S
 MAX_RANGES = 64
 
 
-def near(batch: DataFrame, batch_time: Column, stored_time: Column, reach_s: int) -> Column:
+def near(batch: DataFrame, batch_time: Column, stored_time: Column, reach_s: int = 0) -> Column:
     """A filter that passes every ``stored_time`` within ``reach_s`` of a time in the batch.
 
-    It names the hours that the batch touches, so that the scan can skip all others by their
-    Parquet statistics. If those are too many to be worth listing, it passes everything.
+    It names the stretch that the batch touches in each hour, so that the scan can skip all else
+    by its Parquet statistics. If those are too many to be worth listing, it passes everything.
     """
-    hours = batch.select(floor_div(batch_time, HOUR_S)).distinct().take(MAX_RANGES + 1)
-    if len(hours) > MAX_RANGES:
+    hours = batch.groupBy(floor_div(batch_time, HOUR_S)).agg(F.min(batch_time), F.max(batch_time))
+    stretches = hours.take(MAX_RANGES + 1)
+    if len(stretches) > MAX_RANGES:
         return F.lit(True)
     wanted = F.lit(False)
-    for (hour,) in hours:
-        wanted |= stored_time.between(hour * HOUR_S - reach_s, (hour + 1) * HOUR_S - 1 + reach_s)
+    for _, first, last in stretches:
+        wanted |= stored_time.between(first - reach_s, last + reach_s)
     return wanted

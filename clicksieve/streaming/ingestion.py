@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import sums
+from clicksieve.operators.joins import lookup
 from clicksieve.storage.tables import BatchLog, SnapshotTable
+from clicksieve.streaming.history import near
 from clicksieve.streaming.job import LiveJob, cached
 
 
@@ -32,7 +35,8 @@ class TopicAppender(LiveJob):
         self.ends = SnapshotTable(spark, f"{output}/ends", "partition_no bigint, lines bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lane = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(self.partitions * self.LANES_PER_PARTITION))
+        lanes = self.partitions * self.LANES_PER_PARTITION
+        lane = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(lanes))
         return stream.select(
             "file_name",
             "line_no",
@@ -45,35 +49,26 @@ class TopicAppender(LiveJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.ends.read(before=batch_id).withColumn("lane", F.lit(-1))
         sizes = batch.groupBy("partition_no", "lane").agg(F.count("*").alias("lines"))
-        lines_before = F.sum("lines").over(Window.partitionBy("partition_no").orderBy("lane")) - F.col("lines")
+        in_partition = Window.partitionBy("partition_no").orderBy("lane")
+        in_lane = Window.partitionBy("lane").orderBy("file_name", "line_no")
+        lines_before = F.sum("lines").over(in_partition) - F.col("lines")
+        offset = F.col("first_offset") + F.row_number().over(in_lane) - 1
         with cached(sizes.unionByName(stored).withColumn("first_offset", lines_before)) as lanes:
-            in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("file_name", "line_no"))
+            # One row per lane, whatever the size of the batch.
             placed = batch.join(F.broadcast(lanes), ["partition_no", "lane"])
-            self.log.append(placed.withColumn("offset_no", F.col("first_offset") + in_lane - 1), batch_id)
-            self.ends.replace(lanes.groupBy("partition_no").agg(F.sum("lines").alias("lines")), batch_id)
+            self.log.append(placed.withColumn("offset_no", offset), batch_id)
+            self.ends.replace(lanes.groupBy("partition_no").agg(*sums("lines")), batch_id)
 
 
 class EventDeduplicator(LiveJob):
-    """Appends each ad event to ``events`` once, however often it is delivered.
+    """Appends each ad event to ``events`` once, however often and however late it is delivered.
 
-    By default every event is remembered for good. Copies share their ``received_at``, so if the
-    stream is at most ``disorder_s`` out of order, setting that keeps the state bounded.
-
-    ``dropDuplicates`` would shuffle all copies of an event to one task. An aggregation merges them
-    before the shuffle, and an event is new if its first and last sighting are the same trigger.
+    The table itself is the memory, so no state grows with the stream. Copies share their
+    ``received_at``, and a batch is checked only against the stored events of the same times.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        checkpoint: str | None = None,
-        disorder_s: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
-        self.disorder_s = disorder_s
         self.events = BatchLog(
             spark,
             f"{output}/events",
@@ -82,16 +77,11 @@ class EventDeduplicator(LiveJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if self.disorder_s is not None:
-            # A row that lies exactly on a watermark counts as late.
-            stream = stream.withWatermark("received_at", f"{self.disorder_s + 1} seconds")
-        return (
-            stream.withColumn("trigger", F.current_timestamp())
-            .groupBy("event_id", "unix_time", "category_id", "ip", "type_id", "received_at")
-            .agg((F.min("trigger") == F.max("trigger")).alias("is_new"))
-            .where("is_new")
-            .withColumn("received_s", F.unix_seconds("received_at"))
-        )
+        return stream.withColumn("received_s", F.unix_seconds("received_at")).drop("received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
+        if self.events.batches(before=batch_id):
+            received = F.col("received_s")
+            known = self.events.read(before=batch_id).where(near(batch, received, received))
+            batch = lookup(batch, known.select("event_id"), ["event_id"], "left_anti")
+        self.events.append(batch.distinct(), batch_id)
