@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +21,14 @@ from clicksieve.plans import (
 )
 from clicksieve.session import BATCH_DEFAULTS, defaults
 from clicksieve.settings import TRIGGER_S, TTL_S, Thresholds, Windowing
-from clicksieve.sources.files import read_message_files
+from clicksieve.sources.files import as_messages, read_lines
+from clicksieve.sources.growing_files import follow_lines
 from clicksieve.sources.kafka import read_topic
 from clicksieve.storage.cassandra import CassandraBotList
+from clicksieve.streaming.blocking import EventStore
 from clicksieve.streaming.detectors import make_detectors
+from clicksieve.streaming.ingestion import TopicAppender
+from clicksieve.streaming.job import LiveJob
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -62,7 +66,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.kafka:
         stream = read_topic(spark, options.kafka, options.topic)
     else:
-        stream = read_message_files(spark, options.files, streaming=True)
+        stream = as_messages(_lines(spark, options))
     common = _rule_settings(options) | {"ttl_s": options.ttl}
     event = common | {"time_unit": options.time_unit, "lateness_s": options.lateness}
     arrival = common | {"disorder_s": options.disorder}
@@ -72,8 +76,28 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     detectors = make_detectors(
         spark, options.output, options.checkpoint, options.detector, event, arrival
     )
-    trigger_s = None if options.once else options.trigger
-    queries = [detector.start(stream, trigger_s) for detector in detectors.values()]
+    _keep_running(detectors.values(), stream, options)
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = EventStore(spark, options.output, options.checkpoint)
+    _keep_running([job], _lines(spark, options), options)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = TopicAppender(spark, options.output, options.checkpoint, options.partitions)
+    lines = follow_lines(spark, options.files).withColumnRenamed("byte_offset", "line_no")
+    _keep_running([job], lines, options)
+
+
+def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.growing:
+        return follow_lines(spark, options.files)
+    return read_lines(spark, options.files, streaming=True)
+
+
+def _keep_running(jobs: Iterable[LiveJob], stream: DataFrame, options: argparse.Namespace) -> None:
+    queries = [job.start(stream, None if options.once else options.trigger) for job in jobs]
     # Waiting on each in turn lets the failure of either one end the command.
     while queries:
         queries = [query for query in queries if not query.awaitTermination(1)]
@@ -111,43 +135,56 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--max-total", type=int, default=Thresholds.max_total)
     rules.add_argument("--max-ratio", type=int, default=Thresholds.max_ratio)
     rules.add_argument("--max-categories", type=int, default=Thresholds.max_categories)
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--output", required=True, help="folder of the detectors' tables")
-    tables.add_argument("--ttl", type=int, default=TTL_S, help="seconds that a listing lasts")
+    expiry = argparse.ArgumentParser(add_help=False)
+    expiry.add_argument("--ttl", type=int, default=TTL_S, help="seconds that a listing lasts")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--output", required=True, help="folder of the job's tables")
+    stream.add_argument("--checkpoint", help="folder of its checkpoint; by default with the tables")
+    stream.add_argument("--trigger", type=int, default=TRIGGER_S, help="seconds between batches")
+    stream.add_argument("--once", action="store_true", help="stop after the input at hand")
     saving = argparse.ArgumentParser(add_help=False)
-    saving.add_argument("--save", help="new Parquet folder for all rows; by default a few are shown")
+    saving.add_argument("--save", help="new Parquet folder for all rows; otherwise a few are shown")
 
     parser = argparse.ArgumentParser("clicksieve", description="Find bots in ad click streams.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made jobs and reports")
 
-    run = commands.add_parser("run", parents=[saving], help="run one of them on archive tables")
+    def command(name: str, action: Callable | None, purpose: str, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", None, "list the ready-made jobs and reports")
+
+    run = command("run", _run, "run a ready-made job or report on archive tables", saving)
     run.add_argument("name", choices=available_plans(), metavar="name")
     run.add_argument("--data", required=True, help="folder of the archive tables")
-    run.set_defaults(action=_run)
 
-    detect = commands.add_parser("detect", parents=[tables, rules], help="run the live detectors")
+    detect = command("detect", _detect, "run the live detectors", stream, rules, expiry)
     source = detect.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="folder into which complete JSON-lines files are dropped")
+    source.add_argument("--files", help="folder into which files of messages are dropped")
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    detect.add_argument("--growing", action="store_true", help="the files are appended to")
     detect.add_argument("--topic", default="ad-events")
-    detect.add_argument("--checkpoint", help="folder of the checkpoints; by default with the tables")
     detect.add_argument("--detector", choices=["event", "arrival", "both"], default="event")
     detect.add_argument("--time-unit", choices=["s", "ms"], default="s", help="unit of unix_time")
     detect.add_argument("--lateness", type=int, help="drop events that are this many seconds late")
     detect.add_argument("--disorder", type=int, default=60, help="seconds out of arrival order")
-    detect.add_argument("--trigger", type=int, default=TRIGGER_S, help="seconds between batches")
-    detect.add_argument("--once", action="store_true", help="stop after the input at hand")
-    detect.add_argument("--cassandra-keyspace", help="also write to its bots_event and bots_arrival")
-    detect.set_defaults(action=_detect)
+    detect.add_argument("--cassandra-keyspace", help="also fill its bots_event and bots_arrival")
 
-    bots = commands.add_parser("bots", parents=[tables, windows, saving], help="show listed bots")
+    bots = command("bots", _bots, "show the addresses that are listed", expiry, windows, saving)
+    bots.add_argument("--output", required=True, help="folder of the detectors' tables")
     bots.add_argument("--detector", choices=["event", "arrival"], default="event")
     bots.add_argument("--as-of", type=int, help="epoch second; by default now")
-    bots.set_defaults(action=_bots)
 
-    backfill = commands.add_parser("backfill", parents=[rules], help="judge archived files in batch")
-    backfill.add_argument("--files", required=True, help="folder of JSON-lines files")
+    store = command("store", _store, "store partners' requests, flagged by their rate", stream)
+    store.add_argument("--files", required=True, help="folder into which partners drop files")
+    store.add_argument("--growing", action="store_true", help="the files are appended to")
+
+    ingest = command("ingest", _ingest, "append the lines of growing files to a log", stream)
+    ingest.add_argument("--files", required=True, help="folder of the files")
+    ingest.add_argument("--partitions", type=int, default=3, help="partitions of the log")
+
+    backfill = command("backfill", _backfill, "judge archived files of messages in batch", rules)
+    backfill.add_argument("--files", required=True, help="folder of the files")
     backfill.add_argument("--output", required=True, help="the detections table to rebuild")
-    backfill.set_defaults(action=_backfill)
     return parser

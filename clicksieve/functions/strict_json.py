@@ -5,6 +5,7 @@ and turns numbers into strings. Fields are given as ``{name: "bigint" | "string"
 """
 
 import re
+import secrets
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -30,11 +31,15 @@ def decode_object(rows: DataFrame, text: str, fields: Mapping[str, str]) -> Data
     their quotes, several times faster than parsing them; all others go through the parser.
     """
     value, is_plain = F.col(text), F.col("_is_plain")
-    prepared = rows.withColumn("_is_plain", value.rlike(_plain_pattern(fields))).withColumn(
-        "_parsed", F.when(~is_plain, _parse_sealed(value, fields))
+    members = ", ".join(f"`{name}` variant" for name in fields)
+    prepared = rows.withColumn("_is_plain", value.rlike(_plain_pattern(fields))).withColumns(
+        {
+            "_is_object": F.when(~is_plain, _is_one_object(value)),
+            "_members": F.when(~is_plain, F.from_json(value, members, _STANDARD_JSON)),
+        }
     )
     decoded = F.when(is_plain, _from_plain(value, fields)).otherwise(
-        _from_parsed(value, F.col("_parsed"), fields)
+        _from_parsed(value, F.col("_is_object"), F.col("_members"), fields)
     )
     return prepared.select(*rows.columns, computed_once(decoded).alias("_decoded")).select(
         *rows.columns, "_decoded.*"
@@ -61,30 +66,29 @@ def _from_plain(value: Column, fields: Mapping[str, str]) -> Column:
     return F.struct(*values, F.lit(None).cast("string").alias("fault"))
 
 
-def _seal(value: Column) -> Column:
-    return F.md5(value)
-
+def _is_one_object(value: Column) -> Column:
+    """Check the syntax by parsing ``[<value>, <seal>]``.
 
-def _parse_sealed(value: Column, fields: Mapping[str, str]) -> Column:
-    """Parse ``[<value>, <seal>]``, keeping each field's JSON type.
-
-    The seal comes out as the second and last element only if the text is exactly one value. It
-    is a digest of the text, so the text cannot carry a seal of its own.
+    The seal comes out as the second element only if the text is exactly one value. It is a
+    secret, so no text can bring its own. The object's fields are left unread here, because the
+    parser passes over errors in the fields that it reads.
     """
-    sealed = F.concat(F.lit("["), value, F.lit(',{"_seal":"'), _seal(value), F.lit('"}]'))
-    members = ", ".join(f"`{name}` variant" for name in fields)
-    return F.from_json(sealed, f"array<struct<{members}, _seal string>>", _STANDARD_JSON)
+    seal = f"seal_{secrets.token_hex(8)}"
+    sealed = F.concat(F.lit("["), value, F.lit(f',{{"{seal}":true}}]'))
+    parsed = F.from_json(sealed, f"array<struct<{seal} boolean>>", _STANDARD_JSON)
+    return value.rlike(r"\A[ \t\r\n]*+\{") & F.get(parsed, 1)[seal].isNotNull()
 
 
-def _from_parsed(value: Column, parsed: Column, fields: Mapping[str, str]) -> Column:
-    found = F.get(parsed, 0)
-    kinds = {name: F.coalesce(F.schema_of_variant(found[name]), F.lit("VOID")) for name in fields}
-    sealed = (F.size(parsed) == 2) & F.get(parsed, 1)["_seal"].eqNullSafe(_seal(value))
+def _from_parsed(
+    value: Column, is_object: Column, members: Column, fields: Mapping[str, str]
+) -> Column:
+    """``members`` are variants, which keep the JSON type of each field."""
+    kinds = {name: F.coalesce(F.schema_of_variant(members[name]), F.lit("VOID")) for name in fields}
     fault = (
         F.when(value.isNull() | value.rlike(r"\A[ \t\r\n]*+\z"), "empty")
-        .when(found.isNull() | ~sealed, "not_object")
+        .when(~is_object, "not_object")
         .when(reduce(or_, (kind == "VOID" for kind in kinds.values())), "missing_field")
         .when(reduce(or_, (kinds[name] != fields[name].upper() for name in fields)), "wrong_type")
     )
-    values = [F.try_variant_get(found[name], "$", fields[name]).alias(name) for name in fields]
+    values = [F.try_variant_get(members[name], "$", fields[name]).alias(name) for name in fields]
     return F.struct(*values, fault.alias("fault"))

@@ -25,6 +25,12 @@ def ceil_to(value: Column, width: int) -> Column:
     return value + F.pmod(-value, F.lit(width))
 
 
+def window_starts(time: Column, size: int, slide: int) -> Column:
+    """The multiples of ``slide`` at which the ``size``-long windows that hold ``time`` start."""
+    step = F.lit(slide).cast("long")
+    return F.sequence(floor_to(time - size, slide) + slide, floor_to(time, slide), step)
+
+
 def has_headroom(time: Column) -> Column:
     """Whether window bounds and differences of such times fit in 64 bits.
 

@@ -8,7 +8,7 @@ from clicksieve.operators.decoding import check_partner_lines, valid_messages
 from clicksieve.operators.expiry import BOT_TABLE_SCHEMA, merge_fixed, merge_renewed
 from clicksieve.operators.verdicts import flagged_windows
 from clicksieve.settings import TTL_S, Thresholds, Windowing
-from clicksieve.sources.files import read_message_files
+from clicksieve.sources.files import as_messages, read_lines
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
 
 
@@ -27,7 +27,7 @@ def backfill_detections(
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Rebuild the detections table at ``path`` from a folder of JSON-lines files."""
-    events = valid_messages(read_message_files(spark, archive))
+    events = valid_messages(as_messages(read_lines(spark, archive)))
     detections = flagged_windows(events, windowing, thresholds).select(
         "ip",
         "start_s",

@@ -5,6 +5,10 @@ rare ones first. If two sets share ``k`` tokens, their first shared token is not
 ``k - 1`` of either. So a set's most crowded tokens never propose pairs; they are only looked up
 for the pairs that rarer tokens have proposed.
 
+That still leaves a set with many crowded tokens. Where a token's crowd dwarfs the rest of the
+set, the set *defers*: it meets other deferring sets only where two tokens are shared at once.
+So a crowd is never paired up, and only the few very large sets have to meet all of it.
+
 The input has one row per ``member`` and ``token``, without repeats. Both may be of any type.
 """
 
@@ -18,11 +22,16 @@ from pyspark.sql import functions as F
 from clicksieve.functions.times import floor_div
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import numbered
-from clicksieve.storage.folders import materialize, shared_folder
+from clicksieve.storage.folders import Folder, materialize, shared_folder
 
 MEMBERS_PER_TILE = 256
 """The members that meet at one token are spread over tasks in tiles of about this size."""
 
+CROWD_PER_TOKEN = 32
+"""A set defers at a token with over this many members for each token that the set has left."""
+
+_PAIR = ("small", "large", "small_size", "large_size")
+
 
 @dataclass(frozen=True)
 class Requirement:
@@ -56,64 +65,99 @@ def overlapping_pairs(sets: DataFrame, required: Requirement, min_size: int = 1)
     is read twice, so it should be a stored table.
     """
     with shared_folder(sets.sparkSession).scratch() as scratch:
-        sizes = sets.groupBy("member").agg(F.count("*").alias("size"))
-        sized = lookup(sets, sizes.where(F.col("size") >= min_size), ["member"])
-        crowds = sets.groupBy("token").agg((-F.count("*")).alias("rarity"))
-        sharable = lookup(sized, crowds.where(F.col("rarity") < -1), ["token"])
-        ranked = numbered(
-            materialize(sharable, "sharable", scratch), ["member"], ["rarity", "token"], "from_end"
-        )
-        ranked = materialize(ranked.drop("rarity"), "ranked", scratch)
-        proposed = materialize(_propose(ranked, required), "proposed", scratch)
+        ranked = _rank(sets, min_size, scratch)
+        meetings = _meet_at_one_token(ranked, required)
+        deferring = ranked.where(_defers(required) & _in_prefix(required, "large"))
+        if not deferring.isEmpty():
+            meetings = meetings.unionByName(_meet_at_two_tokens(deferring, ranked, required))
+        proposed = materialize(_propose(meetings, required), "proposed", scratch)
         return materialize(_verify(proposed, ranked, required), "overlapping-pairs")
 
 
-def _proposes_as_small(required: Requirement) -> Column:
-    return F.col("from_end") >= required.of_pair(F.col("size"), F.col("size"))
+def _rank(sets: DataFrame, min_size: int, scratch: Folder) -> DataFrame:
+    """The tokens that could be shared, counted ``from_end`` of their set: the most crowded is 1."""
+    sizes = sets.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    crowds = sets.groupBy("token").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
+    sharable = lookup(lookup(sets, crowds, ["token"]), sizes, ["member"])
+    sharable = materialize(sharable, "sharable", scratch)
+    ranked = numbered(sharable, ["member"], ["rarity", "token"], "from_end")
+    return materialize(ranked, "ranked", scratch)
 
 
-def _proposes_as_large(required: Requirement) -> Column:
-    return F.col("from_end") >= required.with_any(F.col("size"))
+def _in_prefix(required: Requirement, side: str) -> Column:
+    """Whether the token can be the first shared one when its set is the ``small`` or ``large``."""
+    size = F.col("size")
+    needed = required.of_pair(size, size) if side == "small" else required.with_any(size)
+    return F.col("from_end") >= needed
 
 
-def _side(ranked: DataFrame, side: str) -> DataFrame:
-    return ranked.select(
-        "token",
-        F.col("member").alias(side),
-        F.col("size").alias(f"{side}_size"),
-        F.col("from_end").alias(f"{side}_left"),
-    )
+def _defers(required: Requirement) -> Column:
+    needs_two = required.with_any(F.col("size")) > 1
+    return needs_two & (-F.col("rarity") > CROWD_PER_TOKEN * F.col("from_end"))
+
+
+def _meet_at_one_token(ranked: DataFrame, required: Requirement) -> DataFrame:
+    """A meeting is ``counted`` as a shared token if neither set defers."""
+    meetings = _meet(ranked.withColumn("defers", _defers(required)), required)
+    counted = ~F.col("small_defers") & ~F.col("large_defers")
+    return meetings.select(*_PAIR, "left", counted.alias("counted"))
+
 
+def _meet_at_two_tokens(deferring: DataFrame, ranked: DataFrame, required: Requirement) -> DataFrame:
+    """Combine each deferred token with every later one that can be the second shared token."""
+    later = F.sequence(required.with_any(F.col("size")) - 1, F.col("from_end") - 1)
+    seconds = ranked.select("member", F.col("from_end").alias("at"), F.col("token").alias("second"))
+    both = lookup(deferring.withColumn("at", F.explode(later)), seconds, ["member", "at"])
+    combined = both.withColumns({"token": F.xxhash64("token", "second"), "defers": F.lit(False)})
+    return _meet(combined, required).select(*_PAIR, "left", F.lit(False).alias("counted"))
 
-def _propose(ranked: DataFrame, required: Requirement) -> DataFrame:
-    """Pairs that meet at a proposing token and can still qualify, with how often they ``met``."""
-    small = _side(ranked.where(_proposes_as_small(required)), "small")
-    large = _side(ranked.where(_proposes_as_large(required)), "large")
-    tiles = small.groupBy("token").agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
-    in_one_tile = lookup(small, tiles, ["token"]).withColumn(
-        "tile", F.pmod(F.xxhash64("small"), "tiles")
+
+def _meet(tokens: DataFrame, required: Requirement) -> DataFrame:
+    """A row for each token in the prefixes of two sets, unless both defer at it.
+
+    ``left`` is the most that the two can share from that token on.
+    """
+    small, large = (
+        tokens.where(_in_prefix(required, side)).select(
+            "token",
+            F.col("member").alias(side),
+            *(F.col(name).alias(f"{side}_{name}") for name in ("size", "from_end", "defers")),
+        )
+        for side in ("small", "large")
     )
-    in_every_tile = lookup(large, tiles, ["token"]).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    crowd = ["token", "small_defers"]
+    tiles = small.groupBy(*crowd).agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
+    in_one_tile = lookup(small, tiles, crowd).withColumn("tile", F.pmod(F.xxhash64("small"), "tiles"))
+    in_every_tile = (
+        lookup(large, tiles, ["token"])
+        .where(~(F.col("small_defers") & F.col("large_defers")))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     )
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    needed = required.of_pair(small_size, large_size)
-    in_order = (small_size < large_size) | (
-        (small_size == large_size) & (F.col("small") < F.col("large"))
+    wins_tie = (small_size == large_size) & (F.col("small") < F.col("large"))
+    return (
+        in_one_tile.join(in_every_tile, [*crowd, "tile"])
+        .where((small_size < large_size) | wins_tie)
+        .where(small_size >= required.of_pair(small_size, large_size))
+        .withColumn("left", F.least("small_from_end", "large_from_end"))
     )
+
+
+def _propose(meetings: DataFrame, required: Requirement) -> DataFrame:
+    """The pairs that can still qualify, with the tokens counted so far as ``shared``."""
+    # Every shared token before the last counted one was counted too.
+    after_counted = F.count_if("counted") + F.min(F.when(F.col("counted"), F.col("left"))) - 1
+    at_most = F.coalesce(after_counted, F.max("left"))
     return (
-        in_one_tile.join(in_every_tile, ["token", "tile"])
-        .where(in_order & (small_size >= needed))
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg(F.count("*").alias("met"), F.min(F.least("small_left", "large_left")).alias("left"))
-        .where(F.col("met") + F.col("left") - 1 >= needed)
-        .drop("left")
+        meetings.groupBy(*_PAIR)
+        .agg(F.count_if("counted").alias("shared"), at_most.alias("at_most"))
+        .where(F.col("at_most") >= required.of_pair(F.col("small_size"), F.col("large_size")))
+        .drop("at_most")
     )
 
 
 def _verify(proposed: DataFrame, ranked: DataFrame, required: Requirement) -> DataFrame:
     """Add the shared tokens that one of the two held back, and keep the pairs that qualify."""
-    pair = ["small", "large", "small_size", "large_size"]
 
     def tokens_of(side: str, condition: Column) -> DataFrame:
         return ranked.where(condition).select(F.col("member").alias(side), "token")
@@ -121,14 +165,15 @@ def _verify(proposed: DataFrame, ranked: DataFrame, required: Requirement) -> Da
     def found(holder: str, held_back: Column, other: str, among: Column) -> DataFrame:
         probes = lookup(proposed, tokens_of(holder, held_back), [holder])
         matches = lookup(probes, tokens_of(other, among), [other, "token"], "left_semi")
-        return matches.select(*pair, F.lit(1).alias("met"))
+        return matches.select(*_PAIR, F.lit(1).alias("shared"))
 
-    as_small, as_large = _proposes_as_small(required), _proposes_as_large(required)
+    by_small = _in_prefix(required, "small") & ~_defers(required)
+    by_large = _in_prefix(required, "large") & ~_defers(required)
     return (
-        proposed.unionByName(found("small", ~as_small, "large", F.lit(True)))
-        .unionByName(found("large", ~as_large, "small", as_small))
-        .groupBy(*pair)
-        .agg(F.sum("met").alias("shared"))
+        proposed.unionByName(found("small", ~by_small, "large", F.lit(True)))
+        .unionByName(found("large", ~by_large, "small", by_small))
+        .groupBy(*_PAIR)
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= required.of_pair(F.col("small_size"), F.col("large_size")))
     )
 

@@ -114,7 +114,7 @@ def cadence(events: DataFrame, max_gap_s: int = RECENT_S, min_gaps: int = 10) ->
         .agg(
             F.sqrt(F.sum(count * (gap - F.col("mean_gap")) ** 2) / n_gaps).alias("stddev_gap"),
             F.min(F.when(2 * F.col("so_far") >= n_gaps, gap)).alias("median_gap"),
-            F.min_by(gap, F.struct(-count, gap)).alias("usual_gap"),
+            F.max_by(gap, count * (max_gap_s + 1) - gap).alias("usual_gap"),
             (F.max(count) / n_gaps).alias("usual_share"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.rules import measures
-from clicksieve.functions.times import ceil_to, floor_to, has_headroom
+from clicksieve.functions.times import floor_to, has_headroom, window_starts
 from clicksieve.operators.sequences import numbered
 from clicksieve.operators.windows import window_runs
 from clicksieve.settings import HOUR_S, Windowing
@@ -32,11 +32,7 @@ def category_reach(events: DataFrame, windowing: Windowing = Windowing()) -> Dat
         .groupBy("category_id", floor_to(time, windowing.pane).alias("pane"))
         .agg(F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("ip"), HLL_BITS).alias("ips"))
     )
-    starts = F.sequence(
-        ceil_to(pane - windowing.size + 1, windowing.slide),
-        floor_to(pane, windowing.slide),
-        F.lit(windowing.slide).cast("long"),
-    )
+    starts = window_starts(pane, windowing.size, windowing.slide)
     return (
         panes.withColumn("start_s", F.explode(starts))
         .groupBy("category_id", "start_s")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import total
 from clicksieve.functions.rules import is_bot, rules
 from clicksieve.operators.intervals import mark_covered
 from clicksieve.operators.sequences import top_rows
@@ -89,7 +88,8 @@ def with_bot_flag(
 
 def preview(runs: DataFrame, windowing: Windowing = Windowing(), shown: int = 10) -> DataFrame:
     """The first ``shown`` addresses of each flagged window, and how many it has in all."""
-    windows = each_window(runs.select("ip", "first_start", "last_start"), windowing)
-    sizes = windows.groupBy("start_s").agg(total(F.lit(1)).alias("bots_in_window"))
+    stored = materialize(runs.select("ip", "first_start", "last_start"), "flagged-runs")
+    windows = each_window(stored, windowing)
+    sizes = windows.groupBy("start_s").agg(F.count("*").alias("bots_in_window"))
     first = top_rows(windows, ["start_s"], [F.col("ip")], shown)
     return first.join(sizes, "start_s").select("start_s", "place", "ip", "bots_in_window")

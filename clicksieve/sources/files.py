@@ -17,11 +17,9 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     )
 
 
-def read_message_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Files of event messages in the shape of topic records: ``appended_at`` and ``msg_value``."""
-    return read_lines(spark, path, streaming).select(
-        F.col("landed_at").alias("appended_at"), F.col("line_text").alias("msg_value")
-    )
+def as_messages(lines: DataFrame) -> DataFrame:
+    """Lines of event messages in the shape of topic records: ``appended_at`` and ``msg_value``."""
+    return lines.selectExpr("landed_at AS appended_at", "line_text AS msg_value")
 
 
 def archive_messages(records: DataFrame, path: str) -> None:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.rules import is_bot, is_suspect
-from clicksieve.functions.times import ceil_to, floor_to, has_headroom
+from clicksieve.functions.times import floor_div, floor_to, has_headroom, window_starts
 from clicksieve.operators.cleaning import valid_events
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.windows import COUNTERS
-from clicksieve.settings import TRIGGER_S, Thresholds, Windowing
+from clicksieve.settings import HOUR_S, TRIGGER_S, Thresholds, Windowing
 from clicksieve.storage.tables import BatchLog, KeyedTable
 from clicksieve.streaming.history import near
 from clicksieve.streaming.job import LiveJob
@@ -68,29 +68,44 @@ class EarlyAlerts(LiveJob):
         self.cells.append(counted.sortWithinPartitions("pane_s"), batch_id)
         cells = self.cells.read_batches([batch_id])
         if earlier := self.cells.batches(before=batch_id):
-            pane = F.col("pane_s")
-            history = self.cells.read_batches(earlier).where(near(cells, pane, pane, self.windowing.size))
-            cells = cells.unionByName(lookup(history, cells.select("ip").distinct(), ["ip"], "left_semi"))
+            cells = cells.unionByName(self._around(cells, self.cells.read_batches(earlier)))
         self.checks.upsert(self._judge(cells, batch_id), batch_id)
 
+    def _around(self, new: DataFrame, history: DataFrame) -> DataFrame:
+        """The stored cells that may share a window with a new one."""
+        pane, size = F.col("pane_s"), self.windowing.size
+        slot = floor_div(pane, size)
+        touched = new.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        candidates = history.where(near(new, pane, pane, size)).withColumn("slot", slot)
+        return lookup(candidates, touched, ["ip", "slot"], "left_semi").drop("slot")
+
     def _judge(self, cells: DataFrame, batch_id: int) -> DataFrame:
         """The verdict of each window at each of its ticks that the batch has a bearing on."""
         pane, size, slide = F.col("pane_s"), self.windowing.size, self.windowing.slide
-        starts = F.sequence(ceil_to(pane - size + 1, slide), floor_to(pane, slide), F.lit(slide).cast("long"))
-        filling = Window.partitionBy("start_s", "ip").orderBy("tick_s")
+        # Cells are shuffled by the hours in which their windows start, and multiplied only then.
+        hours = F.sequence(floor_div(pane - size + 1, HOUR_S), floor_div(pane, HOUR_S))
+        placed = (
+            cells.withColumn("hour", F.explode(hours))
+            .repartition("ip", "hour")
+            .withColumn("start_s", F.explode(window_starts(pane, size, slide)))
+            .where(floor_div(F.col("start_s"), HOUR_S) == F.col("hour"))
+            .withColumn("hash", F.xxhash64("ip", "start_s"))
+        )
+        # Leading with a hash lets the sort tell windows apart without comparing addresses.
+        filling = Window.partitionBy("hash", "ip", "hour", "start_s").orderBy("tick_s")
         so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
-        totals = cells.withColumn("start_s", F.explode(starts)).select(
+        totals = placed.select(
             "ip",
             "start_s",
             "tick_s",
             F.lead("tick_s").over(filling).alias("next_tick_s"),
-            F.max("batch_id").over(so_far).alias("batch_id"),
+            (F.max("batch_id").over(so_far) == batch_id).alias("is_affected"),
             F.size(F.collect_set("category_id").over(so_far)).alias("n_categories"),
             *(F.sum(name).over(so_far).alias(name) for name in COUNTERS),
         )
         ends_tick = ~F.col("next_tick_s").eqNullSafe(F.col("tick_s"))
-        changed = totals.where(ends_tick & (F.col("batch_id") == batch_id) & is_suspect(self.thresholds))
-        return changed.withColumn("is_alert", is_bot(self.thresholds))
+        checks = totals.where(ends_tick & F.col("is_affected") & is_suspect(self.thresholds))
+        return checks.withColumn("is_alert", is_bot(self.thresholds))
 
     def alerted_windows(self) -> DataFrame:
         """Each window with an alert: its first one, their number, and whether the flag has held."""

@@ -1,5 +1,7 @@
 """Live jobs around block lists: making them from request rates, and applying them to traffic."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from clicksieve.operators.decoding import valid_partner_lines
 from clicksieve.operators.intervals import mark_covered, merge_intervals
 from clicksieve.operators.joins import with_latest
 from clicksieve.operators.rates import blocked_spans, trips
-from clicksieve.settings import MAX_DELAY_S, TTL_S, RateLimit, Windowing
+from clicksieve.settings import MAX_DELAY_S, MINUTE_S, TTL_S, RateLimit, Windowing
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
 from clicksieve.streaming.history import near
 from clicksieve.streaming.job import LiveJob, cached
@@ -60,22 +62,26 @@ class EventStore(LiveJob):
         return requests.unionByName(tripped.select("ip", "detected_s"), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_trip = F.col("detected_s").isNotNull()
+        is_trip, from_s = F.col("detected_s").isNotNull(), F.col("from_s")
         with cached(batch):
-            self.blocks.append(merge_intervals(blocked_spans(batch.where(is_trip), self.limit)), batch_id)
-            self.requests.append(self._flagged(batch.where(~is_trip)), batch_id)
+            spans = blocked_spans(batch.where(is_trip), self.limit)
+            self.blocks.append(spans.sortWithinPartitions(from_s), batch_id)
+            requests = batch.where(~is_trip)
+            in_reach = near(requests, F.col("event_s"), from_s, self.limit.block_s + MINUTE_S)
+            blocks = self.blocks.read().where(in_reach)
+            self.requests.append(self._flagged(requests, blocks), batch_id)
 
     def read(self) -> DataFrame:
         """All stored requests, flagged by all that is known now."""
-        return self._flagged(self.requests.read().drop("is_bot"))
+        return self._flagged(self.requests.read().drop("is_bot"), self.blocks.read())
 
     def blocked(self, as_of: int) -> DataFrame:
         """The addresses blocked at the epoch second ``as_of``, and when each is released."""
         periods = merge_intervals(self.blocks.read().where(F.col("to_s") > as_of))
         return periods.where(F.col("from_s") <= as_of).select("ip", F.col("to_s").alias("release_s"))
 
-    def _flagged(self, requests: DataFrame) -> DataFrame:
-        return mark_covered(requests, "event_s", self.blocks.read(), self.limit.block_s)
+    def _flagged(self, requests: DataFrame, blocks: DataFrame) -> DataFrame:
+        return mark_covered(requests, "event_s", blocks, self.limit.block_s)
 
 
 class FirewallFeed(LiveJob):
@@ -115,16 +121,21 @@ class FirewallFeed(LiveJob):
             if newest_s is None:
                 return
             watermark = newest_s - self.max_delay_s
-            spans = blocked_spans(trips(seconds, self.limit), self.limit).withColumn("announced", F.lit(False))
-            merged = merge_intervals(
-                spans.unionByName(self.periods.read(before=batch_id)),
-                F.bool_or("announced").alias("announced"),
-            )
-            with cached(merged) as periods:
-                self.seconds.replace(seconds.where(F.col("event_s") > watermark - self.limit.span_s), batch_id)
-                self.feed.append(self._changes(periods).where(F.col("at_s") <= watermark), batch_id)
-                in_force = periods.where(F.col("to_s") > watermark)
-                self.periods.replace(in_force.withColumn("announced", F.col("from_s") <= watermark), batch_id)
+            may_trip = F.col("event_s") > watermark - self.limit.span_s
+            self.seconds.replace(seconds.where(may_trip), batch_id)
+            self._announce(blocked_spans(trips(seconds, self.limit), self.limit), watermark, batch_id)
+
+    def _announce(self, spans: DataFrame, watermark: int, batch_id: int) -> None:
+        """Merge new blocks into those in force, and publish the changes up to the watermark."""
+        known = self.periods.read(before=batch_id)
+        merged = merge_intervals(
+            spans.withColumn("announced", F.lit(False)).unionByName(known),
+            F.bool_or("announced").alias("announced"),
+        )
+        with cached(merged) as periods:
+            self.feed.append(self._changes(periods).where(F.col("at_s") <= watermark), batch_id)
+            marked = periods.withColumn("announced", F.col("from_s") <= watermark)
+            self.periods.replace(marked.where(F.col("to_s") > watermark), batch_id)
 
     def changes(self) -> DataFrame:
         """The feed, followed by the changes that will come if no more requests do."""
@@ -171,16 +182,19 @@ class BlockedTraffic(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         happened, detected = F.col("unix_time"), F.col("detected_s")
-        self.events.append(batch.where(happened.isNotNull()).sortWithinPartitions(happened), batch_id)
-        self.reports.append(batch.where(detected.isNotNull()).sortWithinPartitions(detected), batch_id)
+        for table, time in [(self.events, happened), (self.reports, detected)]:
+            table.append(batch.where(time.isNotNull()).sortWithinPartitions(time), batch_id)
         new_events = self.events.read_batches([batch_id]).drop("batch_id")
-        new_reports = self.reports.read_batches([batch_id])
-        reports = self.reports.read(batch_id + 1).where(near(new_events, happened, detected, self.ttl_s))
-        matches = self._covered(new_events, reports)
+        reports = new_reports = self.reports.read_batches([batch_id]).drop("batch_id")
+        matches = []
         if self.events.batches(before=batch_id):
-            old_events = self.events.read(batch_id).where(near(new_reports, detected, happened, self.ttl_s))
-            matches = matches.unionByName(self._covered(old_events, new_reports))
-        self.blocked.upsert(matches.distinct(), batch_id)
+            old_events, old_reports = self.events.read(batch_id), self.reports.read(batch_id)
+            old_events = old_events.where(near(new_reports, detected, happened, self.ttl_s))
+            old_reports = old_reports.where(near(new_events, happened, detected, self.ttl_s))
+            matches.append(self._covered(old_events, new_reports))
+            reports = new_reports.unionByName(old_reports)
+        matches.append(self._covered(new_events, reports))
+        self.blocked.upsert(reduce(DataFrame.unionByName, matches).distinct(), batch_id)
 
     def _covered(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         matched = with_latest(events, "unix_time", reports, "detected_s", ["ip"], self.ttl_s - 1)

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.times import floor_to, has_headroom
+from clicksieve.functions.times import floor_to, has_headroom, window_starts
 from clicksieve.settings import Windowing
 
 MAX_WINDOWS_PER_BUNDLE = 10
@@ -77,9 +77,7 @@ def _into_bundles(
 ) -> DataFrame:
     """One row per event and bundle; bundles are ``length`` long and start at multiples of ``step``."""
     if lateness_s is None:
-        starts = F.sequence(
-            floor_to(time - length, step) + step, floor_to(time, step), F.lit(step).cast("long")
-        )
+        starts = window_starts(time, length, step)
         return events.where(has_headroom(time)).withColumn("bundle_start", F.explode(starts))
     return (
         events.withColumn("happened_at", F.timestamp_seconds(time))

@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import json
+import random
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve import Windowing
 from clicksieve.operators.cleaning import with_counters
 from clicksieve.sources.tables import SCHEMAS
 
@@ -48,6 +51,28 @@ def make_clicks(spark: SparkSession, clicks: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame([(*click, 1) for click in clicks], schema)
 
 
+def random_events(seed: int, count: int = 400, span_s: int = 4000) -> list[tuple]:
+    """Tuples for :func:`make_events`, on both sides of the epoch and mostly of one address."""
+    draw = random.Random(seed)
+    return [
+        (draw.choice("aaabc"), draw.randrange(-span_s, span_s), draw.randrange(9), kind)
+        for kind in draw.choices(["click", "view"], k=count)
+    ]
+
+
+def window_totals(events: Iterable[tuple], windowing: Windowing) -> list[tuple]:
+    """``(ip, start, clicks, views, n_categories)`` of every window, counted event by event."""
+    windows = defaultdict(list)
+    for ip, time, category, kind in events:
+        for start in range(time - time % windowing.slide, time - windowing.size, -windowing.slide):
+            windows[ip, start].append((category, kind == "click"))
+    totals = []
+    for key, members in sorted(windows.items()):
+        categories, clicks = zip(*members)
+        totals.append((*key, sum(clicks), len(clicks) - sum(clicks), len(set(categories))))
+    return totals
+
+
 def write_rows(path: Path, table: str, records: Sequence[tuple]) -> None:
     """Write one Parquet file with the columns of an archive table."""
     fields = [field.split() for field in SCHEMAS[table].split(",")]
