@@ -19,6 +19,11 @@ def comma_list(numbers: Column) -> Column:
     return F.array_join(F.sort_array(numbers).cast("array<string>"), ",")
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit word in which only the bit at ``position`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def computed_once(value: Column) -> Column:
     """The same value, kept from being inlined into the filters that later test it.
 

@@ -1,4 +1,4 @@
-"""The three rules that tell a bot from a person, over ``clicks``, ``views`` and ``n_categories``."""
+"""The three rules that mark a bot, over ``clicks``, ``views`` and ``n_categories``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -8,6 +8,7 @@ import re
 import secrets
 from collections.abc import Mapping
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -53,15 +54,21 @@ def _plain_pattern(fields: Mapping[str, str]) -> str:
 
 def _from_plain(value: Column, fields: Mapping[str, str]) -> Column:
     """In a plain text every quote is a delimiter, so counting them locates each value."""
-    values, quotes = [], 0
-    for number, (name, kind) in enumerate(fields.items(), start=1):
+    quotes = list(accumulate(4 if kind == "string" else 2 for kind in fields.values()))
+
+    def after_quote(number: int) -> Column:
+        """The text up to the next quote, searched for from the nearer end."""
+        if 2 * number < quotes[-1]:
+            return F.substring_index(F.substring_index(value, '"', number + 1), '"', -1)
+        return F.substring_index(F.substring_index(value, '"', number - quotes[-1] - 1), '"', 1)
+
+    values = []
+    for (name, kind), last_quote in zip(fields.items(), quotes):
         if kind == "string":
-            quotes += 4
-            text = F.substring_index(F.substring_index(value, '"', quotes), '"', -1)
+            text = after_quote(last_quote - 1)
         else:
-            quotes += 2
-            rest = F.substring_index(F.substring_index(value, '"', quotes + 1), ":", -1)
-            text = F.substring_index(rest, "}" if number == len(fields) else ",", 1)
+            end = "}" if last_quote == quotes[-1] else ","
+            text = F.substring_index(F.substring_index(after_quote(last_quote), end, 1), ":", -1)
         values.append(text.cast(kind).alias(name))
     return F.struct(*values, F.lit(None).cast("string").alias("fault"))
 

@@ -7,7 +7,7 @@ integers. That also keeps every result independent of the session's time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEADROOM = 2**62 - 1
+_LARGEST_TIME = 2**63 - 2**32
 
 
 def floor_div(value: Column, width: int) -> Column:
@@ -32,12 +32,12 @@ def window_starts(time: Column, size: int, slide: int) -> Column:
 
 
 def has_headroom(time: Column) -> Column:
-    """Whether window bounds and differences of such times fit in 64 bits.
+    """Whether the bounds of the windows around such a time fit in 64 bits.
 
-    Only times over 10^11 years from now fail. They lie in no window, which keeps a single
+    Only times at the very ends of that range fail. They lie in no window, which keeps a single
     hostile message from stopping a job with an overflow.
     """
-    return time.between(-_HEADROOM, _HEADROOM)
+    return time.between(-_LARGEST_TIME, _LARGEST_TIME)
 
 
 def epoch_from_text(text: Column) -> Column:

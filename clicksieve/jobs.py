@@ -66,7 +66,8 @@ class PartnerLoader:
         self.lines.append(check_partner_lines(new).withColumns(routed))
 
     def requests(self) -> DataFrame:
-        return self.lines.read().where(F.col("kind") == "requests").drop("fault", "line_text", "kind")
+        valid = self.lines.read().where(F.col("kind") == "requests")
+        return valid.drop("fault", "line_text", "kind")
 
     def quarantine(self) -> DataFrame:
         invalid = self.lines.read().where(F.col("kind") == "quarantine")
@@ -92,7 +93,8 @@ class FixedBotTable:
     """A stored bot table in which a living row is never rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S):
-        self.table = SnapshotTable(spark, path, f"{BOT_TABLE_SCHEMA}, accepted bigint, refused bigint")
+        schema = f"{BOT_TABLE_SCHEMA}, accepted bigint, refused bigint"
+        self.table = SnapshotTable(spark, path, schema)
         self.ttl_s = ttl_s
 
     def start_from(self, rows: DataFrame) -> None:

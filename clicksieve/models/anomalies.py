@@ -18,9 +18,10 @@ def rank_anomalies(events: DataFrame) -> DataFrame:
     interquartile range. Unlike a mean and a deviation, neither is pulled along by the bots.
     """
     described = materialize(behaviour_features(events), "ip-features")
+    quartiles = described.approxQuantile(BEHAVIOUR, [0.25, 0.5, 0.75], 1e-4)
     squares = F.lit(0.0)
-    for name, quartiles in zip(BEHAVIOUR, described.approxQuantile(BEHAVIOUR, [0.25, 0.5, 0.75], 1e-4)):
-        low, median, high = quartiles or (0.0, 0.0, 0.0)
+    for name, own in zip(BEHAVIOUR, quartiles):
+        low, median, high = own or (0.0, 0.0, 0.0)
         squares += ((F.col(name) - median) / max(high - low, MIN_SPREAD)) ** 2
     scored = described.select("ip", "events", F.sqrt(squares).alias("score"))
     ranked = numbered(scored.withColumn("falling", -F.col("score")), [], ["falling", "ip"], "place")

@@ -55,12 +55,12 @@ class BotModel:
         """Store the model as one line of JSON in a new folder."""
         names, values = F.lit(list(self.weights)), F.lit(list(self.weights.values()))
         weights = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
-        row = spark.range(1, numPartitions=1)
-        row.select(F.lit(self.intercept).alias("intercept"), weights.alias("weights")).write.json(path)
+        columns = [F.lit(self.intercept).alias("intercept"), weights.alias("weights")]
+        spark.range(1, numPartitions=1).select(*columns).write.json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BotModel":
-        stored = spark.read.schema("intercept double, weights map<string, double>").json(path).first()
+        stored = spark.read.json(path, "intercept double, weights map<string, double>").first()
         return cls(stored.intercept, stored.weights)
 
 
@@ -70,7 +70,8 @@ def classify_ips(events: DataFrame, labels: DataFrame) -> DataFrame:
     examples = described.join(training_labels(labels), "ip").withColumn("weight", F.lit(1.0))
     model = BotModel.fit(examples, BEHAVIOUR)
     score = model.score({name: F.col(name) for name in BEHAVIOUR})
-    return described.select("ip", "events", score.alias("score"), (score >= 0.5).alias("predicted_bot"))
+    scored = described.select("ip", "events", score.alias("score"))
+    return scored.withColumn("predicted_bot", F.col("score") >= 0.5)
 
 
 def train_window_model(events: DataFrame, labels: DataFrame, slots: Windowing = SLOTS) -> BotModel:

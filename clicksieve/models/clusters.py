@@ -16,7 +16,7 @@ Point = Sequence[float]
 
 
 def cluster_ips(events: DataFrame, kinds: int = 6, seed: int = 1) -> DataFrame:
-    """Each address with four measures of its behaviour and the ``cluster_no`` that k-means gives it.
+    """Each address with four measures of its behaviour and its ``cluster_no`` from k-means.
 
     Every cluster is used as long as there are enough distinct points.
     """
@@ -59,7 +59,7 @@ def _standardised(profiles: DataFrame) -> Column:
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``number``."""
+    """The squared ``distance`` from ``point`` to the nearest centre, and its ``number``."""
 
     def measured(centre: Column, number: Column) -> Column:
         squares = F.zip_with("point", centre, lambda own, other: (own - other) ** 2)

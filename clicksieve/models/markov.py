@@ -24,11 +24,10 @@ def score_paths(events: DataFrame, labels: DataFrame) -> DataFrame:
     n_categories = taken.agg(F.count_distinct("category_id")).first()[0]
     taken = taken.where(F.col("from_category").isNotNull())
     n = F.col("n")
-    by_step = (
-        lookup(taken, training_labels(labels), ["ip"])
-        .groupBy(*step)
-        .agg(*(total(F.when(F.col("is_bot") == label, n)).alias(k) for k, label in _CLASSES.items()))
-    )
+    per_class = [
+        total(F.when(F.col("is_bot") == label, n)).alias(kind) for kind, label in _CLASSES.items()
+    ]
+    by_step = lookup(taken, training_labels(labels), ["ip"]).groupBy(*step).agg(*per_class)
     by_origin = by_step.groupBy("from_category").agg(
         *(F.sum(kind).alias(f"{kind}_origin") for kind in _CLASSES)
     )

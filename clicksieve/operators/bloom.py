@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import single_bit
 from clicksieve.functions.times import floor_div
 
 BITS_PER_ADDRESS = 24
@@ -49,7 +50,6 @@ def _word_no(n_words: Column) -> Column:
 
 def _bits() -> Column:
     """The bits of an address: each six bits of a second hash name one."""
-    draw, one = F.xxhash64(F.lit("bits"), "ip"), F.lit(1).cast("long")
-    positions = (F.shiftright(draw, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_SET))
-    bits = (F.call_function("shiftleft", one, position) for position in positions)
+    draw = F.xxhash64(F.lit("bits"), "ip")
+    bits = (single_bit(F.shiftright(draw, 6 * n).bitwiseAND(63)) for n in range(BITS_SET))
     return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

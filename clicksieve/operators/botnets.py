@@ -9,10 +9,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import sums
 from clicksieve.operators.cleaning import only_clicks
 from clicksieve.operators.graphs import connected_components, dense_core
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.overlap import at_least, jaccard_at_least, overlapping_pairs, shared_tokens
+from clicksieve.operators.overlap import (
+    at_least,
+    jaccard_at_least,
+    overlapping_pairs,
+    shared_tokens,
+)
 from clicksieve.storage.folders import materialize
 
 MIN_SHARED_HITS = 3
@@ -48,7 +54,7 @@ def lockstep(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
 
 
 def lockstep_networks(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
-    """Each address that is in lockstep with another, and the ``botnet`` that this makes it part of."""
+    """Each address that is in lockstep with another, and the ``botnet`` that it is part of."""
     pairs = overlapping_pairs(hit_sets(requests, F.col("ip")), at_least(min_hits), min_hits)
     edges = pairs.select(F.col("small").alias("a"), F.col("large").alias("b"))
     members = connected_components(edges).toDF("ip", "botnet")
@@ -79,12 +85,13 @@ def click_farm_core(requests: DataFrame, min_urls: int = 5, min_ips: int = 3) ->
     """The addresses and URLs of the dense core, with their links inside it and in all."""
     links = materialize(click_links(requests), "click-links")
     core = dense_core(links, min_urls, min_ips)
-    ends = F.explode(F.create_map(F.lit("ip"), "ip", F.lit("url"), "url")).alias("node_kind", "node")
+    nodes = F.create_map(F.lit("ip"), "ip", F.lit("url"), "url")
+    ends = F.explode(nodes).alias("node_kind", "node")
     return (
-        core.select(ends, F.lit(True).alias("in_core"))
-        .unionByName(links.select(ends, F.lit(False).alias("in_core")))
+        core.select(ends, F.lit(1).alias("core_links"))
+        .unionByName(links.select(ends, F.lit(1).alias("all_links")), allowMissingColumns=True)
         .groupBy("node_kind", "node")
-        .agg(F.count_if("in_core").alias("core_links"), F.count_if(~F.col("in_core")).alias("all_links"))
+        .agg(*sums("core_links", "all_links"))
         .where(F.col("core_links") > 0)
     )
 

@@ -40,7 +40,7 @@ def track_campaigns(
         (F.col("hour_s") + period_s).alias("hour_s"),
         F.col("network").alias("parent"),
     )
-    inherited = materialize(assets.join(earlier, ["kind", "asset", "hour_s"], "left"), "inheritance")
+    inherited = materialize(assets.join(earlier, ["kind", "asset", "hour_s"], "left"), "inherited")
     steps = inherited.where(F.col("parent").isNotNull()).select("parent", "network").distinct()
     campaigns = connected_components(steps.toDF("a", "b")).toDF("network", "first_network")
     children = steps.groupBy(F.col("parent").alias("network")).agg(F.count("*").alias("children"))

@@ -20,7 +20,8 @@ PARTNER_FIELDS = {"type": "string", "ip": "string", "event_time": "string", "url
 
 def check_messages(records: DataFrame) -> DataFrame:
     """Add the fields of the message in ``msg_value``, and its ``fault`` if it has one."""
-    return decode_object(records, "msg_value", MESSAGE_FIELDS).withColumnRenamed("typeID", "type_id")
+    decoded = decode_object(records, "msg_value", MESSAGE_FIELDS)
+    return decoded.withColumnRenamed("typeID", "type_id")
 
 
 def valid_messages(records: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def unify_feeds(records: DataFrame, lines: DataFrame) -> DataFrame:
 
 def site_events(log: DataFrame) -> DataFrame:
     """A site log as events of a ``user_id``. The category is the integer ``k`` in ``props``."""
-    decoded = decode_object(without_nulls(log, "ts", "user_id", "event_type"), "props", {"k": "bigint"})
+    complete = without_nulls(log, "ts", "user_id", "event_type")
+    decoded = decode_object(complete, "props", {"k": "bigint"})
     return with_counters(decoded.where(F.col("fault").isNull()), "event_type").select(
         "user_id",
         F.unix_seconds("ts").alias("unix_time"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import sums
+from clicksieve.functions.columns import single_bit, sums
 from clicksieve.functions.times import ceil_to, floor_to, has_headroom
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.settings import MINUTE_S, TTL_S
@@ -29,7 +29,7 @@ def listed_spans(detections: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
     renewed policy these detections list it during ``[from_s, to_s)``.
     """
     time, width = F.col("detected_s"), min(MINUTE_S, ttl_s)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(time, F.lit(width)).cast("int"))
+    bit = single_bit(F.pmod(time, F.lit(width)))
     return (
         detections.where(has_headroom(time))
         .groupBy("ip", floor_to(time, width).alias("minute_s"))
@@ -46,7 +46,7 @@ def renewed_periods(detections: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
     spans = listed_spans(detections, ttl_s).withColumn("detections", F.bit_count("seconds"))
     previous_end = F.lag("to_s").over(Window.partitionBy("ip").orderBy("from_s"))
     periods = merge_intervals(spans, *sums("detections"))
-    return periods.withColumn("clean_before_s", F.col("from_s") - previous_end)
+    return periods.withColumn("clean_before_s", F.try_subtract("from_s", previous_end))
 
 
 def fixed_periods(

@@ -10,7 +10,7 @@ from clicksieve.functions.times import floor_div, floor_to, is_early, is_late
 from clicksieve.operators.decoding import check_partner_lines
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import numbered, with_max_before, with_previous
-from clicksieve.settings import MAX_DELAY_S, MINUTE_S, TRIGGER_S
+from clicksieve.settings import DAY_S, MAX_DELAY_S, MINUTE_S, TRIGGER_S
 from clicksieve.storage.folders import materialize
 
 CAPACITY_PER_MINUTE = 200_000
@@ -41,23 +41,11 @@ def file_quality(lines: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files whose lines repeat, in the same order, those of a file that landed earlier.
 
-    A file's fingerprint adds up 240 bits of the SHA-256 of each line with its position. A sum
-    can be taken in any number of tasks, so no file is ever put together in one place.
+    Files are compared by sums of hashes. A sum can be taken in any number of tasks, so no file is
+    ever put together in one place.
     """
-    hashed = lines.withColumn("line_text", F.unhex(F.sha2("line_text", 256)))
-    placed = numbered(hashed, ["file_name"], ["line_no"], "position").withColumn(
-        "digest", F.sha2(F.concat("line_text", F.col("position").cast("string").cast("binary")), 256)
-    )
-    parts = (
-        F.conv(F.substring("digest", 1 + part * _DIGEST_DIGITS, _DIGEST_DIGITS), 16, 10).cast("long")
-        for part in range(4)
-    )
-    files = placed.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        F.concat_ws(":", *(F.sum(part.cast("decimal(20)")) for part in parts)).alias("fingerprint"),
-        F.min("landed_at").alias("landed_at"),
-    )
-    files = materialize(files, "file-fingerprints")
+    suspects = materialize(_files_with_the_same_lines(lines), "suspect-files")
+    files = _fingerprints(lookup(lines, suspects, ["file_name"], "left_semi"))
     content = ["n_lines", "fingerprint"]
     originals = files.groupBy(*content).agg(
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original_name")
@@ -69,6 +57,32 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _files_with_the_same_lines(lines: DataFrame) -> DataFrame:
+    """The files that may have a twin if order is ignored. Finding them shuffles no line."""
+    checksum = F.sum(F.xxhash64("line_text").cast("decimal(20)")).alias("checksum")
+    files = lines.groupBy("file_name").agg(checksum)
+    repeated = files.groupBy("checksum").count().where(F.col("count") > 1)
+    return lookup(files, repeated, ["checksum"], "left_semi").select("file_name")
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file, the sum of 240 bits of the SHA-256 of each line with its position."""
+    positioned = F.concat_ws(":", "position", "line_text")
+    placed = numbered(lines, ["file_name"], ["line_no"], "position")
+    digits = (F.substring("digest", 1 + n * _DIGEST_DIGITS, _DIGEST_DIGITS) for n in range(4))
+    parts = (F.sum(F.conv(each, 16, 10).cast("long").cast("decimal(20)")) for each in digits)
+    files = (
+        placed.withColumn("digest", F.sha2(positioned, 256))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.concat_ws(":", *parts).alias("fingerprint"),
+            F.min("landed_at").alias("landed_at"),
+        )
+    )
+    return materialize(files, "file-fingerprints")
+
+
 def offset_ranges(records: DataFrame) -> DataFrame:
     """Each topic partition's unbroken ranges of offsets, and the size of the hole after each.
 
@@ -76,10 +90,10 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     per block at most, are then joined across a partition.
     """
     offset, first, last = F.col("offset_no"), F.col("first_offset"), F.col("last_offset")
-    in_block = Window.partitionBy("partition_no", "block").orderBy(offset)
+    place = F.row_number().over(Window.partitionBy("partition_no", "block").orderBy(offset))
     pieces = (
         records.withColumn("block", floor_div(offset, _OFFSETS_PER_BLOCK))
-        .withColumn("holes_before", F.pmod(offset, _OFFSETS_PER_BLOCK) - F.row_number().over(in_block))
+        .withColumn("holes_before", F.pmod(offset, _OFFSETS_PER_BLOCK) - place)
         .groupBy("partition_no", "block", "holes_before")
         .agg(
             F.min(offset).alias("first_offset"),
@@ -160,6 +174,32 @@ def _median_lag(rows: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(events: DataFrame, tolerance_s: int = MINUTE_S) -> DataFrame:
+    """The addresses whose event times can't be trusted, with how often each fault occurs.
+
+    Such events fall into windows of their own, where they escape the rules. A time is ``unset``
+    if it is not positive. It is ``in_millis`` if it lies within a day of its arrival when read as
+    milliseconds, and otherwise ``ahead`` if it is over ``tolerance_s`` after its arrival.
+    """
+    time, arrival = F.col("unix_time"), F.unix_seconds("received_at")
+    fault = (
+        F.when(time <= 0, "unset")
+        .when(F.abs(floor_div(time, 1000) - arrival) <= DAY_S, "in_millis")
+        .when(time > arrival + tolerance_s, "ahead")
+    )
+    kinds = ("unset", "in_millis", "ahead")
+    return (
+        events.withColumn("fault", fault)
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("events"),
+            *(F.count_if(F.col("fault") == kind).alias(kind) for kind in kinds),
+            (F.count("fault") / F.count("*")).alias("faulty_share"),
+        )
+        .where(F.col("faulty_share") > 0)
+    )
+
+
 def lateness_losses(
     events: DataFrame, delays_s: Sequence[int], batch_s: int = TRIGGER_S
 ) -> DataFrame:
@@ -174,13 +214,11 @@ def lateness_losses(
     )
     newest = materialize(batched.groupBy("batch").agg(F.max(time).alias("newest")), "batch-marks")
     marks = with_max_before(newest, [], ["batch"], F.col("newest"), "mark")
+    lost = (F.count_if(time < F.col("mark") - delay) for delay in delays_s)
     per_ip = (
         lookup(batched, marks, ["batch"])
         .groupBy(F.when(time < F.col("mark") - min(delays_s), F.col("ip")))
-        .agg(
-            F.count("*").alias("events"),
-            F.array(*(F.count_if(time < F.col("mark") - delay) for delay in delays_s)).alias("lost"),
-        )
+        .agg(F.count("*").alias("events"), F.array(*lost).alias("lost"))
     )
     losses = (
         F.struct(

@@ -1,6 +1,6 @@
 """What the fraud costs, and whom it hits. ``tagged`` rows carry the flag ``is_bot``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import page_of
@@ -21,13 +21,17 @@ def spend_by_category(tagged: DataFrame, rates: DataFrame) -> DataFrame:
     )
     click_price, view_price = F.zeroifnull("click_micros"), F.zeroifnull("view_micros")
     unpriced = F.nvl2("click_micros", F.lit(0), "clicks") + F.nvl2("view_micros", F.lit(0), "views")
+
+    def cost(clicks: str, views: str) -> Column:
+        return F.col(clicks) * click_price + F.col(views) * view_price
+
     return counts.join(rates, "category_id", "left").select(
         "category_id",
         "sector",
         "bot_clicks",
         "bot_views",
-        (F.col("bot_clicks") * click_price + F.col("bot_views") * view_price).alias("wasted_micros"),
-        (F.col("clicks") * click_price + F.col("views") * view_price).alias("total_micros"),
+        cost("bot_clicks", "bot_views").alias("wasted_micros"),
+        cost("clicks", "views").alias("total_micros"),
         unpriced.alias("unpriced_events"),
     )
 

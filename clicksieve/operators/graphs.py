@@ -78,6 +78,7 @@ def spread_scores(links: DataFrame, seeds: DataFrame, passes: int, damping: floa
     """
     known = seeds.select("ip", F.lit(True).alias("is_known"))
     base = F.col("is_known").cast("double")
+    damped = F.least((1 - damping) * base + damping * F.avg("score"), F.lit(1.0)).alias("score")
     with shared_folder(links.sparkSession).scratch() as scratch:
         marked = lookup(links, known, ["ip"], "left").fillna({"is_known": False})
         marked = materialize(marked, "links", scratch)
@@ -90,9 +91,5 @@ def spread_scores(links: DataFrame, seeds: DataFrame, passes: int, damping: floa
                 .groupBy("url")
                 .agg(F.avg("score").alias("score"))
             )
-            scores = (
-                lookup(marked, urls, ["url"])
-                .groupBy("ip", "is_known")
-                .agg(F.least((1 - damping) * base + damping * F.avg("score"), F.lit(1.0)).alias("score"))
-            )
+            scores = lookup(marked, urls, ["url"]).groupBy("ip", "is_known").agg(damped)
         return materialize(scores, "spread-scores")

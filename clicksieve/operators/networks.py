@@ -36,7 +36,7 @@ def with_network(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
         return F.call_function("shiftright", address, bits)
 
     low, high = F.greatest("first_addr", F.lit(0)), F.least("last_addr", F.lit(_LAST_ADDRESS))
-    width = F.col("last_addr").cast("decimal(20)") - F.col("first_addr")
+    width = (F.col("last_addr").cast("decimal(20)") - F.col("first_addr")).alias("width")
     placed = (
         ranges.where(low <= high)
         .withColumn("bits", F.coalesce(*(F.when(high - low < 2**n, n) for n in _CELL_BITS)))
@@ -58,5 +58,6 @@ def with_network(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
         lookup(probes, placed, ["bits", "cell"], "left")
         .groupBy(*addresses.columns)
         .agg(F.min(F.when(inside, F.col("network"))).alias("network"))
-        .select(*addresses.columns, "network.range_id", "network.network_name", "network.network_kind")
+        .select(*addresses.columns, "network.*")
+        .drop("width")
     )

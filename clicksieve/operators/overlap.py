@@ -103,7 +103,9 @@ def _meet_at_one_token(ranked: DataFrame, required: Requirement) -> DataFrame:
     return meetings.select(*_PAIR, "left", counted.alias("counted"))
 
 
-def _meet_at_two_tokens(deferring: DataFrame, ranked: DataFrame, required: Requirement) -> DataFrame:
+def _meet_at_two_tokens(
+    deferring: DataFrame, ranked: DataFrame, required: Requirement
+) -> DataFrame:
     """Combine each deferred token with every later one that can be the second shared token."""
     later = F.sequence(required.with_any(F.col("size")) - 1, F.col("from_end") - 1)
     seconds = ranked.select("member", F.col("from_end").alias("at"), F.col("token").alias("second"))
@@ -127,7 +129,8 @@ def _meet(tokens: DataFrame, required: Requirement) -> DataFrame:
     )
     crowd = ["token", "small_defers"]
     tiles = small.groupBy(*crowd).agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
-    in_one_tile = lookup(small, tiles, crowd).withColumn("tile", F.pmod(F.xxhash64("small"), "tiles"))
+    own_tile = F.pmod(F.xxhash64("small"), "tiles")
+    in_one_tile = lookup(small, tiles, crowd).withColumn("tile", own_tile)
     in_every_tile = (
         lookup(large, tiles, ["token"])
         .where(~(F.col("small_defers") & F.col("large_defers")))
@@ -180,5 +183,5 @@ def _verify(proposed: DataFrame, ranked: DataFrame, required: Requirement) -> Da
 
 def shared_tokens(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per pair and ``token`` that both of its sets hold."""
-    of_small = lookup(pairs, sets.withColumnRenamed("member", "small"), ["small"])
-    return lookup(of_small, sets.withColumnRenamed("member", "large"), ["large", "token"], "left_semi")
+    small, large = (sets.withColumnRenamed("member", side) for side in ("small", "large"))
+    return lookup(lookup(pairs, small, ["small"]), large, ["large", "token"], "left_semi")

@@ -68,7 +68,8 @@ def window_activity(events: DataFrame, windowing: Windowing = Windowing()) -> Da
     cells = (
         steps(events.where(has_headroom(F.col("unix_time"))))
         .withColumn("pane", floor_div(F.col("unix_time"), windowing.pane))
-        .groupBy("ip", "pane", F.when(changed, reach).otherwise(pane + length).alias("change_leaves"))
+        .withColumn("change_leaves", F.when(changed, reach).otherwise(pane + length))
+        .groupBy("ip", "pane", "change_leaves")
         .agg(
             F.sum("copies").alias("events"),
             F.sum(F.col("copies") * F.col("clicks")).alias("clicks"),

@@ -6,6 +6,7 @@ Requests have the columns ``ip`` and ``event_s``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.times import has_headroom
 from clicksieve.operators.expiry import listed_spans
 from clicksieve.operators.frames import with_trailing_sum
 from clicksieve.operators.intervals import mark_covered
@@ -19,7 +20,7 @@ def requests_per_second(requests: DataFrame) -> DataFrame:
 
 def trips(per_second: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """The seconds ``detected_s`` at which an address exceeds the limit, with its ``burst`` size."""
-    panes = per_second.withColumnRenamed("event_s", "pane")
+    panes = per_second.withColumnRenamed("event_s", "pane").where(has_headroom(F.col("pane")))
     bursts = with_trailing_sum(panes, "ip", limit.span_s, "requests", "burst")
     return bursts.where(F.col("burst") > limit.max_requests).select(
         "ip", F.col("pane").alias("detected_s"), "burst"

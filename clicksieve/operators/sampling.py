@@ -16,7 +16,8 @@ def stratified_sample(verdicts: DataFrame, per_stratum: int = 20, seed: int = 0)
     events = F.col("events")
     band = F.when(events < 10, "small").when(events < 100, "medium").otherwise("large")
     stratum = ["is_bot", "size_band"]
-    population = materialize(verdicts.select("ip", "is_bot", band.alias("size_band"), events), "strata")
+    banded = verdicts.select("ip", "is_bot", band.alias("size_band"), events)
+    population = materialize(banded, "strata")
     drawn = top_rows(population, stratum, [F.xxhash64(F.lit(seed), "ip"), F.col("ip")], per_stratum)
     sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_ips"))
     return drawn.join(sizes, stratum).select("ip", *stratum, "events", "stratum_ips")

@@ -105,18 +105,15 @@ def _with_running(
         # Always 0, but not a constant, so that the joins below remain equi-joins.
         rows, keys = rows.withColumn("_all", F.pmod(F.xxhash64(*order), F.lit(1))), ["_all"]
     pieces = _in_pieces(rows, _cuts(rows, keys, order), keys, order)
-    earlier_pieces = (
-        Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    before = (Window.unboundedPreceding, -1)
+    earlier_pieces = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(*before)
     carried = (
         pieces.where(F.col("_cuts").isNotNull())
         .groupBy(*keys, "_piece")
         .agg(aggregate(value).alias("_own"))
         .select(*keys, "_piece", aggregate(F.col("_own")).over(earlier_pieces).alias("_carried"))
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_rows = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(*before)
     running = combine(F.col("_carried"), aggregate(value).over(earlier_rows))
     joined = pieces.drop("_cuts").join(F.broadcast(carried), [*keys, "_piece"], "left")
     return joined.select(*columns, running.alias(name))

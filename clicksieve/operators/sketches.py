@@ -27,10 +27,11 @@ def category_reach(events: DataFrame, windowing: Windowing = Windowing()) -> Dat
     """
     time, pane = F.col("unix_time"), F.col("pane")
     # Addresses are hashed first because a sketch would ignore the empty string.
+    sketch = F.hll_sketch_agg(F.xxhash64("ip"), HLL_BITS)
     panes = (
         events.where(has_headroom(time))
         .groupBy("category_id", floor_to(time, windowing.pane).alias("pane"))
-        .agg(F.count("*").alias("events"), F.hll_sketch_agg(F.xxhash64("ip"), HLL_BITS).alias("ips"))
+        .agg(F.count("*").alias("events"), sketch.alias("ips"))
     )
     starts = window_starts(pane, windowing.size, windowing.slide)
     return (
@@ -99,8 +100,9 @@ def audience_overlap(audiences: DataFrame) -> DataFrame:
 
     Each partner is reduced to one sketch first, so the work is one step per row of the report.
     """
-    merged = audiences.groupBy("partner").agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
-    partners = numbered(materialize(merged, "partner-sketches"), [], ["partner"], "number")
+    all_hours = F.theta_union_agg("sketch", THETA_BITS).alias("sketch")
+    merged = materialize(audiences.groupBy("partner").agg(all_hours), "partner-sketches")
+    partners = numbered(merged, [], ["partner"], "number")
     later = partners.where(F.col("number") > 1).select(
         F.col("partner").alias("partner_b"),
         F.col("sketch").alias("sketch_b"),

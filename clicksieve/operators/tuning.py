@@ -15,8 +15,10 @@ from clicksieve.functions.rules import is_bot, measures, rules
 from clicksieve.functions.times import floor_div, has_headroom
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.operators.joins import lookup
+from clicksieve.operators.rates import requests_per_second, trips
+from clicksieve.operators.verdicts import flagged_ips
 from clicksieve.operators.windows import each_window, trailing_totals, window_runs
-from clicksieve.settings import RECENT_S, Thresholds, Windowing
+from clicksieve.settings import RECENT_S, RateLimit, Thresholds, Windowing
 
 
 def rule_scores(
@@ -53,6 +55,30 @@ def rule_scores(
     )
 
 
+def compare_with_rate_limit(
+    events: DataFrame,
+    windowing: Windowing = Windowing(),
+    thresholds: Thresholds = Thresholds(),
+    limit: RateLimit = RateLimit(),
+) -> DataFrame:
+    """The addresses that the window rules or the rate limit catch, and when each first does.
+
+    A window catches an address when it ends. ``rate_lead_s`` is how much earlier the limit does.
+    """
+    by_windows, by_rate = F.col("first_end_s"), F.col("rate_s")
+    flagged = flagged_ips(events, windowing, thresholds)
+    per_second = requests_per_second(events.withColumnRenamed("unix_time", "event_s"))
+    tripped = trips(per_second, limit).groupBy("ip").agg(F.min("detected_s").alias("rate_s"))
+    caught_by = F.when(by_rate.isNull(), "windows").when(by_windows.isNull(), "rate")
+    return flagged.join(tripped, "ip", "full").select(
+        "ip",
+        caught_by.otherwise("both").alias("caught_by"),
+        by_windows.alias("windows_s"),
+        by_rate,
+        F.try_subtract(by_windows, by_rate).alias("rate_lead_s"),
+    )
+
+
 def sweep_thresholds(
     events: DataFrame,
     labels: DataFrame,
@@ -109,7 +135,7 @@ def sweep_windowings(
     baseline: Windowing = Windowing(),
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """What each windowing would flag, and which addresses it gains or misses against ``baseline``."""
+    """What each windowing would flag, and the addresses gained or missed against ``baseline``."""
     compared = list(dict.fromkeys([baseline, *windowings]))
     runs = reduce(
         DataFrame.unionByName,
@@ -185,9 +211,11 @@ def verdicts_changed_by_copies(
         *(F.max(name).alias(f"once_{name}") for name in ("clicks", "views")),
     )
     counters = ["raw_clicks", "raw_views", "once_clicks", "once_views"]
-    runs = window_runs(distinct_events, windowing, counters=counters).withColumns(
-        {f"{way}_flag": is_bot(thresholds, f"{way}_clicks", f"{way}_views") for way in ("raw", "once")}
-    )
+    flags = {
+        "raw_flag": is_bot(thresholds, "raw_clicks", "raw_views"),
+        "once_flag": is_bot(thresholds, "once_clicks", "once_views"),
+    }
+    runs = window_runs(distinct_events, windowing, counters=counters).withColumns(flags)
     return each_window(runs.where(F.col("raw_flag") != F.col("once_flag")), windowing).select(
         "ip", "start_s", *counters[:2], "raw_flag", *counters[2:], "once_flag"
     )

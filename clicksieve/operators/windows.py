@@ -111,7 +111,8 @@ def with_window_starts(runs: DataFrame, windowing: Windowing) -> DataFrame:
 def each_window(runs: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """One row per window of each run, with its ``start_s``."""
     starts = F.sequence("first_start", "last_start", F.lit(windowing.slide).cast("long"))
-    return runs.withColumn("start_s", F.explode(starts)).drop("first_start", "last_start", "windows")
+    windows = runs.withColumn("start_s", F.explode(starts))
+    return windows.drop("first_start", "last_start", "windows")
 
 
 def trailing_totals(events: DataFrame, span_s: int = RECENT_S) -> DataFrame:

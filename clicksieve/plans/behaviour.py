@@ -14,14 +14,15 @@ def cadence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From which category to which flagged and clean addresses move, and how likely each move is."""
+    """How flagged and clean addresses move between categories, and how likely each move is."""
     events = load_events(spark, data_dir)
     return paths.move_matrix(paths.category_moves(events), verdicts.flagged_ips(events))
 
 
 def transition_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each address's path through the categories is more like a bot's or a person's."""
-    return markov.score_paths(load_events(spark, data_dir), read_table(spark, data_dir, "ip_labels"))
+    labels = read_table(spark, data_dir, "ip_labels")
+    return markov.score_paths(load_events(spark, data_dir), labels)
 
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

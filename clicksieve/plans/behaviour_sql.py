@@ -28,11 +28,13 @@ taught AS (
     FROM steps LEFT JOIN ip_labels USING (ip) WHERE from_category IS NOT NULL),
 rated AS (
     SELECT ip,
-           (count(*) FILTER (label) OVER step + 1) / (count(*) FILTER (label) OVER origin + v) AS bot,
+           (count(*) FILTER (label) OVER step + 1)
+               / (count(*) FILTER (label) OVER origin + v) AS bot,
            (count(*) FILTER (NOT label) OVER step + 1)
                / (count(*) FILTER (NOT label) OVER origin + v) AS person
     FROM taught
-    WINDOW step AS (PARTITION BY from_category, category_id), origin AS (PARTITION BY from_category))
+    WINDOW step AS (PARTITION BY from_category, category_id),
+           origin AS (PARTITION BY from_category))
 SELECT ip, count(*) AS n_steps, avg(ln(bot)) AS bot_fit, avg(ln(person)) AS person_fit,
        exp(bot_fit - person_fit) AS odds
 FROM rated GROUP BY ip"""

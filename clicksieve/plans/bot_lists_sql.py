@@ -23,7 +23,8 @@ FROM merged new LEFT JOIN bot_table_renewed old USING (ip)"""
 
 _STORED_OR_FIRST = """
     SELECT ip, written_s FROM bot_table_fixed UNION ALL
-    SELECT ip, min(detected_s) FROM valid_reports ANTI JOIN bot_table_fixed USING (ip) GROUP BY ip"""
+    SELECT ip, min(detected_s) FROM valid_reports
+    ANTI JOIN bot_table_fixed USING (ip) GROUP BY ip"""
 
 BOT_TABLE_INSERT_IF_ABSENT = f"""
 WITH RECURSIVE {sql.VALID_REPORTS}, {sql.accepted_of("valid_reports", _STORED_OR_FIRST)},

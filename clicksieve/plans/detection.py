@@ -27,7 +27,8 @@ def window_counts(
 ) -> DataFrame:
     """Clicks, views and the list of categories of each address in each sliding window."""
     runs = windows.window_set_runs(load_events(spark, data_dir), windowing)
-    listed = windows.with_category_count(runs).withColumn("categories", comma_list(F.col("categories")))
+    counted = windows.with_category_count(runs)
+    listed = counted.withColumn("categories", comma_list(F.col("categories")))
     return windows.each_window(listed, windowing).select(
         "ip",
         "start_s",

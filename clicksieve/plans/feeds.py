@@ -59,6 +59,11 @@ def load_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.minute_load(read_table(spark, data_dir, "ad_events"))
 
 
+def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose clocks are unset, count in milliseconds or run ahead."""
+    return feed_health.clock_faults(load_events(spark, data_dir))
+
+
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a live job would lose under each candidate limit on lateness."""
     return feed_health.lateness_losses(load_events(spark, data_dir), CANDIDATE_DELAYS_S)

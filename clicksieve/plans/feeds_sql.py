@@ -66,6 +66,18 @@ SELECT {sql.floor_to("received_s", 60)} AS minute_s, count(*) AS events, count(D
        quantile_disc(received_s - unix_time, 0.5) AS median_lag_s
 FROM (SELECT *, count(*) OVER (PARTITION BY received_s) AS in_second FROM arrivals) GROUP BY 1"""
 
+SENDER_CLOCK_FAULTS = f"""
+WITH {sql.VALID_EVENTS},
+checked AS (
+    SELECT ip, CASE WHEN unix_time <= 0 THEN 'unset'
+                    WHEN abs(unix_time // 1000 - received_s) <= 86400 THEN 'in_millis'
+                    WHEN unix_time > received_s + 60 THEN 'ahead' END AS fault
+    FROM valid_events)
+SELECT ip, count(*) AS events, count(*) FILTER (fault = 'unset') AS unset,
+       count(*) FILTER (fault = 'in_millis') AS in_millis,
+       count(*) FILTER (fault = 'ahead') AS ahead, count(fault) / count(*) AS faulty_share
+FROM checked GROUP BY ip HAVING count(fault) > 0"""
+
 WATERMARK_LOSS = f"""
 WITH {sql.VALID_EVENTS},
 batched AS (

@@ -67,4 +67,5 @@ bots AS (
     FROM addresses WHERE flagged_windows > 0)
 SELECT ip, flagged_windows, range_id, network_name, network_kind
 FROM bots LEFT JOIN network_ranges ON number BETWEEN first_addr AND last_addr
-QUALIFY row_number() OVER (PARTITION BY ip ORDER BY last_addr::HUGEINT - first_addr, range_id) = 1"""
+WINDOW narrowest_first AS (PARTITION BY ip ORDER BY last_addr::HUGEINT - first_addr, range_id)
+QUALIFY row_number() OVER narrowest_first = 1"""

@@ -43,7 +43,8 @@ def json_integer(document: str, name: str) -> str:
 
 
 def json_string(document: str, name: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{name}') = 'VARCHAR' THEN {document} ->> '$.{name}' END"
+    is_string = f"json_type({document}, '$.{name}') = 'VARCHAR'"
+    return f"CASE WHEN {is_string} THEN {document} ->> '$.{name}' END"
 
 
 VALID_EVENTS = f"""
@@ -100,7 +101,8 @@ checked_records AS (
     FROM (SELECT *, {json_object("msg_value")} AS document FROM topic_records)),
 messages AS (
     SELECT *, type_id = 'click' AS is_click, {epoch_s("appended_at")} AS appended_s
-    FROM checked_records WHERE COLUMNS(['unix_time', 'category_id', 'ip', 'type_id']) IS NOT NULL)"""
+    FROM checked_records
+    WHERE COLUMNS(['unix_time', 'category_id', 'ip', 'type_id']) IS NOT NULL)"""
 
 PARTNER_REQUESTS = f"""
 partner_requests AS (

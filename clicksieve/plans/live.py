@@ -163,7 +163,7 @@ def live_block_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_blocked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that were sent while a report listed their address, with the latest such report."""
+    """The events sent while a report listed their address, with the latest such report."""
     job = BlockedTraffic(spark, new_output(spark, "blocked-traffic"))
     events, reports = (stream_table(spark, data_dir, name) for name in ("ad_events", "bot_reports"))
     job.catch_up(job.combine(events, reports))
@@ -185,7 +185,7 @@ def live_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_drop_to_topic(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
-    """Append the partners' lines to a partitioned log as they land, stopping and resuming between."""
+    """Append the partners' lines to a partitioned log as they land, with stops in between."""
     job = TopicAppender(spark, new_output(spark, "topic"), partitions=partitions)
     _replay(job, read_table(spark, data_dir, "partner_lines"), "landed_at")
     return job.log.read()

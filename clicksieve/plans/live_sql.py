@@ -56,8 +56,8 @@ checks AS (
                count(DISTINCT category_id) OVER so_far AS n_categories
         FROM {sql.in_windows("ticked")}
         WINDOW so_far AS (PARTITION BY ip, start_s ORDER BY tick_s)))
-SELECT ip, start_s, min(tick_s) FILTER (is_bot) AS first_alert_s, count(*) FILTER (is_bot) AS alerts,
-       arg_max(is_bot, tick_s) AS still_flagged
+SELECT ip, start_s, min(tick_s) FILTER (is_bot) AS first_alert_s,
+       count(*) FILTER (is_bot) AS alerts, arg_max(is_bot, tick_s) AS still_flagged
 FROM checks GROUP BY ALL HAVING alerts > 0"""
 
 LIVE_TRAILING_STATE = f"""
@@ -78,7 +78,8 @@ WITH {sql.VALID_REQUESTS},
 recent AS (FROM valid_requests QUALIFY event_s >= max(event_s) OVER (PARTITION BY ip) - 600)
 SELECT ip, max(event_s) AS last_s, count(*) AS requests, count(*) FILTER (is_click) AS clicks,
        clicks / requests AS click_rate, count(*) FILTER (url <> previous) AS transitions
-FROM (SELECT *, lag(url) OVER (PARTITION BY ip ORDER BY event_s, request_id) AS previous FROM recent)
+FROM (SELECT *, lag(url) OVER (PARTITION BY ip ORDER BY event_s, request_id) AS previous
+      FROM recent)
 GROUP BY ip"""
 
 LIVE_TOP_TALKERS = f"""

@@ -19,7 +19,13 @@ CANDIDATE_WINDOWINGS = list(
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule, and of all three, on the labelled addresses."""
-    return tuning.rule_scores(load_events(spark, data_dir), read_table(spark, data_dir, "ip_labels"))
+    labels = read_table(spark, data_dir, "ip_labels")
+    return tuning.rule_scores(load_events(spark, data_dir), labels)
+
+
+def rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses the window rules catch, which the rate limit does, and which is quicker."""
+    return tuning.compare_with_rate_limit(load_events(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

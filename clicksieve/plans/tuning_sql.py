@@ -19,6 +19,14 @@ SELECT rule_name, count(*) FILTER (fired AND is_bot) AS true_pos,
 FROM (SELECT unnest(['volume', 'ratio', 'categories', 'any']) AS rule_name)
 LEFT JOIN caught USING (rule_name) LEFT JOIN ip_labels USING (ip) GROUP BY rule_name"""
 
+RULE_AGREEMENT = f"""
+WITH {sql.WINDOWS}, requests AS (SELECT ip, unix_time AS event_s FROM valid_events),
+{sql.trips_of("requests")}
+SELECT ip, if(rate_s IS NULL, 'windows', if(windows_s IS NULL, 'rate', 'both')) AS caught_by,
+       windows_s, rate_s, windows_s - rate_s AS rate_lead_s
+FROM (SELECT ip, min(start_s) + 600 AS windows_s FROM windows WHERE is_bot GROUP BY ip)
+FULL JOIN (SELECT ip, min(detected_s) AS rate_s FROM trips GROUP BY ip) USING (ip)"""
+
 THRESHOLD_SWEEP = f"""
 WITH {sql.WINDOWS},
 settings AS (

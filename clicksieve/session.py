@@ -1,5 +1,6 @@
 """Spark settings that the jobs are tuned for. What the cluster or the user has set always wins."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ STREAM_DEFAULTS = BATCH_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting_a_stream = threading.Lock()
+
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -42,5 +45,5 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     of partitions, it gets one per core.
     """
     cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults(spark, STREAM_DEFAULTS | cores):
+    with _starting_a_stream, defaults(spark, STREAM_DEFAULTS | cores):
         yield

@@ -30,7 +30,7 @@ def follow_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     # Sends this module along with the query, so that executors need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(GrowingFiles)
-    return spark.readStream.format(GrowingFiles.name()).option("split_bytes", split_bytes).load(path)
+    return spark.readStream.load(path, GrowingFiles.name(), split_bytes=split_bytes)
 
 
 class GrowingFiles(DataSource):

@@ -10,7 +10,7 @@ from clicksieve.functions.times import floor_div
 from clicksieve.sources.files import read_lines
 from clicksieve.storage.folders import shared_folder
 
-DELIVERY_ROWS_PER_CORE = 2_000_000
+DELIVERY_ROWS_PER_CORE = 20_000_000
 MIN_ROWS_PER_FILE = 10_000
 
 

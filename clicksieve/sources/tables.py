@@ -36,7 +36,7 @@ SCHEMAS = {
 RAW_FEEDS = {"topic_records": "appended_at", "partner_lines": "landed_at"}
 """The tables of undecoded text, with the column that says when a row arrived."""
 
-BATCH_BYTES_PER_CORE = 64 << 20
+BATCH_BYTES_PER_CORE = 512 << 20
 
 _SPREAD_BELOW_BYTES_PER_CORE = 1 << 20
 _SPREAD_SPAN_S = 900

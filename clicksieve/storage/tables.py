@@ -184,8 +184,8 @@ class KeyedTable:
         """Folders that neither readers nor a replay of the last batch need any more."""
         bases = self.bases.batches(before=max(self.changes.batches(), default=0))
         merged = self.changes.batches(before=bases[-1] + 1) if bases else []
-        folders = [*map(self.bases.batch_folder, bases[:-1]), *map(self.changes.batch_folder, merged)]
-        return [folder.path for folder in folders]
+        old_bases = [self.bases.batch_folder(old).path for old in bases[:-1]]
+        return old_bases + [self.changes.batch_folder(old).path for old in merged]
 
     def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self.bases.batches(before)[-1:]

@@ -89,14 +89,19 @@ class RecentActivity(LiveJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str | None = None, span_s: int = RECENT_S
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str | None = None,
+        span_s: int = RECENT_S,
     ):
         super().__init__(spark, output, checkpoint)
         self.span_s = span_s
         self.recent = GroupedTable(
             spark,
             f"{output}/recent",
-            "ip string, event_s bigint, request_id bigint, url string, clicks bigint, copies bigint",
+            "ip string, event_s bigint, request_id bigint, url string, clicks bigint,"
+            " copies bigint",
             ["ip"],
         )
         self.activity = KeyedTable(
@@ -114,7 +119,9 @@ class RecentActivity(LiveJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             touched = batch.select("ip").distinct()
-            carried = self.recent.read(batch_id, lambda old: lookup(old, touched, ["ip"], "left_semi"))
+            carried = self.recent.read(
+                batch_id, narrow=lambda old: lookup(old, touched, ["ip"], "left_semi")
+            )
             rows = batch.unionByName(carried)
             recent = (
                 lookup(rows, rows.groupBy("ip").agg(F.max("event_s").alias("last_s")), ["ip"])
@@ -253,7 +260,9 @@ class TopTalkers(LiveJob):
             return top_rows(counts, ["start_s"], order, self.places + 1)
 
         with cached(leaders(batch).drop("place")) as changed:
-            standing = self.board.read(batch_id, lambda old: old.join(changed, "start_s", "left_semi"))
+            standing = self.board.read(
+                batch_id, narrow=lambda old: old.join(changed, "start_s", "left_semi")
+            )
             contenders = (
                 standing.select(*changed.columns)
                 .unionByName(changed)

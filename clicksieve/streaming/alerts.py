@@ -40,7 +40,8 @@ class EarlyAlerts(LiveJob):
         self.cells = BatchLog(
             spark,
             f"{output}/cells",
-            "ip string, pane_s bigint, category_id bigint, tick_s bigint, clicks bigint, views bigint",
+            "ip string, pane_s bigint, category_id bigint, tick_s bigint, clicks bigint,"
+            " views bigint",
         )
         self.checks = KeyedTable(
             spark,
@@ -50,7 +51,7 @@ class EarlyAlerts(LiveJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        time = F.col("unix_time")
+        time, arrival = F.col("unix_time"), F.unix_seconds("received_at")
         return (
             valid_events(stream)
             .where(has_headroom(time))
@@ -58,7 +59,7 @@ class EarlyAlerts(LiveJob):
                 "ip",
                 floor_to(time, self.windowing.pane).alias("pane_s"),
                 "category_id",
-                (floor_to(F.unix_seconds("received_at"), self.tick_s) + self.tick_s).alias("tick_s"),
+                (floor_to(arrival, self.tick_s) + self.tick_s).alias("tick_s"),
                 *COUNTERS,
             )
         )
@@ -75,9 +76,9 @@ class EarlyAlerts(LiveJob):
         """The stored cells that may share a window with a new one."""
         pane, size = F.col("pane_s"), self.windowing.size
         slot = floor_div(pane, size)
-        touched = new.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        touched = new.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         candidates = history.where(near(new, pane, pane, size)).withColumn("slot", slot)
-        return lookup(candidates, touched, ["ip", "slot"], "left_semi").drop("slot")
+        return lookup(candidates, touched.distinct(), ["ip", "slot"], "left_semi").drop("slot")
 
     def _judge(self, cells: DataFrame, batch_id: int) -> DataFrame:
         """The verdict of each window at each of its ticks that the batch has a bearing on."""

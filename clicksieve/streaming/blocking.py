@@ -48,7 +48,7 @@ class EventStore(LiveJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The requests themselves, and as further rows the trips (``detected_s``) that they cause."""
+        """The requests, and as further rows the trips (``detected_s``) that they cause."""
         requests = valid_partner_lines(stream.select("line_text"))
         second = F.col("event_s")
         spans = running_windows(
@@ -78,14 +78,14 @@ class EventStore(LiveJob):
     def blocked(self, as_of: int) -> DataFrame:
         """The addresses blocked at the epoch second ``as_of``, and when each is released."""
         periods = merge_intervals(self.blocks.read().where(F.col("to_s") > as_of))
-        return periods.where(F.col("from_s") <= as_of).select("ip", F.col("to_s").alias("release_s"))
+        return periods.where(F.col("from_s") <= as_of).selectExpr("ip", "to_s AS release_s")
 
     def _flagged(self, requests: DataFrame, blocks: DataFrame) -> DataFrame:
         return mark_covered(requests, "event_s", blocks, self.limit.block_s)
 
 
 class FirewallFeed(LiveJob):
-    """Tells a firewall when to ``block`` an address for its request rate, and when to ``release`` it.
+    """Tells a firewall when to ``block`` an address for its rate, and when to ``release`` it.
 
     Reads banner requests in arrival order; only timely ones count. A change is appended to
     ``feed`` once, when no timely request can move it any more. Until then it follows from
@@ -123,7 +123,8 @@ class FirewallFeed(LiveJob):
             watermark = newest_s - self.max_delay_s
             may_trip = F.col("event_s") > watermark - self.limit.span_s
             self.seconds.replace(seconds.where(may_trip), batch_id)
-            self._announce(blocked_spans(trips(seconds, self.limit), self.limit), watermark, batch_id)
+            spans = blocked_spans(trips(seconds, self.limit), self.limit)
+            self._announce(spans, watermark, batch_id)
 
     def _announce(self, spans: DataFrame, watermark: int, batch_id: int) -> None:
         """Merge new blocks into those in force, and publish the changes up to the watermark."""

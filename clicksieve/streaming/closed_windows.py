@@ -66,8 +66,8 @@ class ClosedWindows(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rows, first, last = batch.agg(F.count("*"), F.min("closed_s"), F.max("closed_s")).first()
-            if not rows:
+            n, first, last = batch.agg(F.count("*"), F.min("closed_s"), F.max("closed_s")).first()
+            if n == 0:
                 return
             finished = batch.where(F.col("closed_s").isNull()).drop("closed_s")
             panes = finished.unionByName(self.panes.read(before=batch_id))

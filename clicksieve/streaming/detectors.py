@@ -60,7 +60,9 @@ class Detector(LiveJob):
 
     def flagged_windows(self, among: Column | None = None, before: int | None = None) -> DataFrame:
         """The windows flagged on their latest totals. ``among`` may test ``ip`` and ``start``."""
-        wanted = is_suspect(self.thresholds) if among is None else is_suspect(self.thresholds) & among
+        wanted = is_suspect(self.thresholds)
+        if among is not None:
+            wanted &= among
         return self.windows.read(before, lambda rows: rows.where(wanted)).where("is_bot")
 
     def living_bots(self, as_of: int | None = None) -> DataFrame:
@@ -188,7 +190,7 @@ class ArrivalTimeDetector(Detector):
     def _admit(self, windows: DataFrame, stored: DataFrame) -> DataFrame:
         detections = windows.withColumn("detected_s", F.col("start") + self.windowing.size)
         periods = fixed_periods(detections, self.ttl_s, stored.join(detections, "ip", "left_semi"))
-        accepted = periods.where(F.col("period_no") > 0).select("ip", F.col("from_s").alias("detected_s"))
+        accepted = periods.where(F.col("period_no") > 0).selectExpr("ip", "from_s AS detected_s")
         return detections.join(accepted, ["ip", "detected_s"]).select(
             "ip", F.col("detected_s").alias("inserted_s"), "clicks", "views", "n_categories"
         )

@@ -43,7 +43,7 @@ class LiveJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_adaptively)
         )
         if trigger_s is None:
             writer = writer.trigger(availableNow=True)
@@ -56,6 +56,19 @@ class LiveJob(ABC):
         """Process all input that has arrived since the last run, and stop."""
         self.start(stream, trigger_s=None).awaitTermination()
 
+    def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark turns adaptive execution off for a stream with state, whose partitions are fixed.
+
+        What follows the state is ordinary batch work, and needs it to split hot keys in joins.
+        """
+        key, conf = "spark.sql.adaptive.enabled", batch.sparkSession.conf
+        for_the_stream = conf.get(key)
+        conf.set(key, self.spark.conf.get(key))
+        try:
+            self.write_batch(batch, batch_id)
+        finally:
+            conf.set(key, for_the_stream)
+
     def _prepare_tables(self) -> None:
         kinds = (BatchLog, KeyedTable, SnapshotTable)
         tables = [table for table in vars(self).values() if isinstance(table, kinds)]

@@ -33,7 +33,9 @@ class ClickViewMatcher(LiveJob):
             spark, f"{output}/state", "request_id bigint, ip string, url string, event_s bigint"
         )
         self.settled = BatchLog(
-            spark, f"{output}/settled", "request_id bigint, ip string, click_s bigint, view_s bigint"
+            spark,
+            f"{output}/settled",
+            "request_id bigint, ip string, click_s bigint, view_s bigint",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -61,4 +63,5 @@ class ClickViewMatcher(LiveJob):
         is_click = F.col("request_id").isNotNull()
         clicks = rows.where(is_click).withColumnRenamed("event_s", "click_s")
         views = rows.where(~is_click).withColumnRenamed("event_s", "view_s")
-        return with_latest(clicks, "click_s", views, "view_s", ["ip", "url"], self.within_s).drop("url")
+        matched = with_latest(clicks, "click_s", views, "view_s", ["ip", "url"], self.within_s)
+        return matched.drop("url")

@@ -34,13 +34,15 @@ class ModelScorer(LiveJob):
         self.scores = KeyedTable(
             spark,
             f"{output}/scores",
-            "ip string, start_s bigint, clicks bigint, views bigint, n_categories bigint, score double",
+            "ip string, start_s bigint, clicks bigint, views bigint, n_categories bigint,"
+            " score double",
             ["ip", "start_s"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = running_totals(valid_events(stream), F.col("unix_time"), self.slots)
-        return totals.withColumns({"start_s": F.col("start"), "score": self.model.score(window_features())})
+        scored = totals.withColumn("score", self.model.score(window_features()))
+        return scored.withColumnRenamed("start", "start_s")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.upsert(batch, batch_id)

@@ -50,12 +50,14 @@ def running_windows(
     if count_categories:
         sighting = F.struct(floor_to(offset, windowing.pane).alias("offset"), "category_id")
         aggregates.append(F.collect_set(sighting).alias("sightings"))
-        seen = F.filter("sightings", lambda each: each["offset"].between(offset, offset + (size - 1)))
-        results.append(F.size(F.array_distinct(seen["category_id"])).cast("long").alias("n_categories"))
+        seen = F.filter("sightings", lambda each: (each["offset"] - offset).between(0, size - 1))
+        n_categories = F.size(F.array_distinct(seen["category_id"])).cast("long")
+        results.append(n_categories.alias("n_categories"))
 
     placed = _into_bundles(events, time, bundled * slide, (bundled - 1) * slide + size, lateness_s)
     return (
-        placed.withColumns({"offset": time - F.col("bundle_start"), "trigger": F.current_timestamp()})
+        placed.withColumn("offset", time - F.col("bundle_start"))
+        .withColumn("trigger", F.current_timestamp())
         .groupBy("ip", "bundle_start", *([] if lateness_s is None else ["bundle"]))
         .agg(*aggregates)
         .select("*", F.inline("windows"))
@@ -75,7 +77,7 @@ def running_totals(
 def _into_bundles(
     events: DataFrame, time: Column, step: int, length: int, lateness_s: int | None
 ) -> DataFrame:
-    """One row per event and bundle; bundles are ``length`` long and start at multiples of ``step``."""
+    """One row per event and bundle; bundles are ``length`` long and start every ``step``."""
     if lateness_s is None:
         starts = window_starts(time, length, step)
         return events.where(has_headroom(time)).withColumn("bundle_start", F.explode(starts))

@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 from tests.edge_cases import edge_case_tables
 from tests.support import write_tables
 
+_FOR_MANY_TINY_QUERIES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,11 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # No result may depend on the time zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        # Both shorten the many tiny queries of a test run.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
+        .config(map=_FOR_MANY_TINY_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -3,7 +3,8 @@
 import json
 import random
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -124,6 +125,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     return len(actual)
 
 
+def run_selected(request, check: Callable[..., int]) -> dict[Callable, Future]:
+    """Call ``check(plan, sql)`` for each selected test that uses the requesting fixture.
+
+    Tiny queries leave most cores idle, so they run side by side. Each test then takes the outcome
+    for its own plan.
+    """
+    cases = {
+        item.callspec.params["plan"]: item.callspec.params["sql"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {plan: pool.submit(check, plan, sql) for plan, sql in cases.items()}
+
+
 def _in_order(records: Iterable[tuple]) -> list[tuple]:
     def position(record: tuple) -> list:
         return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in record]

@@ -22,7 +22,7 @@ from clicksieve.plans import (
     tuning,
     tuning_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_selected
 
 STATED = [
     (detection.per_second_counts, detection_sql.PER_SECOND_COUNTS),
@@ -55,8 +55,10 @@ STATED = [
     (feeds.resent_partner_files, feeds_sql.RESENT_PARTNER_FILES),
     (feeds.topic_offset_audit, feeds_sql.TOPIC_OFFSET_AUDIT),
     (feeds.load_per_minute, feeds_sql.LOAD_PER_MINUTE),
+    (feeds.sender_clock_faults, feeds_sql.SENDER_CLOCK_FAULTS),
     (feeds.watermark_loss, feeds_sql.WATERMARK_LOSS),
     (tuning.rule_quality, tuning_sql.RULE_QUALITY),
+    (tuning.rule_agreement, tuning_sql.RULE_AGREEMENT),
     (tuning.threshold_sweep, tuning_sql.THRESHOLD_SWEEP),
     (tuning.window_size_sweep, tuning_sql.WINDOW_SIZE_SWEEP),
     (tuning.detection_latency, tuning_sql.DETECTION_LATENCY),
@@ -78,25 +80,28 @@ STATED = [
     (behaviour.transition_model_scores, behaviour_sql.TRANSITION_MODEL_SCORES),
 ]
 
-each_plan = pytest.mark.parametrize("plan, sql", STATED, ids=[plan.__name__ for plan, _ in STATED])
 
+@pytest.fixture(scope="module", params=["small_data", "edge_data", "empty_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
-@each_plan
-def test_ordinary_traffic(spark, small_data, capsys, plan, sql):
-    result = plan(spark, small_data)
-    assert_matches_sql(result, sql, small_data)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", capsys.readouterr().out)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(plan, sql):
+        result = plan(spark, data_dir)
+        steps = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", steps)
+        return assert_matches_sql(result, sql, data_dir)
 
-@each_plan
-def test_edge_cases(spark, edge_data, plan, sql):
-    assert assert_matches_sql(plan(spark, edge_data), sql, edge_data) > 0
+    return run_selected(request, compare)
 
 
-@each_plan
-def test_empty_tables(spark, empty_data, plan, sql):
-    assert_matches_sql(plan(spark, empty_data), sql, empty_data)
+@pytest.mark.parametrize("plan, sql", STATED, ids=[plan.__name__ for plan, _ in STATED])
+def test_the_result_is_what_its_sql_states(comparisons, data_dir, edge_data, plan, sql):
+    n_rows = comparisons[plan].result()
+    if data_dir == edge_data:
+        assert n_rows > 0, "the edge cases give this plan nothing to find"
 
 
 def test_the_detector_scans_only_what_it_needs(spark, small_data, capsys):

@@ -98,6 +98,16 @@ def test_the_arrival_detector_leaves_living_rows_alone(spark, output, caplog):
     assert rows(detector.living_bots(as_of=NOON + 700)) == [("bot", NOON + 660, 560)]
 
 
+def test_work_after_the_state_is_adaptive(spark, output, monkeypatch, capsys):
+    def write_batch(_job, batch, _batch_id):
+        batch.groupBy("start").count().explain()
+        batch.count()
+
+    monkeypatch.setattr(EventTimeDetector, "write_batch", write_batch)
+    deliver(EventTimeDetector(spark, output), "topic_records", [record("a", 0)])
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_tables_refuse_a_fresh_checkpoint(spark, output, tmp_path):
     deliver(Visits(spark, output), "ad_events", [event("a", 0)])
     with pytest.raises(ValueError, match="another checkpoint"):

@@ -1,6 +1,8 @@
 """The live jobs against the SQL that states their results, however their runs are cut up."""
 
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from clicksieve.plans import live, live_sql
 from clicksieve.sources import replay, tables
 from clicksieve.storage.tables import BatchLog
 from clicksieve.streaming.job import LiveJob
-from tests.support import assert_matches_sql, rows, sql_rows
+from tests.support import assert_matches_sql, rows, run_selected, sql_rows
 
 STATED = [
     (live.live_bot_detection, live_sql.LIVE_BOT_DETECTION),
@@ -32,22 +34,17 @@ STATED = [
 each_plan = pytest.mark.parametrize("plan, sql", STATED, ids=[plan.__name__ for plan, _ in STATED])
 
 
-@pytest.fixture
-def small_batches(monkeypatch):
-    """Streams read one file per batch, and replays come in three deliveries."""
+@contextmanager
+def rough_run() -> Iterator[set[str]]:
+    """Give every job three batches, and let it die once right after writing to each of its tables.
+
+    Yields the paths of the tables at which a job has died and been started again.
+    """
+    crashed, append, catch_up = set(), BatchLog.append, LiveJob.catch_up
 
     def in_three(table, arrival, count=3, as_text=None):
         return replay.deliveries(table, arrival, count, as_text)
 
-    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(live, "deliveries", in_three)
-
-
-@pytest.fixture
-def crashes(monkeypatch) -> set[str]:
-    """A job that is under way dies once right after writing to each of its tables, and restarts."""
-    crashed, append, catch_up = set(), BatchLog.append, LiveJob.catch_up
-
     def append_and_crash(log, batch, batch_id=None):
         append(log, batch, batch_id)
         if batch_id and log.folder.path not in crashed:
@@ -62,20 +59,42 @@ def crashes(monkeypatch) -> set[str]:
                 if "staged crash" not in str(error):
                     raise
 
-    monkeypatch.setattr(BatchLog, "append", append_and_crash)
-    monkeypatch.setattr(LiveJob, "catch_up", catch_up_despite_crashes)
-    return crashed
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+        patch.setattr(live, "deliveries", in_three)
+        patch.setattr(BatchLog, "append", append_and_crash)
+        patch.setattr(LiveJob, "catch_up", catch_up_despite_crashes)
+        yield crashed
+
+
+def compare_selected(request, spark, data_dir):
+    def compare(plan, sql):
+        return assert_matches_sql(plan(spark, data_dir), sql, data_dir)
+
+    return run_selected(request, compare)
+
+
+@pytest.fixture(scope="module")
+def after_crashes(request, spark, edge_data):
+    with rough_run() as crashed:
+        comparisons = compare_selected(request, spark, edge_data)
+    assert len(crashed) >= sum(not outcome.exception() for outcome in comparisons.values())
+    return comparisons
+
+
+@pytest.fixture(scope="module")
+def without_input(request, spark, empty_data):
+    return compare_selected(request, spark, empty_data)
 
 
 @each_plan
-def test_edge_cases_in_batches_with_crashes(spark, edge_data, small_batches, crashes, plan, sql):
-    assert assert_matches_sql(plan(spark, edge_data), sql, edge_data) > 0
-    assert crashes
+def test_edge_cases_in_batches_with_crashes(after_crashes, plan, sql):
+    assert after_crashes[plan].result() > 0
 
 
 @each_plan
-def test_empty_tables(spark, empty_data, plan, sql):
-    assert_matches_sql(plan(spark, empty_data), sql, empty_data)
+def test_empty_tables(without_input, plan, sql):
+    assert without_input[plan].result() == 0
 
 
 def test_both_detectors_run_side_by_side(spark, edge_data):
@@ -83,8 +102,9 @@ def test_both_detectors_run_side_by_side(spark, edge_data):
     assert assert_matches_sql(result, live_sql.RUN_BOTH_DETECTORS, edge_data) > 0
 
 
-def test_the_log_gets_each_line_once_without_gaps(spark, edge_data, small_batches, crashes):
-    log = live.file_drop_to_topic(spark, edge_data, partitions=4)
+def test_the_log_gets_each_line_once_without_gaps(spark, edge_data):
+    with rough_run() as crashed:
+        log = live.file_drop_to_topic(spark, edge_data, partitions=4)
     lines = sql_rows("SELECT file_name, line_no, NULL, line_text FROM partner_lines", edge_data)
     assert rows(log, "file_name", "line_no", "msg_key", "msg_value") == lines
     offsets = defaultdict(list)
@@ -92,7 +112,7 @@ def test_the_log_gets_each_line_once_without_gaps(spark, edge_data, small_batche
         offsets[partition].append(offset)
     assert sorted(offsets) == [0, 1, 2, 3]
     assert all(own == list(range(len(own))) for own in offsets.values())
-    assert crashes
+    assert crashed
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
