@@ -14,6 +14,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def checksum(value: Column | str, seed: int = 0) -> Column:
+    """A 64-bit hash of a group's values that doesn't depend on their order."""
+    return F.sum(F.xxhash64(F.lit(seed), value).cast("decimal(20)"))
+
+
 def comma_list(numbers: Column) -> Column:
     """An array of numbers as text, in rising order and joined by commas."""
     return F.array_join(F.sort_array(numbers).cast("array<string>"), ",")

@@ -2,6 +2,9 @@
 
 Requests have the columns ``ip``, ``url``, ``event_s`` and ``clicks``. A *hit* is a click on one
 URL in one second.
+
+Two addresses are compared by 64-bit hashes of their hits or URLs. Only a collision among the
+clicks of those very two could miscount, which is too unlikely to matter at any size of input.
 """
 
 from fractions import Fraction
@@ -15,6 +18,7 @@ from clicksieve.operators.graphs import connected_components, dense_core
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.overlap import (
     at_least,
+    group_twins,
     jaccard_at_least,
     overlapping_pairs,
     shared_tokens,
@@ -30,11 +34,9 @@ def click_links(requests: DataFrame) -> DataFrame:
 
 
 def hit_sets(requests: DataFrame, member: Column) -> DataFrame:
-    """A stored table of each member's distinct hits, as tokens ``(url, event_s)``."""
-    hits = only_clicks(requests).select(
-        member.alias("member"), F.struct("event_s", "url").alias("token")
-    )
-    return materialize(hits.distinct(), "hits")
+    """A stored table of each ``member``'s distinct hits, each with its hash as ``token``."""
+    hits = only_clicks(requests).select(member.alias("member"), "url", "event_s").distinct()
+    return materialize(hits.withColumn("token", F.xxhash64("url", "event_s")), "hits")
 
 
 def lockstep(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
@@ -46,32 +48,53 @@ def lockstep(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
         .groupBy(*_ordered_pair())
         .agg(
             F.count("*").alias("shared_hits"),
-            F.count_distinct("token.url").alias("shared_urls"),
-            F.min("token.event_s").alias("first_s"),
-            F.max("token.event_s").alias("last_s"),
+            F.count_distinct("url").alias("shared_urls"),
+            F.min("event_s").alias("first_s"),
+            F.max("event_s").alias("last_s"),
         )
     )
 
 
+def networks_of(hits: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
+    """Each ``member`` that is in lockstep with ``n_links`` others, and its ``network``.
+
+    A network is what chains of such links connect, and is named after its smallest member. Bots
+    that follow the same orders have the same hits. One leader stands for all those twins, so the
+    links among them are counted without being listed.
+    """
+    twins = group_twins(hits, min_hits)
+    leaders = twins.where(F.col("member") == F.col("leader"))
+    own_hits = lookup(hits.select("member", "token"), leaders, ["member"], "left_semi")
+    pairs = overlapping_pairs(materialize(own_hits, "leader-hits"), at_least(min_hits))
+    edges = pairs.select("small", "large").toDF("a", "b")
+    both_ways = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("leader", "member"))
+    neighbours = (
+        lookup(both_ways, leaders.drop("leader"), ["member"])
+        .groupBy("leader")
+        .agg(F.sum("headcount").alias("neighbours"))
+    )
+    linked = connected_components(edges).toDF("leader", "network").join(neighbours, "leader")
+    members = lookup(twins, linked, ["leader"], "left").select(
+        "member",
+        F.coalesce("network", "leader").alias("network"),
+        (F.col("headcount") - 1 + F.zeroifnull("neighbours")).alias("n_links"),
+    )
+    return materialize(members.where(F.col("n_links") > 0), "networks")
+
+
 def lockstep_networks(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
     """Each address that is in lockstep with another, and the ``botnet`` that it is part of."""
-    pairs = overlapping_pairs(hit_sets(requests, F.col("ip")), at_least(min_hits), min_hits)
-    edges = pairs.select(F.col("small").alias("a"), F.col("large").alias("b"))
-    members = connected_components(edges).toDF("ip", "botnet")
+    members = networks_of(hit_sets(requests, F.col("ip")), min_hits).toDF("ip", "botnet", "n_links")
     sizes = members.groupBy("botnet").agg(F.count("*").alias("botnet_size"))
-    degrees = edges.select(F.explode(F.array("a", "b")).alias("ip")).groupBy("ip").count()
-    return (
-        lookup(members, sizes, ["botnet"])
-        .join(degrees, "ip")
-        .select("ip", "botnet", "botnet_size", F.col("count").alias("n_links"))
-    )
+    return lookup(members, sizes, ["botnet"]).select("ip", "botnet", "botnet_size", "n_links")
 
 
 def similar_clickers(
     requests: DataFrame, min_similarity: Fraction = Fraction(3, 5), min_urls: int = 5
 ) -> DataFrame:
     """All pairs of addresses whose sets of clicked URLs have this Jaccard similarity or more."""
-    sets = materialize(click_links(requests).toDF("member", "token"), "clicked-urls")
+    clicked = only_clicks(requests).select("ip", F.xxhash64("url")).toDF("member", "token")
+    sets = materialize(clicked.distinct(), "clicked-urls")
     pairs = overlapping_pairs(sets, jaccard_at_least(min_similarity), min_urls)
     shared = F.col("shared")
     return pairs.select(

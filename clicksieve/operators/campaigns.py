@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.times import floor_to
-from clicksieve.operators.botnets import MIN_SHARED_HITS, hit_sets
+from clicksieve.operators.botnets import MIN_SHARED_HITS, hit_sets, networks_of
 from clicksieve.operators.graphs import connected_components
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.overlap import at_least, overlapping_pairs
 from clicksieve.settings import HOUR_S
 from clicksieve.storage.folders import materialize
 
@@ -30,9 +29,7 @@ def track_campaigns(
     """
     hourly_ip = F.struct(floor_to(F.col("event_s"), period_s).alias("hour_s"), "ip")
     hits = hit_sets(requests, hourly_ip)
-    pairs = overlapping_pairs(hits, at_least(min_hits), min_hits)
-    members = connected_components(pairs.select("small", "large").toDF("a", "b"))
-    assets = _assets(members.toDF("member", "network"), hits)
+    assets = _assets(networks_of(hits, min_hits), hits)
     # An asset has one holder per hour, so this join is one to one.
     earlier = assets.select(
         "kind",
@@ -80,7 +77,7 @@ def _assets(members: DataFrame, hits: DataFrame) -> DataFrame:
     network, own_hits = F.col("network"), F.when(F.col("network").isNotNull(), F.col("hits"))
     targets = (
         lookup(hits, members, ["member"], "left")
-        .groupBy("member.hour_s", F.col("token.url").alias("asset"), network)
+        .groupBy("member.hour_s", F.col("url").alias("asset"), network)
         .agg(F.count("*").alias("hits"), (F.min("member.ip") != F.max("member.ip")).alias("joint"))
         .groupBy("hour_s", "asset")
         .agg(

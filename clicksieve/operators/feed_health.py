@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import total
+from clicksieve.functions.columns import checksum, total
 from clicksieve.functions.times import floor_div, floor_to, is_early, is_late
 from clicksieve.operators.decoding import check_partner_lines
 from clicksieve.operators.joins import lookup
@@ -59,8 +59,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
 def _files_with_the_same_lines(lines: DataFrame) -> DataFrame:
     """The files that may have a twin if order is ignored. Finding them shuffles no line."""
-    checksum = F.sum(F.xxhash64("line_text").cast("decimal(20)")).alias("checksum")
-    files = lines.groupBy("file_name").agg(checksum)
+    files = lines.groupBy("file_name").agg(checksum("line_text").alias("checksum"))
     repeated = files.groupBy("checksum").count().where(F.col("count") > 1)
     return lookup(files, repeated, ["checksum"], "left_semi").select("file_name")
 

@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import checksum
 from clicksieve.functions.times import floor_div
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import numbered
@@ -65,7 +66,7 @@ def overlapping_pairs(sets: DataFrame, required: Requirement, min_size: int = 1)
     is read twice, so it should be a stored table.
     """
     with shared_folder(sets.sparkSession).scratch() as scratch:
-        ranked = _rank(sets, min_size, scratch)
+        ranked = _rank(sets.select("member", "token"), min_size, scratch)
         meetings = _meet_at_one_token(ranked, required)
         deferring = ranked.where(_defers(required) & _in_prefix(required, "large"))
         if not deferring.isEmpty():
@@ -181,7 +182,29 @@ def _verify(proposed: DataFrame, ranked: DataFrame, required: Requirement) -> Da
     )
 
 
+def group_twins(sets: DataFrame, min_size: int) -> DataFrame:
+    """Group the members that are equal in the tokens that any other member holds too.
+
+    Each member with ``min_size`` such tokens gets its group's smallest member as ``leader`` and
+    the group's ``headcount``. Tokens are compared by a checksum of 128 bits.
+    """
+    crowds = sets.groupBy("token").count().where(F.col("count") > 1)
+    content = {"size": F.count("*"), "low": checksum("token", 0), "high": checksum("token", 1)}
+    members = (
+        lookup(sets, crowds, ["token"], "left_semi")
+        .groupBy("member")
+        .agg(*(value.alias(name) for name, value in content.items()))
+        .where(F.col("size") >= min_size)
+    )
+    with shared_folder(sets.sparkSession).scratch() as scratch:
+        members = materialize(members, "checksums", scratch)
+        groups = members.groupBy(*content).agg(
+            F.min("member").alias("leader"), F.count("*").alias("headcount")
+        )
+        return materialize(lookup(members, groups, list(content)).drop(*content), "twins")
+
+
 def shared_tokens(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row per pair and ``token`` that both of its sets hold."""
+    """One row per pair and ``token`` that both of its sets hold, with the token's other columns."""
     small, large = (sets.withColumnRenamed("member", side) for side in ("small", "large"))
     return lookup(lookup(pairs, small, ["small"]), large, ["large", "token"], "left_semi")

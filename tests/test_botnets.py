@@ -81,6 +81,17 @@ def test_crowds_are_not_paired_up_even_if_all_hits_are_crowded(spark):
     assert botnets.lockstep(crowd).count() == 5
 
 
+def test_the_links_of_a_huge_botnet_are_counted_without_listing_them(spark):
+    bots = spark.range(100_000).selectExpr(
+        "string(id) AS ip",
+        "'/target' AS url",
+        "explode(array(-1, -2, -3, id)) AS event_s",
+        "1 AS clicks",
+    )
+    networks = botnets.lockstep_networks(bots).groupBy("botnet", "botnet_size", "n_links").count()
+    assert rows(networks) == [("0", 100_000, 99_999, 100_000)]
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(10).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
