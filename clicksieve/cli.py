@@ -43,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clicksieve").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"clicksieve {options.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"clicksieve {options.command}")
+    spark = builder.config("spark.ui.enabled", options.ui).getOrCreate()
     with defaults(spark, BATCH_DEFAULTS):
         options.action(spark, options)
 
@@ -65,6 +66,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.kafka:
         stream = read_topic(spark, options.kafka, options.topic)
+    elif options.log:
+        stream = TopicAppender(spark, options.log).messages()
     else:
         stream = as_messages(_lines(spark, options))
     common = _rule_settings(options) | {"ttl_s": options.ttl}
@@ -146,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     saving.add_argument("--save", help="new Parquet folder for all rows; otherwise a few are shown")
 
     parser = argparse.ArgumentParser("clicksieve", description="Find bots in ad click streams.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable | None, purpose: str, *shared: argparse.ArgumentParser):
@@ -162,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     detect = command("detect", _detect, "run the live detectors", stream, rules, expiry)
     source = detect.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="folder into which files of messages are dropped")
+    source.add_argument("--log", help="the output folder of the command ingest")
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     detect.add_argument("--growing", action="store_true", help="the files are appended to")
     detect.add_argument("--topic", default="ad-events")

@@ -19,6 +19,7 @@ from clicksieve.operators.rates import requests_per_second, trips
 from clicksieve.operators.verdicts import flagged_ips
 from clicksieve.operators.windows import each_window, trailing_totals, window_runs
 from clicksieve.settings import RECENT_S, RateLimit, Thresholds, Windowing
+from clicksieve.storage.folders import materialize
 
 
 def rule_scores(
@@ -181,7 +182,7 @@ def time_to_detection(
     )
     # Events within one slot of span_s always share a visit, so a slot can stand for all of them.
     slots = (
-        lookup(events.where(has_headroom(time)), caught, ["ip"])
+        lookup(events.where(has_headroom(time)), materialize(caught, "caught"), ["ip"])
         .groupBy("ip", floor_div(time, span_s))
         .agg(
             F.min(time).alias("from_s"),

@@ -8,7 +8,7 @@ from clicksieve.functions.rules import is_bot, is_suspect
 from clicksieve.functions.times import floor_div, floor_to, has_headroom, window_starts
 from clicksieve.operators.cleaning import valid_events
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.windows import COUNTERS
+from clicksieve.operators.windows import COUNTERS, window_runs
 from clicksieve.settings import HOUR_S, TRIGGER_S, Thresholds, Windowing
 from clicksieve.storage.tables import BatchLog, KeyedTable
 from clicksieve.streaming.history import near
@@ -80,22 +80,37 @@ class EarlyAlerts(LiveJob):
         candidates = history.where(near(new, pane, pane, size)).withColumn("slot", slot)
         return lookup(candidates, touched.distinct(), ["ip", "slot"], "left_semi").drop("slot")
 
-    def _judge(self, cells: DataFrame, batch_id: int) -> DataFrame:
-        """The verdict of each window at each of its ticks that the batch has a bearing on."""
-        pane, size, slide = F.col("pane_s"), self.windowing.size, self.windowing.slide
-        # Cells are shuffled by the hours in which their windows start, and multiplied only then.
-        hours = F.sequence(floor_div(pane - size + 1, HOUR_S), floor_div(pane, HOUR_S))
-        placed = (
-            cells.withColumn("hour", F.explode(hours))
+    def _in_suspect_windows(self, cells: DataFrame) -> DataFrame:
+        """Each cell once per ``start_s`` of a window that may have been flagged while it filled.
+
+        Few windows are, and finding them from their totals is far cheaper than going through the
+        ticks of all. Some cells of harmless windows between two suspect ones come along.
+        """
+        size, slide, pane = self.windowing.size, self.windowing.slide, self.windowing.pane
+        first, last = F.col("first_start"), F.col("last_start")
+        suspects = (
+            window_runs(cells.withColumnRenamed("pane_s", "unix_time"), self.windowing)
+            .where(is_suspect(self.thresholds))
+            .withColumn("pane_s", F.explode(F.sequence(first, last + size - pane, F.lit(pane))))
+            .groupBy("ip", "pane_s")
+            .agg(F.min(first).alias("first_start"), F.max(last).alias("last_start"))
+        )
+        # Cells are shuffled by the hours in which those windows start, and multiplied only then.
+        hours = F.sequence(floor_div(first, HOUR_S), floor_div(last, HOUR_S))
+        start = F.col("start_s")
+        return (
+            lookup(cells, suspects, ["ip", "pane_s"])
+            .withColumn("hour", F.explode(hours))
             .repartition("ip", "hour")
-            .withColumn("start_s", F.explode(window_starts(pane, size, slide)))
-            .where(floor_div(F.col("start_s"), HOUR_S) == F.col("hour"))
-            .withColumn("hash", F.xxhash64("ip", "start_s"))
+            .withColumn("start_s", F.explode(window_starts(F.col("pane_s"), size, slide)))
+            .where(start.between(first, last) & (floor_div(start, HOUR_S) == F.col("hour")))
         )
-        # Leading with a hash lets the sort tell windows apart without comparing addresses.
-        filling = Window.partitionBy("hash", "ip", "hour", "start_s").orderBy("tick_s")
+
+    def _judge(self, cells: DataFrame, batch_id: int) -> DataFrame:
+        """The verdict of each window at each of its ticks that the batch has a bearing on."""
+        filling = Window.partitionBy("start_s", "ip", "hour").orderBy("tick_s")
         so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
-        totals = placed.select(
+        totals = self._in_suspect_windows(cells).select(
             "ip",
             "start_s",
             "tick_s",

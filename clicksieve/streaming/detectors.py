@@ -15,7 +15,7 @@ from clicksieve.operators.decoding import valid_messages
 from clicksieve.operators.expiry import BOT_TABLE_SCHEMA, fixed_periods, living
 from clicksieve.settings import TTL_S, Thresholds, Windowing
 from clicksieve.storage.tables import BatchLog, KeyedTable
-from clicksieve.streaming.job import LiveJob
+from clicksieve.streaming.job import LiveJob, cached
 from clicksieve.streaming.windows import running_totals
 
 log = logging.getLogger(__name__)
@@ -147,7 +147,7 @@ class ArrivalTimeDetector(Detector):
         self.disorder_s = disorder_s
         self.inserts = BatchLog(spark, f"{output}/inserts", INSERTS_SCHEMA)
         # Only saves work: offering a settled tick again, as after a restart, inserts nothing.
-        self._settled_start: int | None = None
+        self._unsettled = F.lit(True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrival = F.unix_seconds("appended_at")
@@ -161,21 +161,18 @@ class ArrivalTimeDetector(Detector):
         if newest is None:
             return
         settled_start = newest - self.disorder_s - self.windowing.size
-        due = F.col("start") <= settled_start
-        if self._settled_start is not None:
-            due &= F.col("start") > self._settled_start
-        detections = self.flagged_windows(due, before=batch_id + 1)
-        self.inserts.append(self._admit(detections, self.bots.read(before=batch_id)), batch_id)
+        due = self._unsettled & (F.col("start") <= settled_start)
+        with cached(self.flagged_windows(due, before=batch_id + 1)) as detections:
+            self.inserts.append(self._admit(detections, self.bots.read(before=batch_id)), batch_id)
+            shown = detections.select("ip").distinct().orderBy("ip").take(SHOWN_PER_BATCH)
+        log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
         inserted = self.inserts.read_batches([batch_id])
         self._list(inserted.groupBy("ip").agg(F.max("inserted_s").alias("written_s")), batch_id)
-        self._settled_start = settled_start
-        if log.isEnabledFor(logging.INFO):
-            shown = detections.select("ip").distinct().orderBy("ip").take(SHOWN_PER_BATCH)
-            log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
+        self._unsettled = F.col("start") > settled_start
 
     def coming_inserts(self) -> DataFrame:
         """What the ticks that aren't settled yet will insert if no more records come."""
-        return self._admit(self.flagged_windows(), self.bots.read())
+        return self._admit(self.flagged_windows(self._unsettled), self.bots.read())
 
     def insert_history(self) -> DataFrame:
         """Every insert made or coming, with the time at which its row expires."""

@@ -59,6 +59,12 @@ class TopicAppender(LiveJob):
             self.log.append(placed.withColumn("offset_no", offset), batch_id)
             self.ends.replace(lanes.groupBy("partition_no").agg(*sums("lines")), batch_id)
 
+    def messages(self) -> DataFrame:
+        """Stream the log's ``appended_at`` and ``msg_value``, for a detector to read."""
+        reader = self.spark.readStream.schema("msg_value string")
+        stored = reader.parquet(self.log.folder.path, recursiveFileLookup=True)
+        return stored.selectExpr("_metadata.file_modification_time AS appended_at", "msg_value")
+
 
 class EventDeduplicator(LiveJob):
     """Appends each ad event to ``events`` once, however often and however late it is delivered.

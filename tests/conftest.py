@@ -24,13 +24,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # No result may depend on the time zone, so the tests run in an unusual one.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(map=_FOR_MANY_TINY_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

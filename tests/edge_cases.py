@@ -128,8 +128,8 @@ def _dirt() -> Iterator[Hit]:
 def _banner_requests(numbered: list[tuple[int, Hit]]) -> list[tuple]:
     partners = ["alpha", "alpha", "Beta", "écho"]
     usual = [
-        (n, partners[n % 4], h.kind, h.ip, None if h.time is None else str(h.time), h.url, h.arrival)
-        for n, h in numbered
+        (n, partners[n % 4], kind, ip, None if time is None else str(time), url, arrival)
+        for n, (ip, time, kind, _, url, arrival) in numbered
     ]
     return usual + [
         (-1 - n, "loner", "click", "10.6.0.1", text, "/home", instant(NOON))
@@ -177,7 +177,10 @@ def _partner_lines(hits: list[Hit]) -> list[tuple]:
     sample = Hit("10.7.0.2", NOON, "click")
     valid = line(sample, str(NOON))
     odd = [*_respelled(valid), *_broken(valid), *(line(sample, t) for t in [*ODD_TIME_TEXTS, NOON])]
-    lines = [(f"day-{n % 4}", 1 + n // 4, h.arrival, line(h, str(h.time))) for n, h in enumerate(hits)]
+    lines = [
+        (f"day-{n % 4}", 1 + n // 4, hit.arrival, line(hit, str(hit.time)))
+        for n, hit in enumerate(hits)
+    ]
     deliveries = [
         ("odd", odd, 0, 1),
         ("odd-twin", odd, 0, 1),
@@ -186,7 +189,8 @@ def _partner_lines(hits: list[Hit]) -> list[tuple]:
         ("odd-reordered", odd[::-1], 5, 1),
     ]
     for name, texts, delay, stride in deliveries:
-        lines += [(name, 1 + n * stride, instant(NOON + delay), text) for n, text in enumerate(texts)]
+        landed_at = instant(NOON + delay)
+        lines += [(name, 1 + n * stride, landed_at, text) for n, text in enumerate(texts)]
     return lines
 
 
@@ -216,7 +220,8 @@ def _bot_lists(draw: random.Random) -> dict[str, list[tuple]]:
     reports = [(f"10.4.0.{gap % 256}", NOON + n * gap) for gap in (599, 600, 601) for n in range(5)]
     reports += [("10.1.0.99", NOON + draw.randrange(-900, 9000)) for _ in range(300)]
     reports += [(ip, NOON + draw.randrange(7200)) for ip in ODD_ADDRESSES for _ in range(8)]
-    reports += [("10.4.4.1", -1), ("10.4.4.1", 0), ("10.4.4.1", 0), (None, NOON), ("10.0.0.0", None)]
+    reports += [("10.4.4.1", -1), ("10.4.4.1", 0), ("10.4.4.1", 0)]
+    reports += [(None, NOON), ("10.0.0.0", None)]
     draw.shuffle(reports)
     numbered = [(n, *report) for n, report in enumerate(reports)]
     stored = [("10.1.0.99", NOON - 1), ("10.4.0.88", NOON - 600), ("10.4.0.89", NOON - 599)]

@@ -36,7 +36,8 @@ def instant(second: int, micros: int = 0) -> datetime:
 
 
 def message(ip: str, unix_time: int, category_id: int = 1, kind: str = "click") -> str:
-    return json.dumps({"unix_time": unix_time, "category_id": category_id, "ip": ip, "typeID": kind})
+    fields = {"unix_time": unix_time, "category_id": category_id, "ip": ip, "typeID": kind}
+    return json.dumps(fields)
 
 
 def make_events(spark: SparkSession, events: Iterable[tuple]) -> DataFrame:

@@ -19,7 +19,7 @@ def tiny_crowds(monkeypatch):
 
 
 def lopsided_clicks() -> list[tuple]:
-    """A few pages and seconds draw most clicks, some addresses click far more, and some are twins."""
+    """A few pages and seconds draw most clicks. Some addresses are busy, and some are twins."""
     draw = random.Random(9)
     clicks = [
         (f"ip{n}", f"/{int(draw.expovariate(0.25))}", int(draw.expovariate(1)))
@@ -44,7 +44,8 @@ def test_lockstep_finds_exactly_the_pairs_that_trying_all_finds(spark, tiny_crow
     found = botnets.lockstep(make_clicks(spark, clicks), min_hits)
     assert rows(found, "ip_a", "ip_b", "shared_hits") == expected
     networks = botnets.lockstep_networks(make_clicks(spark, clicks), min_hits)
-    assert dict(rows(networks, "ip", "n_links")) == Counter(ip for *ips, _ in expected for ip in ips)
+    links = Counter(ip for a, b, _ in expected for ip in (a, b))
+    assert dict(rows(networks, "ip", "n_links")) == links
 
 
 @pytest.mark.parametrize("least", [Fraction(1, 3), Fraction(3, 5), Fraction(1)], ids=str)
@@ -75,7 +76,7 @@ def test_crowds_are_not_paired_up_even_if_all_hits_are_crowded(spark):
     crowd = spark.range(300**2 + 5).selectExpr(
         "string(id) AS ip",
         "'/sale' AS url",
-        "explode(array(id % 300, 300 + id div 300 % 300, 600 + (id + id div 300) % 300)) AS event_s",
+        "stack(3, id % 300, 300 + id div 300 % 300, 600 + (id + id div 300) % 300) AS event_s",
         "1 AS clicks",
     )
     assert botnets.lockstep(crowd).count() == 5

@@ -1,5 +1,8 @@
+import time
+
 from clicksieve import cli
 from clicksieve.storage.cassandra import CassandraBotList
+from clicksieve.streaming.blocking import EventStore
 from tests.support import message, rows
 
 
@@ -23,30 +26,32 @@ def test_a_plan_can_be_saved(spark, edge_data, tmp_path):
     assert ("renewed", "10.8.0.1", 600, False) in rows(spark.read.parquet(str(tmp_path / "bots")))
 
 
-def test_dropped_files_end_up_in_the_bot_list(spark, tmp_path, capsys):
-    files, output = drop_messages(tmp_path / "drop"), str(tmp_path / "output")
-    cli.main(["detect", "--files", files, "--output", output, "--detector", "both", "--once"])
+def test_ingested_files_end_up_in_the_bot_list(spark, tmp_path, capsys):
+    files, log, output = drop_messages(tmp_path / "drop"), f"{tmp_path}/log", f"{tmp_path}/output"
+    cli.main(["ingest", "--files", files, "--output", log, "--once"])
+    cli.main(["detect", "--log", log, "--output", output, "--detector", "both", "--once"])
     cli.main(["bots", "--output", output])
+    soon = str(int(time.time()) + 60)
+    cli.main(["bots", "--output", output, "--detector", "arrival", "--as-of", soon])
     shown = capsys.readouterr().out
-    assert "10.0.0.6" in shown and "10.0.0.3" not in shown
-    assert (tmp_path / "output/arrival/bots").is_dir()
+    assert shown.count("10.0.0.6") == 2 and "10.0.0.3" not in shown
 
 
 def test_a_backfill_takes_other_rules(spark, tmp_path):
     files, output = drop_messages(tmp_path / "archive"), str(tmp_path / "detections")
-    cli.main(["backfill", "--files", files, "--output", output, "--max-ratio", "2", "--window", "60"])
+    cli.main(["backfill", "--files", files, "--output", output, "--max-ratio=2", "--window=60"])
     assert rows(spark.read.parquet(output), "ip", "end_s") == [("10.0.0.3", 60), ("10.0.0.6", 60)]
 
 
-def test_growing_files_are_ingested_and_stored(spark, tmp_path):
-    drop, log, store = tmp_path / "drop", tmp_path / "log", tmp_path / "store"
+def test_requests_are_stored_with_their_flag(spark, tmp_path):
+    drop, store = tmp_path / "drop", str(tmp_path / "store")
     line = '{"type": "view", "ip": "10.0.0.1", "event_time": "60", "url": "/"}'
     drop.mkdir()
     (drop / "requests.json").write_text(f"{line}\n" * 21)
-    cli.main(["ingest", "--files", str(drop), "--output", str(log), "--once"])
-    cli.main(["store", "--files", str(drop), "--growing", "--output", str(store), "--once"])
-    assert rows(spark.read.parquet(f"{log}/log"), "msg_value") == [(line,)] * 21
+    cli.main(["store", "--files", str(drop), "--output", store, "--once"])
     assert rows(spark.read.parquet(f"{store}/requests"), "event_s", "is_bot") == [(60, True)] * 21
+    blocked = [rows(EventStore(spark, store).blocked(as_of)) for as_of in (59, 659, 660)]
+    assert blocked == [[], [("10.0.0.1", 660)], []]
 
 
 def test_cassandra_is_told_the_expiry_policy():

@@ -11,8 +11,7 @@ VALID = message("10.0.0.1", 1500, 7)
 
 def decoded(spark, texts):
     records = spark.createDataFrame(list(enumerate(texts)), "n long, msg_value string")
-    checked = rows(check_messages(records), "n", "fault", "unix_time", "category_id", "ip", "type_id")
-    return [fault or tuple(fields) for _, fault, *fields in checked]
+    return [fault or tuple(fields) for _, _, *fields, fault in rows(check_messages(records))]
 
 
 def decoded_by_python(text):
@@ -53,20 +52,21 @@ def test_each_fault_is_named(spark):
 
 def test_integers_must_fit_in_64_bits(spark):
     limits = [0, -1, 10**18 - 1, 10**18, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1, 10**50]
-    spellings = [*map(str, limits), "-0", "01", "+1", "1.5", "1e400", "NaN", "true", '"soon"', "[1]"]
-    assert_decodes_like_python(spark, [VALID.replace("1500", number) for number in spellings])
+    others = ["-0", "01", "+1", "1.5", "1e400", "NaN", "true", '"soon"', "[1]"]
+    assert_decodes_like_python(spark, [VALID.replace("1500", str(n)) for n in limits + others])
 
 
 def test_strings_keep_every_character(spark):
-    values = ["", " a ", 'q"uote', "back\\slash", "a:b,c}", "\t\n\x00", "ü \U0001f916", "x" * 30_000]
+    values = ["", " a ", 'q"uote', "back\\slash", "a:b,c}", "\t\n\x00", "ü\u2028\U0001f916"]
+    values.append("x" * 30_000)
     escaped = [message(value, 1, 2, value) for value in values]
     literal = [json.dumps(json.loads(text), ensure_ascii=False) for text in escaped]
     assert_decodes_like_python(spark, escaped + literal)
 
 
 def test_text_cannot_pose_as_a_single_object(spark):
-    tails = ["]", ",", ",null", ',{"_seal":"0"}]', f",{VALID}", VALID, " // note", "\x00", " "]
-    wrapped = [f"[{VALID}]", json.dumps(VALID), f'{{"inner": {VALID}}}', f"﻿{VALID}", "null"]
+    tails = ["]", ",", ",null", ',{"_seal":"0"}]', f",{VALID}", VALID, " // note", "\x00", "\u00a0"]
+    wrapped = [f"[{VALID}]", json.dumps(VALID), f'{{"inner": {VALID}}}', f"\ufeff{VALID}", "null"]
     assert_decodes_like_python(spark, [VALID + tail for tail in tails] + wrapped)
 
 
@@ -76,7 +76,8 @@ def test_randomly_damaged_messages(spark):
         text = draw.choice([VALID, VALID.replace(" ", ""), VALID[:-1] + ', "more": [1, {"a": 2}]}'])
         for _ in range(draw.randint(1, 2)):
             at = draw.randrange(len(text) + 1)
-            text = text[:at] + draw.choice(["", *'{}[]":,\\ \t\n-09x']) + text[at + draw.randint(0, 1) :]
+            inserted = draw.choice(["", *'{}[]":,\\ \t\n-09x'])
+            text = text[:at] + inserted + text[at + draw.randint(0, 1) :]
         texts.append(text)
     assert_decodes_like_python(spark, texts)
 
@@ -85,5 +86,6 @@ def test_a_partner_time_is_one_to_ten_digits_in_quotes(spark):
     times = ["0", "0000000012", "9" * 10, "9" * 11, "", "-1", "12\n", "١٢", 12]
     texts = [json.dumps({"type": "", "ip": "", "event_time": time, "url": ""}) for time in times]
     lines = spark.createDataFrame(list(enumerate(texts)), "n long, line_text string")
-    results = [fault or s for _, fault, s in rows(check_partner_lines(lines), "n", "fault", "event_s")]
+    checked = rows(check_partner_lines(lines), "n", "fault", "event_s")
+    results = [fault or event_s for _, fault, event_s in checked]
     assert results == [0, 12, 10**10 - 1, *["bad_time"] * 5, "wrong_type"]

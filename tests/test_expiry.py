@@ -40,5 +40,5 @@ def test_a_detection_at_the_instant_of_expiry(spark):
 
 
 def test_a_row_lives_from_its_write_until_just_before_its_expiry(spark):
-    table = spark.createDataFrame([("", s) for s in (400, 401, 1000, 1001)], expiry.BOT_TABLE_SCHEMA)
+    table = spark.createDataFrame([(400,), (401,), (1000,), (1001,)], "written_s long")
     assert rows(expiry.living(table, 1000), "written_s", "seconds_left") == [(401, 1), (1000, 600)]

@@ -47,12 +47,14 @@ def test_a_window_stays_suspect_when_views_undo_its_flag(spark):
 
 def test_times_before_the_epoch_are_cut_like_all_others(spark):
     time = F.col("id")
-    cut = spark.range(-130, 130).select(time, floor_div(time, 60), floor_to(time, 60), ceil_to(time, 60))
+    columns = [time, floor_div(time, 60), floor_to(time, 60), ceil_to(time, 60)]
+    cut = spark.range(-130, 130).select(*columns)
     assert rows(cut) == [(t, t // 60, t // 60 * 60, -(-t // 60) * 60) for t in range(-130, 130)]
 
 
 def test_only_plain_ipv4_addresses_have_a_number(spark):
-    others = ["", "1.2.3", "1.2.3.4.5", "01.2.3.4", "1.2.3.256", "1.2.3.4\n", "::1", "9" * 18 + ".1.1.1"]
+    others = ["", "1.2.3", "1.2.3.4.5", "01.2.3.4", "1.2.3.256", "1.2.3.4\n", "::1"]
+    others.append("9" * 18 + ".1.1.1")
     expected = {"0.0.0.0": 0, "1.2.3.4": 0x01020304, "255.255.255.255": 2**32 - 1}
     expected |= dict.fromkeys(others)
     texts = spark.createDataFrame([(text,) for text in expected], "ip string")
@@ -65,7 +67,9 @@ def test_a_page_ends_before_query_and_fragment(spark):
     assert dict(rows(urls.select("url", page_of(F.col("url"))))) == expected
 
 
-@pytest.mark.parametrize("kind, values", [(Windowing, (60, 0)), (Windowing, (60, 61)), (RateLimit, (0,))])
+@pytest.mark.parametrize(
+    "kind, values", [(Windowing, (60, 0)), (Windowing, (60, 61)), (RateLimit, (0,))]
+)
 def test_impossible_settings_are_refused(kind, values):
     with pytest.raises(ValueError):
         kind(*values)

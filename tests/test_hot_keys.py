@@ -40,7 +40,7 @@ def test_scans_carry_over_from_piece_to_piece(spark, tiny_pieces, monkeypatch, m
 
 def test_a_flood_of_copies_is_merged_and_changes_no_step(spark, tiny_pieces):
     events = make_events(spark, random_events(seed=6))
-    flood = events.where("event_id = 5").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(900))))
+    flood = events.where("event_id = 5").withColumn("n", F.expr("explode(sequence(1, 900))"))
     flooded = events.unionByName(flood.drop("n"))
     assert rows(paths.steps(flooded).where("event_id = 5"), "copies") == [(901,)]
     assert rows(paths.category_moves(flooded)) == rows(paths.category_moves(events))
@@ -54,7 +54,8 @@ def test_a_lookup_splits_its_hot_key(spark, capsys):
     }
     facts = spark.range(0, 90_000, 1, 8).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
     with defaults(spark, as_if_large):
-        joined = lookup(facts, facts.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("id"))
+        sizes = facts.groupBy("key").count()
+        joined = lookup(facts, sizes, ["key"]).agg(F.max("count"), F.max("id"))
         assert tuple(joined.collect()[0]) == (81_000, 89_999)
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -63,7 +64,7 @@ def test_a_lookup_splits_its_hot_key(spark, capsys):
 def test_the_as_of_join_finds_the_latest_mark_in_reach(spark):
     marks = random.Random(7).choices(range(-200, 200), k=40)
     probes = spark.range(-220, 220).select(F.lit("a").alias("key"), "id")
-    table = spark.createDataFrame([("b", 0), *(("a", mark) for mark in marks)], "key string, at long")
+    table = spark.createDataFrame([("b", 0), *(("a", at) for at in marks)], "key string, at long")
     expected = [
         (time, max((mark for mark in marks if time - 9 <= mark <= time), default=None))
         for time in range(-220, 220)
@@ -73,7 +74,7 @@ def test_the_as_of_join_finds_the_latest_mark_in_reach(spark):
 
 def test_overlapping_intervals_mark_each_row_once(spark):
     draw = random.Random(8)
-    spans = [(start, start + draw.randint(10, 35)) for start in draw.choices(range(-300, 300), k=20)]
+    spans = [(at, at + draw.randint(10, 35)) for at in draw.choices(range(-300, 300), k=20)]
     probes = spark.range(-320, 350).select(F.lit("a").alias("ip"), "id")
     table = spark.createDataFrame(spans, "from_s long, to_s long").withColumn("ip", F.lit("a"))
     expected = [(time, any(a <= time < b for a, b in spans)) for time in range(-320, 350)]

@@ -22,7 +22,8 @@ def test_each_line_is_loaded_or_quarantined_once(spark, edge_data, tmp_path):
     loader = jobs.PartnerLoader(spark, str(tmp_path))
     for delivered in (lines.where("line_no < 20"), lines, lines):
         loader.load(delivered)
-    assert sorted(rows(loader.requests(), *key) + rows(loader.quarantine(), *key)) == rows(lines, *key)
+    stored = rows(loader.requests(), *key) + rows(loader.quarantine(), *key)
+    assert sorted(stored) == rows(lines, *key)
     faults = {fault for (fault,) in rows(loader.quarantine(), "fault")}
     assert faults == {"empty", "not_object", "missing_field", "wrong_type", "bad_time"}
 

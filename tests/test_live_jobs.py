@@ -48,7 +48,8 @@ def test_each_detection_renews_a_listing(spark, output):
     )
     deliver(detector, "topic_records", [record("o'brien", 0), record("undone", 0)] * 6)
     assert rows(detector.bots.read()) == [("o'brien", 600), ("undone", 600)]
-    deliver(detector, "topic_records", [record("o'brien", 300), record("undone", 0, kind="view")] * 6)
+    more = [record("o'brien", 300), record("undone", 0, kind="view")] * 6
+    deliver(detector, "topic_records", more)
     assert rows(detector.living_bots(as_of=1200)) == [("o'brien", 900, 300)]
     assert set(rows(detector.flagged_windows(), "ip")) == {("o'brien",)}
     assert served == [[("o'brien",), ("undone",)], [("o'brien",)]]
@@ -56,7 +57,8 @@ def test_each_detection_renews_a_listing(spark, output):
 
 def test_a_running_detector_lists_bots_by_the_wall_clock(spark, output, tmp_path):
     detector, drop = EventTimeDetector(spark, output), tmp_path / "drop"
-    write_rows(drop / "first.parquet", "topic_records", [record("bot", 0)] * 6 + [record("person", 0)])
+    records = [record("bot", 0)] * 6 + [record("person", 0)]
+    write_rows(drop / "first.parquet", "topic_records", records)
     stream = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(str(drop))
     started, query = int(time.time()), detector.start(stream, trigger_s=1)
     try:
@@ -92,7 +94,8 @@ def test_the_arrival_detector_leaves_living_rows_alone(spark, output, caplog):
     caplog.set_level(logging.INFO, "clicksieve")
     detector = ArrivalTimeDetector(spark, output)
     for arrival in (NOON, NOON + 300):
-        deliver(detector, "topic_records", [record("bot", 0, delay=arrival + s) for s in (0, 60)] * 6)
+        clicks = [record("bot", 0, delay=arrival), record("bot", 0, delay=arrival + 60)]
+        deliver(detector, "topic_records", clicks * 6)
         assert rows(detector.bots.read()) == [("bot", NOON + 60)]
     assert "['bot']" in caplog.text
     assert rows(detector.living_bots(as_of=NOON + 700)) == [("bot", NOON + 660, 560)]
@@ -125,7 +128,8 @@ def test_a_window_closes_when_the_watermark_reaches_its_end(spark, output):
 
 def test_trailing_state_forgets_old_events_and_idle_addresses(spark, output):
     job = TrailingState(spark, output)
-    deliver(job, "ad_events", [event("idle", 0), event("near", 1), event("busy", 299), event("busy", 900)])
+    events = [event("idle", 0), event("near", 1), event("busy", 299), event("busy", 900)]
+    deliver(job, "ad_events", events)
     assert rows(job.state.read(), "ip", "unix_time") == [("busy", NOON + 900), ("near", NOON + 1)]
     assert rows(job.verdicts.read(), "ip", "views") == [("busy", 1), ("idle", 1), ("near", 1)]
 

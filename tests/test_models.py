@@ -33,7 +33,8 @@ def test_the_classifier_recognises_held_out_bots(spark, medium_data):
 def test_held_out_labels_change_no_score(spark, small_data):
     events, labels = load_events(spark, small_data), read_table(spark, small_data, "ip_labels")
     flipped = labels.withColumn("is_bot", F.col("is_bot") != F.col("held_out"))
-    assert rows(classifier.classify_ips(events, flipped)) == rows(classifier.classify_ips(events, labels))
+    scores = rows(classifier.classify_ips(events, labels))
+    assert rows(classifier.classify_ips(events, flipped)) == scores
 
 
 def test_one_class_alone_teaches_nothing(spark, small_data):
@@ -84,7 +85,8 @@ def test_clusters_are_tight_and_settled(spark, medium_data):
 
 @pytest.mark.parametrize("kinds", [1, 6, 7])
 def test_few_distinct_behaviours_use_as_many_clusters_as_they_can(spark, kinds):
-    events = [(f"{n}{twin}", 0, 1, "view") for n in range(kinds) for twin in "ab" for _ in range(2**n)]
+    senders = [f"{n}{twin}" for n in range(kinds) for twin in "ab" * 2**n]
+    events = [(ip, 0, 1, "view") for ip in senders]
     placed = set(rows(clusters.cluster_ips(make_events(spark, events)), "events", "cluster_no"))
     assert len(placed) == kinds
     assert {cluster for _, cluster in placed} == set(range(min(kinds, 6)))

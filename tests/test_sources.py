@@ -23,7 +23,7 @@ def test_growing_files_give_each_finished_line_once(spark, tmp_path):
     with (drop / "a").open("ab") as file:
         file.write(b"ished\nlast\n")
     (drop / "partner/b").write_bytes(b"\xff\n")
-    assert catch_up() == [("a", 13, "unfinished"), ("a", 24, "last"), ("partner/b", 0, "�")]
+    assert catch_up() == [("a", 13, "unfinished"), ("a", 24, "last"), ("partner/b", 0, "\ufffd")]
 
 
 def test_kafka_rows_become_topic_records(spark):

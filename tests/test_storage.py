@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -56,6 +57,15 @@ def test_upserts_are_merged_into_bases(spark, tmp_path, monkeypatch):
     assert rows(table.read(before=5)) == [("changing", 4), ("kept", 7)]
 
 
+def test_what_earlier_writers_left_is_listed_as_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 1)
+    for value in range(3):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+        table.upsert(pairs(spark, a=value))
+    left = ["bases/batch_id=0", "changes/batch_id=0", "changes/batch_id=1"]
+    assert table.superseded() == [str(tmp_path / name) for name in left]
+
+
 def test_an_older_value_does_not_replace_a_newer_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by="value")
     table.upsert(pairs(spark, a=5, b=5))
@@ -72,7 +82,8 @@ def test_the_rows_of_a_key_are_replaced_together(spark, tmp_path):
 
 def test_working_tables_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
 def test_scratch_space_goes_away_and_takes_nothing_with_it(spark, tmp_path):

@@ -16,7 +16,8 @@ def test_reach_is_close_to_the_true_number_of_addresses(spark, small_data):
     estimated = rows(summaries.approx_window_reach(spark, small_data))
     exact = sql_rows(summaries_sql.EXACT_WINDOW_REACH, small_data)
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert all(abs(got[3] - true[3]) <= max(2, 0.05 * true[3]) for got, true in zip(estimated, exact))
+    for (*_, estimate), (*_, ips) in zip(estimated, exact):
+        assert abs(estimate - ips) <= max(2, 0.05 * ips)
 
 
 def test_reach_stays_close_for_large_audiences(spark):
@@ -79,7 +80,8 @@ def test_the_filter_is_small_and_misses_no_listed_address(spark, tmp_path):
 
 def test_all_traffic_is_screened(spark, edge_data):
     expected = """
-        SELECT ip, count(*), ip IN (SELECT ip FROM bot_table_renewed UNION SELECT ip FROM bot_table_fixed)
+        SELECT ip, count(*), ip IN (SELECT ip FROM bot_table_renewed
+                                    UNION SELECT ip FROM bot_table_fixed)
         FROM ad_events WHERE ip IS NOT NULL GROUP BY ip"""
     assert rows(summaries.blocklist_prefilter(spark, edge_data)) == sql_rows(expected, edge_data)
 

@@ -35,8 +35,8 @@ def test_absurd_times_do_not_stop_the_job(spark):
 
 def test_trailing_totals_include_both_ends(spark):
     events = make_events(spark, [("a", time, time, "view") for time in (0, 600, 601)])
-    totals = windows.trailing_totals(events)
-    assert rows(totals, "unix_time", "views", "n_categories") == [(0, 1, 1), (600, 2, 2), (601, 2, 2)]
+    totals = rows(windows.trailing_totals(events), "unix_time", "views", "n_categories")
+    assert totals == [(0, 1, 1), (600, 2, 2), (601, 2, 2)]
 
 
 def test_trailing_totals_of_another_span(spark):
@@ -57,4 +57,5 @@ def test_partial_counts_merge_alike_in_any_grouping(spark):
     events = make_events(spark, random_events(seed=3)).withColumn("part", F.col("event_id") % 7)
     per_second = windows.partial_counts(events, "ip", "part", "unix_time")
     per_part = windows.merge_counts(per_second, "ip", "part")
-    assert totals(windows.merge_counts(per_part, "ip")) == totals(windows.partial_counts(events, "ip"))
+    at_once = windows.partial_counts(events, "ip")
+    assert totals(windows.merge_counts(per_part, "ip")) == totals(at_once)
