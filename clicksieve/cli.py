@@ -83,7 +83,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = EventStore(spark, options.output, options.checkpoint)
+    job = EventStore(spark, options.output, options.checkpoint, lateness_s=options.lateness)
     _keep_running([job], _lines(spark, options), options)
 
 
@@ -184,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     store = command("store", _store, "store partners' requests, flagged by their rate", stream)
     store.add_argument("--files", required=True, help="folder into which partners drop files")
     store.add_argument("--growing", action="store_true", help="the files are appended to")
+    store.add_argument("--lateness", type=int, help="lines this many seconds late block nobody")
 
     ingest = command("ingest", _ingest, "append the lines of growing files to a log", stream)
     ingest.add_argument("--files", required=True, help="folder of the files")

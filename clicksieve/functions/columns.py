@@ -16,7 +16,7 @@ def total(value: Column | str) -> Column:
 
 def checksum(value: Column | str, seed: int = 0) -> Column:
     """A 64-bit hash of a group's values that doesn't depend on their order."""
-    return F.sum(F.xxhash64(F.lit(seed), value).cast("decimal(20)"))
+    return F.sum(F.xxhash64(F.lit(seed), value).cast("decimal(28)"))
 
 
 def comma_list(numbers: Column) -> Column:

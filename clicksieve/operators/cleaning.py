@@ -47,11 +47,13 @@ def only_clicks(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("clicks") > 0)
 
 
-def only_timely(rows: DataFrame, time: str, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
-    """The rows whose ``received_at`` is neither before ``time`` nor ``max_delay_s`` after it.
+def only_timely(
+    rows: DataFrame, time: str, max_delay_s: int = MAX_DELAY_S, arrival: str = "received_at"
+) -> DataFrame:
+    """The rows whose ``arrival`` is neither before ``time`` nor ``max_delay_s`` after it.
 
     When such rows are read in arrival order, none is ever ``max_delay_s`` older than one before
     it. Live jobs rely on that to forget state, and a clock that runs ahead cannot mislead them.
     """
-    happened, received = F.col(time), F.col("received_at")
+    happened, received = F.col(time), F.col(arrival)
     return rows.where(~is_early(happened, received) & ~is_late(happened, received, max_delay_s))

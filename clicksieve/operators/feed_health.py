@@ -69,7 +69,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     positioned = F.concat_ws(":", "position", "line_text")
     placed = numbered(lines, ["file_name"], ["line_no"], "position")
     digits = (F.substring("digest", 1 + n * _DIGEST_DIGITS, _DIGEST_DIGITS) for n in range(4))
-    parts = (F.sum(F.conv(each, 16, 10).cast("long").cast("decimal(20)")) for each in digits)
+    parts = (F.sum(F.conv(each, 16, 10).cast("long").cast("decimal(28)")) for each in digits)
     files = (
         placed.withColumn("digest", F.sha2(positioned, 256))
         .groupBy("file_name")

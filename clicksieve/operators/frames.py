@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import sums
 from clicksieve.functions.times import floor_div
 
 FRAMES_PER_BLOCK = 12
@@ -71,6 +72,9 @@ def sweep_categories(cells: DataFrame, key: str, length: int, counters: Sequence
     from the cell that brings it into the frame until the last of its cells has left.
     """
     pane = F.col("pane")
+    if length == 1:
+        totals = cells.groupBy(key, pane).agg(*sums(*counters), F.count("*").alias("n_categories"))
+        return totals.withColumns({"change": F.lit(0), "first": pane, "last": pane})
     same_category = Window.partitionBy(key, "block", "category_id").orderBy("pane")
     blocks = into_blocks(cells, key, length).withColumns(
         {

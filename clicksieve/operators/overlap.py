@@ -63,7 +63,7 @@ def overlapping_pairs(sets: DataFrame, required: Requirement, min_size: int = 1)
     """All pairs of sets of ``min_size`` tokens or more that meet the requirement.
 
     The columns are ``small``, ``large``, ``small_size``, ``large_size`` and ``shared``. ``sets``
-    is read twice, so it should be a stored table.
+    is read several times, so it should be a stored table.
     """
     with shared_folder(sets.sparkSession).scratch() as scratch:
         ranked = _rank(sets.select("member", "token"), min_size, scratch)

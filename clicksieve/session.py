@@ -38,12 +38,13 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """The settings for starting a stream, which keeps its own copy of them.
-
-    A stream's state is never repartitioned at run time, so unless the session chooses a number
-    of partitions, it gets one per core.
-    """
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _starting_a_stream, defaults(spark, STREAM_DEFAULTS | cores):
+def stream_defaults(spark: SparkSession, output_mode: str) -> Iterator[None]:
+    """The settings for starting a stream, which keeps its own copy of them."""
+    own = {
+        # State is never repartitioned at run time, so it gets one partition per core.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # In update mode a batch without input publishes nothing; the next one releases the state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode != "update").lower(),
+    }
+    with _starting_a_stream, defaults(spark, STREAM_DEFAULTS | own):
         yield

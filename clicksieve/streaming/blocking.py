@@ -27,6 +27,9 @@ class EventStore(LiveJob):
     Reads lines (``line_text``) in any order. ``blocks`` collects the periods in which addresses
     are blocked. ``requests`` holds each request once, with the flag known when it was stored; a
     late line can block an address for the past, so :meth:`read` checks the flags again.
+
+    By default no line is too late. With ``lateness_s``, a line whose ``landed_at`` is that late, or
+    before its own time, is stored but blocks nobody, and the state of old seconds is released.
     """
 
     output_mode = "update"
@@ -37,9 +40,11 @@ class EventStore(LiveJob):
         output: str,
         checkpoint: str | None = None,
         limit: RateLimit = RateLimit(),
+        lateness_s: int | None = None,
     ):
         super().__init__(spark, output, checkpoint)
         self.limit = limit
+        self.lateness_s = lateness_s
         self.blocks = BatchLog(spark, f"{output}/blocks", _PERIOD)
         self.requests = BatchLog(
             spark,
@@ -49,17 +54,21 @@ class EventStore(LiveJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The requests, and as further rows the trips (``detected_s``) that they cause."""
-        requests = valid_partner_lines(stream.select("line_text"))
+        counted = requests = valid_partner_lines(stream)
+        if self.lateness_s is not None:
+            counted = only_timely(requests, "event_s", self.lateness_s, arrival="landed_at")
         second = F.col("event_s")
         spans = running_windows(
-            requests,
+            counted,
             second,
             Windowing(self.limit.span_s, 1),
             {"burst": (F.count, second), "detected_s": (F.max, second)},
+            lateness_s=self.lateness_s,
         )
         ends_with_request = F.col("detected_s") == F.col("start") + (self.limit.span_s - 1)
         tripped = spans.where(ends_with_request & (F.col("burst") > self.limit.max_requests))
-        return requests.unionByName(tripped.select("ip", "detected_s"), allowMissingColumns=True)
+        stored = requests.select("event_type", "ip", "event_s", "url")
+        return stored.unionByName(tripped.select("ip", "detected_s"), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_trip, from_s = F.col("detected_s").isNotNull(), F.col("from_s")

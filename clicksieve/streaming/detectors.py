@@ -109,9 +109,9 @@ class EventTimeDetector(Detector):
         self.lateness_s = lateness_s
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = valid_messages(stream).withColumnRenamed("appended_at", "received_at")
+        events = valid_messages(stream)
         if self.lateness_s is not None:
-            events = only_timely(events, "unix_time", self.lateness_s)
+            events = only_timely(events, "unix_time", self.lateness_s, arrival="appended_at")
         windowing = self.windowing.scaled(self.units)
         totals = running_totals(events, F.col("unix_time"), windowing, self.lateness_s)
         return totals.withColumn("is_bot", is_bot(self.thresholds))

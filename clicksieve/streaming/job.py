@@ -49,7 +49,7 @@ class LiveJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_s} seconds")
-        with stream_defaults(self.spark):
+        with stream_defaults(self.spark, self.output_mode):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """What live jobs show between their batches, and what they forget."""
 
+import json
 import logging
 import time
 from pathlib import Path
@@ -8,8 +9,8 @@ import pytest
 
 from clicksieve import Windowing
 from clicksieve.sources.tables import SCHEMAS
-from clicksieve.streaming.activity import RecentActivity, TrailingState, Visits
-from clicksieve.streaming.blocking import FirewallFeed
+from clicksieve.streaming.activity import RecentActivity, TopTalkers, TrailingState, Visits
+from clicksieve.streaming.blocking import EventStore, FirewallFeed
 from clicksieve.streaming.closed_windows import ClosedWindows
 from clicksieve.streaming.detectors import ArrivalTimeDetector, EventTimeDetector
 from clicksieve.streaming.job import LiveJob
@@ -90,6 +91,17 @@ def test_a_lateness_limit_drops_untimely_messages(spark, output):
     assert rows(detector.bots.read(), "ip") == [("timely",)]
 
 
+def test_lines_beyond_a_lateness_limit_are_stored_but_block_nobody(spark, output):
+    def line(ip: str, second: int) -> tuple:
+        text = json.dumps({"type": "view", "ip": ip, "event_time": str(second), "url": "/"})
+        return "file", 1, instant(NOON + 1000), text
+
+    store = EventStore(spark, output, lateness_s=60)
+    for _ in range(3):
+        deliver(store, "partner_lines", [line("timely", NOON + 941), line("late", NOON)] * 7)
+    assert rows(store.read(), "ip", "is_bot") == [("late", False)] * 21 + [("timely", True)] * 21
+
+
 def test_the_arrival_detector_leaves_living_rows_alone(spark, output, caplog):
     caplog.set_level(logging.INFO, "clicksieve")
     detector = ArrivalTimeDetector(spark, output)
@@ -148,6 +160,13 @@ def test_requests_that_are_no_longer_recent_are_forgotten(spark, output):
     assert rows(job.recent.read(), "event_s") == [(NOON + 1,), (NOON + 601,)]
 
 
+def test_a_newcomer_can_take_over_the_leader_board(spark, output):
+    job = TopTalkers(spark, output, places=1, windowing=Windowing(60, 60), disorder_s=0)
+    deliver(job, "ad_events", [event("first", 0), event("first", 1), event("second", 2)])
+    deliver(job, "ad_events", [event("second", 3), event("second", 4)])
+    assert rows(job.board.read()) == [(NOON, 1, "second", 3, 0.6)]
+
+
 def test_the_firewall_feed_forgets_released_addresses(spark, output):
     job = FirewallFeed(spark, output)
     deliver(job, "banner_requests", [request("bot", 0)] * 21 + [request("other", 400)])
