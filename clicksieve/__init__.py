@@ -1,4 +1,4 @@
-"""Bot detection for ad click streams on Apache Spark, in batch and live."""
+"""Bot detection for ad click traffic on Apache Spark, in batch and live."""
 
 from clicksieve.settings import RateLimit, Thresholds, Windowing
 

@@ -65,11 +65,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.kafka:
-        stream = read_topic(spark, options.kafka, options.topic)
+        source = read_topic(spark, options.kafka, options.topic)
     elif options.log:
-        stream = TopicAppender(spark, options.log).messages()
+        source = TopicAppender(spark, options.log).messages()
     else:
-        stream = as_messages(_lines(spark, options))
+        source = as_messages(_lines(spark, options))
     common = _rule_settings(options) | {"ttl_s": options.ttl}
     event = common | {"time_unit": options.time_unit, "lateness_s": options.lateness}
     arrival = common | {"disorder_s": options.disorder}
@@ -79,7 +79,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     detectors = make_detectors(
         spark, options.output, options.checkpoint, options.detector, event, arrival
     )
-    _keep_running(detectors.values(), stream, options)
+    _keep_running(detectors.values(), source, options)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,8 +99,8 @@ def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_lines(spark, options.files, streaming=True)
 
 
-def _keep_running(jobs: Iterable[LiveJob], stream: DataFrame, options: argparse.Namespace) -> None:
-    queries = [job.start(stream, None if options.once else options.trigger) for job in jobs]
+def _keep_running(jobs: Iterable[LiveJob], source: DataFrame, options: argparse.Namespace) -> None:
+    queries = [job.start(source, None if options.once else options.trigger) for job in jobs]
     # Waiting on each in turn lets the failure of either one end the command.
     while queries:
         queries = [query for query in queries if not query.awaitTermination(1)]
@@ -140,15 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--max-categories", type=int, default=Thresholds.max_categories)
     expiry = argparse.ArgumentParser(add_help=False)
     expiry.add_argument("--ttl", type=int, default=TTL_S, help="seconds that a listing lasts")
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--output", required=True, help="folder of the job's tables")
-    stream.add_argument("--checkpoint", help="folder of its checkpoint; by default with the tables")
-    stream.add_argument("--trigger", type=int, default=TRIGGER_S, help="seconds between batches")
-    stream.add_argument("--once", action="store_true", help="stop after the input at hand")
+    running = argparse.ArgumentParser(add_help=False)
+    running.add_argument("--output", required=True, help="folder of the job's tables")
+    running.add_argument("--checkpoint", help="folder of its checkpoint; by default with the tables")
+    running.add_argument("--trigger", type=int, default=TRIGGER_S, help="seconds between batches")
+    running.add_argument("--once", action="store_true", help="stop after the input at hand")
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--save", help="new Parquet folder for all rows; otherwise a few are shown")
 
-    parser = argparse.ArgumentParser("clicksieve", description="Find bots in ad click streams.")
+    parser = argparse.ArgumentParser("clicksieve", description="Find bots in ad click traffic.")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=available_plans(), metavar="name")
     run.add_argument("--data", required=True, help="folder of the archive tables")
 
-    detect = command("detect", _detect, "run the live detectors", stream, rules, expiry)
+    detect = command("detect", _detect, "run the live detectors", running, rules, expiry)
     source = detect.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="folder into which files of messages are dropped")
     source.add_argument("--log", help="the output folder of the command ingest")
@@ -181,12 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     bots.add_argument("--detector", choices=["event", "arrival"], default="event")
     bots.add_argument("--as-of", type=int, help="epoch second; by default now")
 
-    store = command("store", _store, "store partners' requests, flagged by their rate", stream)
+    store = command("store", _store, "store partners' requests, flagged by their rate", running)
     store.add_argument("--files", required=True, help="folder into which partners drop files")
     store.add_argument("--growing", action="store_true", help="the files are appended to")
     store.add_argument("--lateness", type=int, help="lines this many seconds late block nobody")
 
-    ingest = command("ingest", _ingest, "append the lines of growing files to a log", stream)
+    ingest = command("ingest", _ingest, "append the lines of growing files to a log", running)
     ingest.add_argument("--files", required=True, help="folder of the files")
     ingest.add_argument("--partitions", type=int, default=3, help="partitions of the log")
 

@@ -25,7 +25,7 @@ SLOTS = Windowing(RECENT_S, RECENT_S)
 
 @dataclass(frozen=True)
 class BotModel:
-    """A logistic regression that scores rows as a plain expression, in a batch or a stream.
+    """A logistic regression that scores rows as a plain expression, in batch or live.
 
     The model without weights knows nothing and scores everything 0.5.
     """

@@ -1,4 +1,4 @@
-"""Picking the usable rows of the typed feeds. Works on batches and streams alike.
+"""Picking the usable rows of the typed feeds. Works on batch and live input alike.
 
 Text is never trimmed or case-folded, and rows that were delivered twice stay.
 """

@@ -1,4 +1,4 @@
-"""Decoding the raw feeds. Everything here works on batches and streams alike."""
+"""Decoding the raw feeds. Everything here works on batch and live input alike."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -59,7 +59,7 @@ def fixed_periods(
     0, which also takes the detections older than itself.
 
     Whether a detection is accepted depends on the one accepted before it, which no window
-    function can express. The walk streams over an address's minutes, at most 1,440 rows a day
+    function can express. The walk passes over an address's minutes, at most 1,440 rows a day
     whatever its traffic, and holds one period in memory.
     """
     minutes = listed_spans(detections, ttl_s).select("ip", "minute_s", "seconds")

@@ -202,9 +202,9 @@ def clock_faults(events: DataFrame, tolerance_s: int = MINUTE_S) -> DataFrame:
 def lateness_losses(
     events: DataFrame, delays_s: Sequence[int], batch_s: int = TRIGGER_S
 ) -> DataFrame:
-    """For each watermark delay, the events and addresses that a stream would drop as too late.
+    """For each watermark delay, the events and addresses that a live job would drop as too late.
 
-    The stream is imagined as batches of ``batch_s`` seconds of arrivals, each judged against the
+    The input is imagined as batches of ``batch_s`` seconds of arrivals, each judged against the
     newest event of the batches before it. Events whose clock runs ahead take no part.
     """
     time = F.col("unix_time")

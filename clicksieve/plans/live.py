@@ -1,6 +1,6 @@
 """The live jobs, run over the archive tables until they have caught up.
 
-Jobs that accept any order stream their table in place. Those that depend on arrival order get it
+Jobs that accept any order read their table in place. Those that depend on arrival order get it
 replayed in deliveries, and stop and resume from their checkpoint between any two.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.models.classifier import train_window_model
 from clicksieve.plans.inputs import load_events
 from clicksieve.sources.replay import deliveries
-from clicksieve.sources.tables import read_feed, read_table, stream_table
+from clicksieve.sources.tables import read_feed, read_table, follow_table
 from clicksieve.storage.folders import new_output
 from clicksieve.streaming.activity import RecentActivity, TopTalkers, TrailingState, Visits
 from clicksieve.streaming.alerts import EarlyAlerts
@@ -74,8 +74,8 @@ def run_both_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both detectors side by side, and tell for each flagged address which of them found it."""
     folder = new_output(spark, "detectors")
     detectors = make_detectors(spark, f"{folder}/tables", f"{folder}/checkpoints", "both")
-    for stream in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at"):
-        running = [detector.start(stream, trigger_s=None) for detector in detectors.values()]
+    for source in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at"):
+        running = [detector.start(source, trigger_s=None) for detector in detectors.values()]
         for query in running:
             query.awaitTermination()
     return compare_detectors(**detectors)
@@ -87,9 +87,9 @@ def detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the flagged windows, with how many of their events the first run had counted.
     """
     output, batches_after_run = new_output(spark, "detector"), []
-    for stream in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at", count=2):
+    for source in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at", count=2):
         detector = EventTimeDetector(spark, output, clock="event")
-        detector.catch_up(stream)
+        detector.catch_up(source)
         batches_after_run.append(len(detector.windows.batches()))
     at_stop = detector.windows.read(before=batches_after_run[0]).select(
         "ip", "start", (F.col("clicks") + F.col("views")).alias("events")
@@ -116,7 +116,7 @@ def live_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that raised alerts while filling, and whether later events overturned them."""
     job = EarlyAlerts(spark, new_output(spark, "alerts"))
-    job.catch_up(stream_table(spark, data_dir, "ad_events"))
+    job.catch_up(follow_table(spark, data_dir, "ad_events"))
     return job.alerted_windows()
 
 
@@ -137,14 +137,14 @@ def live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's click rate and page changes in the ten minutes up to its last request."""
     job = RecentActivity(spark, new_output(spark, "activity"))
-    job.catch_up(stream_table(spark, data_dir, "banner_requests"))
+    job.catch_up(follow_table(spark, data_dir, "banner_requests"))
     return job.activity.read()
 
 
 def live_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leader board: the ten busiest addresses of every sliding window of arrival time."""
     job = TopTalkers(spark, new_output(spark, "top-talkers"))
-    job.catch_up(stream_table(spark, data_dir, "ad_events"))
+    job.catch_up(follow_table(spark, data_dir, "ad_events"))
     return job.board.read()
 
 
@@ -165,7 +165,7 @@ def live_block_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_blocked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events sent while a report listed their address, with the latest such report."""
     job = BlockedTraffic(spark, new_output(spark, "blocked-traffic"))
-    events, reports = (stream_table(spark, data_dir, name) for name in ("ad_events", "bot_reports"))
+    events, reports = (follow_table(spark, data_dir, name) for name in ("ad_events", "bot_reports"))
     job.catch_up(job.combine(events, reports))
     return job.blocked.read()
 
@@ -180,7 +180,7 @@ def live_click_view_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad events as a table in which no redelivered event appears twice."""
     job = EventDeduplicator(spark, new_output(spark, "distinct-events"))
-    job.catch_up(stream_table(spark, data_dir, "ad_events"))
+    job.catch_up(follow_table(spark, data_dir, "ad_events"))
     return job.events.read()
 
 
@@ -192,14 +192,14 @@ def file_drop_to_topic(spark: SparkSession, data_dir: str, partitions: int = 3)
 
 
 def live_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model of ten-minute slots, then score the stream's slots with it."""
+    """Train and store a model of ten-minute slots, then score the live slots with it."""
     folder, labels = new_output(spark, "model-scoring"), read_table(spark, data_dir, "ip_labels")
     train_window_model(load_events(spark, data_dir), labels).save(spark, f"{folder}/model")
     job = ModelScorer(spark, folder, f"{folder}/model")
-    job.catch_up(stream_table(spark, data_dir, "ad_events"))
+    job.catch_up(follow_table(spark, data_dir, "ad_events"))
     return job.scores.read()
 
 
 def _replay(job: LiveJob, rows: DataFrame, arrival: str, as_text: str | None = None) -> None:
-    for stream in deliveries(rows, arrival, as_text=as_text):
-        job.catch_up(stream)
+    for source in deliveries(rows, arrival, as_text=as_text):
+        job.catch_up(source)

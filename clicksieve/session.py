@@ -11,7 +11,7 @@ BATCH_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
-STREAM_DEFAULTS = BATCH_DEFAULTS | {
+LIVE_DEFAULTS = BATCH_DEFAULTS | {
     # State grows with the number of addresses, so it lives on disk and is checkpointed as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +21,7 @@ STREAM_DEFAULTS = BATCH_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting_a_stream = threading.Lock()
+_starting_a_job = threading.Lock()
 
 
 @contextmanager
@@ -38,13 +38,13 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession, output_mode: str) -> Iterator[None]:
-    """The settings for starting a stream, which keeps its own copy of them."""
+def live_defaults(spark: SparkSession, output_mode: str) -> Iterator[None]:
+    """The settings for starting a live job, which keeps its own copy of them."""
     own = {
         # State is never repartitioned at run time, so it gets one partition per core.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # In update mode a batch without input publishes nothing; the next one releases the state.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode != "update").lower(),
     }
-    with _starting_a_stream, defaults(spark, STREAM_DEFAULTS | own):
+    with _starting_a_job, defaults(spark, LIVE_DEFAULTS | own):
         yield

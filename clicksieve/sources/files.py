@@ -1,4 +1,4 @@
-"""Folders of JSON-lines files, read once or followed as a stream."""
+"""Folders of JSON-lines files, read once or followed live."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The lines of all files below ``path``, as ``file_name``, ``landed_at`` and ``line_text``.
 
-    A stream reads each file once, so files must be complete when they appear.
+    A live job reads each file once, so files must be complete when they appear.
     """
     reader = spark.readStream if streaming else spark.read
     return reader.text(path, recursiveFileLookup=True).select(

@@ -21,7 +21,7 @@ _LOOK_BACK_BYTES = 64 << 10
 
 
 def follow_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Stream the lines of all files below ``path``, a URI or an absolute path, as they grow.
+    """Follow the lines of all files below ``path``, a URI or an absolute path, as they grow.
 
     The columns are ``file_name``, ``byte_offset``, ``landed_at`` and ``line_text``. A line is read
     once its line feed has been written. Files may only grow, and a name must not be used again.

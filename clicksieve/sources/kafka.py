@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Stream a topic in the shape of ``topic_records``.
+    """Follow a topic in the shape of ``topic_records``.
 
-    Offsets are kept in the checkpoint of the job that reads the stream, not in a consumer group.
+    Offsets are kept in the checkpoint of the job that reads it, not in a consumer group.
     """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     return as_topic_records(reader.option("subscribe", topic).options(**options).load())

@@ -19,7 +19,7 @@ def deliveries(
 ) -> Iterator[DataFrame]:
     """Cut the rows into equal spans of the timestamp ``arrival`` and deliver one at a time.
 
-    Each step moves the next span's files into a drop folder and yields the stream of that
+    Each step moves the next span's files into a drop folder and yields the live input of that
     folder; a job should catch up with it before the next step. Unless ``count`` is given, there
     are as many spans as the cluster's size calls for, and at least two. With ``as_text``, only
     that column is delivered, as text files. The drop folder is removed at the end.
@@ -39,12 +39,12 @@ def deliveries(
         waiting, drop = scratch / "waiting", (scratch / "drop").create()
         writer.save(waiting.path, format="text" if as_text else "parquet")
         if as_text:
-            stream = read_lines(spark, drop.path, streaming=True)
+            source = read_lines(spark, drop.path, streaming=True)
         else:
             reader = spark.readStream.schema(rows.schema)
-            stream = reader.parquet(drop.path, recursiveFileLookup=True)
+            source = reader.parquet(drop.path, recursiveFileLookup=True)
         for number in range(count):
             files = waiting / f"span={number}"
             if files.exists():
                 files.move_to(drop / str(number))
-            yield stream
+            yield source

@@ -47,13 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a table in place, in no particular order, in batches that suit the cluster's size."""
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a table in place, in no particular order, in batches that suit the cluster's size."""
     if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"no table {name} in {data_dir}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A stream takes a plain path only if it is a folder; the pattern matches a single file too.
+    # A live read takes a plain path only to a folder; the pattern matches a single file too.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
@@ -63,7 +63,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, streaming: bool = F
     Decoding costs far more than a shuffle. A table so small that its splits would leave most cores
     idle is therefore dealt out first, by arrival time so that neighbouring events stay together.
     """
-    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
+    rows = (follow_table if streaming else read_table)(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if Folder(spark, f"{data_dir}/{name}.parquet").size() >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
         return rows

@@ -54,8 +54,8 @@ class TrailingState(LiveJob):
             "ip string, unix_time bigint, category_id bigint, clicks bigint, views bigint",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = only_timely(valid_events(stream), "unix_time", self.max_delay_s)
+    def transform(self, source: DataFrame) -> DataFrame:
+        events = only_timely(valid_events(source), "unix_time", self.max_delay_s)
         return events.select("ip", "unix_time", "category_id", *COUNTERS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -112,9 +112,9 @@ class RecentActivity(LiveJob):
             ["ip"],
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         columns = ["ip", "event_s", "request_id", "url", "clicks", F.lit(1).alias("copies")]
-        return valid_requests(stream).select(*columns)
+        return valid_requests(source).select(*columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -173,8 +173,8 @@ class Visits(LiveJob):
         self.ongoing = SnapshotTable(spark, f"{output}/ongoing", schema)
         self.finished = BatchLog(spark, f"{output}/finished", schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = only_timely(valid_events(stream), "unix_time", self.max_delay_s)
+    def transform(self, source: DataFrame) -> DataFrame:
+        events = only_timely(valid_events(source), "unix_time", self.max_delay_s)
         return events.select("ip", "unix_time", "category_id", *COUNTERS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -242,9 +242,9 @@ class TopTalkers(LiveJob):
             ["start_s", "place"],
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         # Every event also counts for the null address, which so holds the window's total.
-        events = valid_events(stream).withColumn("ip", F.explode(F.array("ip", F.lit(None))))
+        events = valid_events(source).withColumn("ip", F.explode(F.array("ip", F.lit(None))))
         counts = running_windows(
             events,
             F.unix_seconds("received_at"),

@@ -50,10 +50,10 @@ class EarlyAlerts(LiveJob):
             ["ip", "start_s", "tick_s"],
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         time, arrival = F.col("unix_time"), F.unix_seconds("received_at")
         return (
-            valid_events(stream)
+            valid_events(source)
             .where(has_headroom(time))
             .select(
                 "ip",

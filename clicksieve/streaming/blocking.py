@@ -52,9 +52,9 @@ class EventStore(LiveJob):
             "event_type string, ip string, event_s bigint, url string, is_bot boolean",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         """The requests, and as further rows the trips (``detected_s``) that they cause."""
-        counted = requests = valid_partner_lines(stream)
+        counted = requests = valid_partner_lines(source)
         if self.lateness_s is not None:
             counted = only_timely(requests, "event_s", self.lateness_s, arrival="landed_at")
         second = F.col("event_s")
@@ -119,8 +119,8 @@ class FirewallFeed(LiveJob):
             spark, f"{output}/seconds", "ip string, event_s bigint, requests bigint"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        requests = only_timely(valid_requests(stream), "event_s", self.max_delay_s)
+    def transform(self, source: DataFrame) -> DataFrame:
+        requests = only_timely(valid_requests(source), "event_s", self.max_delay_s)
         return requests.select("ip", "event_s", F.lit(1).alias("requests"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -165,8 +165,8 @@ class FirewallFeed(LiveJob):
 class BlockedTraffic(LiveJob):
     """Keeps in ``blocked`` the events sent within ``ttl_s`` after a report of their address.
 
-    Reads the stream that :meth:`combine` makes of ad events and bot reports. Either may come
-    first and nothing is too late, so both are kept. A stream-stream join would pair every event
+    Reads the input that :meth:`combine` makes of ad events and bot reports. Either may come
+    first and nothing is too late, so both are kept. Spark's own live join would pair each event
     of a busy address with hundreds of reports; the as-of join here finds the latest directly.
     """
 
@@ -187,8 +187,8 @@ class BlockedTraffic(LiveJob):
         events = valid_events(ad_events).select("event_id", "ip", "unix_time")
         return events.unionByName(valid_reports(bot_reports), allowMissingColumns=True)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_headroom(F.coalesce("unix_time", "detected_s")))
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source.where(has_headroom(F.coalesce("unix_time", "detected_s")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         happened, detected = F.col("unix_time"), F.col("detected_s")

@@ -46,10 +46,10 @@ class ClosedWindows(LiveJob):
             "ip string, unix_time bigint, category_id bigint, clicks bigint, views bigint",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         """The panes that the watermark has passed, and a row ``closed_s`` for each such window."""
         events = (
-            only_timely(valid_events(stream), "unix_time", self.max_delay_s)
+            only_timely(valid_events(source), "unix_time", self.max_delay_s)
             .withColumn("happened_at", F.timestamp_seconds("unix_time"))
             .withWatermark("happened_at", f"{self.max_delay_s} seconds")
         )

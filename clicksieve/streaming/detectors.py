@@ -108,8 +108,8 @@ class EventTimeDetector(Detector):
         self.clock = clock
         self.lateness_s = lateness_s
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = valid_messages(stream)
+    def transform(self, source: DataFrame) -> DataFrame:
+        events = valid_messages(source)
         if self.lateness_s is not None:
             events = only_timely(events, "unix_time", self.lateness_s, arrival="appended_at")
         windowing = self.windowing.scaled(self.units)
@@ -149,9 +149,9 @@ class ArrivalTimeDetector(Detector):
         # Only saves work: offering a settled tick again, as after a restart, inserts nothing.
         self._unsettled = F.lit(True)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         arrival = F.unix_seconds("appended_at")
-        totals = running_totals(valid_messages(stream), arrival, self.windowing, self.disorder_s)
+        totals = running_totals(valid_messages(source), arrival, self.windowing, self.disorder_s)
         return totals.withColumn("is_bot", is_bot(self.thresholds))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -34,10 +34,10 @@ class TopicAppender(LiveJob):
         )
         self.ends = SnapshotTable(spark, f"{output}/ends", "partition_no bigint, lines bigint")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         lanes = self.partitions * self.LANES_PER_PARTITION
         lane = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(lanes))
-        return stream.select(
+        return source.select(
             "file_name",
             "line_no",
             (lane % self.partitions).alias("partition_no"),
@@ -60,7 +60,7 @@ class TopicAppender(LiveJob):
             self.ends.replace(lanes.groupBy("partition_no").agg(*sums("lines")), batch_id)
 
     def messages(self) -> DataFrame:
-        """Stream the log's ``appended_at`` and ``msg_value``, for a detector to read."""
+        """Follow the log's ``appended_at`` and ``msg_value``, for a detector to read."""
         reader = self.spark.readStream.schema("msg_value string")
         stored = reader.parquet(self.log.folder.path, recursiveFileLookup=True)
         return stored.selectExpr("_metadata.file_modification_time AS appended_at", "msg_value")
@@ -69,7 +69,7 @@ class TopicAppender(LiveJob):
 class EventDeduplicator(LiveJob):
     """Appends each ad event to ``events`` once, however often and however late it is delivered.
 
-    The table itself is the memory, so no state grows with the stream. Copies share their
+    The table itself is the memory, so no state grows with the input. Copies share their
     ``received_at``, and a batch is checked only against the stored events of the same times.
     """
 
@@ -82,8 +82,8 @@ class EventDeduplicator(LiveJob):
             " received_s bigint",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("received_s", F.unix_seconds("received_at")).drop("received_at")
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source.withColumn("received_s", F.unix_seconds("received_at")).drop("received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.events.batches(before=batch_id):

@@ -7,14 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clicksieve.session import stream_defaults
+from clicksieve.session import live_defaults
 from clicksieve.settings import TRIGGER_S
 from clicksieve.storage.folders import Folder
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
 
 
 class LiveJob(ABC):
-    """A stream whose micro-batches update the tables in the folder ``output``.
+    """A live query whose micro-batches update the tables in the folder ``output``.
 
     A job can be stopped or lose its executors at any time. Started again with the same output
     and checkpoint, it goes on where it was: Spark repeats the unfinished batch under the same
@@ -29,18 +29,18 @@ class LiveJob(ABC):
         self.checkpoint = checkpoint or f"{output}/checkpoint"
 
     @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, source: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch of the transformed stream."""
+        """Bring the tables up to date with one micro-batch of the transformed input."""
 
-    def start(self, stream: DataFrame, trigger_s: float | None = TRIGGER_S) -> StreamingQuery:
+    def start(self, source: DataFrame, trigger_s: float | None = TRIGGER_S) -> StreamingQuery:
         """Run a batch every ``trigger_s`` seconds; with ``None``, stop after the input at hand."""
         self._prepare_tables()
         writer = (
-            self.transform(stream)
+            self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_adaptively)
@@ -49,25 +49,25 @@ class LiveJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_s} seconds")
-        with stream_defaults(self.spark, self.output_mode):
+        with live_defaults(self.spark, self.output_mode):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, source: DataFrame) -> None:
         """Process all input that has arrived since the last run, and stop."""
-        self.start(stream, trigger_s=None).awaitTermination()
+        self.start(source, trigger_s=None).awaitTermination()
 
     def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
-        """Spark turns adaptive execution off for a stream with state, whose partitions are fixed.
+        """Spark turns adaptive execution off for a job with state, whose partitions are fixed.
 
         What follows the state is ordinary batch work, and needs it to split hot keys in joins.
         """
         key, conf = "spark.sql.adaptive.enabled", batch.sparkSession.conf
-        for_the_stream = conf.get(key)
+        for_the_state = conf.get(key)
         conf.set(key, self.spark.conf.get(key))
         try:
             self.write_batch(batch, batch_id)
         finally:
-            conf.set(key, for_the_stream)
+            conf.set(key, for_the_state)
 
     def _prepare_tables(self) -> None:
         kinds = (BatchLog, KeyedTable, SnapshotTable)

@@ -38,8 +38,8 @@ class ClickViewMatcher(LiveJob):
             "request_id bigint, ip string, click_s bigint, view_s bigint",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        requests = only_timely(valid_requests(stream), "event_s", self.max_delay_s)
+    def transform(self, source: DataFrame) -> DataFrame:
+        requests = only_timely(valid_requests(source), "event_s", self.max_delay_s)
         click_id = F.when(F.col("clicks") > 0, F.col("request_id"))
         return requests.select(click_id.alias("request_id"), "ip", "url", "event_s")
 

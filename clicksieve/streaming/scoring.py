@@ -39,8 +39,8 @@ class ModelScorer(LiveJob):
             ["ip", "start_s"],
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        totals = running_totals(valid_events(stream), F.col("unix_time"), self.slots)
+    def transform(self, source: DataFrame) -> DataFrame:
+        totals = running_totals(valid_events(source), F.col("unix_time"), self.slots)
         scored = totals.withColumn("score", self.model.score(window_features()))
         return scored.withColumnRenamed("start", "start_s")
 

@@ -60,8 +60,8 @@ def test_a_running_detector_lists_bots_by_the_wall_clock(spark, output, tmp_path
     detector, drop = EventTimeDetector(spark, output), tmp_path / "drop"
     records = [record("bot", 0)] * 6 + [record("person", 0)]
     write_rows(drop / "first.parquet", "topic_records", records)
-    stream = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(str(drop))
-    started, query = int(time.time()), detector.start(stream, trigger_s=1)
+    source = spark.readStream.schema(SCHEMAS["topic_records"]).parquet(str(drop))
+    started, query = int(time.time()), detector.start(source, trigger_s=1)
     try:
         query.processAllAvailable()
         [(ip, written_s, _)] = rows(detector.living_bots())

@@ -51,10 +51,10 @@ def rough_run() -> Iterator[set[str]]:
             crashed.add(log.folder.path)
             raise OSError("staged crash")
 
-    def catch_up_despite_crashes(job, stream):
+    def catch_up_despite_crashes(job, source):
         while True:
             try:
-                return catch_up(job, stream)
+                return catch_up(job, source)
             except StreamingQueryException as error:
                 if "staged crash" not in str(error):
                     raise
