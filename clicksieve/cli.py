@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.jobs import backfill_detections
+from clicksieve.jobs import EventArchive, backfill_detections
 from clicksieve.plans import (
     behaviour,
     bot_lists,
@@ -25,6 +25,7 @@ from clicksieve.sources.files import as_messages, read_lines
 from clicksieve.sources.growing_files import follow_lines
 from clicksieve.sources.kafka import read_topic
 from clicksieve.storage.cassandra import CassandraBotList
+from clicksieve.storage.folders import working_space
 from clicksieve.streaming.blocking import EventStore
 from clicksieve.streaming.detectors import make_detectors
 from clicksieve.streaming.ingestion import TopicAppender
@@ -60,12 +61,13 @@ def available_plans() -> dict[str, Plan]:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(available_plans()[options.name](spark, options.data), options.save)
+    with working_space(spark):
+        _deliver(available_plans()[options.name](spark, options.data), options.save)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.kafka:
-        source = read_topic(spark, options.kafka, options.topic)
+        source = read_topic(spark, options.kafka, options.topic, **dict(options.kafka_option))
     elif options.log:
         source = TopicAppender(spark, options.log).messages()
     else:
@@ -77,7 +79,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
         event["on_bots"] = CassandraBotList(keyspace, "bots_event", options.ttl)
         arrival["on_bots"] = CassandraBotList(keyspace, "bots_arrival", options.ttl, renew=False)
     detectors = make_detectors(
-        spark, options.output, options.checkpoint, options.detector, event, arrival
+        spark, options.output, options.checkpoint, options.detector, event, arrival, options.ticks
     )
     _keep_running(detectors.values(), source, options)
 
@@ -100,7 +102,8 @@ def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _keep_running(jobs: Iterable[LiveJob], source: DataFrame, options: argparse.Namespace) -> None:
-    queries = [job.start(source, None if options.once else options.trigger) for job in jobs]
+    trigger_s = None if options.once else options.trigger
+    queries = [job.start(source, trigger_s, options.state_partitions) for job in jobs]
     # Waiting on each in turn lets the failure of either one end the command.
     while queries:
         queries = [query for query in queries if not query.awaitTermination(1)]
@@ -116,6 +119,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill_detections(spark, options.files, options.output, **_rule_settings(options))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    hours = EventArchive(spark, options.archive).compact(options.rows_per_file)
+    print(f"rewrote {len(hours)} hours")
+
+
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path:
         rows.write.parquet(path)
@@ -130,6 +138,11 @@ def _rule_settings(options: argparse.Namespace) -> dict:
     }
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     windows = argparse.ArgumentParser(add_help=False)
     windows.add_argument("--window", type=int, default=Windowing.size, help="seconds per window")
@@ -142,9 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     expiry.add_argument("--ttl", type=int, default=TTL_S, help="seconds that a listing lasts")
     running = argparse.ArgumentParser(add_help=False)
     running.add_argument("--output", required=True, help="folder of the job's tables")
-    running.add_argument("--checkpoint", help="folder of its checkpoint; by default with the tables")
+    running.add_argument("--checkpoint", help="its checkpoint folder; by default with the tables")
     running.add_argument("--trigger", type=int, default=TRIGGER_S, help="seconds between batches")
     running.add_argument("--once", action="store_true", help="stop after the input at hand")
+    running.add_argument("--state-partitions", type=int, help="fixed by the first start")
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--save", help="new Parquet folder for all rows; otherwise a few are shown")
 
@@ -170,10 +184,19 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     detect.add_argument("--growing", action="store_true", help="the files are appended to")
     detect.add_argument("--topic", default="ad-events")
+    detect.add_argument(
+        "--kafka-option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of Spark's Kafka source, like startingOffsets=earliest; may be repeated",
+    )
     detect.add_argument("--detector", choices=["event", "arrival", "both"], default="event")
     detect.add_argument("--time-unit", choices=["s", "ms"], default="s", help="unit of unix_time")
     detect.add_argument("--lateness", type=int, help="drop events that are this many seconds late")
-    detect.add_argument("--disorder", type=int, default=60, help="seconds out of arrival order")
+    detect.add_argument("--disorder", type=int, help="drop records this many seconds out of order")
+    detect.add_argument("--ticks", action="store_true", help="log the arrival detector's minutes")
     detect.add_argument("--cassandra-keyspace", help="also fill its bots_event and bots_arrival")
 
     bots = command("bots", _bots, "show the addresses that are listed", expiry, windows, saving)
@@ -193,4 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "judge archived files of messages in batch", rules)
     backfill.add_argument("--files", required=True, help="folder of the files")
     backfill.add_argument("--output", required=True, help="the detections table to rebuild")
+
+    compact = command("compact", _compact, "merge the small files of an event archive")
+    compact.add_argument("--archive", required=True, help="folder of the archive")
+    compact.add_argument("--rows-per-file", type=int, default=EventArchive.ROWS_PER_FILE)
     return parser

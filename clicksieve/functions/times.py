@@ -1,13 +1,15 @@
 """Arithmetic on epoch times.
 
 Senders' clocks can report any 64-bit number, far more than a timestamp can hold, so times stay
-integers. That also keeps every result independent of the session's time zone.
+integers. That also keeps every result independent of the session's time zone. No time makes a job
+overflow: a window or a listing is left out only if one of its own bounds doesn't fit in 64 bits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_TIME = 2**63 - 2**32
+EARLIEST = -(2**63)
+LATEST = 2**63 - 1
 
 
 def floor_div(value: Column, width: int) -> Column:
@@ -22,22 +24,35 @@ def floor_to(value: Column, width: int) -> Column:
 
 def ceil_to(value: Column, width: int) -> Column:
     """The smallest multiple of ``width`` that is at least ``value``."""
-    return value + F.pmod(-value, F.lit(width))
+    return value + F.pmod(-(value % width), F.lit(width))
 
 
-def window_starts(time: Column, size: int, slide: int) -> Column:
-    """The multiples of ``slide`` at which the ``size``-long windows that hold ``time`` start."""
-    step = F.lit(slide).cast("long")
-    return F.sequence(floor_to(time - size, slide) + slide, floor_to(time, slide), step)
+def clamped(value: Column, lowest: int, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def later(time: Column, seconds: int) -> Column:
+    """The time so many seconds later, or earlier if negative, but within the 64-bit range."""
+    return clamped(time, EARLIEST - min(seconds, 0), LATEST - max(seconds, 0)) + seconds
+
 
+def start_range(size: int, slide: int) -> tuple[int, int]:
+    """The starts of the first and the last window whose bounds fit in 64 bits."""
+    return -(-EARLIEST // slide) * slide, (LATEST - size) // slide * slide
 
-def has_headroom(time: Column) -> Column:
-    """Whether the bounds of the windows around such a time fit in 64 bits.
 
-    Only times at the very ends of that range fail. They lie in no window, which keeps a single
-    hostile message from stopping a job with an overflow.
-    """
-    return time.between(-_LARGEST_TIME, _LARGEST_TIME)
+def in_some_window(time: Column, size: int, slide: int) -> Column:
+    first, last = start_range(size, slide)
+    return time.between(first, last + size - 1)
+
+
+def window_starts(time: Column, size: int, slide: int) -> Column:
+    """The multiples of ``slide`` at which the ``size``-long windows that hold ``time`` start."""
+    first, last = start_range(size, slide)
+    lowest = ceil_to(clamped(later(time, 1 - size), first, last), slide)
+    highest = floor_to(clamped(time, first, last), slide)
+    starts = F.sequence(lowest, highest, F.lit(slide).cast("long"))
+    return F.when(in_some_window(time, size, slide), starts)
 
 
 def epoch_from_text(text: Column) -> Column:

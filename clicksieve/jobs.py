@@ -1,20 +1,29 @@
 """Batch jobs that maintain tables. Each can be run again, also after a crash, without harm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.times import floor_div
 from clicksieve.operators.corrections import WINDOW_TABLE_SCHEMA, corrected_windows, window_table
 from clicksieve.operators.decoding import check_partner_lines, valid_messages
 from clicksieve.operators.expiry import BOT_TABLE_SCHEMA, merge_fixed, merge_renewed
+from clicksieve.operators.joins import lookup
 from clicksieve.operators.verdicts import flagged_windows
-from clicksieve.settings import TTL_S, Thresholds, Windowing
+from clicksieve.settings import HOUR_S, TTL_S, Thresholds, Windowing
 from clicksieve.sources.files import as_messages, read_lines
+from clicksieve.storage.folders import materialize, working_space
+from clicksieve.storage.hourly import HourlyTable
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
 
+ARCHIVED_EVENT = (
+    "event_id bigint, unix_time bigint, category_id bigint, ip string, type_id string,"
+    " received_s bigint"
+)
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the table at ``path``, and read it back."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema.simpleString())
+    table = SnapshotTable(rows.sparkSession, path, rows.schema.simpleString(), kept_versions=1)
     table.replace(rows)
     return table.read()
 
@@ -74,11 +83,61 @@ class PartnerLoader:
         return invalid.select("file_name", "line_no", "fault", "line_text")
 
 
+class EventArchive:
+    """Every ad event as it came, valid or not, by hour of arrival."""
+
+    DROP_S = 300
+    ROWS_PER_FILE = 500_000
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.events = HourlyTable(spark, path, ARCHIVED_EVENT, "received_s", wraps=False)
+
+    def add(self, ad_events: DataFrame, delivery_no: int) -> None:
+        """Store a delivery once, in separate files for each five minutes of ``received_at``."""
+        drops = HOUR_S // self.DROP_S
+        lanes = max(1, self.spark.sparkContext.defaultParallelism // drops)
+        rows = ad_events.withColumn("received_s", F.unix_seconds("received_at"))
+        drop = F.pmod(floor_div(F.col("received_s"), self.DROP_S), F.lit(drops))
+        task = drop * lanes + F.pmod(F.xxhash64("event_id"), F.lit(lanes))
+        dealt = rows.repartitionById(drops * lanes, task.cast("int"))
+        self.events.append(dealt, delivery_no, as_dealt=True)
+
+    def files(self) -> DataFrame:
+        """Each stored ``file`` with its ``hour_s`` and its ``count`` of rows."""
+        return self.events.scan().groupBy("hour_s", "file").count()
+
+    def compact(self, target_rows: int = ROWS_PER_FILE) -> list[int]:
+        """Rewrite the hours whose files are too many or too large, and return those hours.
+
+        An hour is in order if no file has over twice ``target_rows`` and it has no more files than
+        that size calls for. A compaction that was interrupted can simply be run again.
+        """
+        self.events.tidy(self.events.hours())
+        in_hour = Window.partitionBy("hour_s")
+        size, needed = F.col("count"), F.ceil(F.sum("count").over(in_hour) / target_rows)
+        too_many = F.count("*").over(in_hour) > needed
+        files = self.files().withColumns(
+            {
+                "rows_before": F.sum(size).over(in_hour.orderBy("file")) - size,
+                "is_due": too_many | (F.max(size).over(in_hour) > 2 * target_rows),
+            }
+        )
+        with working_space(self.spark):
+            due = materialize(files.where("is_due"), "due-files")
+            hours = sorted(row.hour_s for row in due.select("hour_s").distinct().collect())
+            placed = lookup(self.events.scan(hours), due.select("file", "rows_before"), ["file"])
+            part = floor_div(F.col("rows_before") + F.col("place"), target_rows)
+            self.events.rewrite(placed.repartition("hour_s", part), hours, target_rows)
+        return hours
+
+
 class RenewedBotTable:
     """A stored bot table in which every detection renews its address."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, f"{BOT_TABLE_SCHEMA}, outcome string")
+        schema = f"{BOT_TABLE_SCHEMA}, outcome string"
+        self.table = SnapshotTable(spark, path, schema, kept_versions=1)
 
     def start_from(self, rows: DataFrame) -> None:
         self.table.replace(rows.withColumn("outcome", F.lit("kept")))
@@ -94,7 +153,7 @@ class FixedBotTable:
 
     def __init__(self, spark: SparkSession, path: str, ttl_s: int = TTL_S):
         schema = f"{BOT_TABLE_SCHEMA}, accepted bigint, refused bigint"
-        self.table = SnapshotTable(spark, path, schema)
+        self.table = SnapshotTable(spark, path, schema, kept_versions=1)
         self.ttl_s = ttl_s
 
     def start_from(self, rows: DataFrame) -> None:

@@ -17,7 +17,7 @@ from clicksieve.models.features import (
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.windows import window_runs
 from clicksieve.settings import RECENT_S, Windowing
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, working_space
 
 SLOTS = Windowing(RECENT_S, RECENT_S)
 """The windows that the live model scores: ten minutes each, not overlapping."""
@@ -82,12 +82,13 @@ def train_window_model(events: DataFrame, labels: DataFrame, slots: Windowing =
     """
     totals = ["clicks", "views", "n_categories"]
     runs = window_runs(events, slots).select("ip", "windows", *totals)
-    labelled = materialize(lookup(runs, training_labels(labels), ["ip"]), "labelled-windows")
-    per_ip = labelled.groupBy("ip").agg(F.sum("windows").alias("ip_windows"))
-    examples = (
-        lookup(labelled, per_ip, ["ip"])
-        .groupBy("is_bot", *totals)
-        .agg(F.sum(F.col("windows") / F.col("ip_windows")).alias("weight"))
-        .withColumns(window_features())
-    )
-    return BotModel.fit(materialize(examples, "window-examples"), list(window_features()))
+    with working_space(events.sparkSession):
+        labelled = materialize(lookup(runs, training_labels(labels), ["ip"]), "labelled-windows")
+        per_ip = labelled.groupBy("ip").agg(F.sum("windows").alias("ip_windows"))
+        examples = (
+            lookup(labelled, per_ip, ["ip"])
+            .groupBy("is_bot", *totals)
+            .agg(F.sum(F.col("windows") / F.col("ip_windows")).alias("weight"))
+            .withColumns(window_features())
+        )
+        return BotModel.fit(materialize(examples, "window-examples"), list(window_features()))

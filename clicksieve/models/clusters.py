@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import sums
 from clicksieve.functions.times import floor_div
 from clicksieve.settings import MINUTE_S
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, storing_only_its_result
 
 Point = Sequence[float]
 
 
+@storing_only_its_result
 def cluster_ips(events: DataFrame, kinds: int = 6, seed: int = 1) -> DataFrame:
     """Each address with four measures of its behaviour and its ``cluster_no`` from k-means.
 

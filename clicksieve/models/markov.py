@@ -19,7 +19,7 @@ def score_paths(events: DataFrame, labels: DataFrame) -> DataFrame:
     how many times likelier a typical step of it is for a bot.
     """
     step = ["from_category", "category_id"]
-    taken = steps(events).where(~F.col("is_repeat"))
+    taken = steps(events)
     taken = materialize(taken.groupBy("ip", *step).agg(F.count("*").alias("n")), "ip-steps")
     n_categories = taken.agg(F.count_distinct("category_id")).first()[0]
     taken = taken.where(F.col("from_category").isNotNull())

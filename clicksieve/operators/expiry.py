@@ -6,16 +6,11 @@
 Detections have the columns ``ip`` and ``detected_s``; a bot table has ``ip`` and ``written_s``.
 """
 
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import single_bit, sums
-from clicksieve.functions.times import ceil_to, floor_to, has_headroom
+from clicksieve.functions.columns import let, single_bit, sums
+from clicksieve.functions.times import LATEST, ceil_to, floor_div, later
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.settings import MINUTE_S, TTL_S
 
@@ -25,19 +20,21 @@ BOT_TABLE_SCHEMA = "ip string, written_s bigint"
 def listed_spans(detections: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
     """Reduce detections to one row per address and minute, before anything is shuffled.
 
-    Bit ``i`` of ``seconds`` is set if the address was detected at ``minute_s + i``. Under the
-    renewed policy these detections list it during ``[from_s, to_s)``.
+    Bit ``i`` of ``seconds`` is set if the address was detected at ``from_s + i``. Under the renewed
+    policy these detections list it during ``[from_s, to_s)``. A detection whose expiry doesn't fit
+    in 64 bits lists nobody.
     """
     time, width = F.col("detected_s"), min(MINUTE_S, ttl_s)
-    bit = single_bit(F.pmod(time, F.lit(width)))
+    second = F.pmod(time, F.lit(width))
     return (
-        detections.where(has_headroom(time))
-        .groupBy("ip", floor_to(time, width).alias("minute_s"))
+        detections.where(time <= LATEST - ttl_s)
+        .groupBy("ip", floor_div(time, width).alias("minute"))
         .agg(
-            F.bit_or(bit).alias("seconds"),
+            _shifted_right(F.bit_or(single_bit(second)), F.min(second)).alias("seconds"),
             F.min(time).alias("from_s"),
             (F.max(time) + ttl_s).alias("to_s"),
         )
+        .drop("minute")
     )
 
 
@@ -58,49 +55,84 @@ def fixed_periods(
     ``next_from_s`` starts the address's next period. A row of the bot table ``stored`` is period
     0, which also takes the detections older than itself.
 
-    Whether a detection is accepted depends on the one accepted before it, which no window
-    function can express. The walk passes over an address's minutes, at most 1,440 rows a day
-    whatever its traffic, and holds one period in memory.
+    Whether a detection is accepted depends on the one accepted before it, which takes a fold. After
+    a pause of ``ttl_s`` the fold starts afresh, so each stretch between such pauses is folded on
+    its own, over at most 1,440 minutes a day whatever the traffic.
     """
-    minutes = listed_spans(detections, ttl_s).select("ip", "minute_s", "seconds")
+    minutes = listed_spans(detections, ttl_s)
     if stored is not None:
-        rows = stored.select("ip", F.col("written_s").alias("minute_s"), F.lit(0).alias("seconds"))
-        minutes = minutes.unionByName(rows)
-    numbers = ["from_s", "period_no", "detections", "last_s", "next_from_s"]
-
-    def periods_of(ip: str, rows: Iterator[tuple]) -> Iterator[tuple]:
-        from_s, number, count, last_s = None, 0, 0, None
-        for _, minute_s, seconds in rows:
-            if not seconds:
-                from_s = minute_s
-                continue
-            living = 0 if from_s is None else min(max(from_s + ttl_s - minute_s, 0), MINUTE_S)
-            refused, rest = seconds & ((1 << living) - 1), seconds >> living << living
-            if refused:
-                count, last_s = count + refused.bit_count(), minute_s + refused.bit_length() - 1
-            if rest:
-                accepted_s = minute_s + (rest & -rest).bit_length() - 1
-                if from_s is not None:
-                    yield ip, from_s, number, count, last_s, accepted_s
-                from_s, number = accepted_s, number + 1
-                count, last_s = rest.bit_count(), minute_s + rest.bit_length() - 1
-        yield ip, from_s, number, count, last_s, None
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("ip", pa.string()), *((name, pa.int64()) for name in numbers)])
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        periods = (row for ip, own in groupby(rows, itemgetter(0)) for row in periods_of(ip, own))
-        while chunk := list(islice(periods, 10_000)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema)
-
+        written = F.col("written_s")
+        row = {"seconds": F.lit(0), "from_s": written, "to_s": later(written, ttl_s)}
+        minutes = minutes.unionByName(stored.withColumns(row).select("ip", *row))
+    is_detected = F.col("seconds") != 0
+    in_order = Window.partitionBy("ip").orderBy(is_detected, "from_s")
+    reached = F.max("to_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.sort_array(F.collect_list(F.struct(is_detected, "from_s", "seconds")))
+    by_start = Window.partitionBy("ip").orderBy("from_s")
     return (
-        minutes.repartition("ip")
-        .sortWithinPartitions("ip", F.col("seconds") != 0, "minute_s")
-        .mapInArrow(walk, "ip string, " + ", ".join(f"{name} bigint" for name in numbers))
-        .withColumn("to_s", F.col("from_s") + ttl_s)
+        minutes.withColumn("after_pause", F.col("from_s") >= reached)
+        .withColumn("stretch", F.count_if("after_pause").over(in_order))
+        .groupBy("ip", "stretch")
+        .agg(stretch.alias("minutes"))
+        .select("ip", F.inline(_folded_periods(F.col("minutes"), ttl_s)))
+        .select(
+            "ip",
+            "from_s",
+            F.count_if("is_new").over(by_start).alias("period_no"),
+            "detections",
+            "last_s",
+            F.lead("from_s").over(by_start).alias("next_from_s"),
+            later(F.col("from_s"), ttl_s).alias("to_s"),
+        )
+    )
+
+
+def _folded_periods(minutes: Column, ttl_s: int) -> Column:
+    """The fixed periods of one stretch. The state holds those that are over, and the open one."""
+
+    def last_of(first_s: Column, seconds: Column) -> Column:
+        return F.when(seconds != 0, first_s + (F.length(F.bin(seconds)) - 1))
+
+    def opened(first_s: Column, seconds: Column) -> Column:
+        skipped = F.when(seconds != 0, F.bit_count(seconds.bitwiseAND(-seconds) - 1)).otherwise(0)
+        return F.struct(
+            (first_s + skipped).alias("from_s"),
+            F.bit_count(seconds).cast("long").alias("detections"),
+            last_of(first_s, seconds).alias("last_s"),
+            (seconds != 0).alias("is_new"),
+        )
+
+    def refusing(period: Column, first_s: Column, seconds: Column) -> Column:
+        counted = period.withField("detections", period["detections"] + F.bit_count(seconds))
+        return counted.withField("last_s", F.coalesce(last_of(first_s, seconds), period["last_s"]))
+
+    def step(state: Column, minute: Column) -> Column:
+        first_s, seconds = minute["from_s"], minute["seconds"]
+
+        def split_at(living: Column) -> Column:
+            rest = _shifted_right(seconds, living)
+            period = refusing(state["open"], first_s, seconds.bitwiseAND(single_bit(living) - 1))
+            over, following = F.array_append(state["over"], period), opened(first_s + living, rest)
+            return F.when(rest == 0, state.withField("open", period)).otherwise(
+                F.struct(over.alias("over"), following.alias("open"))
+            )
+
+        expires_s = F.greatest(later(state["open"]["from_s"], ttl_s), first_s)
+        return let(F.least(expires_s, later(first_s, MINUTE_S)) - first_s, split_at)
+
+    first = opened(minutes[0]["from_s"], minutes[0]["seconds"])
+    return F.aggregate(
+        F.slice(minutes, 2, F.size(minutes)),
+        F.struct(F.array_repeat(first, 0).alias("over"), first.alias("open")),
+        step,
+        lambda state: F.array_append(state["over"], state["open"]),
     )
 
 
+def _shifted_right(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftright", bits, places.cast("int"))
+
+
 def policy_gaps(detections: DataFrame, ttl_s: int = TTL_S) -> DataFrame:
     """The stretches in which the renewed policy lists an address and the fixed one doesn't.
 
@@ -158,7 +190,8 @@ def list_size_timeline(
     detections: DataFrame, ttl_s: int = TTL_S, every_s: int = MINUTE_S
 ) -> DataFrame:
     """At each multiple of ``every_s``: the addresses listed, newly listed and just released."""
-    seen = listed_spans(detections, ttl_s).select(
+    released = F.col("detected_s") <= LATEST // every_s * every_s - ttl_s
+    seen = listed_spans(detections.where(released), ttl_s).select(
         "ip",
         ceil_to(F.col("from_s"), every_s).alias("from_s"),
         ceil_to(F.col("to_s"), every_s).alias("to_s"),

@@ -11,7 +11,7 @@ from clicksieve.operators.decoding import check_partner_lines
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import numbered, with_max_before, with_previous
 from clicksieve.settings import DAY_S, MAX_DELAY_S, MINUTE_S, TRIGGER_S
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, storing_only_its_result
 
 CAPACITY_PER_MINUTE = 200_000
 
@@ -38,6 +38,7 @@ def file_quality(lines: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
     )
 
 
+@storing_only_its_result
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files whose lines repeat, in the same order, those of a file that landed earlier.
 

@@ -7,35 +7,48 @@ A timeline is cut into blocks that are computed independently; the panes just be
 copied into it. However busy a key is, a task therefore sees one block of its panes at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
-from clicksieve.functions.times import floor_div
+from clicksieve.functions.times import EARLIEST, LATEST, floor_div, later
 
 FRAMES_PER_BLOCK = 12
 """Length of a block in frames. One pane in this many is copied."""
 
 Change = tuple[Column, Mapping[str, Column]]
-"""From which position on, and by how much, a row changes each total."""
+"""From which position on, and by how much, a row changes each total. Null stands for never."""
 
 
 def into_blocks(panes: DataFrame, key: str, length: int) -> DataFrame:
     """Send each pane to every ``block`` with a frame that holds it: one block, or two."""
     pane, width = F.col("pane"), length * FRAMES_PER_BLOCK
-    blocks = F.sequence(floor_div(pane, width), floor_div(pane + (length - 1), width))
+    blocks = F.sequence(floor_div(pane, width), floor_div(later(pane, length - 1), width))
     return panes.withColumn("block", F.explode(blocks)).repartition(key, "block")
 
 
-def with_trailing_sum(panes: DataFrame, key: str, length: int, value: str, name: str) -> DataFrame:
-    """Add to each pane the sum of ``value`` over the frame that ends with it."""
-    frame = Window.partitionBy(key, "block").orderBy("pane").rangeBetween(1 - length, 0)
+def block_timeline(key: str, length: int) -> WindowSpec:
+    """The rows of each block by their place in it, from which a frame can reach back safely."""
+    place = F.col("pane") - _block_bounds(length)[0]
+    return Window.partitionBy(key, "block").orderBy(place.asc_nulls_last())
+
+
+def with_trailing(
+    panes: DataFrame,
+    key: str,
+    length: int,
+    value: str,
+    name: str,
+    aggregate: Callable[[str], Column] = F.sum,
+) -> DataFrame:
+    """Add to each pane the sum, or another aggregate, of ``value`` over the frame that it ends."""
+    frame = block_timeline(key, length).rangeBetween(1 - length, 0)
     return (
         into_blocks(panes, key, length)
-        .withColumn(name, F.sum(value).over(frame))
-        .where(F.col("pane") >= F.col("block") * (length * FRAMES_PER_BLOCK))
+        .withColumn(name, aggregate(value).over(frame))
+        .where(F.col("pane") >= _block_bounds(length)[0])
         .drop("block")
     )
 
@@ -56,7 +69,7 @@ def sweep(blocks: DataFrame, key: str, length: int, changes: Sequence[Change]) -
         )
         for index, (position, deltas) in enumerate(changes)
     )
-    timeline = Window.partitionBy(key, "block").orderBy("pane", F.desc("change"))
+    timeline = Window.partitionBy(key, "block").orderBy(F.asc_nulls_last("pane"), F.desc("change"))
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     totals = blocks.select(key, "block", F.inline(F.array(*steps))).withColumns(
         {"next_pane": F.lead("pane").over(timeline)}
@@ -85,7 +98,7 @@ def sweep_categories(cells: DataFrame, key: str, length: int, counters: Sequence
     enter = {name: F.col(name) for name in counters} | {"n_categories": F.col("opens")}
     leave = {name: -F.col(name) for name in counters}
     leave["n_categories"] = -F.col("closes").cast("long")
-    runs = sweep(blocks, key, length, [(pane, enter), (pane + length, leave)])
+    runs = sweep(blocks, key, length, [(pane, enter), (F.try_add(pane, F.lit(length)), leave)])
     return runs.where(F.col("n_categories") > 0)
 
 
@@ -94,12 +107,19 @@ def as_runs(points: DataFrame, length: int) -> DataFrame:
 
     Each run is cut to its own block, so that every frame comes from exactly one block.
     """
-    width = length * FRAMES_PER_BLOCK
-    block_start = F.col("block") * width
-    runs = points.where(F.col("next_pane") > F.col("pane")).withColumns(
+    block_first, block_last = _block_bounds(length)
+    pane, following = F.col("pane"), F.col("next_pane")
+    runs = points.where(F.coalesce(following > pane, pane.isNotNull())).withColumns(
         {
-            "first": F.greatest("pane", block_start),
-            "last": F.least("next_pane", block_start + width) - 1,
+            "first": F.greatest(pane, block_first),
+            "last": F.least(F.try_subtract(following, F.lit(1)), block_last),
         }
     )
     return runs.where(F.col("first") <= F.col("last")).drop("block", "next_pane")
+
+
+def _block_bounds(length: int) -> tuple[Column, Column]:
+    """The first and the last position of a row's block."""
+    block, width = F.col("block"), F.lit(length * FRAMES_PER_BLOCK)
+    first, last = F.try_multiply(block, width), F.try_multiply(block + 1, width) - 1
+    return F.coalesce(first, F.lit(EARLIEST)), F.coalesce(last, F.lit(LATEST))

@@ -7,7 +7,7 @@ from clicksieve.functions.addresses import page_of
 from clicksieve.functions.columns import sums, total
 from clicksieve.functions.times import floor_div, floor_to
 from clicksieve.operators.cleaning import only_clicks
-from clicksieve.operators.frames import with_trailing_sum
+from clicksieve.operators.frames import with_trailing
 from clicksieve.operators.sequences import top_rows
 from clicksieve.settings import HOUR_S
 
@@ -75,7 +75,7 @@ def click_spikes(
     clicks = F.col("clicks")
     before = F.col("recent") - clicks
     return (
-        with_trailing_sum(slots, "url", slots_before + 1, "clicks", "recent")
+        with_trailing(slots, "url", slots_before + 1, "clicks", "recent")
         .where((clicks >= min_clicks) & (slots_before * clicks > factor * before))
         .select(
             "url",

@@ -37,7 +37,7 @@ def mark_covered(
     """
     start, end = F.col("from_s"), F.col("to_s")
     slots = F.sequence(floor_div(start, min_length), floor_div(end - 1, min_length))
-    covers_head = start <= F.col("_slot") * min_length
+    covers_head = (floor_div(start, min_length) < F.col("_slot")) | (start % min_length == 0)
     covered = (
         intervals.select("ip", start, end, F.explode(slots).alias("_slot"))
         .groupBy("ip", "_slot")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import computed_once
-from clicksieve.functions.times import floor_div, has_headroom
+from clicksieve.functions.times import floor_div, later
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,10 +25,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def with_count_below(
-    rows: DataFrame, name: str, array: str, value: str, max_size: int
+def with_count_passed(
+    rows: DataFrame, name: str, array: str, value: str, max_size: int, relation: str = "<"
 ) -> DataFrame:
-    """Add the number of elements of the sorted ``array`` that are less than ``value``.
+    """Add the number of elements of the sorted ``array`` that stand in a relation to ``value``.
 
     This is a binary search with one projection per step. Unlike a lambda over the array it stays
     in generated code, where the rows of a join share one array without copying it. A null array
@@ -37,7 +37,7 @@ def with_count_below(
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(max_size.bit_length())):
         step = 1 << bit
-        advance = f"if(get({array}, {name} + {step - 1}) < {value}, {step}, 0)"
+        advance = f"if(get({array}, {name} + {step - 1}) {relation} {value}, {step}, 0)"
         rows = rows.withColumn(name, F.expr(f"{name} + {advance}"))
     return rows.withColumn(name, computed_once(F.col(name)))
 
@@ -53,19 +53,15 @@ def with_latest(
     """
     width = within + 1
     mark = F.col(mark_time)
-    reached = F.sequence(floor_div(mark, width), floor_div(mark + within, width))
+    reached = F.sequence(floor_div(mark, width), floor_div(later(mark, within), width))
     slots = (
-        marks.where(has_headroom(mark))
-        .withColumn("_slot", F.explode(reached))
+        marks.withColumn("_slot", F.explode(reached))
         .groupBy(*keys, "_slot")
         .agg(F.sort_array(F.collect_set(mark)).alias("_marks"))
     )
     placed = rows.withColumn("_slot", floor_div(F.col(time), width))
-    joined = lookup(placed, slots, [*keys, "_slot"], "left").withColumn(
-        "_next_second", F.try_add(F.col(time), F.lit(1))
-    )
-    counted = with_count_below(joined, "_passed", "_marks", "_next_second", 2 * width)
+    joined = lookup(placed, slots, [*keys, "_slot"], "left")
+    counted = with_count_passed(joined, "_passed", "_marks", time, 2 * width, "<=")
     latest = F.get("_marks", F.col("_passed") - 1)
-    return counted.select(
-        *rows.columns, F.when(latest + within >= F.col(time), latest).alias(mark_time)
-    )
+    in_reach = F.try_subtract(time, latest) <= within
+    return counted.select(*rows.columns, F.when(in_reach, latest).alias(mark_time))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
-from clicksieve.functions.times import floor_div, has_headroom
+from clicksieve.functions.times import floor_div
 from clicksieve.operators.frames import into_blocks, sweep
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.sequences import merge_frequent_copies, with_previous
+from clicksieve.operators.sequences import with_previous
 from clicksieve.operators.windows import each_window, with_window_starts
 from clicksieve.settings import RECENT_S, Windowing
 
@@ -15,17 +15,15 @@ from clicksieve.settings import RECENT_S, Windowing
 def steps(events: DataFrame) -> DataFrame:
     """Each event with the step that led to it, in order of time and then ``event_id``.
 
-    ``from_category``, ``previous_s`` and ``gap_s`` are null for an address's first event. A
-    redelivered event follows itself and is marked ``is_repeat``. A row stands for ``copies``
-    deliveries.
+    ``from_category``, ``previous_s`` and ``gap_s`` are null for an address's first event. The
+    deliveries of an event are merged before the shuffle, and ``copies`` says how many there were.
     """
     order = ["unix_time", "event_id", "category_id"]
-    rows = merge_frequent_copies(events.select("ip", *order, "clicks"), "event_id")
+    rows = events.groupBy("ip", *order, "clicks").agg(F.count("*").alias("copies"))
     step = {
         "from_category": F.col("previous.category_id"),
         "previous_s": F.col("previous.unix_time"),
         "gap_s": F.try_subtract("unix_time", "previous.unix_time"),
-        "is_repeat": F.col("event_id").eqNullSafe(F.col("previous.event_id")),
     }
     return with_previous(rows, ["ip"], order).withColumns(step).drop("previous")
 
@@ -63,13 +61,14 @@ def window_activity(events: DataFrame, windowing: Windowing = Windowing()) -> Da
     later event and leaves with the earlier one.
     """
     length, pane = windowing.panes, F.col("pane")
-    reach = floor_div(F.col("previous_s"), windowing.pane) + length
-    changed = (F.col("category_id") != F.col("from_category")) & (reach > pane)
+    earlier = floor_div(F.col("previous_s"), windowing.pane)
+    together = F.try_subtract(pane, earlier) < length
+    changed = (F.col("category_id") != F.col("from_category")) & together
     cells = (
-        steps(events.where(has_headroom(F.col("unix_time"))))
+        steps(events)
         .withColumn("pane", floor_div(F.col("unix_time"), windowing.pane))
-        .withColumn("change_leaves", F.when(changed, reach).otherwise(pane + length))
-        .groupBy("ip", "pane", "change_leaves")
+        .withColumn("change_from", F.when(changed, earlier).otherwise(pane))
+        .groupBy("ip", "pane", "change_from")
         .agg(
             F.sum("copies").alias("events"),
             F.sum(F.col("copies") * F.col("clicks")).alias("clicks"),
@@ -78,8 +77,8 @@ def window_activity(events: DataFrame, windowing: Windowing = Windowing()) -> Da
     )
     changes = [
         (pane, {name: F.col(name) for name in ("events", "clicks", "transitions")}),
-        (pane + length, {name: -F.col(name) for name in ("events", "clicks")}),
-        (F.col("change_leaves"), {"transitions": -F.col("transitions")}),
+        (F.try_add(pane, F.lit(length)), {name: -F.col(name) for name in ("events", "clicks")}),
+        (F.try_add("change_from", F.lit(length)), {"transitions": -F.col("transitions")}),
     ]
     runs = sweep(into_blocks(cells, "ip", length), "ip", length, changes).where(F.col("events") > 0)
     return each_window(with_window_starts(runs, windowing), windowing).select(
@@ -97,7 +96,7 @@ def cadence(events: DataFrame, max_gap_s: int = RECENT_S, min_gaps: int = 10) ->
     They are exact, and come from a histogram with at most ``max_gap_s + 1`` bars per address.
     """
     gap, count = F.col("gap_s"), F.col("count")
-    gaps = steps(events).where(~F.col("is_repeat") & (gap <= max_gap_s))
+    gaps = steps(events).where(gap <= max_gap_s)
     histogram = gaps.groupBy("ip", "gap_s").count()
     rising = Window.partitionBy("ip").orderBy(gap)
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -3,13 +3,13 @@
 Requests have the columns ``ip`` and ``event_s``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.times import has_headroom
 from clicksieve.operators.expiry import listed_spans
-from clicksieve.operators.frames import with_trailing_sum
+from clicksieve.operators.frames import with_trailing
 from clicksieve.operators.intervals import mark_covered
+from clicksieve.operators.joins import lookup
 from clicksieve.settings import RateLimit
 from clicksieve.storage.folders import materialize
 
@@ -20,8 +20,8 @@ def requests_per_second(requests: DataFrame) -> DataFrame:
 
 def trips(per_second: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """The seconds ``detected_s`` at which an address exceeds the limit, with its ``burst`` size."""
-    panes = per_second.withColumnRenamed("event_s", "pane").where(has_headroom(F.col("pane")))
-    bursts = with_trailing_sum(panes, "ip", limit.span_s, "requests", "burst")
+    panes = per_second.withColumnRenamed("event_s", "pane")
+    bursts = with_trailing(panes, "ip", limit.span_s, "requests", "burst")
     return bursts.where(F.col("burst") > limit.max_requests).select(
         "ip", F.col("pane").alias("detected_s"), "burst"
     )
@@ -32,6 +32,48 @@ def blocked_spans(tripped: DataFrame, limit: RateLimit = RateLimit()) -> DataFra
     return listed_spans(tripped, limit.block_s).select("ip", "from_s", "to_s")
 
 
+def trips_as_known(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
+    """The trips ``(ip, detected_s)``, each ``known_s`` as soon as enough of its requests are.
+
+    Requests have a ``known_s`` too. Of each second only as many are kept as a trip needs.
+    """
+    needed = limit.max_requests + 1
+
+    def earliest(lists: Column | str) -> Column:
+        return F.slice(F.sort_array(F.flatten(lists)), 1, needed)
+
+    repeated = F.array_repeat("known_s", F.least("count", F.lit(needed)).cast("int"))
+    seconds = (
+        requests.groupBy("ip", F.col("event_s").alias("pane"), "known_s")
+        .count()
+        .groupBy("ip", "pane")
+        .agg(earliest(F.collect_list(repeated)).alias("own"))
+    )
+    bursts = with_trailing(seconds, "ip", limit.span_s, "own", "burst", F.collect_list)
+    complete_s = F.get(earliest("burst"), needed - 1)
+    return bursts.where(complete_s.isNotNull()).select(
+        "ip",
+        F.col("pane").alias("detected_s"),
+        F.greatest(complete_s, F.col("own")[0]).alias("known_s"),
+    )
+
+
+def with_block_known(
+    requests: DataFrame, known_trips: DataFrame, limit: RateLimit = RateLimit()
+) -> DataFrame:
+    """Add ``block_known_s``: when the first trip that blocks the request was known, if any does."""
+    asked = lookup(requests, known_trips.select("ip").distinct(), ["ip"], "left_semi")
+    seconds = (
+        known_trips.withColumnRenamed("detected_s", "pane")
+        .unionByName(asked.selectExpr("ip", "event_s AS pane"), allowMissingColumns=True)
+        .groupBy("ip", "pane")
+        .agg(F.min("known_s").alias("known_s"))
+    )
+    blocks = with_trailing(seconds, "ip", limit.block_s, "known_s", "block_known_s", F.min)
+    answers = blocks.selectExpr("ip", "pane AS event_s", "block_known_s")
+    return lookup(requests, answers, ["ip", "event_s"], "left")
+
+
 def burst_summary(requests: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:
     """One row per address that ever trips: how often, when, and its largest burst."""
     time = F.col("detected_s")

@@ -7,7 +7,7 @@ within one second of one address is spread evenly. They decide only where the wo
 any choice of cuts gives the same result.
 
 The input is read more than once, so it should be cheap to read: a scan or a stored table.
-Columns that order the rows must not be null.
+Columns that order the rows must not be null, and should be short, since the cuts are broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,22 +15,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.operators.joins import with_count_below
+from clicksieve.operators.joins import with_count_passed
 
 ROWS_PER_PIECE = 50_000
 
 MAX_CUTS = 2**17 - 1
 """Bounds everything that is broadcast here. Beyond it, pieces grow instead."""
 
-MAX_FREQUENT = 10_000
-"""How many rows have their copies merged at most. Each of the rest is a tiny share of the input."""
-
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` columns of the key's preceding row.
 
     It is null for a key's first row. Equal rows follow each other in one piece; if there may be
-    very many, pass the input through :func:`merge_frequent_copies` first.
+    very many, merge them first.
     """
     # A piece ends with its cut, so the row before a piece is the cut below it.
     pieces = _in_pieces(rows, _cuts(rows, keys, order), keys, order).select(
@@ -41,22 +38,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return pieces.select(*rows.columns, previous.alias("previous"))
 
 
-def merge_frequent_copies(rows: DataFrame, identity: str) -> DataFrame:
-    """Merge the copies of rows that come thousands of times; ``copies`` is what a row stands for.
-
-    A sample of the column ``identity`` finds such rows. All others, including those with a few
-    copies, pass with ``copies`` 1 and without a shuffle.
-    """
-    sampled = rows.select(identity).sample(10 / ROWS_PER_PIECE, seed=0).groupBy(identity).count()
-    frequent = sampled.where(F.col("count") > 2).orderBy(F.desc("count")).take(MAX_FREQUENT)
-    single = rows.withColumn("copies", F.lit(1).cast("long"))
-    if not frequent:
-        return single
-    is_frequent = F.col(identity).isin([row[identity] for row in frequent])
-    merged = rows.where(is_frequent).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return single.where(~is_frequent).unionByName(merged)
-
-
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
@@ -137,4 +118,4 @@ def _in_pieces(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_at", F.struct(*order))
-    return with_count_below(placed, "_piece", "_cuts", "_at", MAX_CUTS)
+    return with_count_passed(placed, "_piece", "_cuts", "_at", MAX_CUTS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.rules import measures
-from clicksieve.functions.times import floor_to, has_headroom, window_starts
+from clicksieve.functions.times import floor_to, in_some_window, window_starts
 from clicksieve.operators.sequences import numbered
 from clicksieve.operators.windows import window_runs
 from clicksieve.settings import HOUR_S, Windowing
@@ -29,7 +29,7 @@ def category_reach(events: DataFrame, windowing: Windowing = Windowing()) -> Dat
     # Addresses are hashed first because a sketch would ignore the empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("ip"), HLL_BITS)
     panes = (
-        events.where(has_headroom(time))
+        events.where(in_some_window(time, windowing.size, windowing.slide))
         .groupBy("category_id", floor_to(time, windowing.pane).alias("pane"))
         .agg(F.count("*").alias("events"), sketch.alias("ips"))
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums, total
 from clicksieve.functions.rules import is_bot, measures, rules
-from clicksieve.functions.times import floor_div, has_headroom
+from clicksieve.functions.times import floor_div, later
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.rates import requests_per_second, trips
-from clicksieve.operators.verdicts import flagged_ips
-from clicksieve.operators.windows import each_window, trailing_totals, window_runs
+from clicksieve.operators.sequences import top_rows
+from clicksieve.operators.verdicts import flagged_windows
+from clicksieve.operators.windows import each_window, filling_totals, trailing_totals, window_runs
 from clicksieve.settings import RECENT_S, RateLimit, Thresholds, Windowing
 from clicksieve.storage.folders import materialize
 
@@ -64,22 +65,40 @@ def compare_with_rate_limit(
 ) -> DataFrame:
     """The addresses that the window rules or the rate limit catch, and when each first does.
 
-    A window catches an address when it ends. ``rate_lead_s`` is how much earlier the limit does.
+    Both are timed alike, by the second of the event with which they fire: for the rules, while a
+    flagged window is filling. ``rate_lead_s`` is how much earlier the limit fires.
     """
-    by_windows, by_rate = F.col("first_end_s"), F.col("rate_s")
-    flagged = flagged_ips(events, windowing, thresholds)
+    by_windows, by_rate = F.col("windows_s"), F.col("rate_s")
     per_second = requests_per_second(events.withColumnRenamed("unix_time", "event_s"))
     tripped = trips(per_second, limit).groupBy("ip").agg(F.min("detected_s").alias("rate_s"))
     caught_by = F.when(by_rate.isNull(), "windows").when(by_windows.isNull(), "rate")
+    flagged = _first_firings(events, windowing, thresholds)
     return flagged.join(tripped, "ip", "full").select(
         "ip",
         caught_by.otherwise("both").alias("caught_by"),
-        by_windows.alias("windows_s"),
+        by_windows,
         by_rate,
         F.try_subtract(by_windows, by_rate).alias("rate_lead_s"),
     )
 
 
+def _first_firings(events: DataFrame, windowing: Windowing, thresholds: Thresholds) -> DataFrame:
+    """Only the flagged windows that overlap an address's first one can fire before it ends."""
+    time, start = F.col("unix_time"), F.col("start_s")
+    flagged = flagged_windows(events, windowing, thresholds)
+    earliest = top_rows(flagged, ["ip"], [start], -(-windowing.size // windowing.slide))
+    starts = earliest.groupBy("ip").agg(F.collect_list(start).alias("starts"))
+    cells = (
+        lookup(events, starts, ["ip"])
+        .withColumn("start_s", F.explode("starts"))
+        .where(time.between(start, start + (windowing.size - 1)))
+        .groupBy("ip", start, time, "category_id")
+        .agg(*sums("clicks", "views"))
+    )
+    fired = filling_totals(cells, "unix_time").where(is_bot(thresholds))
+    return fired.groupBy("ip").agg(F.min(time).alias("windows_s"))
+
+
 def sweep_thresholds(
     events: DataFrame,
     labels: DataFrame,
@@ -182,11 +201,11 @@ def time_to_detection(
     )
     # Events within one slot of span_s always share a visit, so a slot can stand for all of them.
     slots = (
-        lookup(events.where(has_headroom(time)), materialize(caught, "caught"), ["ip"])
+        lookup(events, materialize(caught, "caught"), ["ip"])
         .groupBy("ip", floor_div(time, span_s))
         .agg(
             F.min(time).alias("from_s"),
-            (F.max(time) + span_s).alias("to_s"),
+            later(F.max(time), span_s).alias("to_s"),
             F.max(F.when(time == F.col("caught_s"), time)).alias("caught_s"),
             total(F.when(time <= F.col("caught_s"), F.col("clicks"))).alias("clicks_before"),
             total(F.when(time > F.col("caught_s"), F.col("clicks"))).alias("clicks_after"),

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
-from clicksieve.functions.times import ceil_to, floor_div, floor_to, has_headroom
-from clicksieve.operators.frames import as_runs, into_blocks, sweep_categories
+from clicksieve.functions.times import ceil_to, clamped, floor_div, floor_to, start_range
+from clicksieve.operators.frames import as_runs, block_timeline, into_blocks, sweep_categories
 from clicksieve.settings import RECENT_S, Windowing
 
 COUNTERS = ("clicks", "views")
@@ -72,11 +72,11 @@ def window_set_runs(events: DataFrame, windowing: Windowing = Windowing()) -> Da
         .select(
             "ip",
             "block",
-            (F.col("pane") + F.col("shift")).alias("pane"),
+            F.try_add("pane", "shift").alias("pane"),
             *(F.when(enters, F.col(name)).alias(name) for name in (*COUNTERS, "categories")),
         )
     )
-    timeline = Window.partitionBy("ip", "block").orderBy("pane")
+    timeline = block_timeline("ip", length)
     frame = timeline.rangeBetween(1 - length, 0)
     totals = points.withColumns(
         {
@@ -90,13 +90,17 @@ def window_set_runs(events: DataFrame, windowing: Windowing = Windowing()) -> Da
 
 def with_window_starts(runs: DataFrame, windowing: Windowing) -> DataFrame:
     """Translate runs of frames into the windows that they stand for, if any."""
+    lag = windowing.panes - 1
+    starts = start_range(windowing.size, windowing.slide)
+    lowest, highest = (start // windowing.pane + lag for start in starts)
 
     def start(position: str) -> Column:
-        return (F.col(position) + 1) * windowing.pane - windowing.size
+        return (clamped(F.col(position), lowest, highest) - lag) * windowing.pane
 
     first, last = F.col("first_start"), F.col("last_start")
     return (
-        runs.withColumns(
+        runs.where((F.col("last") >= lowest) & (F.col("first") <= highest))
+        .withColumns(
             {
                 "first_start": ceil_to(start("first"), windowing.slide),
                 "last_start": floor_to(start("last"), windowing.slide),
@@ -123,6 +127,23 @@ def trailing_totals(events: DataFrame, span_s: int = RECENT_S) -> DataFrame:
     return at_events.select("ip", F.col("pane").alias("unix_time"), *COUNTERS, "n_categories")
 
 
+def filling_totals(cells: DataFrame, step: str, counters: Sequence[str] = COUNTERS) -> DataFrame:
+    """The totals of each window ``(ip, start_s)`` so far, at each ``step`` that adds to it.
+
+    ``cells`` hold counters by window, step and ``category_id``. A task sees one window at a time,
+    and builds no sets: a category counts at its first step.
+    """
+    window = ["ip", "start_s"]
+    is_first = F.row_number().over(Window.partitionBy(*window, "category_id").orderBy(step)) == 1
+    so_far = Window.partitionBy(*window).orderBy(step)
+    return (
+        cells.repartition(*window)
+        .withColumn("n_categories", is_first.cast("long"))
+        .groupBy(*window, step)
+        .agg(*sums(*counters, "n_categories"))
+        .withColumns({name: F.sum(name).over(so_far) for name in (*counters, "n_categories")})
+    )
+
+
 def _with_pane(events: DataFrame, width: int) -> DataFrame:
-    time = F.col("unix_time")
-    return events.where(has_headroom(time)).withColumn("pane", floor_div(time, width))
+    return events.withColumn("pane", floor_div(F.col("unix_time"), width))

@@ -1,11 +1,13 @@
 """Decoding the raw feeds, and checking their health."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicksieve import jobs
 from clicksieve.operators import decoding, feed_health
 from clicksieve.plans.inputs import load_events
-from clicksieve.sources.tables import read_feed, read_table
+from clicksieve.operators.joins import lookup
+from clicksieve.sources.tables import read_table
 from clicksieve.storage.folders import new_output
 
 CANDIDATE_DELAYS_S = (0, 60, 300, 600, 1800, 3600)
@@ -13,13 +15,13 @@ CANDIDATE_DELAYS_S = (0, 60, 300, 600, 1800, 3600)
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's valid messages as typed events, with their place in the topic."""
-    records = read_feed(spark, data_dir, "topic_records")
+    records = read_table(spark, data_dir, "topic_records")
     return decoding.valid_messages(records.select("partition_no", "offset_no", "msg_value"))
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic records that don't decode in a quarantine table, each with the reason."""
-    rejected = decoding.invalid_messages(read_feed(spark, data_dir, "topic_records"))
+    rejected = decoding.invalid_messages(read_table(spark, data_dir, "topic_records"))
     columns = ["partition_no", "offset_no", "reason", "msg_value"]
     return jobs.publish(rejected.select(*columns), new_output(spark, "quarantine"))
 
@@ -27,21 +29,31 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the partners' lines into a table of typed requests, and quarantine the invalid ones."""
     loader = jobs.PartnerLoader(spark, new_output(spark, "partner-requests"))
-    loader.load(read_feed(spark, data_dir, "partner_lines"))
+    loader.load(read_table(spark, data_dir, "partner_lines"))
     return loader.requests()
 
 
 def unified_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid events of the topic and of the partners' files in one table."""
     unified = decoding.unify_feeds(
-        read_feed(spark, data_dir, "topic_records"), read_feed(spark, data_dir, "partner_lines")
+        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "partner_lines")
     )
     return jobs.publish(unified, new_output(spark, "event-log"))
 
 
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all ad events in small files, merge those twice, and count each hour's files."""
+    archive = jobs.EventArchive(spark, new_output(spark, "event-archive"))
+    archive.add(read_table(spark, data_dir, "ad_events"), delivery_no=0)
+    archive.compact()
+    archive.compact()
+    files = archive.files().groupBy("hour_s").agg(F.count("*").alias("hour_files"))
+    return lookup(archive.events.scan().drop("file", "place"), files, ["hour_s"])
+
+
 def partner_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each partner file, the number of valid, invalid, repeated, late and early lines."""
-    return feed_health.file_quality(read_feed(spark, data_dir, "partner_lines"))
+    return feed_health.file_quality(read_table(spark, data_dir, "partner_lines"))
 
 
 def resent_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,9 @@ SELECT delay_s, count(ip) AS events, count(*) FILTER (unix_time < mark - delay_s
        count(DISTINCT ip) FILTER (unix_time < mark - delay_s) AS lost_ips
 FROM (SELECT unnest([0, 60, 300, 600, 1800, 3600])::BIGINT AS delay_s) LEFT JOIN marked ON true
 GROUP BY delay_s"""
+
+COMPACT_EVENT_STORE = f"""
+SELECT *, ceil(count(*) OVER (PARTITION BY hour_s) / 500000)::BIGINT AS hour_files FROM (
+    SELECT event_id, unix_time, category_id, ip, type_id,
+           {sql.epoch_s("received_at")} AS received_s, {sql.floor_to("received_s", 3600)} AS hour_s
+    FROM ad_events)"""

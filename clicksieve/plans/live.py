@@ -1,7 +1,8 @@
 """The live jobs, run over the archive tables until they have caught up.
 
-Jobs that accept any order read their table in place. Those that depend on arrival order get it
-replayed in deliveries, and stop and resume from their checkpoint between any two.
+Jobs for which order makes no difference read their table in place. Those that depend on arrival
+order, or keep a history by time, get it replayed in deliveries, and stop and resume from their
+checkpoint between any two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from clicksieve.models.classifier import train_window_model
 from clicksieve.plans.inputs import load_events
+from clicksieve.sources.kafka import follow_topic_archive
 from clicksieve.sources.replay import deliveries
-from clicksieve.sources.tables import read_feed, read_table, follow_table
-from clicksieve.storage.folders import new_output
+from clicksieve.sources.tables import follow_table, read_table
+from clicksieve.storage.folders import materialize, new_output
+from clicksieve.storage.tables import BatchLog
 from clicksieve.streaming.activity import RecentActivity, TopTalkers, TrailingState, Visits
 from clicksieve.streaming.alerts import EarlyAlerts
 from clicksieve.streaming.blocking import BlockedTraffic, EventStore, FirewallFeed
@@ -19,6 +22,7 @@ from clicksieve.streaming.closed_windows import ClosedWindows
 from clicksieve.streaming.detectors import (
     ArrivalTimeDetector,
     EventTimeDetector,
+    HeartbeatDetector,
     compare_detectors,
     make_detectors,
 )
@@ -26,6 +30,7 @@ from clicksieve.streaming.ingestion import EventDeduplicator, TopicAppender
 from clicksieve.streaming.job import LiveJob
 from clicksieve.streaming.matching import ClickViewMatcher
 from clicksieve.streaming.scoring import ModelScorer
+from clicksieve.streaming.serving import SENDING, TaggedEventFeed
 
 _TOTALS = ("clicks", "views", "n_categories")
 
@@ -33,7 +38,7 @@ _TOTALS = ("clicks", "views", "n_categories")
 def live_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the event-time detector. Per flagged address: its windows, and when its listing ends."""
     detector = EventTimeDetector(spark, new_output(spark, "detector"), clock="event")
-    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
+    detector.catch_up(follow_topic_archive(spark, data_dir))
     end_s = F.col("start") + detector.windowing.size
     return (
         detector.flagged_windows()
@@ -41,7 +46,7 @@ def live_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("flagged_windows"),
             F.min(end_s).alias("first_end_s"),
-            (F.max(end_s) + detector.ttl_s).alias("expires_s"),
+            F.try_add(F.max(end_s), F.lit(detector.ttl_s)).alias("expires_s"),
         )
     )
 
@@ -49,7 +54,7 @@ def live_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_bot_detection_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged windows when the event-time detector reads ``unix_time`` as milliseconds."""
     detector = EventTimeDetector(spark, new_output(spark, "detector"), time_unit="ms")
-    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
+    detector.catch_up(follow_topic_archive(spark, data_dir))
     return detector.flagged_windows().select("ip", F.col("start").alias("start_ms"), *_TOTALS)
 
 
@@ -59,25 +64,32 @@ def live_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     ``python -m clicksieve detect`` runs the same job without end.
     """
     detector = EventTimeDetector(spark, new_output(spark, "detector"), clock="wall")
-    detector.catch_up(read_feed(spark, data_dir, "topic_records", streaming=True))
+    detector.catch_up(follow_topic_archive(spark, data_dir))
     return detector.living_bots()
 
 
 def live_arrival_bot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the arrival-time detector. Every insert into its bot table, with the totals behind it."""
     detector = ArrivalTimeDetector(spark, new_output(spark, "arrival-detector"))
-    _replay(detector, read_table(spark, data_dir, "topic_records"), "appended_at")
-    return detector.insert_history().select("ip", "inserted_s", "expires_s", *_TOTALS)
+    detector.catch_up(follow_topic_archive(spark, data_dir))
+    expires_s = (F.col("inserted_s") + detector.ttl_s).alias("expires_s")
+    return detector.inserts.read().select("ip", "inserted_s", expires_s, *_TOTALS)
+
+
+def live_detector_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival-time detector's log: what each minute brought, silent minutes included."""
+    detector = HeartbeatDetector(spark, new_output(spark, "arrival-detector"))
+    detector.catch_up(follow_topic_archive(spark, data_dir))
+    return detector.ticks.read()
 
 
 def run_both_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both detectors side by side, and tell for each flagged address which of them found it."""
     folder = new_output(spark, "detectors")
     detectors = make_detectors(spark, f"{folder}/tables", f"{folder}/checkpoints", "both")
-    for source in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at"):
-        running = [detector.start(source, trigger_s=None) for detector in detectors.values()]
-        for query in running:
-            query.awaitTermination()
+    source = follow_topic_archive(spark, data_dir)
+    for query in [detector.start(source, trigger_s=None) for detector in detectors.values()]:
+        query.awaitTermination()
     return compare_detectors(**detectors)
 
 
@@ -86,14 +98,13 @@ def detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the flagged windows, with how many of their events the first run had counted.
     """
-    output, batches_after_run = new_output(spark, "detector"), []
-    for source in deliveries(read_table(spark, data_dir, "topic_records"), "appended_at", count=2):
+    output, records = new_output(spark, "detector"), read_table(spark, data_dir, "topic_records")
+    for source, is_last in deliveries(records, "appended_at", count=2):
         detector = EventTimeDetector(spark, output, clock="event")
         detector.catch_up(source)
-        batches_after_run.append(len(detector.windows.batches()))
-    at_stop = detector.windows.read(before=batches_after_run[0]).select(
-        "ip", "start", (F.col("clicks") + F.col("views")).alias("events")
-    )
+        if not is_last:
+            counted = detector.windows.read().selectExpr("ip", "start", "clicks + views AS events")
+            at_stop = materialize(counted, "windows-at-stop")
     return (
         detector.flagged_windows()
         .join(at_stop, ["ip", "start"], "left")
@@ -116,7 +127,7 @@ def live_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that raised alerts while filling, and whether later events overturned them."""
     job = EarlyAlerts(spark, new_output(spark, "alerts"))
-    job.catch_up(follow_table(spark, data_dir, "ad_events"))
+    _replay(job, read_table(spark, data_dir, "ad_events").drop("event_id"), "received_at")
     return job.alerted_windows()
 
 
@@ -137,7 +148,7 @@ def live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's click rate and page changes in the ten minutes up to its last request."""
     job = RecentActivity(spark, new_output(spark, "activity"))
-    job.catch_up(follow_table(spark, data_dir, "banner_requests"))
+    _replay(job, read_table(spark, data_dir, "banner_requests"), "received_at")
     return job.activity.read()
 
 
@@ -155,18 +166,28 @@ def live_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def live_tagged_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside store is sent: each request with its flag, and again if the flag changes."""
+    folder = new_output(spark, "tagged-feed")
+    feed = BatchLog(spark, f"{folder}/sent", SENDING)
+    job = TaggedEventFeed(spark, folder, writer=feed.append)
+    _replay(job, read_table(spark, data_dir, "partner_lines"), "landed_at")
+    return feed.read()
+
+
 def live_block_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firewall's feed: when each address is blocked for its request rate, and when released."""
     job = FirewallFeed(spark, new_output(spark, "firewall"))
     _replay(job, read_table(spark, data_dir, "banner_requests"), "received_at")
-    return job.changes()
+    return job.feed.read()
 
 
 def live_blocked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events sent while a report listed their address, with the latest such report."""
     job = BlockedTraffic(spark, new_output(spark, "blocked-traffic"))
-    events, reports = (follow_table(spark, data_dir, name) for name in ("ad_events", "bot_reports"))
-    job.catch_up(job.combine(events, reports))
+    reports = follow_table(spark, data_dir, "bot_reports")
+    for events, _ in deliveries(read_table(spark, data_dir, "ad_events"), "received_at"):
+        job.catch_up(job.combine(events, reports))
     return job.blocked.read()
 
 
@@ -180,7 +201,7 @@ def live_click_view_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad events as a table in which no redelivered event appears twice."""
     job = EventDeduplicator(spark, new_output(spark, "distinct-events"))
-    job.catch_up(follow_table(spark, data_dir, "ad_events"))
+    _replay(job, read_table(spark, data_dir, "ad_events"), "received_at")
     return job.events.read()
 
 
@@ -201,5 +222,8 @@ def live_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: LiveJob, rows: DataFrame, arrival: str, as_text: str | None = None) -> None:
-    for source in deliveries(rows, arrival, as_text=as_text):
-        job.catch_up(source)
+    for source, is_last in deliveries(rows, arrival, as_text=as_text):
+        if is_last:
+            job.finish(source)
+        else:
+            job.catch_up(source)

@@ -13,15 +13,47 @@ WITH {sql.MESSAGES}
 SELECT ip, start_s AS start_ms, clicks, views, n_categories
 FROM {sql.windows_of("messages", size=600_000, slide=60_000)} WHERE is_bot"""
 
-LIVE_ARRIVAL_BOT_DETECTION = f"""
-WITH RECURSIVE {sql.MESSAGES},
+_ARRIVAL_INSERTS = f"""{sql.MESSAGES},
 detections AS MATERIALIZED (
     SELECT *, start_s + 600 AS detected_s FROM {sql.windows_of("messages", "appended_s")}
     WHERE is_bot),
-{sql.accepted_of("detections")}
+{sql.accepted_of("detections")}"""
+
+LIVE_ARRIVAL_BOT_DETECTION = f"""
+WITH RECURSIVE {_ARRIVAL_INSERTS}
 SELECT d.ip, from_s AS inserted_s, from_s + 600 AS expires_s, clicks, views, n_categories
 FROM detections d JOIN accepted a ON d.ip = a.ip AND d.detected_s = a.from_s"""
 
+LIVE_DETECTOR_HEARTBEAT = f"""
+WITH RECURSIVE {_ARRIVAL_INSERTS},
+arrivals AS (SELECT {sql.floor_to("appended_s", 60)} + 60 AS first_tick_s FROM messages)
+SELECT tick_s, (SELECT count(*) FROM arrivals WHERE first_tick_s = tick_s) AS arrived,
+       (SELECT count(*) FROM detections WHERE detected_s = tick_s) AS detected,
+       (SELECT count(*) FROM accepted WHERE from_s = tick_s) AS inserted,
+       (SELECT count(*) FROM accepted WHERE from_s = tick_s - 600) AS expired,
+       (SELECT count(*) FROM accepted WHERE tick_s - from_s BETWEEN 0 AND 599) AS listed
+FROM (SELECT DISTINCT first_tick_s + unnest(range(0, 1200, 60)) AS tick_s FROM arrivals)"""
+
+LIVE_TAGGED_EVENT_FEED = f"""
+WITH {sql.PARTNER_REQUESTS},
+ticked AS (SELECT *, {sql.floor_to("landed_s", 20)} + 20 AS tick_s FROM partner_requests),
+trips AS (
+    SELECT DISTINCT ip, event_s AS detected_s,
+           greatest(min(tick_s) OVER (PARTITION BY ip, event_s),
+                    list_sort(list(tick_s) OVER burst)[21]) AS known_s
+    FROM ticked WINDOW burst AS (PARTITION BY ip ORDER BY event_s RANGE 9 PRECEDING)
+    QUALIFY count(*) OVER burst > 20),
+judged AS (
+    SELECT *, (SELECT min(known_s) FROM trips t
+               WHERE t.ip = r.ip AND r.event_s - detected_s BETWEEN 0 AND 599) AS blocked_s
+    FROM ticked r)
+SELECT file_name, line_no, 1::BIGINT AS revision, tick_s AS sent_s, event_type, ip, event_s, url,
+       coalesce(blocked_s <= tick_s, false) AS is_bot
+FROM judged
+UNION ALL
+SELECT file_name, line_no, 2, blocked_s, event_type, ip, event_s, url, true
+FROM judged WHERE blocked_s > tick_s"""
+
 RUN_BOTH_DETECTORS = f"""
 WITH {sql.MESSAGES}
 SELECT ip, count(*) FILTER (detector = 'event') AS event_windows,

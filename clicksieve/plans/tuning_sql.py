@@ -21,10 +21,17 @@ LEFT JOIN caught USING (rule_name) LEFT JOIN ip_labels USING (ip) GROUP BY rule_
 
 RULE_AGREEMENT = f"""
 WITH {sql.WINDOWS}, requests AS (SELECT ip, unix_time AS event_s FROM valid_events),
-{sql.trips_of("requests")}
+{sql.trips_of("requests")},
+filling AS (
+    SELECT ip, unix_time, count(*) FILTER (is_click) OVER so_far AS clicks,
+           count(*) FILTER (NOT is_click) OVER so_far AS views,
+           count(DISTINCT category_id) OVER so_far AS n_categories
+    FROM {sql.in_windows("valid_events")}
+    SEMI JOIN (FROM windows WHERE is_bot) USING (ip, start_s)
+    WINDOW so_far AS (PARTITION BY ip, start_s ORDER BY unix_time))
 SELECT ip, if(rate_s IS NULL, 'windows', if(windows_s IS NULL, 'rate', 'both')) AS caught_by,
        windows_s, rate_s, windows_s - rate_s AS rate_lead_s
-FROM (SELECT ip, min(start_s) + 600 AS windows_s FROM windows WHERE is_bot GROUP BY ip)
+FROM (SELECT ip, min(unix_time) AS windows_s FROM filling WHERE {sql.IS_BOT} GROUP BY ip)
 FULL JOIN (SELECT ip, min(detected_s) AS rate_s FROM trips GROUP BY ip) USING (ip)"""
 
 THRESHOLD_SWEEP = f"""

@@ -21,6 +21,9 @@ LIVE_DEFAULTS = BATCH_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+STATE_PARTITIONS = 32
+"""The partitions of a job's state if neither the job nor the session names a number."""
+
 _starting_a_job = threading.Lock()
 
 
@@ -38,13 +41,20 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 @contextmanager
-def live_defaults(spark: SparkSession, output_mode: str) -> Iterator[None]:
+def live_defaults(
+    spark: SparkSession, output_mode: str, state_partitions: int | None = None
+) -> Iterator[None]:
     """The settings for starting a live job, which keeps its own copy of them."""
+    width = "spark.sql.shuffle.partitions"
     own = {
-        # State is never repartitioned at run time, so it gets one partition per core.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        width: str(STATE_PARTITIONS),
         # In update mode a batch without input publishes nothing; the next one releases the state.
         "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode != "update").lower(),
     }
     with _starting_a_job, defaults(spark, LIVE_DEFAULTS | own):
-        yield
+        of_the_session = spark.conf.get(width)
+        spark.conf.set(width, str(state_partitions or of_the_session))
+        try:
+            yield
+        finally:
+            spark.conf.set(width, of_the_session)

@@ -5,6 +5,7 @@ bytes of each file it has seen, and reads what was added in parallel, in ranges
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -42,7 +43,7 @@ class GrowingFiles(DataSource):
 
 
 @dataclass
-class _ByteRange(InputPartition):
+class _ByteRange:
     """Stands for the lines whose line feed lies in ``[start, end)``."""
 
     file_name: str
@@ -71,34 +72,41 @@ class _Reader(DataSourceStreamReader):
             if entry.is_file and not any(part.startswith((".", "_")) for part in name.split("/"))
         }
 
-    def partitions(self, start: dict, end: dict) -> list[_ByteRange]:
-        ranges = []
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        """Tasks of about ``split_bytes``: large gains are cut up, and small ones share a task."""
+        tasks, planned = defaultdict(list), 0
         for name, (size, modified_us) in end.items():
             seen, _ = start.get(name, (0, None))
             if size < seen:
                 raise OSError(f"{name} has shrunk from {seen} to {size} bytes")
             for first in range(seen, size, self.split_bytes):
                 last = min(first + self.split_bytes, size)
-                ranges.append(_ByteRange(name, first, last, modified_us))
-        return ranges
+                gain = _ByteRange(name, first, last, modified_us)
+                tasks[planned // self.split_bytes].append(gain)
+                planned += last - first
+        return [InputPartition(gains) for gains in tasks.values()]
 
-    def read(self, partition: _ByteRange) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(self.path)
-        with system.open_input_file(f"{root.rstrip('/')}/{partition.file_name}") as file:
-            first = _line_start(file, partition.start)
-            *lines, _unfinished = file.read_at(partition.end - first, first).split(b"\n")
-        if not lines:
-            return
-        offsets = accumulate((len(line) + 1 for line in lines[:-1]), initial=first)
-        landed_at = pa.scalar(partition.modified_us, pa.timestamp("us", "UTC"))
-        yield pa.record_batch(
-            {
-                "file_name": pa.repeat(partition.file_name, len(lines)),
-                "byte_offset": pa.array(offsets, pa.int64()),
-                "landed_at": pa.repeat(landed_at, len(lines)),
-                "line_text": [line.removesuffix(b"\r").decode(errors="replace") for line in lines],
-            }
-        )
+        for gain in partition.value:
+            with system.open_input_file(f"{root.rstrip('/')}/{gain.file_name}") as file:
+                first = _line_start(file, gain.start)
+                *lines, _unfinished = file.read_at(gain.end - first, first).split(b"\n")
+            if lines:
+                yield _as_rows(lines, first, gain)
+
+
+def _as_rows(lines: list[bytes], first: int, gain: _ByteRange) -> pa.RecordBatch:
+    offsets = accumulate((len(line) + 1 for line in lines[:-1]), initial=first)
+    landed_at = pa.scalar(gain.modified_us, pa.timestamp("us", "UTC"))
+    return pa.record_batch(
+        {
+            "file_name": pa.repeat(gain.file_name, len(lines)),
+            "byte_offset": pa.array(offsets, pa.int64()),
+            "landed_at": pa.repeat(landed_at, len(lines)),
+            "line_text": [line.removesuffix(b"\r").decode(errors="replace") for line in lines],
+        }
+    )
 
 
 def _line_start(file: pa.NativeFile, position: int) -> int:

@@ -3,14 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.sources.tables import follow_table
+
 
 def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Follow a topic in the shape of ``topic_records``.
 
     Offsets are kept in the checkpoint of the job that reads it, not in a consumer group.
+    ``options`` are those of Spark's Kafka source, such as ``startingOffsets``,
+    ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return as_topic_records(reader.option("subscribe", topic).options(**options).load())
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic} | options
+    return as_topic_records(spark.readStream.load(format="kafka", **settings))
+
+
+def follow_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the table ``topic_records`` in place, by the same way in that a live topic takes."""
+    kafka_rows = follow_table(spark, data_dir, "topic_records").select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("msg_value").cast("binary").alias("value"),
+        F.col("partition_no").alias("partition"),
+        F.col("offset_no").alias("offset"),
+        F.col("appended_at").alias("timestamp"),
+    )
+    return as_topic_records(kafka_rows)
 
 
 def as_topic_records(kafka_rows: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ MIN_ROWS_PER_FILE = 10_000
 
 def deliveries(
     rows: DataFrame, arrival: str, count: int | None = None, as_text: str | None = None
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, bool]]:
     """Cut the rows into equal spans of the timestamp ``arrival`` and deliver one at a time.
 
-    Each step moves the next span's files into a drop folder and yields the live input of that
-    folder; a job should catch up with it before the next step. Unless ``count`` is given, there
-    are as many spans as the cluster's size calls for, and at least two. With ``as_text``, only
-    that column is delivered, as text files. The drop folder is removed at the end.
+    Each step moves the next span's files into a drop folder, and yields that folder as a live
+    input and whether the span is the last; a job should catch up before the next step. Unless
+    ``count`` is given, there are as many spans as the cluster's size calls for, and at least two.
+    With ``as_text``, only that column is delivered, as text files. The drop folder is removed at
+    the end.
     """
     spark, second = rows.sparkSession, F.unix_seconds(arrival)
     n_rows, first, last = rows.agg(F.count("*"), F.min(second), F.max(second)).fillna(0).first()
@@ -47,4 +48,4 @@ def deliveries(
             files = waiting / f"span={number}"
             if files.exists():
                 files.move_to(drop / str(number))
-            yield source
+            yield source, number == count - 1

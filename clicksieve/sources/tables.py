@@ -1,9 +1,7 @@
 """The archive tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicksieve.functions.times import floor_div
 from clicksieve.storage.folders import Folder
 
 SCHEMAS = {
@@ -33,14 +31,8 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, props string",
 }
 
-RAW_FEEDS = {"topic_records": "appended_at", "partner_lines": "landed_at"}
-"""The tables of undecoded text, with the column that says when a row arrived."""
-
 BATCH_BYTES_PER_CORE = 512 << 20
 
-_SPREAD_BELOW_BYTES_PER_CORE = 1 << 20
-_SPREAD_SPAN_S = 900
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -55,16 +47,3 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A live read takes a plain path only to a folder; the pattern matches a single file too.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}}}.parquet")
-
-
-def read_feed(spark: SparkSession, data_dir: str, name: str, streaming: bool = False) -> DataFrame:
-    """Read one of the ``RAW_FEEDS`` in order to decode it.
-
-    Decoding costs far more than a shuffle. A table so small that its splits would leave most cores
-    idle is therefore dealt out first, by arrival time so that neighbouring events stay together.
-    """
-    rows = (follow_table if streaming else read_table)(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, f"{data_dir}/{name}.parquet").size() >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, floor_div(F.unix_seconds(RAW_FEEDS[name]), _SPREAD_SPAN_S))

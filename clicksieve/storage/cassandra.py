@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from clicksieve.settings import TTL_S
 
+EMPTY_ADDRESS = "(empty)"
+"""Stands for the empty address, which Cassandra refuses as a partition key."""
+
 
 @dataclass(frozen=True)
 class CassandraBotList:
@@ -29,6 +32,5 @@ class CassandraBotList:
         }
 
     def __call__(self, bots: DataFrame) -> None:
-        # Cassandra refuses an empty partition key.
-        writer = bots.select("ip").where(bots.ip != "").write.options(**self.options())
-        writer.format("org.apache.spark.sql.cassandra").mode("append").save()
+        writer = bots.select("ip").replace("", EMPTY_ADDRESS).write
+        writer.save(format="org.apache.spark.sql.cassandra", mode="append", **self.options())

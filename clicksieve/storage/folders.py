@@ -2,23 +2,34 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+_working_space: ContextVar["Folder | None"] = ContextVar("working_space", default=None)
+
+_published: set[str] = set()
+"""The folders that this run has written and put into tables. It removes no others from there."""
+
 
 class Folder:
     """A path on HDFS, an object store or the local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = parent._new_path if parent else spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(self.path)
+        if parent:
+            self._fs = parent._fs
+        else:
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,14 +48,31 @@ class Folder:
         """Bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of the entries named by the prefix and a number, rising."""
+        return sorted(int(n.removeprefix(prefix)) for n in self.names() if n.startswith(prefix))
+
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder, and follow it to its new place. The target must not exist."""
+        """Rename the folder. The target must not exist."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
-        self.path, self._path = target.path, target._path
+
+    def retire(self, name: str) -> None:
+        """Take a superseded subfolder out of the table that this folder holds.
+
+        It is removed if this run wrote it. What another run wrote is kept, below ``_superseded``,
+        where no reader of the table looks; whether it goes is for the table's owner to say.
+        """
+        old = self / name
+        if old.path in _published:
+            _published.discard(old.path)
+            self._fs.delete(old._path, True)
+        else:
+            old.move_to(self / f"_superseded/{name}")
 
     @contextmanager
-    def scratch(self, label: str = "scratch") -> Iterator["Folder"]:
+    def scratch(self, label: str = "scratch") -> Iterator["OwnFolder"]:
         """Create a subfolder and remove it afterwards."""
         child = OwnFolder(self, label)
         try:
@@ -54,21 +82,28 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new subfolder whose name no other run uses. No other kind of folder can be removed."""
+    """A new subfolder whose name no other run uses."""
 
     def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}", parent)
         self.create()
 
+    def publish(self, name: str, target: Folder) -> None:
+        """Make a finished subfolder appear in a table, all at once."""
+        (self / name).move_to(target)
+        _published.add(target.path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
+    """The current :func:`working_space`, or else the one named in ``spark.checkpoint.dir``.
 
     Only a local session, whose tasks all see one disk, may go without that setting.
     """
+    if current := _working_space.get():
+        return current
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
@@ -79,6 +114,29 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path) / "clicksieve"
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Give the block a shared folder of its own, which goes away with all that is stored in it."""
+    with shared_folder(spark).scratch("run") as folder:
+        token = _working_space.set(folder)
+        try:
+            yield
+        finally:
+            _working_space.reset(token)
+
+
+def storing_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator, whose first argument is a DataFrame, in a :func:`working_space`."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outside = shared_folder(rows.sparkSession)
+        with working_space(rows.sparkSession):
+            return materialize(operator(rows, *arguments, **options), operator.__name__, outside)
+
+    return run
+
+
 def new_output(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for the tables of one run."""
     return OwnFolder(shared_folder(spark), label).path

@@ -4,24 +4,33 @@ Every write lands in a folder ``batch_id=N`` of its own, which appears all at on
 rename. Readers never see half a write, and writing a batch a second time changes nothing. A table
 has one writer at a time.
 
-A writer removes only folders that it wrote itself, some time after they were superseded. What
-earlier runs left behind is listed by ``superseded``, for the owner to clear away.
+Superseded folders leave the table as :meth:`Folder.retire` describes.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.operators.joins import lookup
-from clicksieve.storage.folders import Folder, OwnFolder
+from clicksieve.storage.folders import Folder
 
 _PREFIX = "batch_id="
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
+def as_declared(schema: StructType) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in schema]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 class BatchLog:
     """An append-only table. ``spark.read.parquet(path)`` reads it as well."""
 
@@ -32,7 +41,6 @@ class BatchLog:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._written: dict[int, OwnFolder] = {}
 
     def create(self) -> None:
         """Create the table if it is missing."""
@@ -40,8 +48,7 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The ids of the stored batches, rising."""
-        names = (name for name in self.folder.names() if name.startswith(_PREFIX))
-        ids = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        ids = self.folder.numbers(_PREFIX)
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def batch_folder(self, batch_id: int) -> Folder:
@@ -51,25 +58,20 @@ class BatchLog:
         """Store the rows as the given batch, by default the next one, unless it is stored."""
         if batch_id is None:
             batch_id = max(self.batches(), default=-1) + 1
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.select(*as_declared(self.schema))
         target = self.batch_folder(batch_id)
         if target.exists():
             # A replayed micro-batch must still be computed, or Spark would not commit its state.
             rows.write.format("noop").mode("append").save()
             return
-        staged = OwnFolder(self.folder, "_staging")
-        try:
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(staged.path)
-            staged.move_to(target)
-        except Exception:
-            staged.remove()
-            raise
-        self._written[batch_id] = staged
+        with self.folder.scratch("_staging") as staging:
+            rows.write.partitionBy(*self.partition_by).parquet(f"{staging.path}/rows")
+            staging.publish("rows", target)
 
     def retire(self, before: int) -> None:
-        """Remove the batches before the given one, as far as this writer made them."""
-        for batch_id in [own for own in self._written if own < before]:
-            self._written.pop(batch_id).remove()
+        """Take the batches before the given one out of the table."""
+        for batch_id in self.batches(before):
+            self.folder.retire(f"{_PREFIX}{batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -79,21 +81,22 @@ class BatchLog:
         """The rows of some batches, with their ``batch_id``."""
         schema = StructType(list(self.schema)).add("batch_id", "long")
         if not batch_ids:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return no_rows(self.spark, schema)
         paths = [f"{self.folder.path}/{_PREFIX}{batch_id}" for batch_id in batch_ids]
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
 
 class SnapshotTable:
-    """A table that every write replaces as a whole."""
+    """A table that every write replaces as a whole.
 
-    KEPT_VERSIONS = 15
-    """Gives the readers of a live job's table about five minutes to finish."""
+    With ``kept_versions`` 1, ``spark.read.parquet(path)`` reads it as well. The default lets a live
+    job repeat a batch, and gives the readers of its table about five minutes to finish.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, kept_versions: int = 15):
         self.versions = BatchLog(spark, path, schema)
+        self.kept_versions = kept_versions
 
     def create(self) -> None:
         """Create the table if it is missing."""
@@ -105,23 +108,20 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make the rows the table's content. They may be computed from its present content."""
         self.versions.append(rows, batch_id)
-        self.versions.retire(before=min(self.batches()[-self.KEPT_VERSIONS :]))
+        self.versions.retire(before=min(self.batches()[-self.kept_versions :]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The present content, or the content before the given batch."""
         return self.versions.read_batches(self.versions.batches(before)[-1:]).drop("batch_id")
 
-    def superseded(self) -> list[str]:
-        """Folders that neither readers nor a replay of the last batch need any more."""
-        return [self.versions.batch_folder(old).path for old in self.versions.batches()[:-2]]
-
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert stores only the changed rows, so its cost follows the batch and not the table.
     Reading keeps, for each key, the row with the largest ``newest_by``. From time to time the
-    merged rows are stored as a new base, to keep reads short.
+    merged rows are stored as a new base, to keep reads short. A base is split by the columns
+    ``partition_by``, and holds only the rows that pass the condition returned by ``keep``.
     """
 
     MERGE_EVERY = 20
@@ -137,11 +137,14 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         newest_by: str = "batch_id",
+        partition_by: Sequence[str] = (),
+        keep: Callable[[], Column] = lambda: F.lit(True),
     ):
-        self.bases = BatchLog(spark, f"{path}/bases", schema)
+        self.bases = BatchLog(spark, f"{path}/bases", schema, partition_by)
         self.changes = BatchLog(spark, f"{path}/changes", schema)
         self.keys = list(keys)
         self.newest_by = newest_by
+        self.keep = keep
 
     def create(self) -> None:
         """Create the table if it is missing."""
@@ -158,7 +161,7 @@ class KeyedTable:
             base_bytes = sum(self.bases.batch_folder(old).size() for old in base)
             change_bytes = sum(self.changes.batch_folder(new).size() for new in changes)
             if change_bytes >= self.MERGE_SHARE * base_bytes:
-                self.bases.append(self.read(), changes[-1])
+                self.bases.append(self.read().where(self.keep()), changes[-1])
                 # Readers and a replay of this batch may still be using the base before.
                 for previous in base:
                     self.bases.retire(before=previous)
@@ -180,13 +183,6 @@ class KeyedTable:
             rows = self._newest(rows)
         return rows.select(*self.changes.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Folders that neither readers nor a replay of the last batch need any more."""
-        bases = self.bases.batches(before=max(self.changes.batches(), default=0))
-        merged = self.changes.batches(before=bases[-1] + 1) if bases else []
-        old_bases = [self.bases.batch_folder(old).path for old in bases[:-1]]
-        return old_bases + [self.changes.batch_folder(old).path for old in merged]
-
     def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self.bases.batches(before)[-1:]
         return base, [new for new in self.changes.batches(before) if not base or new > base[0]]

@@ -17,6 +17,7 @@ from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import top_rows, with_previous
 from clicksieve.operators.windows import COUNTERS, with_category_count
 from clicksieve.settings import MAX_DELAY_S, RECENT_S, Thresholds, Windowing
+from clicksieve.storage.hourly import spans_around, wrapped_hour
 from clicksieve.storage.tables import BatchLog, GroupedTable, KeyedTable, SnapshotTable
 from clicksieve.streaming.job import LiveJob, cached
 from clicksieve.streaming.windows import running_windows
@@ -60,7 +61,8 @@ class TrailingState(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         carried = self.state.read(before=batch_id).withColumn("is_new", F.lit(False))
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(carried)
+        counted = batch.groupBy("ip", "unix_time", "category_id").agg(*sums(*COUNTERS))
+        rows = counted.withColumn("is_new", F.lit(True)).unionByName(carried)
         per_ip = rows.groupBy("ip").agg(
             F.max("unix_time").alias("last_s"), F.bool_or("is_new").alias("touched")
         )
@@ -85,9 +87,12 @@ class RecentActivity(LiveJob):
     """Keeps each address's click rate and page changes over the ``span_s`` up to its last request.
 
     Reads banner requests in any order. ``recent`` holds just those requests, and a batch
-    rewrites them, like the row in ``activity``, only for the addresses that it touches.
+    rewrites them, like the row in ``activity``, only for the addresses that it touches. Spark's
+    state knows when each of those was last active, so only these hours of ``recent`` are read.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -100,9 +105,10 @@ class RecentActivity(LiveJob):
         self.recent = GroupedTable(
             spark,
             f"{output}/recent",
-            "ip string, event_s bigint, request_id bigint, url string, clicks bigint,"
-            " copies bigint",
+            "ip string, event_s bigint, request_id bigint, page bigint, clicks bigint,"
+            " copies bigint, hour_s bigint",
             ["ip"],
+            partition_by=["hour_s"],
         )
         self.activity = KeyedTable(
             spark,
@@ -113,32 +119,42 @@ class RecentActivity(LiveJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        columns = ["ip", "event_s", "request_id", "url", "clicks", F.lit(1).alias("copies")]
-        return valid_requests(source).select(*columns)
+        """The requests, and as further rows the ``last_s`` of each address that has any."""
+        requests = valid_requests(source).select(
+            "ip", "event_s", "request_id", F.xxhash64("url").alias("page"), "clicks"
+        )
+        latest = requests.groupBy("ip").agg(F.max("event_s").alias("last_s"))
+        return requests.unionByName(latest, allowMissingColumns=True)
+
+    def _recent_requests(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """All recent requests of the addresses to which the batch adds one."""
+        time, last = F.col("event_s"), F.col("last_s")
+
+        def only_recent(requests: DataFrame, latest: DataFrame) -> DataFrame:
+            return lookup(requests, latest, ["ip"]).where(time >= last - self.span_s)
+
+        arrived = batch.where(last.isNull()).drop(last).withColumn("copies", F.lit(1))
+        rows = only_recent(arrived, batch.where(last.isNotNull()).select("ip", last))
+        if self.recent.batches():
+            touched = rows.select("ip", last).distinct()
+            near = F.col("hour_s").isin(list(spans_around(touched, "last_s", self.span_s)))
+            carried = self.recent.read(batch_id, lambda old: only_recent(old.where(near), touched))
+            rows = rows.unionByName(carried, allowMissingColumns=True)
+        merged = rows.groupBy("ip", time, "request_id", "page", "clicks").agg(*sums("copies"))
+        return merged.withColumn("hour_s", wrapped_hour(time))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            touched = batch.select("ip").distinct()
-            carried = self.recent.read(
-                batch_id, narrow=lambda old: lookup(old, touched, ["ip"], "left_semi")
-            )
-            rows = batch.unionByName(carried)
-            recent = (
-                lookup(rows, rows.groupBy("ip").agg(F.max("event_s").alias("last_s")), ["ip"])
-                .where(F.col("event_s") >= F.col("last_s") - self.span_s)
-                .groupBy("ip", "event_s", "request_id", "url", "clicks")
-                .agg(*sums("copies"))
-            )
-            self.recent.upsert(recent, batch_id)
+            self.recent.upsert(self._recent_requests(batch, batch_id), batch_id)
         stored = self.recent.changes.read_batches([batch_id])
         activity = (
-            with_previous(stored, ["ip"], ["event_s", "request_id", "url"])
+            with_previous(stored, ["ip"], ["event_s", "request_id", "page"])
             .groupBy("ip")
             .agg(
                 F.max("event_s").alias("last_s"),
                 F.sum("copies").alias("requests"),
                 F.sum(F.col("copies") * F.col("clicks")).alias("clicks"),
-                F.count_if(F.col("url") != F.col("previous.url")).alias("transitions"),
+                F.count_if(F.col("page") != F.col("previous.page")).alias("transitions"),
             )
             .withColumn("click_rate", F.col("clicks") / F.col("requests"))
         )
@@ -249,7 +265,7 @@ class TopTalkers(LiveJob):
             events,
             F.unix_seconds("received_at"),
             self.windowing,
-            {"events": (F.count, F.lit(1))},
+            {"events": lambda _: F.lit(1)},
             lateness_s=self.disorder_s,
         )
         return counts.select(F.col("start").alias("start_s"), "ip", "events")

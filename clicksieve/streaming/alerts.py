@@ -1,18 +1,19 @@
 """Alerts on windows that are still filling."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.rules import is_bot, is_suspect
-from clicksieve.functions.times import floor_div, floor_to, has_headroom, window_starts
+from clicksieve.functions.times import floor_to, in_some_window, window_starts
 from clicksieve.operators.cleaning import valid_events
 from clicksieve.operators.joins import lookup
-from clicksieve.operators.windows import COUNTERS, window_runs
-from clicksieve.settings import HOUR_S, TRIGGER_S, Thresholds, Windowing
-from clicksieve.storage.tables import BatchLog, KeyedTable
-from clicksieve.streaming.history import near
-from clicksieve.streaming.job import LiveJob
+from clicksieve.operators.windows import COUNTERS, filling_totals, window_runs
+from clicksieve.settings import TRIGGER_S, Thresholds, Windowing
+from clicksieve.storage.hourly import HourlyTable
+from clicksieve.storage.tables import KeyedTable
+from clicksieve.streaming.history import stored_near
+from clicksieve.streaming.job import LiveJob, cached
 
 
 class EarlyAlerts(LiveJob):
@@ -37,11 +38,12 @@ class EarlyAlerts(LiveJob):
         self.tick_s = tick_s
         self.windowing = windowing
         self.thresholds = thresholds
-        self.cells = BatchLog(
+        self.cells = HourlyTable(
             spark,
             f"{output}/cells",
             "ip string, pane_s bigint, category_id bigint, tick_s bigint, clicks bigint,"
             " views bigint",
+            "pane_s",
         )
         self.checks = KeyedTable(
             spark,
@@ -54,7 +56,7 @@ class EarlyAlerts(LiveJob):
         time, arrival = F.col("unix_time"), F.unix_seconds("received_at")
         return (
             valid_events(source)
-            .where(has_headroom(time))
+            .where(in_some_window(time, self.windowing.size, self.windowing.slide))
             .select(
                 "ip",
                 floor_to(time, self.windowing.pane).alias("pane_s"),
@@ -66,19 +68,13 @@ class EarlyAlerts(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("ip", "pane_s", "category_id", "tick_s").agg(*sums(*COUNTERS))
-        self.cells.append(counted.sortWithinPartitions("pane_s"), batch_id)
-        cells = self.cells.read_batches([batch_id])
-        if earlier := self.cells.batches(before=batch_id):
-            cells = cells.unionByName(self._around(cells, self.cells.read_batches(earlier)))
-        self.checks.upsert(self._judge(cells, batch_id), batch_id)
-
-    def _around(self, new: DataFrame, history: DataFrame) -> DataFrame:
-        """The stored cells that may share a window with a new one."""
-        pane, size = F.col("pane_s"), self.windowing.size
-        slot = floor_div(pane, size)
-        touched = new.select("ip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        candidates = history.where(near(new, pane, pane, size)).withColumn("slot", slot)
-        return lookup(candidates, touched.distinct(), ["ip", "slot"], "left_semi").drop("slot")
+        reach_s = self.windowing.size - self.windowing.pane
+        with cached(counted) as new:
+            earlier = stored_near(self.cells, new, "pane_s", reach_s, reach_s, batch_id)
+            cells = new.withColumn("new_cells", F.lit(1))
+            cells = cells.unionByName(earlier, allowMissingColumns=True)
+            self.checks.upsert(self._judge(cells), batch_id)
+            self.cells.append(new, batch_id)
 
     def _in_suspect_windows(self, cells: DataFrame) -> DataFrame:
         """Each cell once per ``start_s`` of a window that may have been flagged while it filled.
@@ -95,32 +91,16 @@ class EarlyAlerts(LiveJob):
             .groupBy("ip", "pane_s")
             .agg(F.min(first).alias("first_start"), F.max(last).alias("last_start"))
         )
-        # Cells are shuffled by the hours in which those windows start, and multiplied only then.
-        hours = F.sequence(floor_div(first, HOUR_S), floor_div(last, HOUR_S))
-        start = F.col("start_s")
         return (
             lookup(cells, suspects, ["ip", "pane_s"])
-            .withColumn("hour", F.explode(hours))
-            .repartition("ip", "hour")
             .withColumn("start_s", F.explode(window_starts(F.col("pane_s"), size, slide)))
-            .where(start.between(first, last) & (floor_div(start, HOUR_S) == F.col("hour")))
+            .where(F.col("start_s").between(first, last))
         )
 
-    def _judge(self, cells: DataFrame, batch_id: int) -> DataFrame:
+    def _judge(self, cells: DataFrame) -> DataFrame:
         """The verdict of each window at each of its ticks that the batch has a bearing on."""
-        filling = Window.partitionBy("start_s", "ip", "hour").orderBy("tick_s")
-        so_far = filling.rowsBetween(Window.unboundedPreceding, 0)
-        totals = self._in_suspect_windows(cells).select(
-            "ip",
-            "start_s",
-            "tick_s",
-            F.lead("tick_s").over(filling).alias("next_tick_s"),
-            (F.max("batch_id").over(so_far) == batch_id).alias("is_affected"),
-            F.size(F.collect_set("category_id").over(so_far)).alias("n_categories"),
-            *(F.sum(name).over(so_far).alias(name) for name in COUNTERS),
-        )
-        ends_tick = ~F.col("next_tick_s").eqNullSafe(F.col("tick_s"))
-        checks = totals.where(ends_tick & F.col("is_affected") & is_suspect(self.thresholds))
+        totals = filling_totals(self._in_suspect_windows(cells), "tick_s", [*COUNTERS, "new_cells"])
+        checks = totals.where((F.col("new_cells") > 0) & is_suspect(self.thresholds))
         return checks.withColumn("is_alert", is_bot(self.thresholds))
 
     def alerted_windows(self) -> DataFrame:

@@ -1,22 +1,20 @@
 """Live jobs around block lists: making them from request rates, and applying them to traffic."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
-from clicksieve.functions.times import has_headroom
+from clicksieve.functions.times import is_early, is_late
 from clicksieve.operators.cleaning import only_timely, valid_events, valid_reports, valid_requests
 from clicksieve.operators.decoding import valid_partner_lines
 from clicksieve.operators.intervals import mark_covered, merge_intervals
 from clicksieve.operators.joins import with_latest
-from clicksieve.operators.rates import blocked_spans, trips
-from clicksieve.settings import MAX_DELAY_S, MINUTE_S, TTL_S, RateLimit, Windowing
+from clicksieve.operators.rates import blocked_spans, requests_per_second, trips
+from clicksieve.settings import MAX_DELAY_S, MINUTE_S, TTL_S, RateLimit
+from clicksieve.storage.hourly import HourlyTable, spans_around
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
-from clicksieve.streaming.history import near
-from clicksieve.streaming.job import LiveJob, cached
-from clicksieve.streaming.windows import running_windows
+from clicksieve.streaming.history import stored_near
+from clicksieve.streaming.job import ClockedJob, LiveJob, cached
 
 _PERIOD = "ip string, from_s bigint, to_s bigint"
 
@@ -25,15 +23,13 @@ class EventStore(LiveJob):
     """Stores every valid request of the partners' files, flagged by the request-rate rule.
 
     Reads lines (``line_text``) in any order. ``blocks`` collects the periods in which addresses
-    are blocked. ``requests`` holds each request once, with the flag known when it was stored; a
-    late line can block an address for the past, so :meth:`read` checks the flags again.
+    are blocked, and ``requests`` holds each request once. A late line can block an address for the
+    past; the stored requests that this concerns are rewritten in the same batch.
 
     By default no line is too late. With ``lateness_s``, a line whose ``landed_at`` is that late, or
-    before its own time, is stored but blocks nobody, and the state of old seconds is released.
+    before its own time, is stored but blocks nobody.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -45,44 +41,39 @@ class EventStore(LiveJob):
         super().__init__(spark, output, checkpoint)
         self.limit = limit
         self.lateness_s = lateness_s
-        self.blocks = BatchLog(spark, f"{output}/blocks", _PERIOD)
-        self.requests = BatchLog(
+        self.blocks = HourlyTable(spark, f"{output}/blocks", f"{_PERIOD}, batch bigint", "from_s")
+        self.requests = HourlyTable(
             spark,
             f"{output}/requests",
-            "event_type string, ip string, event_s bigint, url string, is_bot boolean",
+            "event_type string, ip string, event_s bigint, url string, is_timely boolean,"
+            " is_bot boolean",
+            "event_s",
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """The requests, and as further rows the trips (``detected_s``) that they cause."""
-        counted = requests = valid_partner_lines(source)
+        second, landed, timely = F.col("event_s"), F.col("landed_at"), F.lit(True)
         if self.lateness_s is not None:
-            counted = only_timely(requests, "event_s", self.lateness_s, arrival="landed_at")
-        second = F.col("event_s")
-        spans = running_windows(
-            counted,
-            second,
-            Windowing(self.limit.span_s, 1),
-            {"burst": (F.count, second), "detected_s": (F.max, second)},
-            lateness_s=self.lateness_s,
-        )
-        ends_with_request = F.col("detected_s") == F.col("start") + (self.limit.span_s - 1)
-        tripped = spans.where(ends_with_request & (F.col("burst") > self.limit.max_requests))
-        stored = requests.select("event_type", "ip", "event_s", "url")
-        return stored.unionByName(tripped.select("ip", "detected_s"), allowMissingColumns=True)
+            timely = ~is_late(second, landed, self.lateness_s) & ~is_early(second, landed)
+        requests = valid_partner_lines(source)
+        return requests.select("event_type", "ip", second, "url", timely.alias("is_timely"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_trip, from_s = F.col("detected_s").isNotNull(), F.col("from_s")
+        burst_s, longest_s = self.limit.span_s - 1, self.limit.block_s + MINUTE_S
         with cached(batch):
-            spans = blocked_spans(batch.where(is_trip), self.limit)
-            self.blocks.append(spans.sortWithinPartitions(from_s), batch_id)
-            requests = batch.where(~is_trip)
-            in_reach = near(requests, F.col("event_s"), from_s, self.limit.block_s + MINUTE_S)
-            blocks = self.blocks.read().where(in_reach)
-            self.requests.append(self._flagged(requests, blocks), batch_id)
+            earlier = stored_near(self.requests, batch, "event_s", burst_s, burst_s, batch_id)
+            counted = batch.unionByName(earlier.drop("is_bot")).where("is_timely")
+            found = blocked_spans(trips(requests_per_second(counted), self.limit), self.limit)
+            self.blocks.append(found.withColumn("batch", F.lit(batch_id)), batch_id)
+            blocks = self.blocks.read_spans(spans_around(batch, "event_s", longest_s, burst_s))
+            if self.requests.hours():
+                new = blocks.where(F.col("batch") == batch_id)
+                reached = spans_around(new, "from_s", after_s=longest_s)
+                self.requests.amend(reached, lambda old: self._reflagged(old, new), batch_id)
+            self.requests.append(self._flagged(batch, blocks), batch_id)
 
     def read(self) -> DataFrame:
-        """All stored requests, flagged by all that is known now."""
-        return self._flagged(self.requests.read().drop("is_bot"), self.blocks.read())
+        """All stored requests."""
+        return self.requests.read().drop("is_timely")
 
     def blocked(self, as_of: int) -> DataFrame:
         """The addresses blocked at the epoch second ``as_of``, and when each is released."""
@@ -92,14 +83,22 @@ class EventStore(LiveJob):
     def _flagged(self, requests: DataFrame, blocks: DataFrame) -> DataFrame:
         return mark_covered(requests, "event_s", blocks, self.limit.block_s)
 
+    def _reflagged(self, stored: DataFrame, blocks: DataFrame) -> DataFrame:
+        was_bot, is_covered = F.col("was_bot"), F.col("is_bot")
+        marked = self._flagged(stored.withColumnRenamed("is_bot", "was_bot"), blocks)
+        return marked.withColumns(
+            {"is_changed": is_covered & ~was_bot, "is_bot": is_covered | was_bot}
+        )
+
 
-class FirewallFeed(LiveJob):
+class FirewallFeed(ClockedJob):
     """Tells a firewall when to ``block`` an address for its rate, and when to ``release`` it.
 
     Reads banner requests in arrival order; only timely ones count. A change is appended to
-    ``feed`` once, when no timely request can move it any more. Until then it follows from
-    ``periods``, the blocks still in force, which a firewall can act on at once. ``seconds`` holds
-    the request counts that may yet be part of a burst. An idle, released address is in neither.
+    ``feed`` once, when no timely request can move it any more: as later requests show, or the
+    clock while none come, or the end of the input. Until then it follows from ``periods``, the
+    blocks still in force, which a firewall can act on at once. ``seconds`` holds the request counts
+    that may yet be part of a burst. An idle, released address is in neither.
     """
 
     def __init__(
@@ -126,15 +125,20 @@ class FirewallFeed(LiveJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.unionByName(self.seconds.read(before=batch_id))
         with cached(rows.groupBy("ip", "event_s").agg(*sums("requests"))) as seconds:
-            newest_s = seconds.agg(F.max("event_s")).first()[0]
-            if newest_s is None:
-                return
-            watermark = newest_s - self.max_delay_s
+            _, watermark = self.advance(self._final_until(batch, batch_id), batch_id)
             may_trip = F.col("event_s") > watermark - self.limit.span_s
             self.seconds.replace(seconds.where(may_trip), batch_id)
             spans = blocked_spans(trips(seconds, self.limit), self.limit)
             self._announce(spans, watermark, batch_id)
 
+    def _final_until(self, batch: DataFrame, batch_id: int) -> int | None:
+        newest_s = batch.agg(F.max("event_s")).first()[0]
+        if newest_s is not None:
+            return newest_s - self.max_delay_s
+        if self.input_ended:
+            return self.periods.read(before=batch_id).agg(F.max("to_s")).first()[0]
+        return int(self.now()) - self.max_delay_s if self.endless else None
+
     def _announce(self, spans: DataFrame, watermark: int, batch_id: int) -> None:
         """Merge new blocks into those in force, and publish the changes up to the watermark."""
         known = self.periods.read(before=batch_id)
@@ -147,11 +151,6 @@ class FirewallFeed(LiveJob):
             marked = periods.withColumn("announced", F.col("from_s") <= watermark)
             self.periods.replace(marked.where(F.col("to_s") > watermark), batch_id)
 
-    def changes(self) -> DataFrame:
-        """The feed, followed by the changes that will come if no more requests do."""
-        complete = max(self.periods.batches(), default=-1) + 1
-        return self.feed.read(complete).unionByName(self._changes(self.periods.read(complete)))
-
     @staticmethod
     def _changes(periods: DataFrame) -> DataFrame:
         ends = F.create_map(F.lit("block"), "from_s", F.lit("release"), "to_s")
@@ -176,8 +175,9 @@ class BlockedTraffic(LiveJob):
         super().__init__(spark, output, checkpoint)
         self.ttl_s = ttl_s
         event = "event_id bigint, ip string, unix_time bigint"
-        self.events = BatchLog(spark, f"{output}/events", event)
-        self.reports = BatchLog(spark, f"{output}/reports", "ip string, detected_s bigint")
+        report = "ip string, detected_s bigint"
+        self.events = HourlyTable(spark, f"{output}/events", event, "unix_time")
+        self.reports = HourlyTable(spark, f"{output}/reports", report, "detected_s")
         self.blocked = KeyedTable(
             spark, f"{output}/blocked", f"{event}, detected_s bigint", ["event_id"], "detected_s"
         )
@@ -188,23 +188,20 @@ class BlockedTraffic(LiveJob):
         return events.unionByName(valid_reports(bot_reports), allowMissingColumns=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.where(has_headroom(F.coalesce("unix_time", "detected_s")))
+        return source
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        happened, detected = F.col("unix_time"), F.col("detected_s")
-        for table, time in [(self.events, happened), (self.reports, detected)]:
-            table.append(batch.where(time.isNotNull()).sortWithinPartitions(time), batch_id)
-        new_events = self.events.read_batches([batch_id]).drop("batch_id")
-        reports = new_reports = self.reports.read_batches([batch_id]).drop("batch_id")
-        matches = []
-        if self.events.batches(before=batch_id):
-            old_events, old_reports = self.events.read(batch_id), self.reports.read(batch_id)
-            old_events = old_events.where(near(new_reports, detected, happened, self.ttl_s))
-            old_reports = old_reports.where(near(new_events, happened, detected, self.ttl_s))
-            matches.append(self._covered(old_events, new_reports))
-            reports = new_reports.unionByName(old_reports)
-        matches.append(self._covered(new_events, reports))
-        self.blocked.upsert(reduce(DataFrame.unionByName, matches).distinct(), batch_id)
+        reach_s = self.ttl_s - 1
+        with cached(batch):
+            events = batch.where(F.col("unix_time").isNotNull()).drop("detected_s")
+            reports = batch.where(F.col("detected_s").isNotNull()).select("ip", "detected_s")
+            old_events = stored_near(self.events, reports, "detected_s", 0, reach_s, batch_id)
+            old_reports = stored_near(self.reports, events, "unix_time", reach_s, 0, batch_id)
+            matches = self._covered(events, reports.unionByName(old_reports))
+            late_matches = self._covered(old_events, reports)
+            self.blocked.upsert(matches.unionByName(late_matches).distinct(), batch_id)
+            self.events.append(events, batch_id)
+            self.reports.append(reports, batch_id)
 
     def _covered(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         matched = with_latest(events, "unix_time", reports, "detected_s", ["ip"], self.ttl_s - 1)

@@ -8,23 +8,24 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import total
 from clicksieve.functions.rules import is_bot, is_suspect
 from clicksieve.functions.times import floor_div
 from clicksieve.operators.cleaning import only_timely
 from clicksieve.operators.decoding import valid_messages
 from clicksieve.operators.expiry import BOT_TABLE_SCHEMA, fixed_periods, living
-from clicksieve.settings import TTL_S, Thresholds, Windowing
-from clicksieve.storage.tables import BatchLog, KeyedTable
-from clicksieve.streaming.job import LiveJob, cached
+from clicksieve.settings import HOUR_S, TTL_S, Thresholds, Windowing
+from clicksieve.storage.hourly import HourlyTable
+from clicksieve.storage.tables import KeyedTable
+from clicksieve.streaming.job import ClockedJob, LiveJob, cached
 from clicksieve.streaming.windows import running_totals
 
 log = logging.getLogger(__name__)
 
-WINDOWS_SCHEMA = (
-    "ip string, start bigint, clicks bigint, views bigint, n_categories bigint, is_bot boolean,"
-    " updated_at timestamp"
-)
-INSERTS_SCHEMA = "ip string, inserted_s bigint, clicks bigint, views bigint, n_categories bigint"
+_TOTALS = "clicks bigint, views bigint, n_categories bigint"
+WINDOWS_SCHEMA = f"ip string, start bigint, {_TOTALS}, is_bot boolean"
+INSERTS_SCHEMA = f"ip string, inserted_s bigint, {_TOTALS}"
+TICK_COUNTS = ("arrived", "detected", "inserted", "expired", "listed")
 
 UNITS_PER_SECOND = {"s": 1, "ms": 1000}
 SHOWN_PER_BATCH = 10
@@ -33,7 +34,7 @@ SHOWN_PER_BATCH = 10
 class Detector(LiveJob):
     """Judges each address's sliding windows and keeps two tables.
 
-    ``windows`` gets every changed window at every trigger, long before the window ends. ``bots``
+    ``windows`` gets a changed window at every trigger, long before the window ends. ``bots``
     has one row per listed address. ``on_bots`` is called with the addresses that each batch
     lists, to pass them on to a serving store; after a crash it may see a batch twice.
     """
@@ -67,23 +68,25 @@ class Detector(LiveJob):
 
     def living_bots(self, as_of: int | None = None) -> DataFrame:
         """The addresses listed now, or at an epoch second that isn't before their last listing."""
-        return living(self._listings(), int(time.time()) if as_of is None else as_of, self.ttl_s)
+        as_of = int(time.time()) if as_of is None else as_of
+        return living(self._listings_since(as_of - self.ttl_s), as_of, self.ttl_s)
 
-    def _listings(self) -> DataFrame:
-        return self.bots.read()
+    def _listings_since(self, second: int) -> DataFrame:
+        return self.bots.read(narrow=lambda rows: rows.where(F.col("written_s") >= second))
 
-    def _list(self, bots: DataFrame, batch_id: int) -> None:
+    def _list(self, bots: DataFrame, batch_id: int, served: Column | str = "true") -> None:
         self.bots.upsert(bots, batch_id)
         if self.on_bots:
-            self.on_bots(self.bots.changes.read_batches([batch_id]))
+            self.on_bots(self.bots.changes.read_batches([batch_id]).where(served))
 
 
 class EventTimeDetector(Detector):
     """Windows follow the messages' own ``unix_time``, and each detection renews a listing.
 
     ``time_unit`` says whether ``unix_time`` is read as seconds or milliseconds. ``clock`` says
-    from when a listing runs: from the trigger that flagged the address (``wall``), or from the
-    end of the flagged window (``event``), which makes a replay of old traffic repeatable.
+    from when a listing runs. By the ``wall`` clock it runs from the moment it is written, however
+    long its batch took, and is purged some time after it expires. By the ``event`` clock it runs
+    from the end of the flagged window, which makes a replay of old traffic repeatable.
 
     By default no message is too late. With ``lateness_s``, messages that arrive that late or
     before their own time are dropped, and the state of old windows is released.
@@ -107,6 +110,8 @@ class EventTimeDetector(Detector):
         self.units = UNITS_PER_SECOND[time_unit]
         self.clock = clock
         self.lateness_s = lateness_s
+        if clock == "wall":
+            self.bots.keep = lambda: F.col("written_s") > int(time.time()) - self.ttl_s
 
     def transform(self, source: DataFrame) -> DataFrame:
         events = valid_messages(source)
@@ -119,20 +124,24 @@ class EventTimeDetector(Detector):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.upsert(batch, batch_id)
         if self.clock == "wall":
-            detected_s = F.unix_seconds("updated_at")
+            detected_s = F.lit(int(time.time()))
         else:
             detected_s = floor_div(F.col("start"), self.units) + self.windowing.size
         flagged = self.windows.changes.read_batches([batch_id]).where("is_bot")
         self._list(flagged.groupBy("ip").agg(F.max(detected_s).alias("written_s")), batch_id)
 
 
-class ArrivalTimeDetector(Detector):
+class ArrivalTimeDetector(Detector, ClockedJob):
     """Windows follow ``appended_at``, and a living listing is never renewed.
 
     An address is judged at each *tick*, the end of a window, on what it delivered in that window.
-    A tick is settled once a record appended ``disorder_s`` after it has been read, so records
-    must not be further out of order than that. Settled detections enter ``bots`` where no row
-    lives, and ``inserts`` keeps the history of those.
+    An endless run judges a tick when the clock passes it; a run that ends judges all ticks that
+    its input reaches. A detection enters ``inserts`` if no earlier insert lives, and ``bots`` has
+    each address's last insert.
+
+    Records may come in any order. One that is read after its tick has the inserts from that tick on
+    made again; an address that so loses its listing gets a null in ``bots``. With ``disorder_s``,
+    records further out of order are dropped instead, and the state of old windows is released.
     """
 
     def __init__(
@@ -140,59 +149,134 @@ class ArrivalTimeDetector(Detector):
         spark: SparkSession,
         output: str,
         checkpoint: str | None = None,
-        disorder_s: int = 0,
+        disorder_s: int | None = None,
         **settings,
     ):
         super().__init__(spark, output, checkpoint, **settings)
         self.disorder_s = disorder_s
-        self.inserts = BatchLog(spark, f"{output}/inserts", INSERTS_SCHEMA)
-        # Only saves work: offering a settled tick again, as after a restart, inserts nothing.
-        self._unsettled = F.lit(True)
+        self.inserts = HourlyTable(
+            spark, f"{output}/inserts", INSERTS_SCHEMA, "inserted_s", wraps=False
+        )
+        self.bots.keep = F.col("written_s").isNotNull
+        self._tick = F.col("start") + self.windowing.size
 
     def transform(self, source: DataFrame) -> DataFrame:
+        """The changed windows that are flagged, or may have been."""
         arrival = F.unix_seconds("appended_at")
         totals = running_totals(valid_messages(source), arrival, self.windowing, self.disorder_s)
-        return totals.withColumn("is_bot", is_bot(self.thresholds))
+        suspects = totals.where(is_suspect(self.thresholds))
+        return suspects.withColumn("is_bot", is_bot(self.thresholds))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.upsert(batch, batch_id)
-        # The last window that a record falls into starts no later than the record.
-        newest = self.windows.changes.read_batches([batch_id]).agg(F.max("start")).first()[0]
-        if newest is None:
+        done_s, until_s = self.advance(self._due_until(), batch_id)
+        next_s = done_s + 1 + (self.windowing.size - done_s - 1) % self.windowing.slide
+        changed = self.windows.changes.read_batches([batch_id])
+        from_s = changed.agg(F.least(F.min(self._tick), F.lit(next_s))).first()[0]
+        if from_s > until_s:
             return
-        settled_start = newest - self.disorder_s - self.windowing.size
-        due = self._unsettled & (F.col("start") <= settled_start)
-        with cached(self.flagged_windows(due, before=batch_id + 1)) as detections:
-            self.inserts.append(self._admit(detections, self.bots.read(before=batch_id)), batch_id)
+        with cached(self.flagged_windows(self._ending_between(from_s, until_s))) as detections:
             shown = detections.select("ip").distinct().orderBy("ip").take(SHOWN_PER_BATCH)
-        log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
-        inserted = self.inserts.read_batches([batch_id])
-        self._list(inserted.groupBy("ip").agg(F.max("inserted_s").alias("written_s")), batch_id)
-        self._unsettled = F.col("start") > settled_start
-
-    def coming_inserts(self) -> DataFrame:
-        """What the ticks that aren't settled yet will insert if no more records come."""
-        return self._admit(self.flagged_windows(self._unsettled), self.bots.read())
-
-    def insert_history(self) -> DataFrame:
-        """Every insert made or coming, with the time at which its row expires."""
-        history = self.inserts.read().unionByName(self.coming_inserts())
-        return history.withColumn("expires_s", F.col("inserted_s") + self.ttl_s)
-
-    def _listings(self) -> DataFrame:
-        """Includes the ticks that pass while the topic is quiet."""
-        coming = self.coming_inserts().select("ip", F.col("inserted_s").alias("written_s"))
-        return self.bots.read().unionByName(coming)
+            log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
+            self._judge(detections, from_s, until_s, batch_id)
+
+    def _due_until(self) -> int:
+        now = int(self.now())
+        if self.endless:
+            return now
+        recent = F.col("start") > now - self.ttl_s - self.windowing.size
+        ticks = self.windows.read(narrow=lambda rows: rows.where(recent))
+        return ticks.agg(F.greatest(F.max(self._tick) + self.ttl_s, F.lit(now))).first()[0]
+
+    def _ending_between(self, from_s: int, until_s: int) -> Column:
+        return F.col("start").between(from_s - self.windowing.size, until_s - self.windowing.size)
+
+    def _judge(self, detections: DataFrame, from_s: int, until_s: int, batch_id: int) -> None:
+        """Replace the inserts of these ticks. Earlier ones stay, so this can be repeated."""
+        written = F.col("written_s")
+        old = self._listings_since(from_s - self.ttl_s)
+        standing = old.where(written < from_s)
+        with cached(self._admit(detections, standing)) as inserts:
+            new = standing.union(inserts.select("ip", "inserted_s"))
+            both = new.unionByName(old.toDF("ip", "was_s"), allowMissingColumns=True)
+            last = both.groupBy("ip").agg(*(F.max(n).alias(n) for n in ("written_s", "was_s")))
+            self._list(last.where(~written.eqNullSafe(F.col("was_s"))), batch_id, written >= from_s)
+            hours = self._hours_since(from_s)
+            earlier = self.inserts.read(hours).where(F.col("inserted_s") < from_s)
+            self.inserts.replace(earlier.unionByName(inserts), hours, batch_id)
+
+    def _hours_since(self, second: int) -> list[int]:
+        return [hour for hour in self.inserts.hours() if hour + HOUR_S > second]
+
+    def _listings_since(self, second: int) -> DataFrame:
+        inserts = self.inserts.read(self._hours_since(second))
+        return inserts.selectExpr("ip", "inserted_s AS written_s").where(f"written_s >= {second}")
 
     def _admit(self, windows: DataFrame, stored: DataFrame) -> DataFrame:
-        detections = windows.withColumn("detected_s", F.col("start") + self.windowing.size)
-        periods = fixed_periods(detections, self.ttl_s, stored.join(detections, "ip", "left_semi"))
+        detections = windows.withColumn("detected_s", self._tick)
+        periods = fixed_periods(detections, self.ttl_s, stored)
         accepted = periods.where(F.col("period_no") > 0).selectExpr("ip", "from_s AS detected_s")
         return detections.join(accepted, ["ip", "detected_s"]).select(
             "ip", F.col("detected_s").alias("inserted_s"), "clicks", "views", "n_categories"
         )
 
 
+class HeartbeatDetector(ArrivalTimeDetector):
+    """An arrival-time detector that also logs in ``ticks`` what each tick saw and did.
+
+    A tick is logged, even a silent one, for as long as a record can still bear on the list.
+    ``arrived`` counts the records since the tick before; the other ``TICK_COUNTS`` count addresses.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None, **settings):
+        super().__init__(spark, output, checkpoint, **settings)
+        schema = f"{WINDOWS_SCHEMA}, arrived bigint"
+        self.windows = KeyedTable(spark, f"{output}/windows", schema, ["ip", "start"])
+        schema = ", ".join(f"{name} bigint" for name in ("tick_s", *TICK_COUNTS))
+        self.ticks = KeyedTable(spark, f"{output}/ticks", schema, ["tick_s"])
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        # Every record also counts for the null address, which so holds all traffic of a window.
+        is_address = F.col("ip").isNotNull()
+        records = valid_messages(source).withColumn("ip", F.explode(F.array("ip", F.lit(None))))
+        last_slide = self.windowing.size - self.windowing.slide
+        totals = running_totals(
+            records.withColumn("category_id", F.when(is_address, F.col("category_id"))),
+            F.unix_seconds("appended_at"),
+            self.windowing,
+            self.disorder_s,
+            arrived=lambda place: (place >= last_slide).cast("long"),
+        )
+        wanted = totals.where(is_suspect(self.thresholds) | ~is_address)
+        return wanted.withColumn("is_bot", is_bot(self.thresholds) & is_address)
+
+    def _judge(self, detections: DataFrame, from_s: int, until_s: int, batch_id: int) -> None:
+        super()._judge(detections, from_s, until_s, batch_id)
+        slide, age = self.windowing.slide, F.col("age")
+        ages = F.explode(F.lit(list(range(0, self.ttl_s + slide, slide))))
+        earliest_s = from_s - self.ttl_s - slide
+        is_traffic = F.col("ip").isNull() & self._ending_between(earliest_s, until_s)
+        traffic = self.windows.read(narrow=lambda rows: rows.where(is_traffic))
+        arrivals = traffic.withColumn("age", ages).select(
+            (self._tick + age).alias("tick_s"), F.when(age == 0, F.col("arrived")).alias("arrived")
+        )
+        listings = self._listings_since(earliest_s).withColumn("age", ages)
+        stages = {"inserted": age == 0, "listed": age < self.ttl_s, "expired": age >= self.ttl_s}
+        lives = listings.select(
+            (F.col("written_s") + age).alias("tick_s"),
+            *(holds.cast("long").alias(name) for name, holds in stages.items()),
+        )
+        detected = detections.select(self._tick.alias("tick_s"), F.lit(1).alias("detected"))
+        counts = (
+            arrivals.unionByName(lives, allowMissingColumns=True)
+            .unionByName(detected, allowMissingColumns=True)
+            .where(F.col("tick_s").between(from_s, until_s))
+            .groupBy("tick_s")
+            .agg(*(total(name).alias(name) for name in TICK_COUNTS))
+        )
+        self.ticks.upsert(counts, batch_id)
+
+
 def make_detectors(
     spark: SparkSession,
     output: str,
@@ -200,14 +284,16 @@ def make_detectors(
     which: Literal["event", "arrival", "both"] = "event",
     event: dict | None = None,
     arrival: dict | None = None,
+    heartbeat: bool = False,
 ) -> dict[str, Detector]:
     """The chosen detectors by name, each with its own tables and checkpoint below the two folders.
 
-    ``event`` and ``arrival`` hold further arguments for the detector of that name.
+    ``event`` and ``arrival`` hold further arguments for the detector of that name. With
+    ``heartbeat``, the arrival-time detector logs its ticks.
     """
     kinds = {
         "event": (EventTimeDetector, event or {}),
-        "arrival": (ArrivalTimeDetector, arrival or {}),
+        "arrival": (HeartbeatDetector if heartbeat else ArrivalTimeDetector, arrival or {}),
     }
     if which not in (*kinds, "both"):
         raise ValueError(f"unknown detector: {which!r}")

@@ -1,25 +1,25 @@
 """Reading back the part of a job's stored history that one batch needs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.times import floor_div
-from clicksieve.settings import HOUR_S
+from clicksieve.functions.times import floor_div, later
+from clicksieve.operators.joins import lookup
+from clicksieve.storage.hourly import HourlyTable, spans_around
 
-MAX_RANGES = 64
 
+def stored_near(
+    table: HourlyTable, rows: DataFrame, time: str, before_s: int, after_s: int, batch_id: int
+) -> DataFrame:
+    """What earlier batches stored about the rows' addresses within reach of the rows' ``time``.
 
-def near(batch: DataFrame, batch_time: Column, stored_time: Column, reach_s: int = 0) -> Column:
-    """A filter that passes every ``stored_time`` within ``reach_s`` of a time in the batch.
-
-    It names the stretch that the batch touches in each hour, so that the scan can skip all else
-    by its Parquet statistics. If those are too many to be worth listing, it passes everything.
+    Only the hours in reach are read. Some stored rows just out of reach come along.
     """
-    hours = batch.groupBy(floor_div(batch_time, HOUR_S)).agg(F.min(batch_time), F.max(batch_time))
-    stretches = hours.take(MAX_RANGES + 1)
-    if len(stretches) > MAX_RANGES:
-        return F.lit(True)
-    wanted = F.lit(False)
-    for _, first, last in stretches:
-        wanted |= stored_time.between(first - reach_s, last + reach_s)
-    return wanted
+    if not table.hours():
+        return table.read()
+    width = before_s + after_s + 1
+    ends = (floor_div(later(F.col(time), seconds), width) for seconds in (-before_s, after_s))
+    touched = rows.select("ip", F.explode(F.sequence(*ends)).alias("slot")).distinct()
+    stored = table.read_spans(spans_around(rows, time, before_s, after_s), before=batch_id)
+    placed = stored.withColumn("slot", floor_div(F.col(table.time), width))
+    return lookup(placed, touched, ["ip", "slot"], "left_semi").drop("slot")

@@ -4,12 +4,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
+from clicksieve.jobs import ARCHIVED_EVENT
 from clicksieve.operators.joins import lookup
+from clicksieve.storage.hourly import HourlyTable, spans_around
 from clicksieve.storage.tables import BatchLog, SnapshotTable
-from clicksieve.streaming.history import near
 from clicksieve.streaming.job import LiveJob, cached
 
 
+class LineCollector(LiveJob):
+    """Appends each line of growing files to ``lines`` once, unparsed, as soon as it is complete.
+
+    Reads :func:`clicksieve.sources.growing_files.follow_lines`. The checkpoint holds how far each
+    file has been read, so a restart goes on from there.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None):
+        super().__init__(spark, output, checkpoint)
+        schema = "file_name string, byte_offset bigint, landed_at timestamp, line_text string"
+        self.lines = BatchLog(spark, f"{output}/lines", schema)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.lines.append(batch, batch_id)
+
+
 class TopicAppender(LiveJob):
     """Appends partners' lines, unparsed, to ``log``: a table laid out like a message topic.
 
@@ -75,19 +95,13 @@ class EventDeduplicator(LiveJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
-        self.events = BatchLog(
-            spark,
-            f"{output}/events",
-            "event_id bigint, unix_time bigint, category_id bigint, ip string, type_id string,"
-            " received_s bigint",
-        )
+        self.events = HourlyTable(spark, f"{output}/events", ARCHIVED_EVENT, "received_s")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.withColumn("received_s", F.unix_seconds("received_at")).drop("received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.events.batches(before=batch_id):
-            received = F.col("received_s")
-            known = self.events.read(before=batch_id).where(near(batch, received, received))
+        if self.events.hours():
+            known = self.events.read_spans(spans_around(batch, "received_s"), before=batch_id)
             batch = lookup(batch, known.select("event_id"), ["event_id"], "left_anti")
         self.events.append(batch.distinct(), batch_id)

@@ -1,17 +1,22 @@
 """What all live jobs have in common."""
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.session import live_defaults
 from clicksieve.settings import TRIGGER_S
 from clicksieve.storage.folders import Folder
+from clicksieve.storage.hourly import HourlyTable
 from clicksieve.storage.tables import BatchLog, KeyedTable, SnapshotTable
 
+_BEFORE_ALL_TIMESTAMPS = -(2**62)
+
 
 class LiveJob(ABC):
     """A live query whose micro-batches update the tables in the folder ``output``.
@@ -27,6 +32,7 @@ class LiveJob(ABC):
         self.spark = spark
         self.output = output
         self.checkpoint = checkpoint or f"{output}/checkpoint"
+        self.endless = False
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
@@ -36,11 +42,21 @@ class LiveJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one micro-batch of the transformed input."""
 
-    def start(self, source: DataFrame, trigger_s: float | None = TRIGGER_S) -> StreamingQuery:
-        """Run a batch every ``trigger_s`` seconds; with ``None``, stop after the input at hand."""
+    def start(
+        self,
+        source: DataFrame,
+        trigger_s: float | None = TRIGGER_S,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Run a batch every ``trigger_s`` seconds; with ``None``, stop after the input at hand.
+
+        ``state_partitions`` is fixed by the first start, so choose it for the largest cluster that
+        the job will have. It defaults to the session's number of shuffle partitions.
+        """
+        self.endless = trigger_s is not None
         self._prepare_tables()
         writer = (
-            self.transform(source)
+            self._batches(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_adaptively)
@@ -49,13 +65,20 @@ class LiveJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_s} seconds")
-        with live_defaults(self.spark, self.output_mode):
+        with live_defaults(self.spark, self.output_mode, state_partitions):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all input that has arrived since the last run, and stop."""
         self.start(source, trigger_s=None).awaitTermination()
 
+    def finish(self, source: DataFrame) -> None:
+        """Process the rest of an input that has ended, and store all that follows from it."""
+        self.catch_up(source)
+
+    def _batches(self, source: DataFrame) -> DataFrame:
+        return self.transform(source)
+
     def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """Spark turns adaptive execution off for a job with state, whose partitions are fixed.
 
@@ -70,7 +93,7 @@ class LiveJob(ABC):
             conf.set(key, for_the_state)
 
     def _prepare_tables(self) -> None:
-        kinds = (BatchLog, KeyedTable, SnapshotTable)
+        kinds = (BatchLog, HourlyTable, KeyedTable, SnapshotTable)
         tables = [table for table in vars(self).values() if isinstance(table, kinds)]
         resumes = Folder(self.spark, f"{self.checkpoint}/offsets").exists()
         for table in tables:
@@ -80,6 +103,49 @@ class LiveJob(ABC):
             table.create()
 
 
+class ClockedJob(LiveJob):
+    """A job with work that falls due as time passes.
+
+    It gets a batch at every trigger, even an empty one. ``horizons`` records up to which second
+    each batch has done such work.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None):
+        super().__init__(spark, output, checkpoint)
+        self.horizons = SnapshotTable(spark, f"{output}/horizons", "done_s bigint, until_s bigint")
+        self.now: Callable[[], float] = time.time
+        self.input_ended = False
+
+    def finish(self, source: DataFrame) -> None:
+        self.catch_up(source)
+        self.input_ended = True
+        try:
+            self.catch_up(source)
+        finally:
+            self.input_ended = False
+
+    def advance(self, until_s: int | None, batch_id: int) -> tuple[int, int]:
+        """Move the horizon on, if that is forward. Returns where it was and where it is.
+
+        A batch that is repeated gets the same two seconds again, whatever the clock says then.
+        """
+        last = self.horizons.read().first()
+        if batch_id in self.horizons.batches():
+            return last.done_s, last.until_s
+        done_s = last.until_s if last else _BEFORE_ALL_TIMESTAMPS
+        until_s = done_s if until_s is None else max(done_s, until_s)
+        both = F.lit(done_s).alias("done_s"), F.lit(until_s).alias("until_s")
+        self.horizons.replace(self.spark.range(1, numPartitions=1).select(*both), batch_id)
+        return done_s, until_s
+
+    def _batches(self, source: DataFrame) -> DataFrame:
+        # This source has a new offset at every trigger, which is all that is wanted of it.
+        reader = self.spark.readStream.format("rate-micro-batch")
+        pulse = reader.load(rowsPerBatch=1, numPartitions=1)
+        nothing = pulse.where(F.col("value") < 0).select()
+        return self.transform(source).unionByName(nothing, allowMissingColumns=True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of one batch. Lost blocks are computed again."""

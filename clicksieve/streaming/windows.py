@@ -6,13 +6,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.times import floor_to, has_headroom, window_starts
+from clicksieve.functions.times import floor_div, floor_to, start_range
 from clicksieve.settings import Windowing
 
 MAX_WINDOWS_PER_BUNDLE = 10
 
-Measure = tuple[Callable[[Column], Column], Column]
-"""An aggregate function and the value that it takes from each event."""
+Measure = Callable[[Column], Column]
+"""What an event adds to a window's total, given how far into the window it lies."""
 
 
 def running_windows(
@@ -25,9 +25,8 @@ def running_windows(
 ) -> DataFrame:
     """At each trigger, the windows (``ip``, ``start``) that changed, with their measures so far.
 
-    ``updated_at`` is the time of the trigger. Without ``lateness_s`` no event is ever too late,
-    and the state grows for as long as the job runs. With it, ``time`` must be in seconds and a
-    watermark releases old windows.
+    Without ``lateness_s`` no event is ever too late, and the state grows for as long as the job
+    runs. With it, ``time`` must be in seconds and a watermark releases old windows.
 
     Keeping each window as a row of state would shuffle every event, and touch the state, ten
     times. Here one row holds a bundle of consecutive windows, and an event meets two bundles at
@@ -38,11 +37,13 @@ def running_windows(
     offset = F.col("offset")
 
     def window(number: int) -> Column:
-        inside = offset.between(number * slide, number * slide + size - 1)
+        place = offset - number * slide
+        inside = place.between(0, size - 1)
         return F.struct(
+            F.lit(number).alias("number"),
             F.lit(number * slide).cast("long").alias("offset"),
             F.max(F.when(inside, F.col("trigger"))).alias("updated_at"),
-            *(fold(F.when(inside, value)).alias(name) for name, (fold, value) in measures.items()),
+            *(F.sum(F.when(inside, value(place))).alias(name) for name, value in measures.items()),
         )
 
     aggregates = [F.array(*map(window, range(bundled))).alias("windows")]
@@ -55,35 +56,50 @@ def running_windows(
         results.append(n_categories.alias("n_categories"))
 
     placed = _into_bundles(events, time, bundled * slide, (bundled - 1) * slide + size, lateness_s)
+    window_no = F.try_add(F.try_multiply("bundle_no", F.lit(bundled)), "number")
+    start = F.try_multiply(window_no, F.lit(slide))
     return (
-        placed.withColumn("offset", time - F.col("bundle_start"))
-        .withColumn("trigger", F.current_timestamp())
-        .groupBy("ip", "bundle_start", *([] if lateness_s is None else ["bundle"]))
+        placed.withColumn("trigger", F.current_timestamp())
+        .groupBy("ip", "bundle_no", *([] if lateness_s is None else ["bundle"]))
         .agg(*aggregates)
         .select("*", F.inline("windows"))
         .where(F.col("updated_at") >= F.current_timestamp())
-        .select("ip", (F.col("bundle_start") + offset).alias("start"), "updated_at", *results)
+        .where(start.between(*start_range(size, slide)))
+        .select("ip", start.alias("start"), *results)
     )
 
 
 def running_totals(
-    events: DataFrame, time: Column, windowing: Windowing, lateness_s: int | None = None
+    events: DataFrame,
+    time: Column,
+    windowing: Windowing,
+    lateness_s: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """:func:`running_windows` with what the rules test: ``clicks``, ``views``, ``n_categories``."""
-    counters = {name: (F.sum, F.col(name)) for name in ("clicks", "views")}
-    return running_windows(events, time, windowing, counters, True, lateness_s)
+    counters = {"clicks": lambda _: F.col("clicks"), "views": lambda _: F.col("views")}
+    return running_windows(events, time, windowing, counters | measures, True, lateness_s)
 
 
 def _into_bundles(
     events: DataFrame, time: Column, step: int, length: int, lateness_s: int | None
 ) -> DataFrame:
-    """One row per event and bundle; bundles are ``length`` long and start every ``step``."""
+    """One row per event and ``bundle_no``, with the event's ``offset`` in that bundle.
+
+    Bundles are ``length`` long and start every ``step``.
+    """
     if lateness_s is None:
-        starts = window_starts(time, length, step)
-        return events.where(has_headroom(time)).withColumn("bundle_start", F.explode(starts))
+        back = F.col("back")
+        place = {
+            "bundle_no": floor_div(time, step) - back,
+            "offset": F.pmod(time, F.lit(step)) + back * step,
+        }
+        earlier = events.withColumn("back", F.explode(F.lit(list(range(ceil(length / step))))))
+        return earlier.withColumns(place).where(F.col("offset") < length)
     return (
         events.withColumn("happened_at", F.timestamp_seconds(time))
         .withWatermark("happened_at", f"{lateness_s} seconds")
         .withColumn("bundle", F.window("happened_at", f"{length} seconds", f"{step} seconds"))
-        .withColumn("bundle_start", F.unix_seconds("bundle.start"))
+        .withColumn("bundle_no", floor_div(F.unix_seconds("bundle.start"), step))
+        .withColumn("offset", time - F.unix_seconds("bundle.start"))
     )

@@ -62,6 +62,16 @@ def random_events(seed: int, count: int = 400, span_s: int = 4000) -> list[tuple
     ]
 
 
+def extreme_events() -> list[tuple]:
+    """Tuples for :func:`make_events` at and near both ends of the 64-bit range."""
+    gaps = (0, 1, 6, 7, 8, 59, 599, 600, 601, 700, 10**9)
+    return [("a", time, gap % 3, "view") for gap in gaps for time in (gap - 2**63, 2**63 - 1 - gap)]
+
+
+def fits(*numbers: int) -> bool:
+    return all(-(2**63) <= number < 2**63 for number in numbers)
+
+
 def window_totals(events: Iterable[tuple], windowing: Windowing) -> list[tuple]:
     """``(ip, start, clicks, views, n_categories)`` of every window, counted event by event."""
     windows = defaultdict(list)

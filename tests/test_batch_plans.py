@@ -51,6 +51,7 @@ STATED = [
     (feeds.rejected_messages, feeds_sql.REJECTED_MESSAGES),
     (feeds.load_partner_files, feeds_sql.LOAD_PARTNER_FILES),
     (feeds.unified_event_log, feeds_sql.UNIFIED_EVENT_LOG),
+    (feeds.compact_event_store, feeds_sql.COMPACT_EVENT_STORE),
     (feeds.partner_file_quality, feeds_sql.PARTNER_FILE_QUALITY),
     (feeds.resent_partner_files, feeds_sql.RESENT_PARTNER_FILES),
     (feeds.topic_offset_audit, feeds_sql.TOPIC_OFFSET_AUDIT),
@@ -91,7 +92,7 @@ def comparisons(request, spark, data_dir):
     def compare(plan, sql):
         result = plan(spark, data_dir)
         steps = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", steps)
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas", steps)
         return assert_matches_sql(result, sql, data_dir)
 
     return run_selected(request, compare)

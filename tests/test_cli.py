@@ -1,9 +1,12 @@
 import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve import cli
-from clicksieve.storage.cassandra import CassandraBotList
 from clicksieve.streaming.blocking import EventStore
-from tests.support import message, rows
+from tests.support import instant, message, rows
 
 
 def drop_messages(folder) -> str:
@@ -54,8 +57,41 @@ def test_requests_are_stored_with_their_flag(spark, tmp_path):
     assert blocked == [[], [("10.0.0.1", 660)], []]
 
 
-def test_cassandra_is_told_the_expiry_policy():
-    for renew, if_absent in [(True, "false"), (False, "true")]:
-        options = CassandraBotList("ads", "bots", renew=renew).options()
-        assert options["spark.cassandra.output.ttl"] == "600"
-        assert options["spark.cassandra.output.ifNotExists"] == if_absent
+def test_kafka_gets_its_options_and_cassandra_its_bots(spark, tmp_path, monkeypatch):
+    """Stand-ins take the place of the two connectors."""
+    kafka_schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    kafka_rows = [(None, message(ip, 0).encode(), 0, 0, instant(0)) for ip in ["o'brien", ""] * 6]
+    spark.createDataFrame(kafka_rows, kafka_schema).write.parquet(f"{tmp_path}/topic")
+    topic = spark.readStream.schema(kafka_schema).parquet(f"{tmp_path}/topic")
+    asked, written = {}, {}
+
+    def load(_reader, **options):
+        asked.update(options)
+        return topic
+
+    def save(writer, **options):
+        expiry = [options[f"spark.cassandra.output.{name}"] for name in ("ttl", "ifNotExists")]
+        target = [options[name] for name in ("format", "keyspace", "table")]
+        written[(*target, *expiry)] = rows(writer._df)
+
+    monkeypatch.setattr(DataStreamReader, "load", standing_in(DataStreamReader.load, load))
+    monkeypatch.setattr(DataFrameWriter, "save", standing_in(DataFrameWriter.save, save))
+    kafka = ["--kafka", "broker:9092", "--kafka-option", "startingOffsets=earliest"]
+    serving = ["--output", f"{tmp_path}/bots", "--cassandra-keyspace", "ads"]
+    cli.main(["detect", *kafka, *serving, "--detector", "both", "--once"])
+    assert asked == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "ad-events",
+        "startingOffsets": "earliest",
+    }
+    cassandra, bots = "org.apache.spark.sql.cassandra", [("(empty)",), ("o'brien",)]
+    assert written == {
+        (cassandra, "ads", "bots_event", "600", "false"): bots,
+        (cassandra, "ads", "bots_arrival", "600", "true"): bots,
+    }
+
+
+def standing_in(method: Callable, stand_in: Callable) -> Callable:
+    """Send the calls that name a format to the stand-in, and all others to the real method."""
+    return lambda *given, **named: (stand_in if "format" in named else method)(*given, **named)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from clicksieve.operators import expiry
-from tests.support import rows
+from tests.support import extreme_events, fits, rows
 
 DETECTIONS = "ip string, detected_s long"
 
@@ -39,6 +39,26 @@ def test_a_detection_at_the_instant_of_expiry(spark):
     assert rows(expiry.fixed_periods(detections), "from_s") == [(0,), (600,), (1201,)]
 
 
+def test_fixed_listings_at_gaps_around_their_lifetime(spark):
+    seconds = [(str(gap), 1000 + step * gap) for gap in (599, 600, 601) for step in range(3)]
+    detections = spark.createDataFrame(seconds, DETECTIONS)
+    assert rows(expiry.fixed_periods(detections), "ip", "from_s") == [seconds[0], *seconds[2:]]
+    assert rows(expiry.policy_gaps(detections), "ip", "from_s", "to_s") == [("599", 1600, 2198)]
+    written = [("599", 401), ("600", 400), ("601", 399)]
+    stored = spark.createDataFrame(written, expiry.BOT_TABLE_SCHEMA)
+    merged = [("599", 1599, 1, 2), ("600", 2200, 3, 0), ("601", 2202, 3, 0)]
+    assert rows(expiry.merge_fixed(stored, detections)) == merged
+
+
+def test_only_listings_that_expire_beyond_64_bits_are_left_out(spark):
+    detections = [event[:2] for event in extreme_events()]
+    listable = [(ip, second) for ip, second in detections if fits(second + 600)]
+    for periods, renew in [(expiry.renewed_periods, True), (expiry.fixed_periods, False)]:
+        result = periods(spark.createDataFrame(detections, DETECTIONS))
+        expected = periods_one_by_one(listable, 600, renew)
+        assert rows(result, "ip", "from_s", "to_s", "detections") == expected
+
+
 def test_a_row_lives_from_its_write_until_just_before_its_expiry(spark):
     table = spark.createDataFrame([(400,), (401,), (1000,), (1001,)], "written_s long")
     assert rows(expiry.living(table, 1000), "written_s", "seconds_left") == [(401, 1), (1000, 600)]

@@ -1,11 +1,13 @@
 """Batch jobs that are run more than once."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicksieve import Windowing, jobs
 from clicksieve.plans.inputs import load_reports
-from clicksieve.sources.tables import read_table
-from tests.support import make_events, message, random_events, rows, window_totals
+from clicksieve.sources.tables import SCHEMAS, read_table
+from clicksieve.storage.folders import Folder
+from tests.support import instant, make_events, message, random_events, rows, window_totals
 
 
 def test_a_backfill_replaces_its_earlier_output(spark, tmp_path):
@@ -14,7 +16,32 @@ def test_a_backfill_replaces_its_earlier_output(spark, tmp_path):
     (archive / "clicks").write_text("\n".join([message("a", 0), message("b", 0)] * 6))
     assert jobs.backfill_detections(spark, str(archive), table).count() == 20
     (archive / "views").write_text("\n".join([message("a", 0, kind="view")] * 2))
-    assert rows(jobs.backfill_detections(spark, str(archive), table), "ip") == [("b",)] * 10
+    for _ in range(2):
+        assert rows(jobs.backfill_detections(spark, str(archive), table), "ip") == [("b",)] * 10
+    assert rows(spark.read.parquet(table), "ip") == [("b",)] * 10
+
+
+def test_a_compaction_rewrites_only_what_is_due_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    def sizes() -> list[tuple]:
+        return rows(archive.files(), "hour_s", "count")
+
+    def crash(*_arguments):
+        raise OSError("staged crash")
+
+    seconds = [*range(0, 3600, 150), *[3600] * 20, *[7200] * 21]
+    events = [(second, None, 1, "a", "view", instant(second)) for second in seconds]
+    archive = jobs.EventArchive(spark, str(tmp_path))
+    archive.add(spark.createDataFrame(events, SCHEMAS["ad_events"]), delivery_no=0)
+    assert sizes() == [(0, 2)] * 12 + [(3600, 20), (7200, 21)]
+    in_order = set(tmp_path.glob("hour_s=3600/*/*"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged"):
+        patch.setattr(Folder, "retire", crash)
+        archive.compact(target_rows=10)
+    assert archive.compact(target_rows=10) == [7200]
+    assert sizes() == [(0, 4), (0, 10), (0, 10), (3600, 20), (7200, 1), (7200, 10), (7200, 10)]
+    files = set(tmp_path.rglob("*"))
+    assert archive.compact(target_rows=10) == [] and in_order < files == set(tmp_path.rglob("*"))
+    assert rows(spark.read.parquet(str(tmp_path)), "event_id") == [(second,) for second in seconds]
 
 
 def test_each_line_is_loaded_or_quarantined_once(spark, edge_data, tmp_path):
@@ -34,7 +61,8 @@ def test_merging_the_same_reports_again_moves_no_listing(spark, edge_data, tmp_p
         table = kind(spark, str(tmp_path / policy))
         table.start_from(read_table(spark, edge_data, f"bot_table_{policy}"))
         first, second = (rows(table.merge(reports), "ip", "written_s") for _ in range(2))
-        assert first == second
+        plain = spark.read.parquet(f"{tmp_path}/{policy}")
+        assert first == second == rows(plain, "ip", "written_s")
 
 
 def test_corrections_add_up_and_count_once(spark, tmp_path):

@@ -3,19 +3,42 @@
 import json
 import logging
 import time
+from collections.abc import Callable
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve import Windowing
+from clicksieve.plans import live_sql
 from clicksieve.sources.tables import SCHEMAS
+from clicksieve.storage.tables import KeyedTable
+from clicksieve.streaming import detectors
 from clicksieve.streaming.activity import RecentActivity, TopTalkers, TrailingState, Visits
+from clicksieve.streaming.alerts import EarlyAlerts
 from clicksieve.streaming.blocking import EventStore, FirewallFeed
 from clicksieve.streaming.closed_windows import ClosedWindows
-from clicksieve.streaming.detectors import ArrivalTimeDetector, EventTimeDetector
+from clicksieve.streaming.detectors import ArrivalTimeDetector, EventTimeDetector, HeartbeatDetector
+from clicksieve.streaming.ingestion import EventDeduplicator
 from clicksieve.streaming.job import LiveJob
 from clicksieve.streaming.matching import ClickViewMatcher
-from tests.support import NOON, instant, message, random_events, rows, window_totals, write_rows
+from clicksieve.streaming.serving import TaggedEventFeed
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    extreme_events,
+    fits,
+    instant,
+    message,
+    random_events,
+    rows,
+    sql_rows,
+    window_totals,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -23,11 +46,26 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-def deliver(job: LiveJob, table: str, records: list[tuple]) -> None:
-    """Drop one more file for the job, and let it catch up."""
+def dropped(job: LiveJob, table: str, records: list[tuple]) -> DataFrame:
+    """Drop one more file for the job, and return its live input."""
     drop = Path(job.output).with_name("drop")
     write_rows(drop / f"{time.time_ns()}.parquet", table, records)
-    job.catch_up(job.spark.readStream.schema(SCHEMAS[table]).parquet(str(drop)))
+    return job.spark.readStream.schema(SCHEMAS[table]).parquet(str(drop))
+
+
+def deliver(job: LiveJob, table: str, records: list[tuple]) -> None:
+    job.catch_up(dropped(job, table, records))
+
+
+def wait_for(condition: Callable[[], object], query: StreamingQuery) -> None:
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
+def line(ip: str, after_s: int, landed_after_s: int | None = None) -> tuple:
+    text = json.dumps({"type": "view", "ip": ip, "event_time": str(NOON + after_s), "url": "/"})
+    return "file", 1, instant(NOON + (landed_after_s or after_s)), text
 
 
 def record(ip: str, second: int, category: int = 1, kind: str = "click", delay: int = 0) -> tuple:
@@ -84,6 +122,13 @@ def test_only_changed_windows_are_published(spark, output, windowing):
     assert published == [window[:2] for window in window_totals(more, windowing)]
 
 
+def test_live_windows_reach_to_the_ends_of_the_64_bit_range(spark, output):
+    detector, events = EventTimeDetector(spark, output), extreme_events()
+    deliver(detector, "topic_records", [record(*each, delay=-each[1]) for each in events])
+    totals = rows(detector.windows.read(), "ip", "start", "clicks", "views", "n_categories")
+    assert totals == [w for w in window_totals(events, Windowing()) if fits(w[1], w[1] + 600)]
+
+
 def test_a_lateness_limit_drops_untimely_messages(spark, output):
     detector = EventTimeDetector(spark, output, lateness_s=300)
     delays = {"timely": 299, "late": 300, "ahead": -1}
@@ -91,28 +136,131 @@ def test_a_lateness_limit_drops_untimely_messages(spark, output):
     assert rows(detector.bots.read(), "ip") == [("timely",)]
 
 
-def test_lines_beyond_a_lateness_limit_are_stored_but_block_nobody(spark, output):
-    def line(ip: str, second: int) -> tuple:
-        text = json.dumps({"type": "view", "ip": ip, "event_time": str(second), "url": "/"})
-        return "file", 1, instant(NOON + 1000), text
+def test_a_batch_slower_than_the_ttl_still_lists_its_bots(spark, output, monkeypatch):
+    detector, clock = EventTimeDetector(spark, output), SimpleNamespace(time=lambda: NOON)
+    upsert = detector.windows.upsert
+
+    def upsert_for_an_hour(windows, batch_id):
+        upsert(windows, batch_id)
+        clock.time = lambda: NOON + 3600 * (batch_id + 1)
+
+    monkeypatch.setattr(detectors, "time", clock)
+    monkeypatch.setattr(detector.windows, "upsert", upsert_for_an_hour)
+    monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 2)
+    for ip in ("expired", "living"):
+        deliver(detector, "topic_records", [record(ip, 0)] * 6)
+        assert rows(detector.living_bots(), "ip", "seconds_left") == [(ip, 600)]
+    assert rows(detector.bots.read(), "ip") == [("living",)]
+
+
+def test_a_job_chooses_its_state_partitions(spark, output):
+    detector = EventTimeDetector(spark, output)
+    source = dropped(detector, "topic_records", [record("a", 0)])
+    detector.start(source, trigger_s=None, state_partitions=3).awaitTermination()
+    assert len(list(Path(detector.checkpoint).glob("state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
+
+def test_lines_beyond_a_lateness_limit_are_stored_but_block_nobody(spark, output):
     store = EventStore(spark, output, lateness_s=60)
     for _ in range(3):
-        deliver(store, "partner_lines", [line("timely", NOON + 941), line("late", NOON)] * 7)
+        deliver(store, "partner_lines", [line("timely", 941, 1000), line("late", 0, 1000)] * 7)
     assert rows(store.read(), "ip", "is_bot") == [("late", False)] * 21 + [("timely", True)] * 21
 
 
-def test_the_arrival_detector_leaves_living_rows_alone(spark, output, caplog):
+def test_a_late_line_corrects_the_stored_flags(spark, output):
+    lines = [line("bot", 3595)] * 20 + [line("bot", 4194), line("bot", 4195)]
+    deliver(EventStore(spark, output), "partner_lines", lines)
+    deliver(EventStore(spark, output), "partner_lines", [line("bot", 3586, 9000)])
+    expected = [(3586, False), *[(3595, True)] * 20, (4194, True), (4195, False)]
+    stored = spark.read.parquet(f"{output}/requests")
+    assert rows(stored.selectExpr(f"event_s - {NOON}", "is_bot")) == expected
+
+
+def test_requests_are_sent_when_their_tick_closes_and_again_when_they_are_blocked(spark, output):
+    sent = []
+
+    def writer(sendings, _batch_id):
+        sent.append(rows(sendings.groupBy("ip", "revision", "sent_s", "is_bot").count()))
+
+    job = TaggedEventFeed(spark, output, writer)
+    deliver(job, "partner_lines", [line("slow", 0)] * 20 + [line("fast", 20)] * 20)
+    deliver(job, "partner_lines", [line("fast", 20, 39), line("slow", 0, 40)])
+    job.finish(dropped(job, "partner_lines", []))
+    assert sent == [
+        [("slow", 1, NOON + 20, False, 20)],
+        [("fast", 1, NOON + 40, True, 21)],
+        [("slow", 1, NOON + 60, True, 1), ("slow", 2, NOON + 60, True, 20)],
+    ]
+
+
+def test_the_arrival_detector_stores_and_serves_the_inserts_after_its_input(spark, output, caplog):
     caplog.set_level(logging.INFO, "clicksieve")
-    detector = ArrivalTimeDetector(spark, output)
-    for arrival in (NOON, NOON + 300):
-        clicks = [record("bot", 0, delay=arrival), record("bot", 0, delay=arrival + 60)]
-        deliver(detector, "topic_records", clicks * 6)
+    served = []
+    detector = ArrivalTimeDetector(spark, output, on_bots=lambda bots: served.extend(rows(bots)))
+    for arrival in (NOON, NOON + 59):
+        deliver(detector, "topic_records", [record("bot", 0, delay=arrival)] * 6)
         assert rows(detector.bots.read()) == [("bot", NOON + 60)]
-    assert "['bot']" in caplog.text
+    assert "['bot']" in caplog.text and served == [("bot", NOON + 60)]
+    deliver(detector, "topic_records", [record("bot", 0, delay=NOON + 300)] * 6)
+    stored = spark.read.parquet(f"{output}/inserts")
+    assert rows(stored, "inserted_s", "clicks") == [(NOON + 60, 12), (NOON + 660, 6)]
+    assert rows(detector.living_bots(as_of=NOON + 659)) == [("bot", NOON + 60, 1)]
     assert rows(detector.living_bots(as_of=NOON + 700)) == [("bot", NOON + 660, 560)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)], ids=str)
+def test_a_lagging_topic_partition_changes_no_tick(spark, output, tmp_path, order):
+    traffic = [record(*each, delay=NOON) for each in random_events(seed=14, count=150)]
+    overturned = [[record("undone", NOON)] * 6, [], [record("undone", NOON, kind="view")] * 2]
+    partitions = [traffic[number::3] + overturned[number] for number in order]
+    for records in partitions:
+        detector = HeartbeatDetector(spark, output)
+        deliver(detector, "topic_records", records)
+    whole = write_tables(tmp_path, {"topic_records": sum(partitions, [])})
+    inserts = sql_rows(live_sql.LIVE_ARRIVAL_BOT_DETECTION, whole)
+    assert rows(detector.inserts.read()) == [row[:2] + row[3:] for row in inserts]
+    assert dict(rows(detector.bots.read().dropna())) == dict(row[:2] for row in inserts)
+    assert_matches_sql(detector.ticks.read(), live_sql.LIVE_DETECTOR_HEARTBEAT, whole)
+
+
+def test_ticks_are_judged_by_the_clock_while_nothing_arrives(spark, output):
+    detector = HeartbeatDetector(spark, output)
+    detector.now = lambda: NOON + 59
+    query = detector.start(dropped(detector, "topic_records", [record("bot", NOON)] * 6), 0.5)
+    try:
+        wait_for(detector.horizons.batches, query)
+        assert not detector.bots.batches()
+        detector.now = lambda: NOON + 125
+        wait_for(detector.ticks.batches, query)
+    finally:
+        query.stop()
+    assert rows(detector.ticks.read()) == [(NOON + 60, 6, 1, 1, 0, 1), (NOON + 120, 0, 1, 0, 0, 1)]
+    assert rows(detector.bots.read()) == [("bot", NOON + 60)]
+
+
+def test_copies_are_recognised_after_a_restart(spark, output):
+    for seconds in ([0, 0, 4000], [8000, 0], [4000, 1, 8000]):
+        deliver(EventDeduplicator(spark, output), "ad_events", [event("a", s) for s in seconds])
+    stored = spark.read.parquet(f"{output}/events")
+    assert rows(stored, "event_id") == [(0,), (1,), (4000,), (8000,)]
+
+
+@pytest.mark.parametrize(
+    "kind, table, sql",
+    [
+        (EarlyAlerts, "ad_events", live_sql.LIVE_EARLY_ALERTS),
+        (RecentActivity, "banner_requests", live_sql.LIVE_RECENT_ACTIVITY),
+    ],
+    ids=["alerts", "activity"],
+)
+def test_the_order_of_arrival_does_not_matter(spark, output, edge_data, kind, table, sql):
+    job, reader = kind(spark, output), spark.readStream.schema(SCHEMAS[table])
+    job.catch_up(reader.option("maxFilesPerTrigger", 1).parquet(f"{edge_data}/{table}.parquet"))
+    result = job.alerted_windows() if kind is EarlyAlerts else job.activity.read()
+    assert assert_matches_sql(result, sql, edge_data) > 0
+
+
 def test_work_after_the_state_is_adaptive(spark, output, monkeypatch, capsys):
     def write_batch(_job, batch, _batch_id):
         batch.groupBy("start").count().explain()
@@ -177,6 +325,21 @@ def test_the_firewall_feed_forgets_released_addresses(spark, output):
     assert rows(job.seconds.read(), "ip") == [("other",)]
 
 
+def test_the_firewall_feed_goes_on_by_the_clock_and_at_the_end_of_its_input(spark, output):
+    job = FirewallFeed(spark, output)
+    job.now = lambda: NOON + 300
+    source = dropped(job, "banner_requests", [request("bot", 0)] * 21)
+    query = job.start(source, trigger_s=0.5)
+    try:
+        wait_for(lambda: 1 in job.periods.batches(), query)
+    finally:
+        query.stop()
+    assert rows(job.feed.read()) == [("bot", NOON, "block")]
+    job.finish(source)
+    stored = rows(spark.read.parquet(f"{output}/feed"), "at_s", "change_kind")
+    assert stored == [(NOON, "block"), (NOON + 600, "release")]
+
+
 def test_views_are_forgotten_when_no_click_can_match_them(spark, output):
     job = ClickViewMatcher(spark, output)
     deliver(job, "banner_requests", [request("a", 0), request("a", 1), request("b", 900, "click")])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from clicksieve.plans import live, live_sql
 from clicksieve.sources import replay, tables
+from clicksieve.storage.hourly import HourlyTable
 from clicksieve.storage.tables import BatchLog
 from clicksieve.streaming.job import LiveJob
 from tests.support import assert_matches_sql, rows, run_selected, sql_rows
@@ -17,6 +18,8 @@ STATED = [
     (live.live_bot_detection, live_sql.LIVE_BOT_DETECTION),
     (live.live_bot_detection_millis, live_sql.LIVE_BOT_DETECTION_MILLIS),
     (live.live_arrival_bot_detection, live_sql.LIVE_ARRIVAL_BOT_DETECTION),
+    (live.live_detector_heartbeat, live_sql.LIVE_DETECTOR_HEARTBEAT),
+    (live.live_tagged_event_feed, live_sql.LIVE_TAGGED_EVENT_FEED),
     (live.detection_restart, live_sql.DETECTION_RESTART),
     (live.live_closed_windows, live_sql.LIVE_CLOSED_WINDOWS),
     (live.live_early_alerts, live_sql.LIVE_EARLY_ALERTS),
@@ -40,16 +43,19 @@ def rough_run() -> Iterator[set[str]]:
 
     Yields the paths of the tables at which a job has died and been started again.
     """
-    crashed, append, catch_up = set(), BatchLog.append, LiveJob.catch_up
+    crashed, catch_up = set(), LiveJob.catch_up
 
     def in_three(table, arrival, count=3, as_text=None):
         return replay.deliveries(table, arrival, count, as_text)
 
-    def append_and_crash(log, batch, batch_id=None):
-        append(log, batch, batch_id)
-        if batch_id and log.folder.path not in crashed:
-            crashed.add(log.folder.path)
-            raise OSError("staged crash")
+    def crashing(write):
+        def write_and_crash(table, *arguments):
+            write(table, *arguments)
+            if arguments[-1] and table.folder.path not in crashed:
+                crashed.add(table.folder.path)
+                raise OSError("staged crash")
+
+        return write_and_crash
 
     def catch_up_despite_crashes(job, source):
         while True:
@@ -62,7 +68,8 @@ def rough_run() -> Iterator[set[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
         patch.setattr(live, "deliveries", in_three)
-        patch.setattr(BatchLog, "append", append_and_crash)
+        for kind, name in [(BatchLog, "append"), (HourlyTable, "append"), (HourlyTable, "replace")]:
+            patch.setattr(kind, name, crashing(getattr(kind, name)))
         patch.setattr(LiveJob, "catch_up", catch_up_despite_crashes)
         yield crashed
 
@@ -102,6 +109,11 @@ def test_both_detectors_run_side_by_side(spark, edge_data):
     assert assert_matches_sql(result, live_sql.RUN_BOTH_DETECTORS, edge_data) > 0
 
 
+def test_the_blocklist_has_the_flagged_addresses(spark, edge_data):
+    flagged = sql_rows(f"SELECT ip FROM ({live_sql.LIVE_BOT_DETECTION})", edge_data)
+    assert rows(live.live_blocklist(spark, edge_data), "ip") == flagged
+
+
 def test_the_log_gets_each_line_once_without_gaps(spark, edge_data):
     with rough_run() as crashed:
         log = live.file_drop_to_topic(spark, edge_data, partitions=4)

@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clicksieve.storage.folders import Folder, materialize, shared_folder
+from clicksieve.plans import botnets
+from clicksieve.storage import hourly
+from clicksieve.storage.folders import Folder, materialize, shared_folder, working_space
+from clicksieve.storage.hourly import HourlyTable, spans_around
 from clicksieve.storage.tables import BatchLog, GroupedTable, KeyedTable, SnapshotTable
 from tests.support import rows
 
@@ -35,15 +38,14 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert BatchLog(spark, str(tmp_path), SCHEMA).batches() == []
 
 
-def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "KEPT_VERSIONS", 2)
-    SnapshotTable(spark, str(tmp_path), SCHEMA).replace(pairs(spark, a=0))
-    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    for _ in range(4):
+def test_old_versions_leave_the_table_but_those_of_other_runs_are_not_removed(spark, tmp_path):
+    pairs(spark, a=0).selectExpr("key", "bigint(value)").write.parquet(f"{tmp_path}/batch_id=0")
+    for _ in range(3):
+        table = SnapshotTable(spark, str(tmp_path), SCHEMA, kept_versions=2)
         table.replace(table.read().withColumn("value", F.col("value") + 1))
-    assert rows(table.read()) == [("a", 4)]
-    assert table.batches() == [0, 3, 4]
-    assert table.superseded() == [str(tmp_path / "batch_id=0")]
+    assert rows(table.read()) == [("a", 3)]
+    assert rows(spark.read.parquet(str(tmp_path)), "batch_id") == [(2,), (3,)]
+    assert [path.name for path in (tmp_path / "_superseded").iterdir()] == ["batch_id=0"]
 
 
 def test_upserts_are_merged_into_bases(spark, tmp_path, monkeypatch):
@@ -57,13 +59,31 @@ def test_upserts_are_merged_into_bases(spark, tmp_path, monkeypatch):
     assert rows(table.read(before=5)) == [("changing", 4), ("kept", 7)]
 
 
-def test_what_earlier_writers_left_is_listed_as_superseded(spark, tmp_path, monkeypatch):
+def test_a_restarted_writer_retires_what_is_superseded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 1)
     for value in range(3):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
         table.upsert(pairs(spark, a=value))
-    left = ["bases/batch_id=0", "changes/batch_id=0", "changes/batch_id=1"]
-    assert table.superseded() == [str(tmp_path / name) for name in left]
+    assert (table.bases.batches(), table.changes.batches()) == ([1, 2], [2])
+
+
+def test_an_hour_takes_a_batch_once_and_merges_its_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hourly, "MERGED_PARTS", 3)
+    table = HourlyTable(spark, str(tmp_path), SCHEMA, "value")
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(pairs(spark, a=batch_id), batch_id)
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["part=0_5_2", "part=6_6_0"]
+    assert rows(spark.read.parquet(str(tmp_path)), "value") == [(n,) for n in range(7)]
+    assert table.read(before=6).count() == 6
+
+
+def test_only_the_hours_in_reach_are_opened_however_many_they_are(spark, tmp_path):
+    table = HourlyTable(spark, str(tmp_path), SCHEMA, "value")
+    times = spark.range(0, 3600 * 140, 3600).selectExpr("'a' AS key", "id AS value")
+    table.append(times.union(pairs(spark, first=-(2**63), last=2**63 - 1)), 0)
+    asked = times.where("value % 7200 = 0").union(pairs(spark, last=2**63 - 1))
+    near = table.read_spans(spans_around(asked, "value", after_s=10))
+    assert rows(near) == rows(asked) and len(near.inputFiles()) == 71
 
 
 def test_an_older_value_does_not_replace_a_newer_one(spark, tmp_path):
@@ -93,6 +113,14 @@ def test_scratch_space_goes_away_and_takes_nothing_with_it(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_a_report_leaves_only_its_result_and_that_goes_with_its_working_space(spark, edge_data):
+    with working_space(spark):
+        folder = shared_folder(spark)
+        result = botnets.dense_click_core(spark, edge_data)
+        assert {Path(file).parent.name for file in result.inputFiles()} == set(folder.names())
+    assert not folder.exists() and shared_folder(spark).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

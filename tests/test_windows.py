@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from clicksieve import Windowing
 from clicksieve.operators import windows
-from tests.support import make_events, random_events, rows, window_totals
+from clicksieve.operators.paths import window_activity
+from clicksieve.operators.sketches import category_reach
+from tests.support import extreme_events, fits, make_events, random_events, rows, window_totals
 
 TOTALS = ("clicks", "views", "n_categories")
 
@@ -33,6 +35,26 @@ def test_absurd_times_do_not_stop_the_job(spark):
     assert rows(runs.groupBy("ip").agg(F.sum("windows"))) == [(str(10**18), 10)]
 
 
+@pytest.mark.parametrize("windowing", [Windowing(), Windowing(7, 1)], ids=str)
+def test_only_windows_with_bounds_beyond_64_bits_are_left_out(spark, windowing):
+    events = extreme_events()
+    expected = [w for w in window_totals(events, windowing) if fits(w[1], w[1] + windowing.size)]
+    frame = make_events(spark, events)
+    with_sets = windows.with_category_count(windows.window_set_runs(frame, windowing))
+    for runs in (windows.window_runs(frame, windowing), with_sets):
+        found = windows.each_window(runs, windowing)
+        assert rows(found, "ip", "start_s", "clicks", "views", "n_categories") == expected
+    assert rows(window_activity(frame, windowing), "ip", "start_s") == [w[:2] for w in expected]
+    assert set(rows(category_reach(frame, windowing), "start_s")) == {w[1:2] for w in expected}
+
+
+def test_every_time_has_its_trailing_totals(spark):
+    times = [time for _, time, _, _ in extreme_events()]
+    expected = [(time, sum(0 <= time - other <= 600 for other in times)) for time in times]
+    totals = windows.trailing_totals(make_events(spark, extreme_events()))
+    assert rows(totals, "unix_time", "views") == sorted(expected)
+
+
 def test_trailing_totals_include_both_ends(spark):
     events = make_events(spark, [("a", time, time, "view") for time in (0, 600, 601)])
     totals = rows(windows.trailing_totals(events), "unix_time", "views", "n_categories")
