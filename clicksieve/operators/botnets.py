@@ -3,27 +3,34 @@
 Requests have the columns ``ip``, ``url``, ``event_s`` and ``clicks``. A *hit* is a click on one
 URL in one second.
 
+Bots that follow the same orders have the same clicks. One leader stands for all such twins while
+addresses are compared, and the others are added to the result at the end.
+
 Two addresses are compared by 64-bit hashes of their hits or URLs. Only a collision among the
 clicks of those very two could miscount, which is too unlikely to matter at any size of input.
 """
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.operators.cleaning import only_clicks
-from clicksieve.operators.graphs import connected_components, dense_core
+from clicksieve.operators.graphs import dense_core
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.overlap import (
     at_least,
+    for_all_twins,
     group_twins,
     jaccard_at_least,
+    overlap_networks,
     overlapping_pairs,
+    sets_of_leaders,
     shared_tokens,
 )
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, storing_only_its_result
 
 MIN_SHARED_HITS = 3
 
@@ -39,13 +46,19 @@ def hit_sets(requests: DataFrame, member: Column) -> DataFrame:
     return materialize(hits.withColumn("token", F.xxhash64("url", "event_s")), "hits")
 
 
+@storing_only_its_result
 def lockstep(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
     """The pairs of addresses that share at least ``min_hits`` hits, and what they share."""
     hits = hit_sets(requests, F.col("ip"))
-    pairs = overlapping_pairs(hits, at_least(min_hits), min_hits)
-    return (
-        shared_tokens(pairs.select("small", "large"), hits)
-        .groupBy(*_ordered_pair())
+    twins = group_twins(hits, min_hits)
+    between = overlapping_pairs(sets_of_leaders(hits, twins), at_least(min_hits), min_hits)
+    # What twins share shows between their leader and any one of the others.
+    others = twins.where(F.col("member") != F.col("leader")).groupBy("leader")
+    within = others.agg(F.min("member"), F.col("leader")).toDF("small", "large", "large_leader")
+    samples = between.selectExpr("small", "large", "large AS large_leader").union(within)
+    of_leaders = (
+        shared_tokens(samples, hits)
+        .groupBy("small", F.col("large_leader").alias("large"))
         .agg(
             F.count("*").alias("shared_hits"),
             F.count_distinct("url").alias("shared_urls"),
@@ -53,27 +66,19 @@ def lockstep(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
             F.max("event_s").alias("last_s"),
         )
     )
+    return for_all_twins(of_leaders, twins).select(*_ordered_pair(), *of_leaders.columns[2:])
 
 
 def networks_of(hits: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
     """Each ``member`` that is in lockstep with ``n_links`` others, and its ``network``.
 
-    A network is what chains of such links connect, and is named after its smallest member. Bots
-    that follow the same orders have the same hits. One leader stands for all those twins, so the
-    links among them are counted without being listed.
+    A network is what chains of such links connect, and is named after its smallest member. The
+    links among twins, and among the members of a crowd, are counted without being listed.
     """
     twins = group_twins(hits, min_hits)
-    leaders = twins.where(F.col("member") == F.col("leader"))
-    own_hits = lookup(hits.select("member", "token"), leaders, ["member"], "left_semi")
-    pairs = overlapping_pairs(materialize(own_hits, "leader-hits"), at_least(min_hits))
-    edges = pairs.select("small", "large").toDF("a", "b")
-    both_ways = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("leader", "member"))
-    neighbours = (
-        lookup(both_ways, leaders.drop("leader"), ["member"])
-        .groupBy("leader")
-        .agg(F.sum("headcount").alias("neighbours"))
-    )
-    linked = connected_components(edges).toDF("leader", "network").join(neighbours, "leader")
+    weights = twins.where("member = leader").selectExpr("member", "headcount AS weight")
+    own_hits = sets_of_leaders(hits.select("member", "token"), twins)
+    linked = overlap_networks(own_hits, weights, min_hits).withColumnRenamed("member", "leader")
     members = lookup(twins, linked, ["leader"], "left").select(
         "member",
         F.coalesce("network", "leader").alias("network"),
@@ -82,6 +87,7 @@ def networks_of(hits: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
     return materialize(members.where(F.col("n_links") > 0), "networks")
 
 
+@storing_only_its_result
 def lockstep_networks(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> DataFrame:
     """Each address that is in lockstep with another, and the ``botnet`` that it is part of."""
     members = networks_of(hit_sets(requests, F.col("ip")), min_hits).toDF("ip", "botnet", "n_links")
@@ -89,21 +95,30 @@ def lockstep_networks(requests: DataFrame, min_hits: int = MIN_SHARED_HITS) -> D
     return lookup(members, sizes, ["botnet"]).select("ip", "botnet", "botnet_size", "n_links")
 
 
+@storing_only_its_result
 def similar_clickers(
     requests: DataFrame, min_similarity: Fraction = Fraction(3, 5), min_urls: int = 5
 ) -> DataFrame:
     """All pairs of addresses whose sets of clicked URLs have this Jaccard similarity or more."""
     clicked = only_clicks(requests).select("ip", F.xxhash64("url")).toDF("member", "token")
     sets = materialize(clicked.distinct(), "clicked-urls")
-    pairs = overlapping_pairs(sets, jaccard_at_least(min_similarity), min_urls)
-    shared = F.col("shared")
-    return pairs.select(
+    required, shared, size = jaccard_at_least(min_similarity), F.col("shared"), F.col("size")
+    twins = group_twins(sets, ceil(min_similarity * min_urls), same_size=True)
+    twins = twins.where((size >= min_urls) & (shared >= required.with_any(size)))
+    between = overlapping_pairs(sets_of_leaders(sets, twins), required, min_urls)
+    within = (
+        twins.where("member = leader AND headcount > 1")
+        .where(shared >= required.of_pair(size, size))
+        .select("leader", "leader", size, size, shared)
+    )
+    return for_all_twins(between.union(within), twins).select(
         *_ordered_pair(),
         shared.alias("shared_urls"),
         (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
     )
 
 
+@storing_only_its_result
 def click_farm_core(requests: DataFrame, min_urls: int = 5, min_ips: int = 3) -> DataFrame:
     """The addresses and URLs of the dense core, with their links inside it and in all."""
     links = materialize(click_links(requests), "click-links")

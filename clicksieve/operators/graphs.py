@@ -55,19 +55,36 @@ def dense_core(links: DataFrame, min_urls: int, min_ips: int) -> DataFrame:
     """The distinct links ``(ip, url)`` among the largest set in which every address has
     ``min_urls`` links and every URL has ``min_ips``.
 
-    Nodes with too few links are peeled away until none is left.
+    Nodes with too few links are peeled away until none is left. Degrees are counted once; a round
+    only takes off the links of the nodes that it removes. The links are stored again whenever half
+    of the nodes have gone.
     """
+    ip, url = (F.expr(f"struct('{side}' AS side, {side} AS name)") for side in ("ip", "url"))
+    arcs = F.stack(F.lit(2), ip, url, url, ip).alias("node", "neighbour")
+    is_weak = F.col("degree") < F.when(F.col("node.side") == "ip", min_urls).otherwise(min_ips)
 
-    def peel(remaining: DataFrame, side: str, least: int) -> DataFrame:
-        weak = remaining.groupBy(side).count().where(F.col("count") < least)
-        return lookup(remaining, weak.select(side), [side], "left_anti")
+    def among(nodes: DataFrame, remaining: DataFrame) -> DataFrame:
+        for side in ("ip", "url"):
+            names = nodes.where(F.col("node.side") == side).select(F.col("node.name").alias(side))
+            remaining = lookup(remaining, names, [side], "left_semi")
+        return remaining
 
     with shared_folder(links.sparkSession).scratch() as scratch:
-        size, previous_size = links.count(), None
-        while size and size != previous_size:
-            links = materialize(peel(peel(links, "url", min_ips), "ip", min_urls), "links", scratch)
-            size, previous_size = links.count(), size
-        return materialize(links, "core-links")
+        degrees = links.select(arcs).groupBy("node").agg(F.count("*").alias("degree"))
+        linked_nodes = None
+        while True:
+            degrees = materialize(degrees.withColumn("is_weak", is_weak), "degrees", scratch)
+            nodes, weak = degrees.agg(F.count("*"), F.count_if("is_weak")).first()
+            if not weak:
+                return materialize(among(degrees, links), "core-links")
+            linked_nodes = linked_nodes or nodes
+            if 2 * nodes <= linked_nodes:
+                links, linked_nodes = materialize(among(degrees, links), "links", scratch), nodes
+            frontier = materialize(degrees.where("is_weak").select("node"), "frontier", scratch)
+            cut = lookup(links.select(arcs), frontier, ["node"], "left_semi")
+            losses = cut.groupBy(F.col("neighbour").alias("node")).count()
+            survivors = degrees.where(~F.col("is_weak")).join(losses, "node", "left")
+            degrees = survivors.selectExpr("node", "degree - zeroifnull(count) AS degree")
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame, passes: int, damping: float) -> DataFrame:

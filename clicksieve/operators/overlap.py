@@ -12,15 +12,16 @@ So a crowd is never paired up, and only the few very large sets have to meet all
 The input has one row per ``member`` and ``token``, without repeats. Both may be of any type.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import checksum
+from clicksieve.functions.columns import checksum, let
 from clicksieve.functions.times import floor_div
+from clicksieve.operators.graphs import connected_components
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.sequences import numbered
 from clicksieve.storage.folders import Folder, materialize, shared_folder
@@ -31,6 +32,9 @@ MEMBERS_PER_TILE = 256
 CROWD_PER_TOKEN = 32
 """A set defers at a token with over this many members for each token that the set has left."""
 
+MAX_CARRIED = 512
+"""A member of a crowd takes its whole set to its meetings if that has no more tokens than this."""
+
 _PAIR = ("small", "large", "small_size", "large_size")
 
 
@@ -67,14 +71,87 @@ def overlapping_pairs(sets: DataFrame, required: Requirement, min_size: int = 1)
     """
     with shared_folder(sets.sparkSession).scratch() as scratch:
         ranked = _rank(sets.select("member", "token"), min_size, scratch)
-        meetings = _meet_at_one_token(ranked, required)
-        deferring = ranked.where(_defers(required) & _in_prefix(required, "large"))
-        if not deferring.isEmpty():
-            meetings = meetings.unionByName(_meet_at_two_tokens(deferring, ranked, required))
-        proposed = materialize(_propose(meetings, required), "proposed", scratch)
+        proposed = materialize(_propose(_meetings(ranked, required), required), "proposed", scratch)
         return materialize(_verify(proposed, ranked, required), "overlapping-pairs")
 
 
+def overlap_networks(sets: DataFrame, weights: DataFrame, tokens: int) -> DataFrame:
+    """The graph in which sets that share so many ``tokens`` are linked, without storing its crowds.
+
+    Each linked ``member`` gets the smallest member of its component as ``network``, and the summed
+    ``weight`` of its ``neighbours``. Members of a crowd carry their sets along, so a link between
+    two of them is confirmed where they meet and goes straight into an aggregation. That yields the
+    sums and one link for each member; a second pass adds one link for any two parts still apart.
+    """
+    required = at_least(tokens)
+    with shared_folder(sets.sparkSession).scratch() as scratch:
+        ranked = _rank(sets.select("member", "token"), 1, scratch)
+        carriers = materialize(_carriers(ranked, weights, required), "carriers", scratch)
+        has_crowds = not carriers.isEmpty()
+        meetings = _meetings(ranked, required)
+        if has_crowds:
+            marks = carriers.select("member", F.lit(True).alias("carries"))
+            meetings = _meetings(lookup(ranked, marks, ["member"], "left"), required, "carries")
+            meetings = meetings.where("small_carries IS NULL OR large_carries IS NULL")
+        proposed = materialize(_propose(meetings, required), "proposed", scratch)
+        links = materialize(_verify(proposed, ranked, required), "links", scratch)
+        weighed = links
+        for side in ("small", "large"):
+            weighed = lookup(weighed, weights.toDF(side, f"{side}_weight"), [side])
+        edges = links.select("small", "large").toDF("a", "b")
+        neighbours = _neighbours(weighed)
+        if has_crowds:
+            in_crowds = _neighbours(_links_in_crowds(ranked, carriers, tokens))
+            in_crowds = materialize(in_crowds, "neighbours", scratch)
+            neighbours = neighbours.unionByName(in_crowds)
+            edges = edges.union(_spanning_edges(in_crowds, ranked, carriers, tokens))
+            edges = materialize(edges, "edges", scratch)
+        summed = neighbours.groupBy("member").agg(F.sum("neighbours").alias("neighbours"))
+        networks = connected_components(edges).toDF("member", "network")
+        return materialize(networks.join(summed, "member"), "overlap-networks")
+
+
+def _carriers(ranked: DataFrame, weights: DataFrame, required: Requirement) -> DataFrame:
+    """The members that meet more than a tile's worth of others, with their ``tokens`` in order."""
+    in_crowd = _in_prefix(required, "large") & (-F.col("rarity") > MEMBERS_PER_TILE)
+    chosen = F.bool_or(in_crowd) & (F.count("*") <= MAX_CARRIED)
+    members = ranked.groupBy("member").agg(chosen.alias("chosen")).where("chosen")
+    rare_first = F.sort_array(F.collect_list(F.struct("from_end", "token")), asc=False)["token"]
+    own = lookup(ranked, members, ["member"], "left_semi").groupBy("member")
+    return own.agg(rare_first.alias("tokens")).join(weights, "member")
+
+
+def _links_in_crowds(
+    ranked: DataFrame, carriers: DataFrame, tokens: int, wanted: str = "true"
+) -> DataFrame:
+    """Each link between two carriers once: at the meeting that their first shared tokens cause."""
+    carried = [name for name in carriers.columns if name != "member"]
+    meetings = _meetings(lookup(ranked, carriers, ["member"]), at_least(tokens), *carried)
+
+    def is_first_of_enough(shared: Column) -> Column:
+        first, second = F.get(shared, 0), F.get(shared, 1)
+        return (F.size(shared) >= tokens) & F.col("token").isin(first, F.xxhash64(first, second))
+
+    is_link = let(F.array_intersect("small_tokens", "large_tokens"), is_first_of_enough)
+    return meetings.where(wanted).where(is_link)
+
+
+def _neighbours(links: DataFrame) -> DataFrame:
+    """Per member, the weight of its neighbours and the ``smallest`` of them."""
+    both_ways = F.expr("stack(2, small, large, large_weight, large, small, small_weight)")
+    ends = links.select(both_ways.alias("member", "other", "weight")).groupBy("member")
+    return ends.agg(F.sum("weight").alias("neighbours"), F.min("other").alias("smallest"))
+
+
+def _spanning_edges(
+    neighbours: DataFrame, ranked: DataFrame, carriers: DataFrame, tokens: int
+) -> DataFrame:
+    nearest = neighbours.select("member", "smallest").toDF("a", "b")
+    in_parts = carriers.join(connected_components(nearest).toDF("member", "part"), "member")
+    bridges = _links_in_crowds(ranked, in_parts, tokens, "small_part != large_part")
+    return nearest.union(bridges.select("small_part", "large_part").distinct())
+
+
 def _rank(sets: DataFrame, min_size: int, scratch: Folder) -> DataFrame:
     """The tokens that could be shared, counted ``from_end`` of their set: the most crowded is 1."""
     sizes = sets.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
@@ -97,41 +174,45 @@ def _defers(required: Requirement) -> Column:
     return needs_two & (-F.col("rarity") > CROWD_PER_TOKEN * F.col("from_end"))
 
 
-def _meet_at_one_token(ranked: DataFrame, required: Requirement) -> DataFrame:
+def _meetings(ranked: DataFrame, required: Requirement, *carried: str) -> DataFrame:
     """A meeting is ``counted`` as a shared token if neither set defers."""
-    meetings = _meet(ranked.withColumn("defers", _defers(required)), required)
-    counted = ~F.col("small_defers") & ~F.col("large_defers")
-    return meetings.select(*_PAIR, "left", counted.alias("counted"))
+    at_one = _meet(ranked.withColumn("defers", _defers(required)), required, carried)
+    meetings = at_one.withColumn("counted", ~F.col("small_defers") & ~F.col("large_defers"))
+    deferring = ranked.where(_defers(required) & _in_prefix(required, "large"))
+    if deferring.isEmpty():
+        return meetings
+    at_two = _meet(_with_second_tokens(deferring, ranked, required), required, carried)
+    return meetings.unionByName(at_two.withColumn("counted", F.lit(False)))
 
 
-def _meet_at_two_tokens(
+def _with_second_tokens(
     deferring: DataFrame, ranked: DataFrame, required: Requirement
 ) -> DataFrame:
     """Combine each deferred token with every later one that can be the second shared token."""
     later = F.sequence(required.with_any(F.col("size")) - 1, F.col("from_end") - 1)
     seconds = ranked.select("member", F.col("from_end").alias("at"), F.col("token").alias("second"))
     both = lookup(deferring.withColumn("at", F.explode(later)), seconds, ["member", "at"])
-    combined = both.withColumns({"token": F.xxhash64("token", "second"), "defers": F.lit(False)})
-    return _meet(combined, required).select(*_PAIR, "left", F.lit(False).alias("counted"))
+    return both.withColumns({"token": F.xxhash64("token", "second"), "defers": F.lit(False)})
 
 
-def _meet(tokens: DataFrame, required: Requirement) -> DataFrame:
+def _meet(tokens: DataFrame, required: Requirement, carried: Sequence[str]) -> DataFrame:
     """A row for each token in the prefixes of two sets, unless both defer at it.
 
     ``left`` is the most that the two can share from that token on.
     """
+    own = ["size", "from_end", "defers", *carried]
     small, large = (
         tokens.where(_in_prefix(required, side)).select(
             "token",
             F.col("member").alias(side),
-            *(F.col(name).alias(f"{side}_{name}") for name in ("size", "from_end", "defers")),
+            *(F.col(name).alias(f"{side}_{name}") for name in own),
         )
         for side in ("small", "large")
     )
     crowd = ["token", "small_defers"]
     tiles = small.groupBy(*crowd).agg(F.ceil(F.count("*") / MEMBERS_PER_TILE).alias("tiles"))
     own_tile = F.pmod(F.xxhash64("small"), "tiles")
-    in_one_tile = lookup(small, tiles, crowd).withColumn("tile", own_tile)
+    in_one_tile = lookup(small, tiles, crowd).withColumn("tile", own_tile).drop("tiles")
     in_every_tile = (
         lookup(large, tiles, ["token"])
         .where(~(F.col("small_defers") & F.col("large_defers")))
@@ -182,26 +263,56 @@ def _verify(proposed: DataFrame, ranked: DataFrame, required: Requirement) -> Da
     )
 
 
-def group_twins(sets: DataFrame, min_size: int) -> DataFrame:
+def group_twins(sets: DataFrame, min_shared: int, same_size: bool = False) -> DataFrame:
     """Group the members that are equal in the tokens that any other member holds too.
 
-    Each member with ``min_size`` such tokens gets its group's smallest member as ``leader`` and
-    the group's ``headcount``. Tokens are compared by a checksum of 128 bits.
+    Each member with ``min_shared`` such tokens gets their number as ``shared``, its group's
+    smallest member as ``leader`` and the group's ``headcount``. With ``same_size``, twins also have
+    one ``size`` of their whole sets. Tokens are compared by a checksum of 128 bits.
     """
     crowds = sets.groupBy("token").count().where(F.col("count") > 1)
-    content = {"size": F.count("*"), "low": checksum("token", 0), "high": checksum("token", 1)}
+    token = F.when(F.col("count").isNotNull(), F.col("token"))
+    content = {"shared": F.count(token), "low": checksum(token, 0), "high": checksum(token, 1)}
+    if same_size:
+        content["size"] = F.count("*")
     members = (
-        lookup(sets, crowds, ["token"], "left_semi")
+        lookup(sets, crowds, ["token"], "left" if same_size else "inner")
         .groupBy("member")
         .agg(*(value.alias(name) for name, value in content.items()))
-        .where(F.col("size") >= min_size)
+        .where(F.col("shared") >= min_shared)
     )
     with shared_folder(sets.sparkSession).scratch() as scratch:
         members = materialize(members, "checksums", scratch)
         groups = members.groupBy(*content).agg(
             F.min("member").alias("leader"), F.count("*").alias("headcount")
         )
-        return materialize(lookup(members, groups, list(content)).drop(*content), "twins")
+        return materialize(lookup(members, groups, list(content)).drop("low", "high"), "twins")
+
+
+def sets_of_leaders(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    leaders = twins.where(F.col("member") == F.col("leader"))
+    return materialize(lookup(sets, leaders, ["member"], "left_semi"), "leader-sets")
+
+
+def for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Repeat each pair of leaders for all pairs of their twins. A leader may be paired with itself.
+
+    One side is cut into tiles, so that no task makes all the pairs of a large group.
+    """
+    small = twins.selectExpr("leader AS small_leader", "member AS small")
+    of_leaders = pairs.withColumnsRenamed({"small": "small_leader", "large": "large_leader"})
+    tiles = F.ceil(F.col("headcount") / MEMBERS_PER_TILE)
+    large = twins.select(
+        F.col("leader").alias("large_leader"),
+        F.col("member").alias("large"),
+        F.pmod(F.xxhash64("member"), tiles).alias("tile"),
+    )
+    tiled = lookup(of_leaders, large.select("large_leader", "tile").distinct(), ["large_leader"])
+    return (
+        lookup(lookup(tiled, small, ["small_leader"]), large, ["large_leader", "tile"])
+        .where("small_leader != large_leader OR small < large")
+        .select(*pairs.columns)
+    )
 
 
 def shared_tokens(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from clicksieve.operators import botnets, graphs, overlap
 from clicksieve.operators.campaigns import track_campaigns
 from clicksieve.plans.botnets import botnet_campaigns
+from clicksieve.storage.folders import materialize
 from tests.support import make_clicks, rows
 
 
@@ -16,6 +17,7 @@ def tiny_crowds(monkeypatch):
     """A handful of addresses already counts as a crowd."""
     monkeypatch.setattr(overlap, "MEMBERS_PER_TILE", 3)
     monkeypatch.setattr(overlap, "CROWD_PER_TOKEN", 6)
+    monkeypatch.setattr(overlap, "MAX_CARRIED", 8)
 
 
 def lopsided_clicks() -> list[tuple]:
@@ -93,6 +95,26 @@ def test_the_links_of_a_huge_botnet_are_counted_without_listing_them(spark):
     assert rows(networks) == [("0", 100_000, 99_999, 100_000)]
 
 
+def test_a_crowd_of_similar_bots_is_connected_without_storing_its_pairs(spark, monkeypatch):
+    """Two nets of bots that each take half of 24 hits. The last bot alone belongs to both."""
+    draw, stored = random.Random(11), []
+    seconds = [set(draw.sample(range(24 * (n % 2), 24 * (n % 2 + 1)), 12)) for n in range(1200)]
+    seconds.append(seconds[0] | seconds[1])
+    clicks = [(f"{n:04}", "/", second) for n, own in enumerate(seconds) for second in own]
+
+    def counting(*arguments):
+        table = materialize(*arguments)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(overlap, "materialize", counting)
+    assert rows(botnets.lockstep_networks(make_clicks(spark, clicks))) == [
+        (f"{n:04}", "0000", 1201, sum(len(own & other) >= 3 for other in seconds) - 1)
+        for n, own in enumerate(seconds)
+    ]
+    assert max(stored) <= len(clicks)
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(10).sample(range(300), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
