@@ -1,10 +1,10 @@
 """The main text of web pages, found by a minimum cut.
 
 A page becomes a graph of its blocks of text. A linear classifier gives each block the log-odds of
-being content, which is the capacity of its edge from the source or, if negative, to the sink. Blocks
-that follow each other or share a parent are tied by edges that weaken with their distance in the
-document tree. The minimum cut is then the cheapest labelling of the whole page: a one-word line in
-an article stays, and a well-formed sentence amid links goes.
+being content, which is the capacity of its edge from the source or, if negative, to the sink.
+Blocks that follow each other or share a parent are tied by edges that weaken with their distance in
+the document tree. The minimum cut is then the cheapest labelling of the whole page: a one-word line
+in an article stays, and a well-formed sentence amid links goes.
 """
 
 import math
@@ -46,14 +46,17 @@ _FRAME_WORDS = set(
 )
 _MAIN_WORDS = set("article articlebody main content post entry story".split())
 
-ZONE_ODDS = {"main": 3.0, "plain": 0.0, "outside": -4.0, "frame": -12.0, "aside": -12.0}
-"""Log-odds of content by where a block is. ``outside`` is beside a main part that the page marks."""
+ZONE_ODDS = {"main": 4.0, "plain": 0.0, "outside": -4.0, "frame": -12.0, "aside": -12.0}
+"""Log-odds of content by where a block is. ``outside`` is beside a part marked as the main one."""
 
 FEATURE_ODDS = {"bias": -3.5, "log_length": 0.7, "prose_tag": 1.0, "sentence": 1.0, "links": -5.0}
 
 SMOOTHNESS = 2.0
 """The cost of labelling two neighbouring siblings differently."""
 
+ACROSS_ZONES = 0.1
+"""The share of that cost which is left where the markup itself draws a line."""
+
 _AMPLE_CHARS = 400
 _FAR_STEPS = 8
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -251,21 +254,22 @@ def _log_odds(block: _Block, page_has_main: bool) -> float:
 
 def _ties(blocks: list[_Block]) -> list[tuple[int, int, float]]:
     """Tie each block to the one before it, and to the last one with the same parent."""
-    ties, last_below = [], {}
-    for number, block in enumerate(blocks):
+    elements, ties, last_below = [block.element for block in blocks], [], {}
+    for number, element in enumerate(elements):
         if number:
-            steps = _tree_distance(blocks[number - 1].element, block.element)
-            ties.append((number - 1, number, SMOOTHNESS / 2 ** max(0, steps - 2)))
-        sibling = last_below.get(block.element.parent, number)
+            ties.append((number - 1, number, _closeness(elements[number - 1], element)))
+        sibling = last_below.get(element.parent, number)
         if sibling < number - 1:
-            ties.append((sibling, number, SMOOTHNESS / 2))
-        last_below[block.element.parent] = number
+            ties.append((sibling, number, _closeness(elements[sibling], element) / 2))
+        last_below[element.parent] = number
     return ties
 
 
-def _tree_distance(a: _Element, b: _Element) -> int:
+def _closeness(a: _Element, b: _Element) -> float:
+    """Halves with each step through the tree beyond the two that lie between siblings."""
+    full = SMOOTHNESS if a.zone == b.zone else SMOOTHNESS * ACROSS_ZONES
     steps = 0
     while a is not b and steps < _FAR_STEPS:
         a, b = (a.parent, b) if a.depth >= b.depth else (a, b.parent)
         steps += 1
-    return steps
+    return full / 2 ** max(0, steps - 2)
