@@ -1,9 +1,10 @@
 """Replacing personal data by made-up values of the same kind, in Spark's own expressions and joins.
 
-Each *mention* in a text is reduced to the *entity* that it names: a number to its digits, an address
-or a name to lower case. Every entity of the corpus gets one surrogate, drawn from a keyed hash and
-checked against all real entities and all other surrogates. The surrogate is then written in the
-format of each mention. So what was the same stays the same, and what differed stays different.
+Each *mention* in a text is reduced to the *entity* that it names: a number to its digits, an
+address or a name to lower case. Every entity of the corpus gets one surrogate, drawn from a keyed
+hash and checked against all real entities and all other surrogates. The surrogate is then written
+in the format of each mention. So what was the same stays the same, and what differed stays
+different.
 """
 
 import hashlib
@@ -24,21 +25,22 @@ ATTEMPTS = (range(0, 2), range(2, 10), range(10, 50))
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
+_CARD = r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)"
+_SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 
 PATTERNS = {
-    "email": (
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
-    ),
-    "card": r"(?<![\w])(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)",
-    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "ipv4": rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+",
+    "card": rf"(?<!\w){_CARD}",
+    "ssn": rf"(?<![\w-]){_SSN}",
+    "ipv4": rf"(?<!\w|\d\.){_IPV4}",
     "ipv6": (
         rf"(?<![\w:])[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|"
         rf"(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})(?![\w:])"
     ),
     "phone": (
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|"
-        r"\+\d(?:[ .-]?\(?\d\)?){6,13}\d)(?!\d)"
+        rf"\+\d(?:(?:[.-]| (?!{_IPV4}|{_CARD}|{_SSN}))?\(?\d\)?){{6,13}}\d)(?!\d)"
     ),
 }
 """Entities with a fixed form. Card numbers aren't checked: a mistyped one is personal too."""
@@ -62,9 +64,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     before a capitalised word is a person, whose names are replaced throughout that document.
 
     Surrogates keep length, case, separators, script, country code and top-level domain. Names keep
-    their gender, and card numbers their first digit and pass the Luhn check. Given names are swapped
-    within their list; no other surrogate equals an entity of the corpus. If a format has no unused
-    value left, the entity becomes a keyed tag like ``[ipv4 5f0c...]``.
+    their gender, and card numbers their first digit and pass the Luhn check. Given names are
+    swapped within their list; no other surrogate equals an entity of the corpus. If a format has no
+    unused value left, the entity becomes a keyed tag like ``[ipv4 5f0c...]``.
 
     A null text stays null. Ids play no part, so they may be null or repeated. Whoever can read the
     query plan can work out the key.
@@ -74,8 +76,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         mentions = materialize(_mentions(personal), "mentions", scratch)
         surrogates = choose_surrogates(mentions.select("kind", "entity"), key, scratch)
         edit = F.struct("start", "end", "kind", _in_format_of_mention().alias("replacement"))
-        edits = lookup(mentions, surrogates, ["kind", "entity"]).groupBy("row_no")
-        edits = materialize(edits.agg(F.sort_array(F.collect_list(edit)).alias("replacements")), "edits")
+        in_order = F.sort_array(F.collect_list(edit)).alias("replacements")
+        edits = lookup(mentions, surrogates, ["kind", "entity"]).groupBy("row_no").agg(in_order)
+        edits = materialize(edits, "edits")
     rewritten = replace_spans(F.col("text"), F.col("replacements")).alias("text")
     return with_fields(rejoin(personal, rest, edits, "replacements"), F.struct(rewritten))
 
@@ -113,21 +116,21 @@ def choose_surrogates(entities: DataFrame, key: bytes, scratch: Folder) -> DataF
 
 def _mentions(personal: DataFrame) -> DataFrame:
     """``(row_no, start, end, value, kind, entity)``. Mentions don't overlap."""
-    text, value = F.col("row.text"), F.col("value")
+    text, value, kind = F.col("row.text"), F.col("value"), F.col("kind")
     persons = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
     name_words = F.array_except(F.regexp_extract_all(persons, F.lit(_NAME_WORD), 0), F.lit(TITLES))
     names = personal.select("row_no", F.explode(name_words).alias("value"))
 
     spans = F.when(text.rlike(_PERSON), find_spans(text, f"{_STRUCTURED}|{_NAME_WORD}"))
     kinds = {**PATTERNS, "given_name": _GIVEN_NAME}
-    kind = F.coalesce(*(F.when(value.rlike(f"^(?:{p})$"), k) for k, p in kinds.items()), F.lit("surname"))
+    fitting = (F.when(value.rlike(f"^(?:{pattern})$"), name) for name, pattern in kinds.items())
     found = personal.select("row_no", F.inline(spans.otherwise(find_spans(text, _STRUCTURED))))
     named = lookup(found, names.withColumn("is_name", F.lit(True)), ["row_no", "value"], "left")
     digits = F.regexp_replace(F.regexp_replace(value, _COUNTRY_CODE, ""), r"\D", "")
     return (
-        named.withColumn("kind", kind)
-        .where(F.col("is_name") | F.col("kind").isin(*PATTERNS))
-        .withColumn("entity", F.when(F.col("kind").isin(*_NUMBERS), digits).otherwise(F.lower(value)))
+        named.withColumn("kind", F.coalesce(*fitting, F.lit("surname")))
+        .where(F.col("is_name") | kind.isin(*PATTERNS))
+        .withColumn("entity", F.when(kind.isin(*_NUMBERS), digits).otherwise(F.lower(value)))
         .drop("is_name")
     )
 
@@ -158,9 +161,11 @@ def _draw(seed: Column) -> Column:
         head, body, tail = (F.regexp_extract(entity, f"^{pattern}$", n) for n in (1, 2, 3))
 
         def redrawn(character: Column, place: Column) -> Column:
-            options = F.coalesce(*(F.when(character.rlike(k), v) for k, v in alphabets.items()))
-            pick = let(options, lambda o: F.substr(o, _below(F.length(o), seed, place) + 1, F.lit(1)))
-            return F.coalesce(pick, character)
+            def one_of(options: Column) -> Column:
+                return F.substring(options, _below(F.length(options), seed, place) + 1, 1)
+
+            fitting = (F.when(character.rlike(test), own) for test, own in alphabets.items())
+            return F.coalesce(let(F.coalesce(*fitting), one_of), character)
 
         return F.concat(head, F.array_join(F.transform(F.split(body, ""), redrawn), ""), tail)
 
