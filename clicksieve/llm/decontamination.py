@@ -76,8 +76,8 @@ def find_contamination(
         if block:
             found = materialize(found, "matches")
         some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
-        more = _search(_Index(some.toArrow(), space, matching))
-        found = with_fields(found, F.struct(F.sort_array(F.concat("matches", more)).alias("matches")))
+        matches = F.concat("matches", _search(_Index(some.toArrow(), space, matching)))
+        found = with_fields(found, F.struct(F.sort_array(matches).alias("matches")))
     return found
 
 
@@ -112,7 +112,7 @@ def _search(index: "_Index") -> Column:
 
 
 class _Passages:
-    """The passages of some texts, which start at every ``STEP_WORDS``-th word and overlap by half."""
+    """The passages of some texts, which start every ``STEP_WORDS`` words and overlap by half."""
 
     def __init__(self, words: Ragged, space: LatentSpace):
         self._steps = in_rows(words, STEP_WORDS, least=2)

@@ -24,7 +24,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def other_columns(rows: DataFrame, names: Iterable[str], inside: str = "") -> list[Column]:
-    """The columns of ``rows`` except ``names``, taken from the struct ``inside`` if one is given."""
+    """The columns of ``rows`` except ``names``, from the struct ``inside`` if one is given."""
     taken = {name.lower() for name in names}
     prefix = f"{inside}." if inside else ""
     quoted = [name.replace("`", "``") for name in rows.columns if name.lower() not in taken]

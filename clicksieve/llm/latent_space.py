@@ -2,8 +2,9 @@
 
 The rows of the matrix ``A`` are passages as TF-IDF vectors over hashed terms. With a random matrix
 ``W``, each task adds up its share of ``A'AW``, and the shares are summed in a tree. From that sum
-alone follow an orthonormal basis ``Q`` of ``AW`` and the small matrix ``Q'A``, whose SVD approximates
-that of ``A``. Everything that is collected or broadcast has a size fixed by ``TERMS`` and the rank.
+alone follow an orthonormal basis ``Q`` of ``AW`` and the small matrix ``Q'A``, whose SVD
+approximates that of ``A``. Everything that is collected or broadcast has a size fixed by ``TERMS``
+and the rank.
 """
 
 from collections.abc import Callable, Iterator
@@ -58,7 +59,7 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, seed: int =
     weighted = docs.sparkSession.sparkContext.broadcast(idf * probes)
 
     def add_share(total: np.ndarray, rows: np.ndarray) -> None:
-        _add_by_term(total, rows, _row_sums(weighted.value, rows))
+        add_sketch(total, rows, weighted.value)
 
     shares = [_summed(table, add_share, probes.shape, np.float32) for table in tables]
     weighted.destroy()
@@ -67,6 +68,11 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, seed: int =
     return LatentSpace(np.ascontiguousarray((idf * vectors / values)[:, :rank], np.float32))
 
 
+def add_sketch(total: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> None:
+    """Add ``A'AW`` to the total, where ``A`` counts the terms that each row lists."""
+    _add_by_term(total, rows, _row_sums(probes, rows))
+
+
 def svd_from_sketch(sketch: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Given ``A'AW`` and ``W``: the falling singular values of ``A``, and its right vectors."""
 
@@ -148,7 +154,7 @@ def _add_by_term(total: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> No
 def _summed(
     docs: DataFrame, add: Callable[[np.ndarray, np.ndarray], None], shape: tuple, dtype: type
 ) -> np.ndarray:
-    """Let each task ``add`` its passages to an array, and sum these slice by slice in two levels."""
+    """Let each task ``add`` its passages to an array, and sum these by slice in two levels."""
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)

@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Plain banding computes fresh minhashes for every table. Here a document gets a small collection of
-half keys, and every pair of them is the key of one table (Andoni and Indyk 2006). The 28 halves of 4
-minhashes make 378 tables from 112 minhashes instead of 3,024. Two documents are candidates if two
+half keys, and every pair of them is the key of one table (Andoni and Indyk 2006). The 28 halves of
+4 minhashes make 378 tables from 112 minhashes instead of 3,024. Two documents are candidates if two
 of their halves agree, which a pair at a similarity of 0.8 misses once in 120,000 times, and a pair
 at 0.85 once in 30 million. Candidates are confirmed on their full sets.
 
@@ -72,8 +72,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         components = connected_components(materialize(links.union(copies), "links", scratch))
     labelled = lookup(sketches, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     component = F.coalesce("component", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a corpus folder, with the settings used in production.
 
 The folder holds ``documents`` ``(doc_id, text, ...)``, ``labels`` ``(doc_id, quality)``,
-``benchmark`` ``(item_id, text)`` and ``pages`` ``(page_id, url, html)``, each as ``<name>.parquet``.
+``benchmark`` ``(item_id, text)`` and ``pages`` ``(page_id, url, html)``, each as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,8 +54,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = score_quality(docs, fit_classifier(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document as ``kind:start:end``, with counts and a digest of the strong."""
+    """Each document's credentials as ``kind:start:end``, the strong ones counted and digested."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -1,9 +1,9 @@
 """Finding credentials, including those that are recognisable only by their other parts.
 
-A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are strong
-enough to be reported alone. A user name, a host or a random-looking string is not, unless the part
-that completes it stands close by in the same scope: a paragraph, or a section of a settings file.
-All of this is done by Spark's own expressions and joins.
+A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
+strong enough to be reported alone. A user name, a host or a random-looking string is not, unless
+the part that completes it stands close by in the same scope: a paragraph, or a section of a
+settings file. All of this is done by Spark's own expressions and joins.
 """
 
 from dataclasses import dataclass
@@ -117,8 +117,8 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", reach: int = REA
         .groupBy("row_no")
         .agg(F.sort_array(F.collect_list(edit)).alias("redactions"))
     )
-    redacted = replace_spans(F.col("text"), F.col("redactions"))
-    return with_fields(rejoin(suspects, rest, found, "redactions"), F.struct(redacted.alias("text")))
+    redacted = replace_spans(F.col("text"), F.col("redactions")).alias("text")
+    return with_fields(rejoin(suspects, rest, found, "redactions"), F.struct(redacted))
 
 
 def _reported(suspects: DataFrame, reach: int) -> DataFrame:

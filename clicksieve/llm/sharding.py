@@ -1,8 +1,9 @@
 """Placing documents on shards by a weighted hash tree of regions, racks and shards.
 
-At each level every child draws ``ln(u) / weight`` from a hash ``u`` of the document's id and its own
-name, and the highest draw wins (the straw buckets of CRUSH, Weil et al. 2006). A draw doesn't depend
-on the siblings, so documents move only into, out of or within a subtree whose weight has changed.
+At each level every child draws ``ln(u) / weight`` from a hash ``u`` of the document's id and its
+own name, and the highest draw wins (the straw buckets of CRUSH, Weil et al. 2006). A draw doesn't
+depend on the siblings, so documents move only into, out of or within a subtree whose weight has
+changed.
 """
 
 from collections import Counter
