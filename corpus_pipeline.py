@@ -18,7 +18,7 @@ from clicksieve.storage.folders import materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the rules reject, null and empty ones included."""
+    """Remove failing lines and rejected documents, which include the null and empty ones."""
     kept = judge_quality(_wrapped(docs)).where("kept")
     return _with_text(docs, kept, F.col("clean_text"))
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply all stages to ``documents``. Each result is stored in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
