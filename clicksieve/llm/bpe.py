@@ -1,16 +1,20 @@
 """Byte-level BPE in Spark's higher-order functions.
 
 A word starts as an array of single bytes. A fold then merges, step by step, the neighbours whose
-joined bytes have the lowest rank in a literal map. Only distinct words are folded: the frequent ones
-once for the whole corpus, and each of the others once in the document that has it. The texts are
-never shuffled, and no word is joined on, so it doesn't matter how common a word is.
+joined bytes have the lowest rank in a literal map. Only distinct words are folded: the frequent
+ones once for the whole corpus, and each of the others once in the document that has it. The texts
+are never shuffled, and no word is joined on, so it doesn't matter how common a word is.
 """
 
 import base64
 import os
+import re
+import sys
+import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,13 +64,15 @@ def encode(
     A null or empty text has no tokens. Of two merges with the same rank the left one comes first.
     The ids of a row depend on its text alone.
     """
-    words = F.regexp_extract_all(text_or_empty(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    words = F.regexp_extract_all(text_or_empty(), F.lit(_for_java(vocabulary.pattern)), 0)
     ranks = _rank_map(vocabulary)
-    frequent = _frequent_words(docs.select(F.explode(words).alias("word")), ranks, frequent_word_bytes)
+    all_words = docs.select(F.explode(words).alias("word"))
+    frequent = _frequent_words(all_words, ranks, frequent_word_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def fill_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_with_known_ids(batch, shared.value) for batch in batches)
+        known = [column.combine_chunks() for column in shared.value.columns]
+        return (_with_known_ids(batch, *known) for batch in batches)
 
     def completed(partial: Column) -> Column:
         def spliced(folded: Column) -> Column:
@@ -74,7 +80,7 @@ def encode(
             joined = F.zip_with(partial["runs"], gaps, lambda a, b: F.coalesce(F.concat(a, b), a))
             return F.flatten(joined)
 
-        return let(F.transform(partial["rare"], lambda word: _fold(word, ranks)), spliced)
+        return let(F.transform(partial["rare"], lambda word: _word_ids(word, ranks)), spliced)
 
     fields = "runs array<array<int>>, gaps array<int>, rare array<string>"
     ids = let(F.arrow_udf(fill_in, fields)(words), completed)
@@ -90,8 +96,20 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(looked_up, "", "�").cast("binary")
 
 
+@cache
+def _for_java(pattern: str) -> str:
+    """The pattern with Unicode's white space, and with the letters and numbers newer than Java."""
+    categories = "".join(unicodedata.category(chr(code))[0] for code in range(sys.maxunicode))
+    for category in "LN":
+        runs = re.finditer(f"{category}+", categories)
+        ranges = "".join(rf"\x{{{run.start():x}}}-\x{{{run.end() - 1:x}}}" for run in runs)
+        known = rf"\p{{{category}}}"
+        pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by the hex digits of a piece. Spark scans a map, so this is many small ones, by hash."""
+    """Ranks by the hex digits of a piece. Spark scans a map, so this is many small ones by hash."""
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         digits = piece.hex().upper()
@@ -99,6 +117,11 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return literal(buckets, "array<map<string, int>>")
 
 
+def _word_ids(word: Column, rank_map: Column) -> Column:
+    """The map is bound to a variable, or each of its uses would put a copy into plan and tasks."""
+    return let(rank_map, lambda bound: _fold(word, bound))
+
+
 def _fold(word: Column, rank_map: Column) -> Column:
     """The ids of one word. The state holds its pieces, and the rank of each two neighbours."""
 
@@ -113,15 +136,17 @@ def _fold(word: Column, rank_map: Column) -> Column:
         def piece(offset: int) -> Column:
             return F.get(state["pieces"], at + offset)
 
-        pairs = F.array(F.concat(piece(-1), piece(0), piece(1)), F.concat(piece(0), piece(1), piece(2)))
+        pairs = F.array(*(F.concat(piece(n), piece(n + 1), piece(n + 2)) for n in (-1, 0)))
         pieces = _spliced(state["pieces"], at, 2, F.array(F.concat(piece(0), piece(1))))
         ranks = _spliced(state["ranks"], at - 1, 3, ranks_of(pairs))
         return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
 
     def step(state: Column, _: Column) -> Column:
-        best = F.array_min(state["ranks"])
-        leftmost = F.array_position(state["ranks"], best).cast("int") - 1
-        return F.when(best < _NO_MERGE, let(leftmost, lambda at: merged(state, at))).otherwise(state)
+        def following(at: Column) -> Column:
+            return F.when(F.get(state["ranks"], at) < _NO_MERGE, merged(state, at)).otherwise(state)
+
+        leftmost = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
+        return let(leftmost, following)
 
     def ids(state: Column) -> Column:
         return ranks_of(F.slice(state["pieces"], 2, F.size(state["pieces"]) - 2))
@@ -134,7 +159,10 @@ def _fold(word: Column, rank_map: Column) -> Column:
 
     # The brackets merge with nothing, and give every byte a neighbour on both sides.
     bracketed = F.concat(F.lit("(("), F.hex(word), F.lit("))"))
-    return let(F.regexp_extract_all(bracketed, F.lit(".."), 0), folded)
+    by_merging = let(F.regexp_extract_all(bracketed, F.lit(".."), 0), folded)
+    # A word that has a rank is one token, even if no series of merges leads to it.
+    whole = ranks_of(F.array(F.hex(word)))
+    return let(whole, lambda own: F.when(own[0] < _NO_MERGE, own).otherwise(by_merging))
 
 
 def _spliced(items: Column, at: Column, count: int, new: Column) -> Column:
@@ -143,7 +171,7 @@ def _spliced(items: Column, at: Column, count: int, new: Column) -> Column:
 
 
 def _frequent_words(words: DataFrame, rank_map: Column, max_bytes: int) -> pa.Table:
-    """``(word, ids)`` for the most frequent words, as many classes of frequency as fit the bound."""
+    """``(word, ids)`` of the most frequent words: as many classes of frequency as fit the bound."""
     with shared_folder(words.sparkSession).scratch() as scratch:
         frequency = F.floor(4 * F.log2(F.count("*"))).alias("frequency")
         counted = words.groupBy("word").agg(frequency).where(F.col("frequency") > 0)
@@ -153,11 +181,11 @@ def _frequent_words(words: DataFrame, rank_map: Column, max_bytes: int) -> pa.Ta
         fitting = classes[np.cumsum(classes[:, 1]) <= max_bytes, 0]
         chosen = counted.where(F.col("frequency").isin(fitting.tolist()))
         spread = chosen.repartition(words.sparkSession.sparkContext.defaultParallelism)
-        folded = spread.select("word", _fold(F.col("word"), rank_map).alias("ids"))
-        return folded.toArrow().combine_chunks()
+        folded = spread.select("word", _word_ids(F.col("word"), rank_map).alias("ids"))
+        return folded.toArrow()
 
 
-def _with_known_ids(texts: pa.ListArray, frequent: pa.Table) -> pa.StructArray:
+def _with_known_ids(texts: pa.ListArray, known: pa.Array, known_ids: pa.Array) -> pa.StructArray:
     """Look up the words of each text, and leave gaps for the rare ones.
 
     A text becomes ``runs`` of ids with a gap between each two, its distinct ``rare`` words, and for
@@ -165,7 +193,7 @@ def _with_known_ids(texts: pa.ListArray, frequent: pa.Table) -> pa.StructArray:
     """
     words = texts.flatten()
     bounds = bounds_of(texts.value_lengths().to_numpy())
-    ids = frequent["ids"].combine_chunks().take(pc.index_in(words, frequent["word"]))
+    ids = known_ids.take(pc.index_in(words, known))
     missing = np.flatnonzero(ids.is_null())
     gap_bounds = np.searchsorted(missing, bounds)
     id_bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
