@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks. Every filter slides over every chunk and keeps its strongest
 response. The maximum of these over the chunks shows whether a pattern occurs anywhere, and their
 mean how much of the text has it. One hidden layer turns both into a probability.
+
+No filter can tell that a stretch of bytes repeats whatever came just before it, so such bytes are
+shown to the network as a symbol of their own, the *echo*.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,8 @@ HIDDEN_UNITS = 16
 
 _STRIDE = CHUNK_BYTES - 2 * FILTER_BYTES
 _POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
-_PADDING = 256
+_PADDING, _ECHO, _SYMBOLS = 256, 257, 258
+_ECHO_REACH = 24
 _CHUNKS_AT_ONCE = 8
 
 Weights = dict[str, np.ndarray]
@@ -105,7 +109,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> Weights:
 
 def initial_weights(random: np.random.Generator) -> Weights:
     return {
-        "filters": random.normal(0, 0.1, (FILTER_BYTES, _PADDING + 1, FILTERS)).astype(np.float32),
+        "filters": random.normal(0, 0.1, (FILTER_BYTES, _SYMBOLS, FILTERS)).astype(np.float32),
         "hidden": random.normal(0, FILTERS**-0.5, (2 * FILTERS, HIDDEN_UNITS)),
         "hidden_bias": np.zeros(HIDDEN_UNITS),
         "output": np.zeros(HIDDEN_UNITS),
@@ -149,12 +153,24 @@ def _chunks(texts: pa.Array) -> Ragged:
     layout = Ragged(np.empty(bounds[-1]), bounds)
     owners = layout.owners()
     starts = raw.bounds[owners] + np.minimum(layout.places() * _STRIDE, last_starts[owners])
-    symbols = np.pad(raw.values.astype(np.int16), (0, CHUNK_BYTES))
+    symbols = np.pad(_symbols(raw), (0, CHUNK_BYTES))
     chunks = np.lib.stride_tricks.sliding_window_view(symbols, CHUNK_BYTES)[starts]
     chunks[np.arange(CHUNK_BYTES) >= raw.sizes()[owners, None]] = _PADDING
     return Ragged(chunks, bounds)
 
 
+def _symbols(raw: Ragged) -> np.ndarray:
+    """A byte is an echo if the eight that end with it also ended a little earlier in its text."""
+    padded = np.pad(raw.values, (7, 0))
+    eights = np.ndarray(len(raw.values), "<u8", padded, strides=1).copy()
+    echoes = np.zeros(len(eights), bool)
+    for lag in range(1, _ECHO_REACH + 1):
+        echoes[lag:] |= eights[lag:] == eights[:-lag]
+    for start in raw.bounds[:-1].tolist():
+        echoes[start : start + _ECHO_REACH + 7] = False
+    return np.where(echoes, np.int16(_ECHO), raw.values)
+
+
 def _responses(weights: Weights, chunks: np.ndarray) -> Iterator[np.ndarray]:
     """The convolution by position, chunk and filter. On one-hot bytes it is a sum of table rows."""
     for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
