@@ -77,7 +77,7 @@ class Detector(LiveJob):
     def _list(self, bots: DataFrame, batch_id: int, served: Column | str = "true") -> None:
         self.bots.upsert(bots, batch_id)
         if self.on_bots:
-            self.on_bots(self.bots.changes.read_batches([batch_id]).where(served))
+            self.on_bots(self.bots.changes.read_batches([batch_id]).where(served).drop("batch_id"))
 
 
 class EventTimeDetector(Detector):
@@ -157,7 +157,8 @@ class ArrivalTimeDetector(Detector, ClockedJob):
         self.inserts = HourlyTable(
             spark, f"{output}/inserts", INSERTS_SCHEMA, "inserted_s", wraps=False
         )
-        self.bots.keep = F.col("written_s").isNotNull
+        is_listed = F.col("written_s").isNotNull
+        self.bots = KeyedTable(spark, f"{output}/bots", BOT_TABLE_SCHEMA, ["ip"], keep=is_listed)
         self._tick = F.col("start") + self.windowing.size
 
     def transform(self, source: DataFrame) -> DataFrame:
