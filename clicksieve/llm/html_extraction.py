@@ -60,6 +60,7 @@ ACROSS_ZONES = 0.1
 _AMPLE_CHARS = 400
 _FAR_STEPS = 8
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 
@@ -161,8 +162,8 @@ class _BlockReader(HTMLParser):
         self.link_chars = 0
 
     def read(self, html: str) -> list[_Block]:
-        # Browsers read "<![" as the start of a comment; the parser may reject it.
-        self.feed(html.replace("<![", "<! ["))
+        # The parser rejects what browsers read as a comment and as a replacement character.
+        self.feed(_HUGE_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
         self.close()
         self._end_block()
         return self.blocks

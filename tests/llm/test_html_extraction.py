@@ -63,7 +63,7 @@ def test_odd_pages(spark):
         (1, None, ""),
         (2, "", ""),
         (3, "</p></div><![bad <", ""),
-        (4, FIRST, FIRST),
+        (4, f"{FIRST}&#{'9' * 5000};", f"{FIRST}\ufffd"),
         (5, "<div>" * 20_000 + BODY, ARTICLE),
         (6, "<article>" + "<p>Yes.</p>" * 20_000, " ".join(["Yes."] * 20_000)),
         *[(None, PAGES["marked"], ARTICLE)] * 2,
