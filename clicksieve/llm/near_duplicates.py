@@ -32,7 +32,7 @@ from clicksieve.llm.words import (
 )
 from clicksieve.operators.graphs import connected_components
 from clicksieve.operators.joins import lookup
-from clicksieve.storage.folders import Folder, materialize, shared_folder
+from clicksieve.storage.folders import Folder, materialize, shared_folder, storing_only_its_result
 
 _SHINGLES_PER_ROW = 256
 """What a document adds to the size of a block besides its shingles."""
@@ -81,9 +81,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of several rows with one id, the one with the greatest text stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, similarity).where(F.col("doc_id").isNotNull())
-    surplus = groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
-    surplus = materialize(surplus, "surplus")
+    surplus = surplus_ids(docs, similarity)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     single = lookup(rows, surplus.select("doc_id"), ["doc_id"], "left_anti")
     repeated = lookup(rows, surplus.where("kept").select("doc_id"), ["doc_id"], "left_semi")
@@ -91,6 +89,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(one_each).select(*other_columns(docs, [], inside="row"))
 
 
+@storing_only_its_result
+def surplus_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids that aren't ``kept``, and those that several rows have."""
+    groups = near_duplicate_groups(docs, similarity).where(F.col("doc_id").isNotNull())
+    return groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+
+
 def _links(
     texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Folder
 ) -> DataFrame:
