@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.frames import let, text_or_empty, with_fields
+from clicksieve.functions.columns import let
+from clicksieve.llm.frames import text_or_empty, with_fields
 from clicksieve.llm.words import mixed, ngram_hashes, portions, run_bounds, word_hashes
 
 RULES = ("navigation", "boilerplate", "punctuation")

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.llm.frames import let, rejoin, set_aside, with_fields
+from clicksieve.functions.columns import let
+from clicksieve.llm.frames import rejoin, set_aside, with_fields
 from clicksieve.llm.spans import find_spans, replace_spans, running_totals
 from clicksieve.storage.folders import materialize
 

@@ -7,7 +7,7 @@ code point by walking from the start of a string, so nothing here takes substrin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicksieve.llm.frames import let
+from clicksieve.functions.columns import let
 
 _BLOCK = 256
 

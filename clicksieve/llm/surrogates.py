@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.frames import let, literal, rejoin, set_aside, with_fields
+from clicksieve.functions.columns import let
+from clicksieve.llm.frames import literal, rejoin, set_aside, with_fields
 from clicksieve.llm.personal_names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 from clicksieve.llm.spans import find_spans, replace_spans
 from clicksieve.operators.joins import lookup

@@ -34,6 +34,11 @@ QUERIES = [
     queries.page_texts,
 ]
 
+STATED = [
+    (queries.backoff_scores, queries_sql.BACKOFF_SCORES),
+    (queries.duplicate_groups, queries_sql.DUPLICATE_GROUPS),
+]
+
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
     found = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
@@ -87,14 +92,7 @@ def test_documents_that_quote_the_benchmark_are_flagged(results, documents, medi
     assert [row[:2] for row in results[queries.benchmark_contamination]] == expected
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (queries.backoff_scores, queries_sql.BACKOFF_SCORES),
-        (queries.duplicate_groups, queries_sql.DUPLICATE_GROUPS),
-    ],
-    ids=["backoff_scores", "duplicate_groups"],
-)
+@pytest.mark.parametrize("query, sql", STATED, ids=[query.__name__ for query, _ in STATED])
 def test_the_result_is_what_its_sql_states(results, medium_data, query, sql):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{medium_data}/documents.parquet'")
