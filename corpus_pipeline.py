@@ -14,7 +14,7 @@ from clicksieve.llm.near_duplicates import drop_near_duplicates
 from clicksieve.llm.quality_rules import judge_quality
 from clicksieve.llm.queries import VOCABULARY_FILE, read_table
 from clicksieve.llm.secret_scan import redact_secrets
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, shared_folder, working_space
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared folder and read back. Only the last one stays there.
+    """
+    *earlier, (last_name, last_stage) = STAGES
+    docs, outside = read_table(spark, sf_dir, "documents"), shared_folder(spark)
+    with working_space(spark):
+        for name, stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name, outside)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
