@@ -5,17 +5,17 @@ the partition of their hash. There they are added up to the count table, or join
 found go back to the block, where they are summed per document.
 
 A block sends each of its n-grams once, so the commonest word weighs on a partition no more than any
-other. The n-grams that go from one block to one partition share a row, at about five bytes each. An
-n-gram is known by its partition and 40 more bits of its hash; as partitions have a fixed size, it is
-mistaken for another about twice in a million times at any size of corpus.
+other. The n-grams that go from one block to one partition share a row, at five or six bytes each.
+An n-gram is known by its partition and 47 more bits of its hash, so it is mistaken for another once
+in a hundred million times. From a terabyte of text on, the 64 bits of the hash are the limit.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +31,18 @@ from clicksieve.llm.words import (
 BACKOFF = 0.4
 
 BLOCK_BYTES = 8 << 20
-"""The text in a block. A partition of the count table is made for every two blocks."""
+"""The text in a block. For each length of n-gram there are as many partitions as blocks."""
 
-_FINGERPRINT_BITS = 40
-_MAX_PARTITIONS = 2 ** (64 - _FINGERPRINT_BITS) - 1
+_FINGERPRINTS = 2**47
 _ROW_BYTES = 16
-_ALL_WORDS = np.zeros(1, np.uint64)
-"""The key of the empty n-gram, which counts all words."""
 
 
 @dataclass(frozen=True)
 class CountTable:
-    """The counts of all n-grams up to ``order``. ``rows`` has one row for each hash partition."""
+    """The counts of all n-grams up to ``order``, in so many ``partitions`` for each length.
+
+    ``rows`` has one row for each partition. The n-gram of no words counts all words.
+    """
 
     rows: DataFrame
     order: int
@@ -52,15 +52,24 @@ class CountTable:
 def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> CountTable:
     """Count the n-grams of all texts, with A to Z in lower case. None is pruned."""
     blocks, partitions = _in_blocks(corpus, block_bytes)
-    return _added_up(_exploded(blocks, order, partitions), order, partitions)
+    ngrams = _exploded(blocks, order, partitions).repartition(partitions, "partition")
+    return _added_up(ngrams, order, partitions)
 
 
 def score_documents(
     docs: DataFrame, table: CountTable, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Score texts by the counts of another corpus. The result is that of :func:`score_corpus`."""
-    blocks, _ = _in_blocks(docs, block_bytes)
-    return _scored(blocks, _exploded(blocks, table.order, table.partitions), table, counted=False)
+    """Score texts by the counts of another corpus. The result is that of :func:`score_corpus`.
+
+    If there is more text than the table was made from, its partitions are copied to share the work.
+    """
+    blocks, n_blocks = _in_blocks(docs, block_bytes)
+    copies = math.ceil(n_blocks / table.partitions)
+    first = F.col("partition") * copies
+    ngrams = _exploded(blocks, table.order, table.partitions)
+    asked = ngrams.withColumn("partition", first + F.col("source") % copies)
+    rows = table.rows.withColumn("partition", F.explode(F.sequence(first, first + (copies - 1))))
+    return _scored(blocks, n_blocks, asked, replace(table, rows=rows), counted=False)
 
 
 def score_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -76,35 +85,44 @@ def score_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES
     a null perplexity.
     """
     blocks, partitions = _in_blocks(docs, block_bytes)
-    ngrams = _exploded(blocks, order, partitions)
-    return _scored(blocks, ngrams, _added_up(ngrams, order, partitions), counted=True)
+    ngrams = _exploded(blocks, order, partitions).repartition(partitions, "partition")
+    return _scored(blocks, partitions, ngrams, _added_up(ngrams, order, partitions), counted=True)
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """``(block, doc_id, text)``, and the number of partitions for counts of this much text."""
+    """``(block, doc_id, compressed)`` and the number of blocks.
+
+    Texts are compressed here because a shuffle's own codec, made for speed, does little for prose.
+    """
+
+    def compress(texts: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor(1).compress, raw_bytes(texts).lists()))
+
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)
     blocks = math.ceil((docs.agg(size).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    dealt = docs.select(block.alias("block"), F.col("doc_id").cast("long"), "text")
-    return dealt.repartition(blocks, "block"), min(math.ceil(blocks / 2), _MAX_PARTITIONS)
+    compressed = F.arrow_udf(compress, "binary")("text").alias("compressed")
+    dealt = docs.select(block.alias("block"), F.col("doc_id").cast("long"), compressed)
+    return dealt.repartition(blocks, "block"), blocks
 
 
 def _exploded(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
     """``(partition, source, ngrams)``: the counted n-grams of a source block in a partition."""
 
+    def of_length(words: Ragged, n: int) -> pa.Table:
+        keys, counts = np.unique(_keys(words, n, partitions), return_counts=True)
+        targets, fingerprints = np.divmod(keys, _keys_per_partition(partitions))
+        cuts = run_bounds(targets)
+        numbers = n * partitions + targets[cuts[:-1]].astype(np.int32)
+        return pa.table({"partition": numbers, "ngrams": _pack(fingerprints, counts, cuts)})
+
     def explode(block: pa.Table) -> pa.Table:
-        words = lower_case_word_hashes(block["text"])
-        keys = np.sort(np.concatenate([_ALL_WORDS, *_keys(words, order, partitions)]))
-        runs = run_bounds(keys)
-        keys, counts = keys[runs[:-1]], np.diff(runs)
-        counts[0] = len(words.values)
-        cuts = run_bounds(keys >> _FINGERPRINT_BITS)
-        targets = (keys[cuts[:-1]] >> _FINGERPRINT_BITS).astype(np.int32)
-        source = pa.repeat(block["block"][0], len(targets))
-        return pa.table({"partition": targets, "source": source, "ngrams": _pack(keys, counts, cuts)})
+        words = _words(block)
+        rows = pa.concat_tables(of_length(words, n) for n in range(order + 1))
+        return rows.append_column("source", pa.repeat(block["block"][0], len(rows)))
 
-    schema = "partition int, source int, ngrams struct<gaps: binary, counts: binary>"
-    return blocks.groupBy("block").applyInArrow(explode, schema).repartition(partitions, "partition")
+    schema = "partition int, ngrams struct<gaps: binary, counts: binary>, source int"
+    return blocks.groupBy("block").applyInArrow(explode, schema)
 
 
 def _added_up(ngrams: DataFrame, order: int, partitions: int) -> CountTable:
@@ -118,29 +136,39 @@ def _added_up(ngrams: DataFrame, order: int, partitions: int) -> CountTable:
 
     # With all columns in use, this reads the same shuffle as a join of the same n-grams.
     total = F.arrow_udf(add_up, ngrams.schema["ngrams"].dataType)
-    rows = ngrams.groupBy("partition").agg(total("source", "ngrams"))
-    return CountTable(rows.toDF("table_partition", "ngrams"), order, partitions)
+    rows = ngrams.groupBy("partition").agg(total("source", "ngrams").alias("ngrams"))
+    return CountTable(rows, order, partitions)
 
 
-def _scored(blocks: DataFrame, ngrams: DataFrame, table: CountTable, counted: bool) -> DataFrame:
+def _scored(
+    blocks: DataFrame, n_blocks: int, ngrams: DataFrame, table: CountTable, counted: bool
+) -> DataFrame:
+    """If the texts are ``counted`` in the table, each text's own share is taken off."""
     order, partitions = table.order, table.partitions
 
     def sum_up(block: pa.Table, found: pa.Table) -> pa.Table:
-        words = lower_case_word_hashes(block["text"])
+        words = _words(block)
         totals = _from_varints(found.sort_by("partition")["totals"]).values.view(np.int64)
-        counts = _counts_by_word(words, _keys(words, order, partitions), totals, counted)
+        counts = []
+        for n in range(order + 1):
+            whole = words.places() >= n - 1
+            distinct, ngrams = np.unique(_keys(words, n, partitions), return_inverse=True)
+            own = _times_in_text(ngrams, words.owners()[whole]) if counted else 0
+            counts.append(np.zeros(len(whole), np.int64))
+            counts[n][whole] = totals[ngrams] - own
+            totals = totals[len(distinct) :]
         return pa.table({"doc_id": block["doc_id"], **_backed_off(words, counts)})
 
-    joined = ngrams.groupBy("partition").cogroup(table.rows.groupBy("table_partition"))
+    joined = ngrams.groupBy("partition").cogroup(table.rows.groupBy("partition"))
     found = joined.applyInArrow(_looked_up, "source int, partition int, totals binary")
-    found = found.repartition(2 * partitions, "source")
+    found = found.repartition(n_blocks, "source")
     schema = "doc_id long, n_words long, n_backoffs long, n_unseen long, log10_score double"
     scores = blocks.groupBy("block").cogroup(found.groupBy("source")).applyInArrow(sum_up, schema)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
 def _looked_up(asked: pa.Table, table: pa.Table) -> pa.Table:
-    """Left-join the n-grams of one partition to its counts. Their order stands in for their keys."""
+    """Left-join the n-grams of a partition to its counts. Their order stands for their keys."""
     wanted, _ = _unpack(asked["ngrams"])
     known, counts = _unpack(table["ngrams"])
     at = np.searchsorted(known.values, wanted.values)
@@ -149,30 +177,21 @@ def _looked_up(asked: pa.Table, table: pa.Table) -> pa.Table:
     return asked.select(["source", "partition"]).append_column("totals", answers)
 
 
-def _keys(words: Ragged, order: int, partitions: int) -> Iterator[np.ndarray]:
-    """For n from 1, the keys of the whole n-grams of the texts, by their last word."""
-    places = words.places()
-    for n in range(1, order + 1):
-        yield ngram_hashes(words, n)[places >= n - 1] % np.uint64(partitions << _FINGERPRINT_BITS)
+def _words(block: pa.Table) -> Ragged:
+    texts = map(zstandard.ZstdDecompressor().decompress, raw_bytes(block["compressed"]).lists())
+    return lower_case_word_hashes(pa.array(texts, pa.large_binary()))
 
 
-def _counts_by_word(
-    words: Ragged, keys: Iterator[np.ndarray], totals: np.ndarray, counted: bool
-) -> list[np.ndarray]:
-    """For n from 0, the count of the n-gram that ends with each word, or 0 if there is none.
+def _keys_per_partition(partitions: int) -> int:
+    return min(_FINGERPRINTS, (2**64 - 1) // partitions)
 
-    ``totals`` are in the order of the block's distinct keys. If the texts are ``counted`` in them,
-    each text's own share is taken off.
-    """
-    owners, places = words.owners(), words.places()
-    numbers = np.unique(np.concatenate([_ALL_WORDS, *keys]), return_inverse=True)[1][1:]
-    counts = [totals[0] - counted * words.sizes()[owners]]
-    while len(numbers):
-        whole = places >= len(counts) - 1
-        ngrams, numbers = np.split(numbers, [whole.sum()])
-        counts.append(np.zeros(len(owners), np.int64))
-        counts[-1][whole] = totals[ngrams] - counted * _times_in_text(ngrams, owners[whole])
-    return counts
+
+def _keys(words: Ragged, n: int, partitions: int) -> np.ndarray:
+    """Partition and fingerprint of each whole n-gram of the texts, in order."""
+    if not n:
+        return np.zeros_like(words.values)
+    hashes = ngram_hashes(words, n)[words.places() >= n - 1]
+    return hashes % (partitions * _keys_per_partition(partitions))
 
 
 def _times_in_text(ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -185,9 +204,9 @@ def _times_in_text(ngrams: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _backed_off(words: Ragged, counts: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """``counts[n]`` holds the count of the n-gram that ends with each word, or 0 if none does."""
     owners, places = words.owners(), words.places()
-    alone = counts[1] if len(counts) > 1 else counts[0]
-    scores = np.maximum(alone, 1) / (counts[0] + 1)
+    scores = np.maximum(counts[1], 1) / (counts[0] + 1)
     backed_off = np.zeros(len(owners), bool)
     for n in range(2, len(counts)):
         seen = counts[n] > 0
@@ -202,14 +221,13 @@ def _backed_off(words: Ragged, counts: list[np.ndarray]) -> dict[str, np.ndarray
     return {
         "n_words": words.sizes(),
         "n_backoffs": per_text(backed_off).astype(np.int64),
-        "n_unseen": per_text(alone == 0).astype(np.int64),
+        "n_unseen": per_text(counts[1] == 0).astype(np.int64),
         "log10_score": per_text(np.log10(scores)),
     }
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> pa.StructArray:
-    """Rows of rising keys, each in one partition, as the gaps between fingerprints and the counts."""
-    fingerprints = keys & np.uint64(2**_FINGERPRINT_BITS - 1)
+def _pack(fingerprints: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> pa.StructArray:
+    """A row between each two cuts: the gaps between its rising fingerprints, and their counts."""
     gaps = np.diff(fingerprints, prepend=np.uint64(0))
     gaps[cuts[:-1]] = fingerprints[cuts[:-1]]
     fields = [_to_varints(Ragged(values, cuts)) for values in (gaps, counts)]
