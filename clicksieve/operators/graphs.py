@@ -55,7 +55,7 @@ def dense_core(links: DataFrame, min_urls: int, min_ips: int) -> DataFrame:
     """The distinct links ``(ip, url)`` among the largest set in which every address has
     ``min_urls`` links and every URL has ``min_ips``.
 
-    Nodes with too few links are peeled away until none is left. Degrees are counted once; a round
+    Nodes with too few links are peeled away until none is left. Degrees are counted once; a pass
     only takes off the links of the nodes that it removes. The links are stored again whenever half
     of the nodes have gone.
     """

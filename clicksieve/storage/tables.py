@@ -161,7 +161,9 @@ class KeyedTable:
             base_bytes = sum(self.bases.batch_folder(old).size() for old in base)
             change_bytes = sum(self.changes.batch_folder(new).size() for new in changes)
             if change_bytes >= self.MERGE_SHARE * base_bytes:
-                self.bases.append(self.read().where(self.keep()), changes[-1])
+                # Sorted by its last key, often a time, a base lets a narrow read skip most of it.
+                merged = self.read().where(self.keep()).sortWithinPartitions(self.keys[-1])
+                self.bases.append(merged, changes[-1])
                 # Readers and a replay of this batch may still be using the base before.
                 for previous in base:
                     self.bases.retire(before=previous)
