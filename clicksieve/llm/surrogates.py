@@ -22,7 +22,7 @@ from clicksieve.operators.joins import lookup
 from clicksieve.storage.folders import Folder, materialize, shared_folder
 
 ATTEMPTS = (range(0, 2), range(2, 10), range(10, 50))
-"""The draws of each round, for the entities whose earlier draws have all collided."""
+"""The draws of each pass, for the entities whose earlier draws have all collided."""
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
@@ -87,8 +87,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def choose_surrogates(entities: DataFrame, key: bytes, scratch: Folder) -> DataFrame:
     """One ``surrogate`` for each distinct ``(kind, entity)``, and no two alike.
 
-    In each round an entity takes its first draw that is free. If several take the same, the
-    smallest keeps it and the others go on to the next round.
+    In each pass an entity takes its first draw that is free. If several take the same, the
+    smallest keeps it and the others go on to the next pass.
     """
     real = materialize(entities.distinct(), "entities", scratch)
     swapped = literal(_given_name_swaps(key), "map<string, string>")[F.col("entity")]
