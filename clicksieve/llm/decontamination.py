@@ -173,9 +173,15 @@ class _Index:
         answer = _list(self.answers, item).tolist() or wanted[-limits.answer_words :]
         margin = max(PASSAGE_WORDS, len(wanted) // 2) + len(answer)
         nearby = text[max(0, start - margin) : start + len(wanted) + margin].tolist()
+        seen = set(nearby)
+        present = bytes(map(seen.__contains__, wanted))
+        # Which words are present at all rules out most candidates before their order is looked at.
+        may_be_copy = sum(present) / len(wanted) >= limits.copy_share
+        if not (may_be_copy or seen.issuperset(answer) or b"\1" * limits.quote_words in present):
+            return None
         share = longest_common_subsequence(wanted, nearby) / len(wanted)
         has_answer = _share_a_run(answer, nearby, len(answer))
-        overlap = len(set(wanted).intersection(nearby)) / len(set(wanted))
+        overlap = len(seen.intersection(wanted)) / len(set(wanted))
         is_match = (
             share >= limits.copy_share
             or (has_answer and overlap >= limits.paraphrase_share)
