@@ -61,11 +61,14 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, seed: int =
     def add_share(total: np.ndarray, rows: np.ndarray) -> None:
         add_sketch(total, rows, weighted.value)
 
-    shares = [_summed(table, add_share, probes.shape, np.float32) for table in tables]
+    sketch = np.zeros_like(probes)
+    for table, count in zip(tables, passages):
+        weight = idf / max(count, _FEW_PASSAGES)
+        sketch += weight * _summed(table, add_share, probes.shape, np.float32)
     weighted.destroy()
-    sketch = idf * sum(share / max(n, _FEW_PASSAGES) for share, n in zip(shares, passages))
     values, vectors = svd_from_sketch(sketch, probes)
-    return LatentSpace(np.ascontiguousarray((idf * vectors / values)[:, :rank], np.float32))
+    vectors *= idf
+    return LatentSpace(vectors[:, :rank] / values[:rank].astype(np.float32))
 
 
 def add_sketch(total: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> None:
@@ -76,16 +79,20 @@ def add_sketch(total: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> None:
 def svd_from_sketch(sketch: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Given ``A'AW`` and ``W``: the falling singular values of ``A``, and its right vectors."""
 
+    def times_sketch(left: np.ndarray) -> np.ndarray:
+        """Only these small products need double precision, so no large array is copied for it."""
+        slices = zip(np.array_split(left, _SLICES), np.array_split(sketch, _SLICES))
+        return sum(some.T.astype(np.float64) @ others for some, others in slices)
+
     def from_gram(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The singular values of a matrix, and what makes its columns orthonormal."""
         squares, vectors = np.linalg.eigh((gram + gram.T) / 2)
         kept = np.flatnonzero(squares > 1e-6 * squares.max(initial=0))[::-1]
-        return np.sqrt(squares[kept]), vectors[:, kept]
+        return np.sqrt(squares[kept]), vectors[:, kept] / np.sqrt(squares[kept])
 
-    sketch = sketch.astype(np.float64)
-    lengths, directions = from_gram(probes.T @ sketch)
-    projected = sketch @ (directions / lengths)
-    values, rotation = from_gram(projected.T @ projected)
-    return values, projected @ (rotation / values)
+    _, basis = from_gram(times_sketch(probes))
+    values, rotation = from_gram(basis.T @ times_sketch(sketch) @ basis)
+    return values, sketch @ (basis @ rotation).astype(sketch.dtype)
 
 
 def plain_words(texts: pa.Array) -> Ragged:
@@ -178,9 +185,8 @@ def _summed(
         .applyInArrow(add_up, schema)
         .groupBy("slice")
         .applyInArrow(add_up, schema)
-        .toArrow()
-        .sort_by("slice")
     )
-    if not len(slices):
-        return np.zeros(shape, dtype)
-    return raw_bytes(slices["values"]).values.view(dtype).reshape(shape)
+    total = np.zeros(shape, dtype)
+    for number, values in slices.collect():
+        total.reshape(_SLICES, -1)[number] = np.frombuffer(values, dtype)
+    return total
