@@ -4,26 +4,30 @@ A word starts as an array of single bytes. A fold then merges, step by step, the
 joined bytes have the lowest rank in a literal map. Only distinct words are folded: the frequent
 ones once for the whole corpus, and each of the others once in the document that has it. The texts
 are never shuffled, and no word is joined on, so it doesn't matter how common a word is.
+
+The fold takes time in the square of a word's length. A freak word of over a thousand bytes gets the
+same merges from a heap instead.
 """
 
 import base64
+import heapq
 import os
-import re
-import sys
-import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.frames import let, literal, text_or_empty, with_fields
-from clicksieve.llm.words import bounds_of
+from clicksieve.functions.columns import let
+from clicksieve.llm.frames import literal, text_or_empty, with_fields
+from clicksieve.llm.words import Ragged, bounds_of, portions, raw_bytes
 from clicksieve.storage.folders import materialize, shared_folder
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,14 +36,24 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 FREQUENT_WORD_BYTES = 16 << 20
 """Bounds the broadcast table of frequent words. It decides where a word is folded, not how."""
 
+LONGEST_FOLDED_BYTES = 1024
+
 _ENTRY_BYTES = 8
+_PORTION_BYTES = 16 << 20
 _RANK_BUCKETS = 1 << 15
-_NO_MERGE = 2**31 - 1
+_NO_MERGE = (2**31 - 1) << 32
+
+# The bytes with which a character of white space can start in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each piece, which is also its token id, and the pattern that splits words."""
+    """The rank of each piece, which is also its token id, and the pattern that splits words.
+
+    Like the usual ones, the pattern must match every character, and must start a word at each space
+    that something other than white space follows.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -64,26 +78,25 @@ def encode(
     A null or empty text has no tokens. Of two merges with the same rank the left one comes first.
     The ids of a row depend on its text alone.
     """
-    words = F.regexp_extract_all(text_or_empty(), F.lit(_for_java(vocabulary.pattern)), 0)
+    text, pattern = F.make_valid_utf8(text_or_empty()).alias("text"), vocabulary.pattern
     ranks = _rank_map(vocabulary)
-    all_words = docs.select(F.explode(words).alias("word"))
-    frequent = _frequent_words(all_words, ranks, frequent_word_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent = _frequent_words(_word_counts(docs.select(text), pattern), ranks, frequent_word_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, dict(vocabulary.ranks)))
 
-    def fill_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = [column.combine_chunks() for column in shared.value.columns]
-        return (_with_known_ids(batch, *known) for batch in batches)
+    def fill_in(texts: pa.Array) -> pa.Array:
+        split = (split_words(some, pattern) for some in portions(texts, _PORTION_BYTES))
+        return pa.concat_arrays([_with_known_ids(*words, *shared.value) for words in split])
 
-    def completed(partial: Column) -> Column:
+    def completed(holed: Column) -> Column:
         def spliced(folded: Column) -> Column:
-            gaps = F.transform(partial["gaps"], lambda number: F.get(folded, number))
-            joined = F.zip_with(partial["runs"], gaps, lambda a, b: F.coalesce(F.concat(a, b), a))
-            return F.flatten(joined)
+            gaps = F.transform(holed["gaps"], lambda number: F.get(folded, number))
+            pairs = F.zip_with(holed["runs"], gaps, lambda run, gap: F.array(run, gap))
+            return F.flatten(F.array_compact(F.flatten(pairs)))
 
-        return let(F.transform(partial["rare"], lambda word: _word_ids(word, ranks)), spliced)
+        return let(F.transform(holed["rare"], lambda word: _word_ids(word, ranks)), spliced)
 
     fields = "runs array<array<int>>, gaps array<int>, rare array<string>"
-    ids = let(F.arrow_udf(fill_in, fields)(words), completed)
+    ids = let(F.arrow_udf(fill_in, fields)(text), completed)
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
@@ -96,25 +109,16 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(looked_up, "", "�").cast("binary")
 
 
-@cache
-def _for_java(pattern: str) -> str:
-    """The pattern with Unicode's white space, and with the letters and numbers newer than Java."""
-    categories = "".join(unicodedata.category(chr(code))[0] for code in range(sys.maxunicode))
-    for category in "LN":
-        runs = re.finditer(f"{category}+", categories)
-        ranges = "".join(rf"\x{{{run.start():x}}}-\x{{{run.end() - 1:x}}}" for run in runs)
-        known = rf"\p{{{category}}}"
-        pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{ranges}]]]")
-    return f"(?U){pattern}"
-
-
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by the hex digits of a piece. Spark scans a map, so this is many small ones by hash."""
+    """Ranks, in the upper 32 bits, by the hex digits of a piece.
+
+    Spark looks a key up by scanning the map, so this is an array of small maps by hash.
+    """
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         digits = piece.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank
-    return literal(buckets, "array<map<string, int>>")
+        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank << 32
+    return literal(buckets, "array<map<string, long>>").cast("array<map<binary, long>>")
 
 
 def _word_ids(word: Column, rank_map: Column) -> Column:
@@ -123,57 +127,105 @@ def _word_ids(word: Column, rank_map: Column) -> Column:
 
 
 def _fold(word: Column, rank_map: Column) -> Column:
-    """The ids of one word. The state holds its pieces, and the rank of each two neighbours."""
+    """The ids of one word.
+
+    The state has one number for each piece: the rank of merging it with the next, and in the lower
+    32 bits where it starts in the word. The least of these is the leftmost of the best merges.
+    """
+
+    def rank(piece: Column) -> Column:
+        bucket = F.get(rank_map, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1).cast("int"))
+        return F.coalesce(bucket[piece], F.lit(_NO_MERGE))
 
-    def ranks_of(pieces: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            bucket = F.get(rank_map, (F.crc32(piece.cast("binary")) % _RANK_BUCKETS).cast("int"))
-            return F.coalesce(bucket[piece], F.lit(_NO_MERGE))
+    def start(entry: Column) -> Column:
+        return entry.bitwiseAND(0xFFFFFFFF).cast("int")
 
-        return F.transform(pieces, rank)
+    def as_id(ranked: Column) -> Column:
+        return F.shiftright(ranked, 32).cast("int")
 
-    def merged(state: Column, at: Column) -> Column:
-        def piece(offset: int) -> Column:
-            return F.get(state["pieces"], at + offset)
+    def folded(digits: Column) -> Column:
+        def entry(first: Column, end: Column) -> Column:
+            return let(F.substring(digits, first, end - first), rank) + first
 
-        pairs = F.array(*(F.concat(piece(n), piece(n + 1), piece(n + 2)) for n in (-1, 0)))
-        pieces = _spliced(state["pieces"], at, 2, F.array(F.concat(piece(0), piece(1))))
-        ranks = _spliced(state["ranks"], at - 1, 3, ranks_of(pairs))
-        return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
+        def merged(state: Column, at: Column) -> Column:
+            firsts = F.array(start(F.get(state, at - 2)), start(F.get(state, at - 1)))
+            ends = F.array(start(F.get(state, at + 1)), start(F.get(state, at + 2)))
+            before, after = F.slice(state, 1, at - 2), F.slice(state, at + 2, F.size(state))
+            return F.concat(before, F.zip_with(firsts, ends, entry), after)
 
-    def step(state: Column, _: Column) -> Column:
-        def following(at: Column) -> Column:
-            return F.when(F.get(state["ranks"], at) < _NO_MERGE, merged(state, at)).otherwise(state)
+        def step(state: Column, _: Column) -> Column:
+            def following(best: Column) -> Column:
+                at = F.array_position(state, best).cast("int")
+                return F.when(best < _NO_MERGE, let(at, partial(merged, state))).otherwise(state)
 
-        leftmost = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
-        return let(leftmost, following)
+            return let(F.array_min(state), following)
 
-    def ids(state: Column) -> Column:
-        return ranks_of(F.slice(state["pieces"], 2, F.size(state["pieces"]) - 2))
+        def ids(state: Column) -> Column:
+            pieces, nexts = (F.slice(state, first, F.size(state) - 3) for first in (2, 3))
+            return F.zip_with(pieces, nexts, lambda a, b: as_id(entry(start(a), start(b))))
 
-    def folded(pieces: Column) -> Column:
-        seconds = F.slice(pieces, 2, F.size(pieces))
-        pairs = F.transform(seconds, lambda second, at: F.concat(F.get(pieces, at), second))
-        start = F.struct(pieces.alias("pieces"), ranks_of(pairs).alias("ranks"))
-        return F.aggregate(F.slice(pieces, 4, F.size(pieces)), start, step, ids)
+        single_bytes = F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2))
+        first_state = F.transform(single_bytes, lambda first: entry(first, first + 4))
+        return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), first_state, step, ids)
+
+    def whole_or_folded(own: Column) -> Column:
+        # The brackets merge with nothing, and give every byte a neighbour on both sides.
+        bracketed = F.concat(F.lit("(("), F.hex(word), F.lit("))")).cast("binary")
+        return F.when(own < _NO_MERGE, F.array(as_id(own))).otherwise(let(bracketed, folded))
 
-    # The brackets merge with nothing, and give every byte a neighbour on both sides.
-    bracketed = F.concat(F.lit("(("), F.hex(word), F.lit("))"))
-    by_merging = let(F.regexp_extract_all(bracketed, F.lit(".."), 0), folded)
     # A word that has a rank is one token, even if no series of merges leads to it.
-    whole = ranks_of(F.array(F.hex(word)))
-    return let(whole, lambda own: F.when(own[0] < _NO_MERGE, own).otherwise(by_merging))
+    return let(let(F.hex(word).cast("binary"), rank), whole_or_folded)
+
+
+def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, Ragged]:
+    """The distinct words of some texts, and each text as the numbers of its words.
+
+    Texts are first cut at the spaces where a word is sure to start, so that the pattern has to read
+    only the distinct stretches between those.
+    """
+
+    def sure_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        sure = np.pad((data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]], (0, 2))
+        sure[bounds - 1] = False
+        return sure
+
+    def between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        return pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+
+    data, text_bounds = raw_bytes(texts)
+    is_cut = sure_starts(data, text_bounds)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = between(data, cuts).dictionary_encode()
+
+    data, bounds = raw_bytes(stretches.dictionary)
+    passages = between(data, np.union1d(0, bounds[~sure_starts(data, bounds)[bounds]])).to_pylist()
+    words = pa.array(list(chain(*map(regex.compile(pattern).findall, passages))), pa.string())
+    firsts = np.searchsorted(raw_bytes(words).bounds, bounds)
+    words = words.dictionary_encode()
+
+    numbers = pa.ListArray.from_arrays(firsts, words.indices).take(stretches.indices)
+    word_bounds = numbers.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+    return words.dictionary, Ragged(numbers.flatten().to_numpy(), word_bounds)
+
+
+def _word_counts(texts: DataFrame, pattern: str) -> DataFrame:
+    """Partial counts ``(word, times)`` of the words that can be folded."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in portions(batch[0], _PORTION_BYTES):
+                words, numbers = split_words(some, pattern)
+                yield pa.record_batch({"word": words, "times": np.bincount(numbers.values)})
 
-def _spliced(items: Column, at: Column, count: int, new: Column) -> Column:
-    """Replace ``count`` items from the index ``at``."""
-    return F.concat(F.slice(items, 1, at), new, F.slice(items, at + (count + 1), F.size(items)))
+    counts = texts.mapInArrow(count, "word string, times long")
+    return counts.where(F.octet_length("word") <= LONGEST_FOLDED_BYTES)
 
 
 def _frequent_words(words: DataFrame, rank_map: Column, max_bytes: int) -> pa.Table:
     """``(word, ids)`` of the most frequent words: as many classes of frequency as fit the bound."""
     with shared_folder(words.sparkSession).scratch() as scratch:
-        frequency = F.floor(4 * F.log2(F.count("*"))).alias("frequency")
+        frequency = F.floor(4 * F.log2(F.sum("times"))).alias("frequency")
         counted = words.groupBy("word").agg(frequency).where(F.col("frequency") > 0)
         counted = materialize(counted, "words", scratch)
         sizes = counted.groupBy("frequency").agg(F.sum(F.octet_length("word") + _ENTRY_BYTES))
@@ -185,22 +237,52 @@ def _frequent_words(words: DataFrame, rank_map: Column, max_bytes: int) -> pa.Ta
         return folded.toArrow()
 
 
-def _with_known_ids(texts: pa.ListArray, known: pa.Array, known_ids: pa.Array) -> pa.StructArray:
+def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Pieces are known by where they start. Merges that others have overtaken are skipped."""
+    if word in ranks:
+        return [ranks[word]]
+    end_of = {start: start + 1 for start in range(len(word))}
+    start_of = {end: start for start, end in end_of.items()}
+    merges = []
+
+    def offer(middle: int) -> None:
+        if middle in start_of and middle in end_of:
+            start, end = start_of[middle], end_of[middle]
+            if word[start:end] in ranks:
+                heapq.heappush(merges, (ranks[word[start:end]], start, middle, end))
+
+    for position in range(len(word)):
+        offer(position)
+    while merges:
+        _, start, middle, end = heapq.heappop(merges)
+        if (start_of.get(middle), end_of.get(middle)) == (start, end):
+            del start_of[middle], end_of[middle]
+            start_of[end], end_of[start] = start, end
+            offer(start)
+            offer(end)
+    return [ranks[word[start:end]] for start, end in end_of.items()]
+
+
+def _with_known_ids(
+    words: pa.Array, texts: Ragged, frequent: pa.Table, ranks: Mapping[bytes, int]
+) -> pa.StructArray:
     """Look up the words of each text, and leave gaps for the rare ones.
 
     A text becomes ``runs`` of ids with a gap between each two, its distinct ``rare`` words, and for
     each of the ``gaps`` the number of the rare word that belongs there.
     """
-    words = texts.flatten()
-    bounds = bounds_of(texts.value_lengths().to_numpy())
-    ids = known_ids.take(pc.index_in(words, known))
+    bounds = texts.bounds
+    long_words = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_BYTES)).unique()
+    long_ids = [_merged_by_heap(word.encode(), ranks) for word in long_words.to_pylist()]
+    known = pa.concat_tables([frequent, pa.table([long_words, long_ids], schema=frequent.schema)])
+    ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"])).take(texts.values)
     missing = np.flatnonzero(ids.is_null())
     gap_bounds = np.searchsorted(missing, bounds)
     id_bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
     run_starts = np.sort(np.concatenate([bounds, missing]))
     runs = pa.ListArray.from_arrays(id_bounds[run_starts], ids.flatten())
 
-    missing_words = words.take(missing).to_pylist()
+    missing_words = words.take(texts.values[missing]).to_pylist()
     gaps, rare = [], []
     for first, end in zip(gap_bounds, gap_bounds[1:]):
         numbers = {}

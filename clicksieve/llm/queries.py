@@ -99,7 +99,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -1,7 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicksieve.llm import bpe
@@ -26,12 +30,20 @@ def assert_like_the_library(spark, vocabulary, records, frequent_word_bytes):
     assert rows(encoded.select("doc_id", "ids", decoded)) == in_order(expected)
 
 
+@given(st.lists(st.text(" \n\x1c\x85\xa0\u1680\u2003\u3000's1é日—."), min_size=1))
+@settings(deadline=None, database=None, max_examples=300)
+def test_splitting_distinct_stretches_gives_the_words_of_the_whole_text(texts):
+    words, numbers = bpe.split_words(pa.array(texts, pa.string()), bpe.SPLIT_PATTERN)
+    found = [words.take(own).to_pylist() for own in numbers.lists()]
+    assert found == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
+
+
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     pieces = [*" \n\t\r\x0b\x1c\x85  ​'.é٣Ⅷ½日😀́", "'s", "'LL", "  ", "the", "42"]
     pieces += ["<|endoftext|>", " Straße", "привет", "\U0001e290", "\U00011f50", "ࡰ"]
     draw = random.Random(2)
     texts = ["".join(draw.choices(pieces, k=30)) for _ in range(300)]
-    texts += ["a" * 301, " " * 200 + "x", "=" * 1000, "日本語" * 100]
+    texts += ["a" * 301, " " * 200 + "x", "=" * 1000, "日本語" * 100, "x" * 100_000]
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     assert_like_the_library(spark, vocabulary, [*enumerate(texts), *ODD_ROWS], 20_000)
 
@@ -42,6 +54,7 @@ def test_ties_and_odd_rankings(spark, frequent_word_bytes):
     vocabulary = bpe.Vocabulary(SINGLE_BYTES | {p: 256 + n for n, p in enumerate(pieces)})
     draw = random.Random(3)
     texts = ["cccc", *("".join(draw.choices("aaabc ", k=40)) for _ in range(100))]
+    texts += ["".join(draw.choices("aaabc", k=bpe.LONGEST_FOLDED_BYTES + n)) for n in (0, 1, 900)]
     assert_like_the_library(spark, vocabulary, list(enumerate(texts)), frequent_word_bytes)
 
 
