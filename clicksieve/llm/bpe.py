@@ -105,19 +105,19 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     by_rank = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
     pieces = literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
     # Only strings can be joined in one pass. The casts keep the bytes, valid UTF-8 or not.
-    looked_up = F.transform(ids, lambda rank: F.get(pieces.cast("array<string>"), rank))
+    looked_up = F.transform(ids, lambda rank: F.get(pieces, rank)).cast("array<string>")
     return F.array_join(looked_up, "", "�").cast("binary")
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks, in the upper 32 bits, by the hex digits of a piece.
+    """Ranks by the hex digits of a piece.
 
     Spark looks a key up by scanning the map, so this is an array of small maps by hash.
     """
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         digits = piece.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank << 32
+        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank
     return literal(buckets, "array<map<string, long>>").cast("array<map<binary, long>>")
 
 
@@ -135,7 +135,7 @@ def _fold(word: Column, rank_map: Column) -> Column:
 
     def rank(piece: Column) -> Column:
         bucket = F.get(rank_map, F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1).cast("int"))
-        return F.coalesce(bucket[piece], F.lit(_NO_MERGE))
+        return F.coalesce(F.shiftleft(bucket[piece], 32), F.lit(_NO_MERGE))
 
     def start(entry: Column) -> Column:
         return entry.bitwiseAND(0xFFFFFFFF).cast("int")
@@ -233,8 +233,9 @@ def _frequent_words(words: DataFrame, rank_map: Column, max_bytes: int) -> pa.Ta
         fitting = classes[np.cumsum(classes[:, 1]) <= max_bytes, 0]
         chosen = counted.where(F.col("frequency").isin(fitting.tolist()))
         spread = chosen.repartition(words.sparkSession.sparkContext.defaultParallelism)
-        folded = spread.select("word", _word_ids(F.col("word"), rank_map).alias("ids"))
-        return folded.toArrow()
+        # A plan with a shuffle is revised as it runs, and each revision copies the rank map.
+        stored = materialize(spread, "frequent", scratch)
+        return stored.select("word", _word_ids(F.col("word"), rank_map).alias("ids")).toArrow()
 
 
 def _merged_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
