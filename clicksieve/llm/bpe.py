@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import let
 from clicksieve.llm.frames import literal, text_or_empty, with_fields
+from clicksieve.llm.memory import release_buffers
 from clicksieve.llm.words import Ragged, bounds_of, portions, raw_bytes
 from clicksieve.storage.folders import materialize, shared_folder
 
@@ -85,7 +86,9 @@ def encode(
 
     def fill_in(texts: pa.Array) -> pa.Array:
         split = (split_words(some, pattern) for some in portions(texts, _PORTION_BYTES))
-        return pa.concat_arrays([_with_known_ids(*words, *shared.value) for words in split])
+        holed = pa.concat_arrays([_with_known_ids(*words, *shared.value) for words in split])
+        release_buffers()
+        return holed
 
     def completed(holed: Column) -> Column:
         def spliced(folded: Column) -> Column:
@@ -212,11 +215,14 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, Ragged]:
 def _word_counts(texts: DataFrame, pattern: str) -> DataFrame:
     """Partial counts ``(word, times)`` of the words that can be folded."""
 
+    def counted(some: pa.Array) -> pa.RecordBatch:
+        words, numbers = split_words(some, pattern)
+        return pa.record_batch({"word": words, "times": np.bincount(numbers.values)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in portions(batch[0], _PORTION_BYTES):
-                words, numbers = split_words(some, pattern)
-                yield pa.record_batch({"word": words, "times": np.bincount(numbers.values)})
+            yield from map(counted, portions(batch[0], _PORTION_BYTES))
+        release_buffers()
 
     counts = texts.mapInArrow(count, "word string, times long")
     return counts.where(F.octet_length("word") <= LONGEST_FOLDED_BYTES)
