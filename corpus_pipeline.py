@@ -1,7 +1,8 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and all but the
-last return the columns that they were given.
+last return the columns that they were given. A stage that follows shuffles or broadcasts first
+releases them, so that the run needs the room of its largest stage and not of all together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm import bpe
 from clicksieve.llm.decontamination import drop_contaminated
 from clicksieve.llm.frames import other_columns, text_or_empty
+from clicksieve.llm.memory import release_finished_jobs
 from clicksieve.llm.near_duplicates import drop_near_duplicates
 from clicksieve.llm.quality_rules import judge_quality
 from clicksieve.llm.queries import VOCABULARY_FILE, read_table
@@ -30,16 +32,19 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold an item of the folder's benchmark."""
+    release_finished_jobs(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker. Every document stays, and a null text stays null."""
+    release_finished_jobs(spark)
     return _with_text(docs, redact_secrets(_wrapped(docs)), F.col("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, none for a null text, and whether they decode to the text."""
+    release_finished_jobs(spark)
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     decoded = bpe.decode(F.col("ids"), vocabulary)
     return bpe.encode(docs, vocabulary).select(
