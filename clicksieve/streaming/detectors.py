@@ -171,16 +171,25 @@ class ArrivalTimeDetector(Detector, ClockedJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.upsert(batch, batch_id)
         done_s, until_s = self.advance(self._due_until(), batch_id)
-        next_s = done_s + 1 + (self.windowing.size - done_s - 1) % self.windowing.slide
-        changed = self.windows.changes.read_batches([batch_id])
-        from_s = changed.agg(F.least(F.min(self._tick), F.lit(next_s))).first()[0]
-        if from_s > until_s:
+        from_s = self._first_open_tick(done_s, batch_id)
+        if from_s is None or from_s > until_s:
             return
         with cached(self.flagged_windows(self._ending_between(from_s, until_s))) as detections:
             shown = detections.select("ip").distinct().orderBy("ip").take(SHOWN_PER_BATCH)
             log.info("batch %d detected %s", batch_id, [row.ip for row in shown])
             self._judge(detections, from_s, until_s, batch_id)
 
+    def _first_open_tick(self, done_s: int, batch_id: int) -> int | None:
+        """The tick after ``done_s``, or an earlier one that the batch has changed.
+
+        The first batch has no tick to go on from, and begins with its own first one, if it has any.
+        """
+        if batch_id == 0:
+            return self.windows.read().agg(F.min(self._tick)).first()[0]
+        next_s = done_s + 1 + (self.windowing.size - done_s - 1) % self.windowing.slide
+        changed = self.windows.changes.read_batches([batch_id])
+        return changed.agg(F.least(F.min(self._tick), F.lit(next_s))).first()[0]
+
     def _due_until(self) -> int:
         now = int(self.now())
         if self.endless:
