@@ -4,17 +4,25 @@ Every passage of every document is compared with the passages of the benchmark b
 latent semantic space, which ignores word order and survives changed words. Each candidate is then
 checked against the whole item: by the longest common subsequence of words, and for a paraphrase, in
 which that is short, by whether the item's answer stands there too.
+
+A space of fixed rank blurs a large benchmark, and a passage blurs an item that is shorter than it.
+So each item's rarest words and its runs of words are also looked up exactly, at every word of a
+text. They are chosen so that no window can pass the check without being found by them.
 """
 
 import math
+from bisect import insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.llm.anchors import Anchors
 from clicksieve.llm.frames import other_columns, text_or_empty, with_fields
 from clicksieve.llm.latent_space import (
     PASSAGE_WORDS,
@@ -23,14 +31,17 @@ from clicksieve.llm.latent_space import (
     fit_latent_space,
     in_rows,
     plain_words,
+    terms_of,
     unit_rows,
 )
-from clicksieve.llm.words import Ragged, portions
+from clicksieve.llm.words import Ragged, bounds_of, ngram_hashes, portions
 from clicksieve.storage.folders import materialize
 
 _MATCHES = "array<struct<item_id: long, lcs_share: double, has_answer: boolean, cosine: double>>"
 _COSINES_AT_ONCE = 1 << 19
 _ITEM_BYTES = 64
+_RARE_WORDS_NEEDED = 5
+"""More means more words to look up and fewer windows to check. The matches are the same."""
 
 
 @dataclass(frozen=True)
@@ -126,6 +137,12 @@ class _Passages:
         firsts = self._firsts[passages]
         return np.hstack([self._steps.values[firsts], self._steps.values[firsts + 1]])
 
+    def vectors_of(self, text: int, first: int, end: int) -> np.ndarray:
+        """The vectors of a text's passages that reach into its words from ``first`` to ``end``."""
+        own = slice(*np.searchsorted(self.owners, [text, text + 1]))
+        starts = self.starts[own]
+        return self.vectors[own][(starts < end) & (starts + PASSAGE_WORDS > first)]
+
 
 class _Index:
     """A block of benchmark items, ready to be searched for."""
@@ -136,15 +153,62 @@ class _Index:
         self.words = plain_words(items["text"])
         self.answers = plain_words(items["answer"])
         self.passages = _Passages(self.words, space)
+        sizes, given = self.words.sizes(), self.answers.sizes()
+        answer_sizes = np.where(given > 0, given, np.minimum(sizes, matching.answer_words))
+        self.margins = np.maximum(PASSAGE_WORDS, sizes // 2) + answer_sizes
+        self.widths = sizes + 2 * self.margins
+        self.rare_words, self.quotes = self._rare_words(), self._quotes()
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = plain_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, item, start, cosine in self._candidates(_Passages(words, self.space)):
+        runs = Ragged(ngram_hashes(words, self.matching.quote_words), words.bounds)
+        looked_up = [*self.rare_words.windows(words), *self.quotes.windows(runs)]
+        # A text in which the lookup finds nothing can't match, so its words aren't embedded.
+        suspect = np.isin(np.arange(len(texts)), [text for text, *_ in looked_up])
+        kept = words.values[np.repeat(suspect, words.sizes())]
+        passages = _Passages(Ragged(kept, bounds_of(words.sizes() * suspect)), self.space)
+        for text, item, start, cosine in self._candidates(passages):
             if verdict := self._check(_list(words, text), item, start):
                 best[text][item] = max((*verdict, cosine), best[text].get(item, ()))
+        for text, item, first, end in looked_up:
+            known = best[text].get(item, ())[:2]
+            if better := self._best_window(_list(words, text), item, first, end, known):
+                verdict, at = better
+                theirs = passages.vectors_of(text, at, at + self.widths[item])
+                ours = self.passages.vectors_of(item, 0, self.widths[item])
+                best[text][item] = (*verdict, float((theirs @ ours.T).max()))
         return [[(self.ids[item], *facts) for item, facts in found.items()] for found in best]
 
+    def _rare_words(self) -> Anchors:
+        """A copy or paraphrase lacks at most ``spare`` distinct words, so has n of any n more."""
+        limits = self.matching
+        anchors, needed = [], []
+        for item in range(len(self.ids)):
+            wanted, answer = self._item(item)
+            counts = Counter(wanted)
+            covered = accumulate(sorted(counts.values(), reverse=True))
+            in_copy = 1 + sum(n / len(wanted) < limits.copy_share for n in covered)
+            in_paraphrase = max(
+                1 + sum(n / len(counts) < limits.paraphrase_share for n in range(1, len(counts))),
+                len(counts.keys() & answer),
+            )
+            least = min(in_copy, in_paraphrase)
+            spare = len(counts) - least
+            distinct = np.array(list(counts), np.uint64)
+            rarest = distinct[np.argsort(-self.space.idf[terms_of(distinct)])]
+            needed.append(min(least, _RARE_WORDS_NEEDED))
+            anchors.append(rarest[: spare + needed[-1]])
+        values = np.concatenate([np.empty(0, np.uint64), *anchors])
+        bounds = bounds_of([len(own) for own in anchors])
+        return Anchors(Ragged(values, bounds), np.array(needed, np.int64), self.widths)
+
+    def _quotes(self) -> Anchors:
+        length = self.matching.quote_words
+        runs = ngram_hashes(self.words, length)[self.words.places() >= length - 1]
+        bounds = bounds_of((self.words.sizes() - length + 1).clip(0))
+        return Anchors(Ragged(runs, bounds), np.ones(len(self.ids), np.int64), self.widths)
+
     def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int, float]]:
         """``(text, item, start, cosine)``; ``start`` is the word at which the item would begin."""
         own = self.passages
@@ -166,13 +230,42 @@ class _Index:
                 cosines.take(close[likely]).tolist(),
             )
 
+    def _best_window(
+        self, text: np.ndarray, item: int, first: int, end: int, known: tuple
+    ) -> tuple[tuple[float, bool], int] | None:
+        """The verdict and first word of the best window that begins in a range, if above ``known``.
+
+        No window does better than all of a range's together, so the best range is halved until it
+        is one window.
+        """
+        ranges, halves = [], [(first, end)]
+        while True:
+            for first, end in halves:
+                verdict = self._judge(text[first : end - 1 + self.widths[item]].tolist(), item)
+                if verdict and verdict > known:
+                    insort(ranges, (verdict, first - end, first, end))
+            if not ranges:
+                return None
+            verdict, _, first, end = ranges.pop()
+            if end - first == 1:
+                return verdict, first
+            middle = (first + end) // 2
+            halves = [(first, middle), (middle, end)]
+
+    def _item(self, item: int) -> tuple[list[int], list[int]]:
+        """Its words, and those of its answer."""
+        wanted = _list(self.words, item).tolist()
+        return wanted, _list(self.answers, item).tolist() or wanted[-self.matching.answer_words :]
+
     def _check(self, text: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
         """``(lcs_share, has_answer)`` if the item stands in the text at about ``start``."""
+        first = start - self.margins[item]
+        return self._judge(text[max(0, first) : first + self.widths[item]].tolist(), item)
+
+    def _judge(self, nearby: list[int], item: int) -> tuple[float, bool] | None:
+        """``(lcs_share, has_answer)`` if the words hold a copy, paraphrase or quote of the item."""
         limits = self.matching
-        wanted = _list(self.words, item).tolist()
-        answer = _list(self.answers, item).tolist() or wanted[-limits.answer_words :]
-        margin = max(PASSAGE_WORDS, len(wanted) // 2) + len(answer)
-        nearby = text[max(0, start - margin) : start + len(wanted) + margin].tolist()
+        wanted, answer = self._item(item)
         seen = set(nearby)
         present = bytes(map(seen.__contains__, wanted))
         # Which words are present at all rules out most candidates before their order is looked at.

@@ -34,9 +34,10 @@ _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``vectors`` has a row for each term: its latent coordinates, times its IDF."""
+    """``vectors`` has a row for each term: its latent coordinates, times its ``idf``."""
 
     vectors: np.ndarray
+    idf: np.ndarray
 
     def embed(self, passages: np.ndarray) -> np.ndarray:
         """The latent vectors of rows of terms. That of two rows together is the sum of theirs."""
@@ -68,7 +69,7 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, seed: int =
     weighted.destroy()
     values, vectors = svd_from_sketch(sketch, probes)
     vectors *= idf
-    return LatentSpace(vectors[:, :rank] / values[:rank].astype(np.float32))
+    return LatentSpace(vectors[:, :rank] / values[:rank].astype(np.float32), idf[:, 0])
 
 
 def add_sketch(total: np.ndarray, rows: np.ndarray, probes: np.ndarray) -> None:

@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clicksieve.llm import latent_space
+from clicksieve.llm import anchors, decontamination, latent_space
 from clicksieve.llm.decontamination import (
     Matching,
     drop_contaminated,
@@ -69,6 +70,54 @@ def test_copies_quotes_and_paraphrases_are_found_and_nothing_else(spark, block_b
     assert rows(found, "doc_id", "matches.item_id") == in_order(expected)
 
 
+def test_quotes_copies_and_paraphrases_are_found_in_a_large_benchmark(spark):
+    items = [prose(10_000 + n, 40) for n in range(5000)]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+
+    def leaked(n: int) -> str:
+        words = items[n].split()
+        quote, paraphrase = words[n % 20 :][:13], words[35:7:-1] + words[-4:]
+        return (" ".join(quote), edited(items[n], n, 12), " ".join(paraphrase))[n % 3]
+
+    texts = [f"{prose(n, n % 37)} {leaked(n)} {prose(n + 1000, 30)}" for n in range(600)]
+    found = find_contamination(make_docs(spark, enumerate(texts)), benchmark)
+    assert rows(found, "doc_id", "matches.item_id") == [(n, [n]) for n in range(600)]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_matches_equal_a_check_at_every_word(seed, monkeypatch):
+    monkeypatch.setattr(anchors, "_HITS_AT_ONCE", 200)
+    random = np.random.default_rng(seed)
+
+    def drawn(most: int) -> list[str]:
+        return [f"w{n % 300}" for n in random.zipf(1.2, random.integers(most + 1))]
+
+    def mangled(words: list[str]) -> list[str]:
+        rate = random.choice([0, 0.2, 0.4])
+        pieces = (drawn(6) if random.random() < rate else [word] for word in words)
+        return [word for piece in pieces for word in piece][random.integers(8) :]
+
+    items = [drawn(40) + ["end"] for _ in range(12)]
+    texts = [drawn(30) + mangled(item) + drawn(60) + mangled(item)[:15] for item in items]
+    texts = pa.array([" ".join(words) for words in [*texts, [], ["end"]]])
+    answers = [" ".join(drawn(2)) for _ in items]
+    table = pa.table({"item_id": range(12), "text": list(map(" ".join, items)), "answer": answers})
+    terms = latent_space.TERMS
+    blind = latent_space.LatentSpace(np.zeros((terms, 2), np.float32), random.random(terms))
+    index = decontamination._Index(table, blind, Matching())
+
+    def checked(words: np.ndarray, item: int) -> tuple | None:
+        starts = range(-len(items[item]), len(words) + index.margins[item])
+        return max(filter(None, (index._check(words, item, at) for at in starts)), default=None)
+
+    expected = [
+        {item: verdict for item in range(12) if (verdict := checked(words, item))}
+        for words in latent_space.plain_words(texts).lists()
+    ]
+    assert any(expected)
+    assert [{match[0]: match[1:3] for match in found} for found in index.matches(texts)] == expected
+
+
 def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     item = prose(2000, 25)
     texts = [f"{prose(n, n % 23)} {item}" if n % 3 == 0 else prose(n, 50) for n in range(600)]
