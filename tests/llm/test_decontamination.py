@@ -118,6 +118,19 @@ def test_the_matches_equal_a_check_at_every_word(seed, monkeypatch):
     assert [{match[0]: match[1:3] for match in found} for found in index.matches(texts)] == expected
 
 
+def test_short_items_are_found_at_every_offset_in_a_large_benchmark(spark):
+    items = [prose(10_000 + n, 5 + n % 12) for n in range(10_000)]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    records = [
+        (n, f"{prose(8 * n + offset, 16 + offset)} {items[n]} {prose(n + 1000, 20)}")
+        for n in range(60)
+        for offset in range(latent_space.STEP_WORDS)
+    ]
+    found = find_contamination(make_docs(spark, records), benchmark)
+    shares = rows(found, "doc_id", "matches.item_id", "matches.lcs_share")
+    assert [dict(zip(ids, own)).get(n) for n, ids, own in shares] == [1.0] * len(records)
+
+
 def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     item = prose(2000, 25)
     texts = [f"{prose(n, n % 23)} {item}" if n % 3 == 0 else prose(n, 50) for n in range(600)]
