@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 strong enough to be reported alone. A user name, a host or a random-looking string is not, unless
-the part that completes it stands close by in the same scope: a paragraph, or a section of a
+the part that completes it stands anywhere in the same scope: a paragraph, or a section of a
 settings file. All of this is done by Spark's own expressions and joins.
 """
 
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import let
 from clicksieve.llm.frames import rejoin, set_aside, with_fields
 from clicksieve.llm.spans import find_spans, replace_spans, running_totals
-from clicksieve.storage.folders import materialize
-
-REACH = 200
-"""The most characters that may lie between two parts of a credential."""
 
 
 @dataclass(frozen=True)
@@ -79,7 +75,7 @@ _SCOPE_BREAK = Part("break", "break", r"\n(?=[ \t\r]*+\n|\[[^\]\n]++\][ \t\r]*+\
 _WORTH_A_LOOK = "|".join(part.pattern for part in PARTS if part.strong or part.role == "secret")
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, an array of ``(kind, start, end)`` by start and then as in ``PARTS``.
 
     Positions are code points from 0, without the end. Spans of different kinds may overlap. A null
@@ -96,11 +92,11 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
             span["end"].alias("end"),
         ),
     )
-    found = _reported(suspects, reach).groupBy("row_no").agg(spans.alias("secrets"))
+    found = _reported(suspects).groupBy("row_no").agg(spans.alias("secrets"))
     return rejoin(suspects, rest, found, "secrets")
 
 
-def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """Replace what :func:`find_secrets` reports in ``text``; spans that overlap get one marker.
 
     Adds ``redactions``, the replaced spans of the original text. A null text stays null.
@@ -110,7 +106,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", reach: int = REA
     covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     edit = F.struct("start", "end", F.lit(marker).alias("replacement"))
     found = (
-        _reported(suspects, reach)
+        _reported(suspects)
         .withColumn("after_gap", F.col("start") > covered)
         .withColumn("stretch", F.count_if("after_gap").over(by_start))
         .groupBy("row_no", "stretch")
@@ -122,30 +118,16 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", reach: int = REA
     return with_fields(rejoin(suspects, rest, found, "redactions"), F.struct(redacted))
 
 
-def _reported(suspects: DataFrame, reach: int) -> DataFrame:
-    """The strong parts, and the weak ones with a complement nearby, some of them twice.
-
-    The interval join is an equi-join on slots of the text. Matches of a kind don't overlap, so a
-    slot holds a bounded number of parts however many the document has.
-    """
-
-    def slot(position: Column) -> Column:
-        return F.floor(position / (reach + 1))
-
-    parts = suspects.select("row_no", F.inline(_parts(F.col("row.text"))))
-    parts = materialize(parts.where(F.col("role") != "break"), "parts")
-    start, end = F.col("start"), F.col("end")
-    ends = F.array_distinct(F.array(slot(start), slot(end)))
-    weak = parts.where(~F.col("strong")).withColumn("slot", F.explode(ends))
-    near = parts.withColumn("slot", F.explode(F.sequence(slot(start - reach), slot(end + reach))))
-    completes = [
-        *(F.col(f"weak.{key}") == F.col(f"near.{key}") for key in ("row_no", "scope", "slot")),
-        (F.col("weak.role") == "secret") != (F.col("near.role") == "secret"),
-        F.col("weak.start") <= F.col("near.end") + reach,
-        F.col("near.start") <= F.col("weak.end") + reach,
-    ]
-    linked = weak.alias("weak").join(near.alias("near"), completes, "left_semi")
-    return parts.where("strong").unionByName(linked.drop("slot"))
+def _reported(suspects: DataFrame) -> DataFrame:
+    """The strong parts, and all parts of a scope with both a secret and a part of another role."""
+    scope = Window.partitionBy("row_no", "scope")
+    is_secret = F.col("role") == "secret"
+    return (
+        suspects.select("row_no", F.inline(_parts(F.col("row.text"))))
+        .where(F.col("role") != "break")
+        .withColumn("linked", F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope))
+        .where(F.col("strong") | F.col("linked"))
+    )
 
 
 def _parts(text: Column) -> Column:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from clicksieve.llm.secret_scan import REACH, find_secrets, redact_secrets
+from clicksieve.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, in_order, make_docs
 from tests.support import rows
 
@@ -37,7 +37,7 @@ def test_strong_findings_equal_a_plain_search(spark):
     assert in_order(strong) == in_order((n, strong_spans(text)) for n, text in records)
 
 
-def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark):
+def test_weak_parts_are_reported_only_with_a_complement_in_scope(spark):
     cases = {
         f"commit {TOKEN}": [],
         "user=ada host=db.example.com": [],
@@ -48,8 +48,8 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark
         "user=ada\npwd=hunter2": ["linked_identifier", "linked_secret"],
         "user=ada\n\npwd=hunter2": [],
         "[one]\nuser=ada\n[two]\npwd=hunter2\nhost=db": ["linked_secret", "linked_endpoint"],
-        f"user=ada{' ' * REACH}pwd=hunter2": ["linked_identifier", "linked_secret"],
-        f"user=ada{' ' * (REACH + 1)}pwd=hunter2": [],
+        f"user=ada{' ' * 200}pwd=hunter2": ["linked_identifier", "linked_secret"],
+        f"user=ada{' ' * 201}pwd=hunter2": ["linked_identifier", "linked_secret"],
         f"https://api.example.com {HEX}": ["linked_endpoint", "hex"],
         "mysql://ada:hunter2@db/app": ["linked_endpoint", "linked_secret", "linked_identifier"],
     }
@@ -57,6 +57,23 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark
     assert dict(rows(found, "text", "secrets.kind")) == cases
 
 
+def test_parts_are_linked_across_a_long_section_but_not_beyond_it(spark):
+    options = "retries = 3\n" * 500
+    cases = {
+        f"[db]\nhost=db\n{options}pwd=hunter2": f"[db]\n#\n{options}#",
+        f"[db]\npwd=hunter2\n{options}user=ada": f"[db]\n#\n{options}#",
+    }
+    apart = f"[db]\nhost=db\n{options}[other]\npwd=hunter2"
+    docs = make_docs(spark, enumerate([*cases, apart]))
+    assert rows(find_secrets(docs), "doc_id", "secrets.kind") == [
+        (0, ["linked_endpoint", "linked_secret"]),
+        (1, ["linked_secret", "linked_identifier"]),
+        (2, []),
+    ]
+    redacted = redact_secrets(docs, marker="#")
+    assert rows(redacted, "doc_id", "text") == list(enumerate([*cases.values(), apart]))
+
+
 def test_overlapping_findings_get_one_marker(spark):
     secret = f'é token = "{HEX}" and {ACCESS}, {TOKEN}.'
     redacted = redact_secrets(make_docs(spark, [(1, secret), (1, secret), *ODD_ROWS]), marker="#")
