@@ -22,11 +22,27 @@ Change = tuple[Column, Mapping[str, Column]]
 """From which position on, and by how much, a row changes each total. Null stands for never."""
 
 
-def into_blocks(panes: DataFrame, key: str, length: int) -> DataFrame:
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Partition rows by ``keys`` for ``tasks`` tasks, unless there are cores enough for more.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, which says little about
+    the memory of one that multiplies and sorts its rows.
+    """
+    if tasks and tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
+def into_blocks(panes: DataFrame, key: str, length: int, tasks: int | None = None) -> DataFrame:
     """Send each pane to every ``block`` with a frame that holds it: one block, or two."""
     pane, width = F.col("pane"), length * FRAMES_PER_BLOCK
     blocks = F.sequence(floor_div(pane, width), floor_div(later(pane, length - 1), width))
-    return panes.withColumn("block", F.explode(blocks)).repartition(key, "block")
+    return dealt(panes.withColumn("block", F.explode(blocks)), [key, "block"], tasks)
+
+
+def in_own_block(position: Column, length: int) -> Column:
+    """Whether the frame at ``position`` is one of those that the row's block computes."""
+    return position.between(*_block_bounds(length))
 
 
 def block_timeline(key: str, length: int) -> WindowSpec:

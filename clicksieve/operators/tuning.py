@@ -95,8 +95,8 @@ def _first_firings(events: DataFrame, windowing: Windowing, thresholds: Threshol
         .groupBy("ip", start, time, "category_id")
         .agg(*sums("clicks", "views"))
     )
-    fired = filling_totals(cells, "unix_time").where(is_bot(thresholds))
-    return fired.groupBy("ip").agg(F.min(time).alias("windows_s"))
+    totals = filling_totals(cells.repartition("ip", start), "unix_time")
+    return totals.where(is_bot(thresholds)).groupBy("ip").agg(F.min(time).alias("windows_s"))
 
 
 def sweep_thresholds(

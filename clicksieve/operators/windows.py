@@ -127,18 +127,22 @@ def trailing_totals(events: DataFrame, span_s: int = RECENT_S) -> DataFrame:
     return at_events.select("ip", F.col("pane").alias("unix_time"), *COUNTERS, "n_categories")
 
 
-def filling_totals(cells: DataFrame, step: str, counters: Sequence[str] = COUNTERS) -> DataFrame:
-    """The totals of each window ``(ip, start_s)`` so far, at each ``step`` that adds to it.
+def filling_totals(
+    cells: DataFrame,
+    step: str,
+    counters: Sequence[str] = COUNTERS,
+    window: Sequence[str] = ("ip", "start_s"),
+) -> DataFrame:
+    """The totals of each ``window`` so far, at each ``step`` that adds to it.
 
     ``cells`` hold counters by window, step and ``category_id``. A task sees one window at a time,
-    and builds no sets: a category counts at its first step.
+    and builds no sets: a category counts at its first step. Cells that are partitioned by some of
+    the window's columns aren't shuffled again.
     """
-    window = ["ip", "start_s"]
     is_first = F.row_number().over(Window.partitionBy(*window, "category_id").orderBy(step)) == 1
     so_far = Window.partitionBy(*window).orderBy(step)
     return (
-        cells.repartition(*window)
-        .withColumn("n_categories", is_first.cast("long"))
+        cells.withColumn("n_categories", is_first.cast("long"))
         .groupBy(*window, step)
         .agg(*sums(*counters, "n_categories"))
         .withColumns({name: F.sum(name).over(so_far) for name in (*counters, "n_categories")})

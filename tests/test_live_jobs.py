@@ -261,6 +261,26 @@ def test_the_order_of_arrival_does_not_matter(spark, output, edge_data, kind, ta
     assert assert_matches_sql(result, sql, edge_data) > 0
 
 
+def test_alerts_shuffle_their_cells_once_and_before_copying_them(spark, output, capsys):
+    job = EarlyAlerts(spark, output)
+    stored = spark.createDataFrame([("a", NOON, 1, NOON + 20, 6, 0)], job.cells.schema)
+    job._judge(stored.selectExpr("*", "1 AS new_cells")).explain()
+    after, *before = capsys.readouterr().out.split("Exchange")
+    assert len(before) == 1 and "start_s" in after and "start_s" not in before[0]
+
+
+def test_alerts_reach_across_blocks_and_batches(spark, output, tmp_path):
+    events = [
+        (n, time, category, ip, kind, instant(NOON + 7 * n % 300))
+        for n, (ip, time, category, kind) in enumerate(random_events(seed=9, span_s=7500))
+    ]
+    job = EarlyAlerts(spark, output)
+    deliver(job, "ad_events", events[:380])
+    deliver(job, "ad_events", events[380:])
+    data_dir = write_tables(tmp_path, {"ad_events": events})
+    assert assert_matches_sql(job.alerted_windows(), live_sql.LIVE_EARLY_ALERTS, data_dir) > 0
+
+
 def test_work_after_the_state_is_adaptive(spark, output, monkeypatch, capsys):
     def write_batch(_job, batch, _batch_id):
         batch.groupBy("start").count().explain()
