@@ -1,5 +1,8 @@
 """Batch jobs that maintain tables. Each can be run again, also after a crash, without harm."""
 
+from itertools import accumulate
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,14 +97,27 @@ class EventArchive:
         self.events = HourlyTable(spark, path, ARCHIVED_EVENT, "received_s", wraps=False)
 
     def add(self, ad_events: DataFrame, delivery_no: int) -> None:
-        """Store a delivery once, in separate files for each five minutes of ``received_at``."""
+        """Store a delivery once, in separate files for each five minutes of ``received_at``.
+
+        A task writes one file per hour, so it takes drops from the same five minutes of each. Such
+        drops are laid end to end and cut into lanes of about ``ROWS_PER_FILE`` rows at most.
+        """
         drops = HOUR_S // self.DROP_S
-        lanes = max(1, self.spark.sparkContext.defaultParallelism // drops)
         rows = ad_events.withColumn("received_s", F.unix_seconds("received_at"))
-        drop = F.pmod(floor_div(F.col("received_s"), self.DROP_S), F.lit(drops))
-        task = drop * lanes + F.pmod(F.xxhash64("event_id"), F.lit(lanes))
-        dealt = rows.repartitionById(drops * lanes, task.cast("int"))
-        self.events.append(dealt, delivery_no, as_dealt=True)
+        rows = rows.withColumn("drop_no", floor_div(F.col("received_s"), self.DROP_S))
+        in_hour, size = F.pmod("drop_no", F.lit(drops)), F.col("drop_rows")
+        end = F.sum(size).over(Window.partitionBy(in_hour).orderBy("drop_no"))
+        counted = rows.groupBy("drop_no").agg(F.count("*").alias("drop_rows"))
+        with working_space(self.spark):
+            sizes = materialize(counted.withColumn("drop_end", end), "drop-sizes")
+            longest = sizes.agg(F.max("drop_end")).first()[0] or 1
+            cores = self.spark.sparkContext.defaultParallelism
+            lanes = max(cores // drops, ceil(longest / self.ROWS_PER_FILE))
+            place = F.col("drop_end") - 1 - F.pmod(F.xxhash64("event_id"), size)
+            task = in_hour * lanes + floor_div(place, ceil(longest / lanes))
+            placed = lookup(rows, sizes, ["drop_no"]).withColumn("task", task.cast("int"))
+            dealt = placed.repartitionById(drops * lanes, "task")
+            self.events.append(dealt, delivery_no, as_dealt=True)
 
     def files(self) -> DataFrame:
         """Each stored ``file`` with its ``hour_s`` and its ``count`` of rows."""
@@ -120,15 +136,23 @@ class EventArchive:
         files = self.files().withColumns(
             {
                 "rows_before": F.sum(size).over(in_hour.orderBy("file")) - size,
+                "needed": needed,
                 "is_due": too_many | (F.max(size).over(in_hour) > 2 * target_rows),
             }
         )
         with working_space(self.spark):
             due = materialize(files.where("is_due"), "due-files")
-            hours = sorted(row.hour_s for row in due.select("hour_s").distinct().collect())
-            placed = lookup(self.events.scan(hours), due.select("file", "rows_before"), ["file"])
+            wanted = dict(sorted(due.select("hour_s", "needed").distinct().collect()))
+            if not wanted:
+                return []
+            # Each new file gets a task of its own, so a task's size doesn't follow the table's.
+            hours, firsts = list(wanted), [0, *accumulate(wanted.values())]
+            first = F.get(F.lit(firsts), F.array_position(F.lit(hours), F.col("hour_s")) - 1)
+            starts = due.select("file", "rows_before", first.alias("first_task"))
             part = floor_div(F.col("rows_before") + F.col("place"), target_rows)
-            self.events.rewrite(placed.repartition("hour_s", part), hours, target_rows)
+            task = (F.col("first_task") + part).cast("int")
+            placed = lookup(self.events.scan(hours), starts, ["file"]).withColumn("task", task)
+            self.events.rewrite(placed.repartitionById(firsts[-1], "task"), hours, target_rows)
         return hours
 
 

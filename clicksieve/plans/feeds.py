@@ -8,7 +8,7 @@ from clicksieve.operators import decoding, feed_health
 from clicksieve.plans.inputs import load_events
 from clicksieve.operators.joins import lookup
 from clicksieve.sources.tables import read_table
-from clicksieve.storage.folders import new_output
+from clicksieve.storage.folders import materialize, new_output
 
 CANDIDATE_DELAYS_S = (0, 60, 300, 600, 1800, 3600)
 
@@ -47,7 +47,8 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.add(read_table(spark, data_dir, "ad_events"), delivery_no=0)
     archive.compact()
     archive.compact()
-    files = archive.files().groupBy("hour_s").agg(F.count("*").alias("hour_files"))
+    counted = archive.files().groupBy("hour_s").agg(F.count("*").alias("hour_files"))
+    files = materialize(counted, "hour-files")
     return lookup(archive.events.scan().drop("file", "place"), files, ["hour_s"])
 
 

@@ -44,6 +44,24 @@ def test_a_compaction_rewrites_only_what_is_due_and_survives_a_crash(spark, tmp_
     assert rows(spark.read.parquet(str(tmp_path)), "event_id") == [(second,) for second in seconds]
 
 
+def test_the_archive_gives_a_task_about_one_file_of_rows(spark, tmp_path, monkeypatch):
+    def most_rows_of_a_task() -> int:
+        tasks = archive.events.scan().selectExpr("regexp_extract(file, '/part-([0-9]+)') AS task")
+        return max(count for _, count in rows(tasks.groupBy("task").count()))
+
+    monkeypatch.setattr(jobs.EventArchive, "ROWS_PER_FILE", 100)
+    seconds = [*[0] * 500, *[3600, 7200, -3600, 3900] * 90]
+    events = [(n, None, 1, "a", "view", instant(second)) for n, second in enumerate(seconds)]
+    archive = jobs.EventArchive(spark, str(tmp_path))
+    archive.add(spark.createDataFrame(events, SCHEMAS["ad_events"]), delivery_no=0)
+    assert most_rows_of_a_task() <= 130
+    drops = archive.events.scan().selectExpr("file", "floor(received_s / 300)").distinct()
+    assert drops.count() == archive.files().count()
+    assert archive.compact(target_rows=20) == [-3600, 0, 3600, 7200]
+    assert most_rows_of_a_task() == 20
+    assert rows(archive.events.read(), "event_id", "received_s") == list(enumerate(seconds))
+
+
 def test_each_line_is_loaded_or_quarantined_once(spark, edge_data, tmp_path):
     lines, key = read_table(spark, edge_data, "partner_lines"), ("file_name", "line_no")
     loader = jobs.PartnerLoader(spark, str(tmp_path))
