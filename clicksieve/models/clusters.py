@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import sums
+from clicksieve.functions.columns import single_bit, sums, total
 from clicksieve.functions.times import floor_div
 from clicksieve.settings import MINUTE_S
 from clicksieve.storage.folders import materialize, storing_only_its_result
@@ -34,14 +34,25 @@ def cluster_ips(events: DataFrame, kinds: int = 6, seed: int = 1) -> DataFrame:
 
 
 def _profiles(events: DataFrame) -> DataFrame:
-    minute = floor_div(F.col("unix_time"), MINUTE_S).alias("minute")
-    cells = events.groupBy("ip", minute, "category_id").agg(*sums("clicks", "views"))
+    """Categories and minutes are gathered apart, since their combinations are many times more.
+
+    The active minutes are exact: each is one bit in a word that covers 64 of them.
+    """
+    minute = floor_div(F.col("unix_time"), MINUTE_S)
+    categories = events.groupBy("ip", "category_id").agg(*sums("clicks", "views"))
+    minutes = events.groupBy("ip", floor_div(minute, 64).alias("word_no")).agg(
+        F.bit_count(F.bit_or(single_bit(F.pmod(minute, F.lit(64))))).alias("minutes")
+    )
     n_events = F.sum(F.col("clicks") + F.col("views"))
-    return cells.groupBy("ip").agg(
-        n_events.alias("events"),
-        (F.sum("clicks") / n_events).alias("click_rate"),
-        F.count_distinct("category_id").alias("n_categories"),
-        F.count_distinct("minute").alias("active_minutes"),
+    return (
+        categories.unionByName(minutes, allowMissingColumns=True)
+        .groupBy("ip")
+        .agg(
+            n_events.alias("events"),
+            (F.sum("clicks") / n_events).alias("click_rate"),
+            F.count("category_id").alias("n_categories"),
+            total("minutes").alias("active_minutes"),
+        )
     )
 
 

@@ -83,6 +83,16 @@ def test_clusters_are_tight_and_settled(spark, medium_data):
     assert ((points - means[cluster]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+def test_profiles_count_minutes_exactly_without_multiplying_rows(spark, capsys):
+    times = [-(2**63), 2**63 - 1, *range(-8000, 8000, 45)]
+    events = [("a", time, category, "click") for time in times for category in range(3)]
+    profiles = clusters._profiles(make_events(spark, [*events, ("b", 63 * 60, 1, "view")]))
+    minutes = len({time // 60 for time in times})
+    assert rows(profiles) == [("a", len(events), 1.0, 3, minutes), ("b", 1, 0.0, 1, 1)]
+    profiles.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("kinds", [1, 6, 7])
 def test_few_distinct_behaviours_use_as_many_clusters_as_they_can(spark, kinds):
     senders = [f"{n}{twin}" for n in range(kinds) for twin in "ab" * 2**n]
