@@ -13,7 +13,7 @@ import base64
 import heapq
 import os
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -25,7 +25,6 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.columns import let
 from clicksieve.llm.frames import literal, text_or_empty, with_fields
 from clicksieve.llm.memory import release_buffers
 from clicksieve.llm.words import Ragged, bounds_of, portions, raw_bytes
@@ -44,8 +43,8 @@ _PORTION_BYTES = 16 << 20
 _RANK_BUCKETS = 1 << 15
 _NO_MERGE = (2**31 - 1) << 32
 
-# The bytes with which a character of white space can start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# 1 for the bytes with which no character of white space starts in UTF-8.
+_STARTS_NO_SPACE = bytes(byte not in (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -94,13 +93,14 @@ def encode(
         def spliced(folded: Column) -> Column:
             gaps = F.transform(holed["gaps"], lambda number: F.get(folded, number))
             pairs = F.zip_with(holed["runs"], gaps, lambda run, gap: F.array(run, gap))
-            return F.flatten(F.array_compact(F.flatten(pairs)))
+            return F.array_compact(F.flatten(pairs))
 
-        return let(F.transform(holed["rare"], lambda word: _word_ids(word, ranks)), spliced)
+        return _let(F.transform(holed["rare"], lambda word: _word_ids(word, ranks)), spliced)
 
     fields = "runs array<array<int>>, gaps array<int>, rare array<string>"
-    ids = let(F.arrow_udf(fill_in, fields)(text), completed)
-    return with_fields(docs, F.struct(ids.alias("ids")))
+    stretches = _let(F.arrow_udf(fill_in, fields)(text), completed)
+    # Outside lambdas and generators, the ids are copied by generated code and not one by one.
+    return with_fields(docs.withColumn("ids", F.flatten(stretches)), F.struct("ids"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -124,9 +124,18 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return literal(buckets, "array<map<string, long>>").cast("array<map<binary, long>>")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, as the last step of a fold over nothing.
+
+    Transforming an array of one would copy each result and work out its type anew, which in the
+    innermost loop is a good part of the cost.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def _word_ids(word: Column, rank_map: Column) -> Column:
     """The map is bound to a variable, or each of its uses would put a copy into plan and tasks."""
-    return let(rank_map, lambda bound: _fold(word, bound))
+    return _let(rank_map, lambda bound: _fold(word, bound))
 
 
 def _fold(word: Column, rank_map: Column) -> Column:
@@ -147,8 +156,11 @@ def _fold(word: Column, rank_map: Column) -> Column:
         return F.shiftright(ranked, 32).cast("int")
 
     def folded(digits: Column) -> Column:
+        def rank_at(first: Column, n_digits: Column | int) -> Column:
+            return _let(F.substring(digits, first, n_digits), rank)
+
         def entry(first: Column, end: Column) -> Column:
-            return let(F.substring(digits, first, end - first), rank) + first
+            return rank_at(first, end - first) + first
 
         def merged(state: Column, at: Column) -> Column:
             firsts = F.array(start(F.get(state, at - 2)), start(F.get(state, at - 1)))
@@ -159,25 +171,27 @@ def _fold(word: Column, rank_map: Column) -> Column:
         def step(state: Column, _: Column) -> Column:
             def following(best: Column) -> Column:
                 at = F.array_position(state, best).cast("int")
-                return F.when(best < _NO_MERGE, let(at, partial(merged, state))).otherwise(state)
+                return F.when(best < _NO_MERGE, _let(at, partial(merged, state))).otherwise(state)
 
-            return let(F.array_min(state), following)
+            return _let(F.array_min(state), following)
 
         def ids(state: Column) -> Column:
             pieces, nexts = (F.slice(state, first, F.size(state) - 3) for first in (2, 3))
-            return F.zip_with(pieces, nexts, lambda a, b: as_id(entry(start(a), start(b))))
+            return F.zip_with(pieces, nexts, lambda a, b: as_id(rank_at(start(a), start(b - a))))
 
         single_bytes = F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2))
-        first_state = F.transform(single_bytes, lambda first: entry(first, first + 4))
-        return F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word)), first_state, step, ids)
+        first_state = F.transform(single_bytes, lambda first: rank_at(first, 4) + first)
+        # The whole word has no rank, so at least two pieces remain.
+        steps = F.array_repeat(F.lit(0), F.octet_length(word) - 2)
+        return F.aggregate(steps, first_state, step, ids)
 
     def whole_or_folded(own: Column) -> Column:
         # The brackets merge with nothing, and give every byte a neighbour on both sides.
         bracketed = F.concat(F.lit("(("), F.hex(word), F.lit("))")).cast("binary")
-        return F.when(own < _NO_MERGE, F.array(as_id(own))).otherwise(let(bracketed, folded))
+        return F.when(own < _NO_MERGE, F.array(as_id(own))).otherwise(_let(bracketed, folded))
 
     # A word that has a rank is one token, even if no series of merges leads to it.
-    return let(let(F.hex(word).cast("binary"), rank), whole_or_folded)
+    return _let(_let(F.hex(word).cast("binary"), rank), whole_or_folded)
 
 
 def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, Ragged]:
@@ -188,7 +202,9 @@ def split_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, Ragged]:
     """
 
     def sure_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        sure = np.pad((data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]], (0, 2))
+        sure = np.zeros(len(data) + 1, bool)
+        no_space = np.frombuffer(data.tobytes().translate(_STARTS_NO_SPACE), bool)
+        np.logical_and(data[:-1] == ord(" "), no_space[1:], out=sure[:-2])
         sure[bounds - 1] = False
         return sure
 

@@ -1,8 +1,12 @@
 """Giving back memory that finished work still holds, for sessions that run many jobs in a row."""
 
+import ctypes
 import gc
+from contextlib import suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +19,35 @@ def release_buffers() -> None:
 def release_finished_jobs(spark: SparkSession) -> None:
     """Let go of the plans, broadcasts and shuffle files that no DataFrame refers to any more.
 
-    Spark drops these only once their handles are collected, which may take half an hour.
+    Spark drops these only once their handles are collected, which may take half an hour. What the
+    driver's two processes have freed then goes back to the system.
     """
     gc.collect()
     release_buffers()
     spark._jvm.System.gc()
+    _trim_python()
+    _trim_jvm(spark)
+
+
+def _trim_python() -> None:
+    """Only the GNU C library has this call, and the need for it."""
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def _trim_jvm(spark: SparkSession) -> None:
+    """Do what ``jcmd System.trim_native_heap`` does, if the JVM has that command.
+
+    Compiling code takes hundreds of megabytes outside the heap. They are freed but stay with the
+    process, and no garbage collection reaches them.
+    """
+    jvm = spark._jvm
+    with suppress(Py4JError, PySparkException):
+        # The class of the bean registry isn't public, so the call goes through its interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        invoke.invoke(beans, arguments)

@@ -8,6 +8,7 @@ The folder holds ``documents`` ``(doc_id, text, ...)``, ``labels`` ``(doc_id, qu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.columns import let
 from clicksieve.llm import bpe
 from clicksieve.llm.decontamination import find_contamination
 from clicksieve.llm.frames import text_or_empty
@@ -96,10 +97,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
+    as_json = F.to_json("ids").cast("binary")
+    listed = let(as_json, lambda bracketed: F.substring(bracketed, 2, F.length(bracketed) - 2))
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 

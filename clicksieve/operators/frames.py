@@ -8,12 +8,15 @@ copied into it. However busy a key is, a task therefore sees one block of its pa
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.times import EARLIEST, LATEST, floor_div, later
+from clicksieve.session import TASK_BYTES
+from clicksieve.storage.folders import input_bytes
 
 FRAMES_PER_BLOCK = 12
 """Length of a block in frames. One pane in this many is copied."""
@@ -26,9 +29,12 @@ def dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Dat
     """Partition rows by ``keys`` for ``tasks`` tasks, unless there are cores enough for more.
 
     Adaptive execution sizes a task by the compressed bytes that it reads, which says little about
-    the memory of one that multiplies and sorts its rows.
+    the memory of one that multiplies and sorts its rows. By default there is a task for every
+    ``TASK_BYTES`` of the files that the rows come from.
     """
-    if tasks and tasks > rows.sparkSession.sparkContext.defaultParallelism:
+    if tasks is None:
+        tasks = ceil(input_bytes(rows) / TASK_BYTES)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(tasks, *keys)
     return rows.repartition(*keys)
 

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import sums, total
 from clicksieve.functions.rules import is_bot, measures, rules
 from clicksieve.functions.times import floor_div, later
+from clicksieve.operators.frames import dealt
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.rates import requests_per_second, trips
 from clicksieve.operators.sequences import top_rows
 from clicksieve.operators.verdicts import flagged_windows
 from clicksieve.operators.windows import each_window, filling_totals, trailing_totals, window_runs
+from clicksieve.session import SMALL_TASKS, defaults
 from clicksieve.settings import RECENT_S, RateLimit, Thresholds, Windowing
-from clicksieve.storage.folders import materialize
+from clicksieve.storage.folders import materialize, storing_only_its_result
 
 
 def rule_scores(
@@ -57,6 +59,7 @@ def rule_scores(
     )
 
 
+@storing_only_its_result
 def compare_with_rate_limit(
     events: DataFrame,
     windowing: Windowing = Windowing(),
@@ -72,7 +75,9 @@ def compare_with_rate_limit(
     per_second = requests_per_second(events.withColumnRenamed("unix_time", "event_s"))
     tripped = trips(per_second, limit).groupBy("ip").agg(F.min("detected_s").alias("rate_s"))
     caught_by = F.when(by_rate.isNull(), "windows").when(by_windows.isNull(), "rate")
-    flagged = _first_firings(events, windowing, thresholds)
+    with defaults(events.sparkSession, SMALL_TASKS):
+        tripped = materialize(tripped, "first-trips")
+        flagged = materialize(_first_firings(events, windowing, thresholds), "first-firings")
     return flagged.join(tripped, "ip", "full").select(
         "ip",
         caught_by.otherwise("both").alias("caught_by"),
@@ -83,19 +88,29 @@ def compare_with_rate_limit(
 
 
 def _first_firings(events: DataFrame, windowing: Windowing, thresholds: Thresholds) -> DataFrame:
-    """Only the flagged windows that overlap an address's first one can fire before it ends."""
+    """An address's first flagged window fires before it ends, so no later event can matter.
+
+    Only the flagged windows that overlap it can fire earlier.
+    """
     time, start = F.col("unix_time"), F.col("start_s")
     flagged = flagged_windows(events, windowing, thresholds)
     earliest = top_rows(flagged, ["ip"], [start], -(-windowing.size // windowing.slide))
-    starts = earliest.groupBy("ip").agg(F.collect_list(start).alias("starts"))
+    starts = earliest.groupBy("ip").agg(
+        F.min(start).alias("first_s"), F.collect_list(start).alias("starts")
+    )
+    starts = materialize(starts, "first-windows")
+    seconds = (
+        lookup(events, starts.drop("starts"), ["ip"])
+        .where(time.between(F.col("first_s"), F.col("first_s") + (windowing.size - 1)))
+        .groupBy("ip", time, "category_id")
+        .agg(*sums("clicks", "views"))
+    )
     cells = (
-        lookup(events, starts, ["ip"])
+        lookup(seconds, starts.drop("first_s"), ["ip"])
         .withColumn("start_s", F.explode("starts"))
-        .where(time.between(start, start + (windowing.size - 1)))
-        .groupBy("ip", start, time, "category_id")
-        .agg(*sums("clicks", "views"))
+        .where(start <= time)
     )
-    totals = filling_totals(cells.repartition("ip", start), "unix_time")
+    totals = filling_totals(dealt(cells, ["ip", "start_s"]), "unix_time")
     return totals.where(is_bot(thresholds)).groupBy("ip").agg(F.min(time).alias("windows_s"))
 
 

@@ -21,6 +21,15 @@ LIVE_DEFAULTS = BATCH_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+TASK_BYTES = 8 << 20
+"""Compressed input for a task that sorts or groups events, which take tens of times as much."""
+
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+}
+"""For aggregations that keep nearly a group per event."""
+
 STATE_PARTITIONS = 32
 """The partitions of a job's state if neither the job nor the session names a number."""
 

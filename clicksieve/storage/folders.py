@@ -137,6 +137,15 @@ def storing_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     return run
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from. None of them is opened."""
+    spark = rows.sparkSession
+    settings = spark._jsc.hadoopConfiguration()
+    new_path, new_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = (new_path(new_uri(file)) for file in rows.inputFiles())
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
 def new_output(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for the tables of one run."""
     return OwnFolder(shared_folder(spark), label).path

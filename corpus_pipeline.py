@@ -1,8 +1,8 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and all but the
-last return the columns that they were given. A stage that follows shuffles or broadcasts first
-releases them, so that the run needs the room of its largest stage and not of all together.
+last return the columns that they were given. A stage first releases what earlier work has left
+behind, so that the run needs the room of its largest stage and not of all together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,14 @@ from clicksieve.storage.folders import materialize, shared_folder, working_space
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines and rejected documents, which include the null and empty ones."""
+    release_finished_jobs(spark)
     kept = judge_quality(_wrapped(docs)).where("kept")
     return _with_text(docs, kept, F.col("clean_text"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact or near copies, by shingles of five words."""
+    release_finished_jobs(spark)
     return drop_near_duplicates(docs)
 
 

@@ -58,6 +58,15 @@ def test_ties_and_odd_rankings(spark, frequent_word_bytes):
     assert_like_the_library(spark, vocabulary, list(enumerate(texts)), frequent_word_bytes)
 
 
+def test_the_fold_binds_values_without_wrapping_them_in_arrays(spark, capsys):
+    vocabulary = bpe.Vocabulary(SINGLE_BYTES | {b"ab": 256, b"abc": 257})
+    words = spark.createDataFrame([("a",), ("abca",), ("abd",), ("ba",)], "word string")
+    folded = words.select("word", bpe._word_ids(F.col("word"), bpe._rank_map(vocabulary)))
+    assert rows(folded) == [("a", [97]), ("abca", [257, 97]), ("abd", [256, 100]), ("ba", [98, 97])]
+    folded.explain()
+    assert "transform(array(" not in capsys.readouterr().out
+
+
 def test_ids_without_a_piece_and_halves_of_characters(spark):
     ids = spark.createDataFrame([([0xC3],), ([97, 999, -1],), ([],), (None,)], "ids array<int>")
     decoded = ids.select(bpe.decode(F.col("ids"), bpe.Vocabulary(SINGLE_BYTES))).collect()

@@ -2,7 +2,11 @@
 
 import pytest
 
+from clicksieve.operators import frames
+from clicksieve.operators.windows import window_runs
 from clicksieve.plans import detection, feeds, tuning
+from clicksieve.plans.inputs import load_events
+from clicksieve.storage.folders import input_bytes
 from tests.support import NOON, instant, rows, write_tables
 
 SENT = [
@@ -36,5 +40,20 @@ def test_the_rules_and_the_rate_limit_are_timed_alike(spark, data_dir):
     ]
 
 
+def test_more_input_gets_more_tasks_and_the_same_report(spark, data_dir, monkeypatch):
+    expected, events = rows(tuning.rule_agreement(spark, data_dir)), load_events(spark, data_dir)
+    tasks = 2 * spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(frames, "TASK_BYTES", input_bytes(events) // tasks)
+    assert window_runs(events).rdd.getNumPartitions() >= tasks
+    assert rows(tuning.rule_agreement(spark, data_dir)) == expected
+
+
+def test_input_is_sized_whatever_its_folder_is_called(spark, tmp_path):
+    folder = tmp_path / "100% a+b"
+    spark.range(100).write.parquet(str(folder))
+    stored = sum(file.stat().st_size for file in folder.glob("part-*"))
+    assert input_bytes(spark.read.parquet(str(folder))) == stored
+
+
 def test_each_kind_of_faulty_clock(spark, data_dir):
     assert rows(feeds.sender_clock_faults(spark, data_dir)) == [("clock", 5, 2, 1, 1, 0.8)]
