@@ -133,6 +133,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Unlike ``when``, this has no list of branches to go through at each call of a lambda."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _word_ids(word: Column, rank_map: Column) -> Column:
     """The map is bound to a variable, or each of its uses would put a copy into plan and tasks."""
     return _let(rank_map, lambda bound: _fold(word, bound))
@@ -162,16 +167,19 @@ def _fold(word: Column, rank_map: Column) -> Column:
         def entry(first: Column, end: Column) -> Column:
             return rank_at(first, end - first) + first
 
-        def merged(state: Column, at: Column) -> Column:
-            firsts = F.array(start(F.get(state, at - 2)), start(F.get(state, at - 1)))
-            ends = F.array(start(F.get(state, at + 1)), start(F.get(state, at + 2)))
-            before, after = F.slice(state, 1, at - 2), F.slice(state, at + 2, F.size(state))
-            return F.concat(before, F.zip_with(firsts, ends, entry), after)
+        def merged(state: Column, before: Column) -> Column:
+            """The piece after ``before`` takes in its neighbour, which changes two ranks."""
+
+            def renewed(piece: Column, at: Column) -> Column:
+                is_touched = F.shiftright(at - before, 1) == 0
+                return _if(is_touched, entry(start(piece), start(F.get(state, at + 3))), piece)
+
+            return F.transform(F.array_remove(state, F.get(state, before + 2)), renewed)
 
         def step(state: Column, _: Column) -> Column:
             def following(best: Column) -> Column:
-                at = F.array_position(state, best).cast("int")
-                return F.when(best < _NO_MERGE, _let(at, partial(merged, state))).otherwise(state)
+                before = F.array_position(state, best).cast("int") - 2
+                return _if(best < _NO_MERGE, _let(before, partial(merged, state)), state)
 
             return _let(F.array_min(state), following)
 

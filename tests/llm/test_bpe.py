@@ -67,6 +67,16 @@ def test_the_fold_binds_values_without_wrapping_them_in_arrays(spark, capsys):
     assert "transform(array(" not in capsys.readouterr().out
 
 
+def test_a_merge_does_not_cut_and_rejoin_the_word(spark, capsys):
+    vocabulary = bpe.Vocabulary(SINGLE_BYTES | {b"aa": 256, b"bc": 257, b"aabc": 258})
+    expected = [("aaa", [256, 97]), ("bcaa", [257, 256]), ("xaabcx", [120, 258, 120])]
+    words = spark.createDataFrame([(word,) for word, _ in expected], "word string")
+    folded = words.select("word", bpe._word_ids(F.col("word"), bpe._rank_map(vocabulary)))
+    assert rows(folded) == expected
+    folded.explain()
+    assert "concat(slice(" not in capsys.readouterr().out
+
+
 def test_ids_without_a_piece_and_halves_of_characters(spark):
     ids = spark.createDataFrame([([0xC3],), ([97, 999, -1],), ([],), (None,)], "ids array<int>")
     decoded = ids.select(bpe.decode(F.col("ids"), bpe.Vocabulary(SINGLE_BYTES))).collect()
