@@ -8,6 +8,7 @@ copied into it. However busy a key is, a task therefore sees one block of its pa
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.columns import sums
 from clicksieve.functions.times import EARLIEST, LATEST, floor_div, later
-from clicksieve.session import TASK_BYTES
-from clicksieve.storage.folders import input_bytes
+from clicksieve.session import SMALL_TASKS, TASK_BYTES, TASK_ROWS, defaults
+from clicksieve.storage.folders import input_bytes, input_rows
 
 FRAMES_PER_BLOCK = 12
 """Length of a block in frames. One pane in this many is copied."""
@@ -25,15 +26,38 @@ Change = tuple[Column, Mapping[str, Column]]
 """From which position on, and by how much, a row changes each total. Null stands for never."""
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A task for every ``TASK_BYTES`` or ``TASK_ROWS`` of the rows' files, whichever gives more.
+
+    Counting takes a job, which is spared where the files are no larger than one task's share.
+    """
+    tasks = ceil(input_bytes(rows) / TASK_BYTES)
+    return max(tasks, ceil(input_rows(rows) / TASK_ROWS)) if tasks > 1 else 1
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which scans, groupings and joins get more tasks for more ``rows``.
+
+    Adaptive execution merges small partitions but splits none of a grouping, so a shuffle has to
+    start with enough of them.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    settings = dict(SMALL_TASKS)
+    if tasks > spark.sparkContext.defaultParallelism:
+        settings["spark.sql.files.minPartitionNum"] = str(tasks)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(tasks)
+    return defaults(spark, settings)
+
+
 def dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Partition rows by ``keys`` for ``tasks`` tasks, unless there are cores enough for more.
 
     Adaptive execution sizes a task by the compressed bytes that it reads, which says little about
-    the memory of one that multiplies and sorts its rows. By default there is a task for every
-    ``TASK_BYTES`` of the files that the rows come from.
+    the memory of one that multiplies and sorts its rows. The default is :func:`tasks_for`.
     """
     if tasks is None:
-        tasks = ceil(input_bytes(rows) / TASK_BYTES)
+        tasks = tasks_for(rows)
     if tasks > rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(tasks, *keys)
     return rows.repartition(*keys)

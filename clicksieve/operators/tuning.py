@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from clicksieve.functions.columns import sums, total
 from clicksieve.functions.rules import is_bot, measures, rules
 from clicksieve.functions.times import floor_div, later
-from clicksieve.operators.frames import dealt
+from clicksieve.operators.frames import dealt, small_tasks
 from clicksieve.operators.intervals import merge_intervals
 from clicksieve.operators.joins import lookup
 from clicksieve.operators.rates import requests_per_second, trips
 from clicksieve.operators.sequences import top_rows
 from clicksieve.operators.verdicts import flagged_windows
 from clicksieve.operators.windows import each_window, filling_totals, trailing_totals, window_runs
-from clicksieve.session import SMALL_TASKS, defaults
 from clicksieve.settings import RECENT_S, RateLimit, Thresholds, Windowing
 from clicksieve.storage.folders import materialize, storing_only_its_result
 
@@ -75,7 +74,7 @@ def compare_with_rate_limit(
     per_second = requests_per_second(events.withColumnRenamed("unix_time", "event_s"))
     tripped = trips(per_second, limit).groupBy("ip").agg(F.min("detected_s").alias("rate_s"))
     caught_by = F.when(by_rate.isNull(), "windows").when(by_windows.isNull(), "rate")
-    with defaults(events.sparkSession, SMALL_TASKS):
+    with small_tasks(events):
         tripped = materialize(tripped, "first-trips")
         flagged = materialize(_first_firings(events, windowing, thresholds), "first-firings")
     return flagged.join(tripped, "ip", "full").select(
@@ -90,7 +89,8 @@ def compare_with_rate_limit(
 def _first_firings(events: DataFrame, windowing: Windowing, thresholds: Thresholds) -> DataFrame:
     """An address's first flagged window fires before it ends, so no later event can matter.
 
-    Only the flagged windows that overlap it can fire earlier.
+    Only the flagged windows that overlap it can fire earlier. Events find that window by address
+    and slot of time, so that those of a busy address don't meet in one task of the join.
     """
     time, start = F.col("unix_time"), F.col("start_s")
     flagged = flagged_windows(events, windowing, thresholds)
@@ -99,9 +99,12 @@ def _first_firings(events: DataFrame, windowing: Windowing, thresholds: Threshol
         F.min(start).alias("first_s"), F.collect_list(start).alias("starts")
     )
     starts = materialize(starts, "first-windows")
+    first, last = F.col("first_s"), F.col("first_s") + (windowing.size - 1)
+    reached = F.sequence(floor_div(first, windowing.size), floor_div(last, windowing.size))
+    slots = starts.select("ip", first, F.explode(reached).alias("_slot"))
     seconds = (
-        lookup(events, starts.drop("starts"), ["ip"])
-        .where(time.between(F.col("first_s"), F.col("first_s") + (windowing.size - 1)))
+        lookup(events.withColumn("_slot", floor_div(time, windowing.size)), slots, ["ip", "_slot"])
+        .where(time.between(first, last))
         .groupBy("ip", time, "category_id")
         .agg(*sums("clicks", "views"))
     )

@@ -24,6 +24,9 @@ LIVE_DEFAULTS = BATCH_DEFAULTS | {
 TASK_BYTES = 8 << 20
 """Compressed input for a task that sorts or groups events, which take tens of times as much."""
 
+TASK_ROWS = 500_000
+"""Events for such a task, however well they are compressed."""
+
 SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),

@@ -1,13 +1,16 @@
 """Folders on any Hadoop file system, and working space that every executor can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _working_space: ContextVar["Folder | None"] = ContextVar("working_space", default=None)
 
@@ -146,6 +149,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
 
 
+def input_rows(rows: DataFrame) -> int:
+    """The rows in the Parquet files that the rows are computed from. Only footers are read."""
+    paths = (unquote(file) for file in rows.inputFiles() if file.endswith(".parquet"))
+    # The reader takes every path as a pattern.
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return rows.sparkSession.read.schema(StructType()).parquet(*patterns).count() if patterns else 0
+
+
 def new_output(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for the tables of one run."""
     return OwnFolder(shared_folder(spark), label).path
